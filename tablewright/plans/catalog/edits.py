@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.cascades import blocking_rows, change_ids, delete_rows
+from tablewright.operators.cascades import blocking_rows, change_ids, delete_rows, replace_ids
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import union_labelled
 from tablewright.operators.graphs import follow_chains
@@ -129,6 +129,34 @@ def resolve_renames(edits: DataFrame, entity: str = "person") -> DataFrame:
     )
 
 
+def rename_people(store: Snapshot, renames: DataFrame) -> Snapshot:
+    """Give people their final names and merge those who then share one, as one change.
+
+    Of merged people, the one who already had the name keeps their id, or else the one with the lowest id.
+    They get the credits of the others; an actor credited twice on a title keeps the better billing.
+
+    Args:
+        renames: a unique present name, then its final name or null, as from ``resolve_renames``.
+    """
+    people = store.require(*CATALOG)[PEOPLE.name]
+    named = materialize(
+        people.join(renames.toDF("nombre_completo", "final_name"), "nombre_completo", "left").selectExpr(
+            "id_persona AS old_id",
+            "coalesce(final_name, nombre_completo) AS name",
+            "(final_name <> nombre_completo) IS TRUE AS renamed",
+        )
+    )
+    survivors = materialize(named.groupBy("name").agg(F.expr("min_by(old_id, struct(renamed, old_id)) AS new_id")))
+    absorbed = materialize(lookup(named.where("renamed"), survivors, "name").where("old_id <> new_id"))
+    directors, cast = (replace_ids(store[table.name], PEOPLE.id, absorbed) for table in (TITLE_DIRECTORS, TITLE_CAST))
+    changed = {
+        PEOPLE.name: survivors.select("new_id", "name").toDF(*PEOPLE.columns),
+        TITLE_DIRECTORS.name: directors.distinct(),
+        TITLE_CAST.name: cast.groupBy(*TITLE_CAST.key).agg(F.min("orden_credito").alias("orden_credito")),
+    }
+    return _publish_checked(store, changed)
+
+
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the delete requests and return the remaining bridge rows by name."""
     store = delete_members(scratch_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits"))
@@ -160,3 +188,14 @@ def cascade_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
 def rename_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow chains of person renames to their ends, so that people can be merged in one change."""
     return resolve_renames(read_table(spark, data_dir, "catalog_edits"))
+
+
+def people_rename_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the person renames, skipping circular ones, and return the people with their credit counts."""
+    renames = resolve_renames(read_table(spark, data_dir, "catalog_edits")).select("old_name", "final_name")
+    store = rename_people(scratch_catalog(spark, data_dir), renames)
+    people = store[PEOPLE.name]
+    for table, credits in ((TITLE_DIRECTORS, "directed"), (TITLE_CAST, "acted")):
+        counts = store[table.name].groupBy(PEOPLE.id).agg(F.count("*").alias(credits))
+        people = people.join(counts, PEOPLE.id, "left")
+    return people.fillna(0)

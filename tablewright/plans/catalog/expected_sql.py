@@ -11,17 +11,18 @@ WITH {CATALOG_TABLES}
 SELECT id AS id_tipo, code AS nombre_tipo, IF(code = 'Movie', 'Película', 'Serie de TV') AS descripcion
 FROM types"""
 
+RATING_LABELS = """
+rating_labels(code, label) AS (
+    VALUES ('G', 'General Audiences'), ('PG', 'Parental Guidance'), ('PG-13', 'Parents Cautioned'),
+           ('R', 'Restricted'), ('NC-17', 'Adults Only'), ('TV-Y', 'All Children'),
+           ('TV-Y7', 'Older Children'), ('TV-G', 'General Audience'), ('TV-PG', 'Parental Guidance'),
+           ('TV-14', 'Parents Strongly Cautioned'), ('TV-MA', 'Mature Audience'), ('NR', 'Not Rated'),
+           ('UR', 'Unrated'))"""
+
 CATALOG_RATINGS = f"""
-WITH {CATALOG_TABLES}
-SELECT id AS id_clasificacion, code AS codigo,
-       CASE code WHEN 'G' THEN 'General Audiences' WHEN 'PG' THEN 'Parental Guidance'
-                 WHEN 'PG-13' THEN 'Parents Cautioned' WHEN 'R' THEN 'Restricted'
-                 WHEN 'NC-17' THEN 'Adults Only' WHEN 'TV-Y' THEN 'All Children'
-                 WHEN 'TV-Y7' THEN 'Older Children' WHEN 'TV-G' THEN 'General Audience'
-                 WHEN 'TV-PG' THEN 'Parental Guidance' WHEN 'TV-14' THEN 'Parents Strongly Cautioned'
-                 WHEN 'TV-MA' THEN 'Mature Audience' WHEN 'NR' THEN 'Not Rated' WHEN 'UR' THEN 'Unrated'
-                 ELSE 'Sin descripción' END AS descripcion
-FROM ratings"""
+WITH {CATALOG_TABLES}, {RATING_LABELS}
+SELECT id AS id_clasificacion, code AS codigo, coalesce(label, 'Sin descripción') AS descripcion
+FROM ratings LEFT JOIN rating_labels USING (code)"""
 
 CATALOG_CODE_DIMENSIONS = f"""
 SELECT 'cat_tipos_contenido' AS table_name, * FROM ({CATALOG_TYPES}) AS codes(id, code, descripcion)
@@ -202,6 +203,16 @@ walks(old_name, reached, visited) AS (
 SELECT old_name, reached AS final_name, len(visited) AS hops, reached IS NULL AS is_circular
 FROM renames LEFT JOIN (FROM walks WHERE reached NOT IN (SELECT old_name FROM renames)) USING (old_name)"""
 
+PEOPLE_RENAME_MERGE = f"""
+WITH {CATALOG_TABLES},
+renamed AS (
+    SELECT member_id, token, coalesce(final_name, token) AS nombre_completo
+    FROM members LEFT JOIN ({RENAME_CHAIN_RESOLUTION}) ON old_name = token WHERE entity = 'person')
+SELECT first(member_id ORDER BY token <> nombre_completo, member_id) AS id_persona, nombre_completo,
+       count(DISTINCT id_titulo) FILTER (list_name = 'director') AS directed,
+       count(DISTINCT id_titulo) FILTER (list_name = 'cast_names') AS acted
+FROM renamed JOIN pairs USING (member_id, token) WHERE entity = 'person' GROUP BY nombre_completo"""
+
 CATALOG_UPSERT = f"""
 WITH {CATALOG_TABLES}, {UPDATE_TABLES},
 merged AS (
@@ -293,8 +304,6 @@ doomed AS (SELECT DISTINCT old_name FROM catalog_edits WHERE edit_kind = 'delete
 SELECT entity, token AS member_name, count(DISTINCT show_id) AS title_count
 FROM entries LEFT JOIN doomed ON old_name = show_id GROUP BY ALL HAVING count(old_name) = count(*)"""
 
-# DuckDB cannot decompose Unicode text, so spelling variants are tested against Python instead.
-
 NEAR_DUPLICATE_TITLES = f"""
 WITH {CATALOG_TABLES},
 actors AS (
