@@ -48,7 +48,11 @@ def add_columns(*expressions: str) -> SQLTransformer:
 def fit_regression(
     train: DataFrame, stages: Callable[[], Sequence[Stage]], low: float, high: float, fallback: float
 ) -> PipelineModel:
-    """Fit stages that turn ``label`` into ``prediction``, keeping estimates between ``low`` and ``high``."""
+    """Fit stages that turn ``label`` into ``prediction``, keeping estimates between ``low`` and ``high``.
+
+    Known values outside that range are errors and teach nothing. Without any rows, predict ``fallback``.
+    """
+    train = train.where(F.col("known").between(low, high))
     if train.isEmpty():
         return PipelineModel([add_columns(f"{fallback}D AS predicted")])
     bounded = add_columns(f"least(greatest(nanvl(prediction, {fallback}D), {low}D), {high}D) AS predicted")

@@ -12,7 +12,7 @@ from tablewright.errors import InputError
 from tablewright.operators.counting import reduction_pct
 from tablewright.operators.frames import inline_table
 from tablewright.plans.catalog.normalize import export_catalog
-from tablewright.plans.catalog.schema import CATALOG, CATALOG_FORMAT
+from tablewright.plans.catalog.schema import CATALOG, CATALOG_FORMAT, LOADED_CATALOG
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, export_hospital
 from tablewright.plans.hospital.schema import HOSPITAL, HOSPITAL_FORMAT
 from tablewright.plans.sales.publish import export_sales
@@ -30,18 +30,19 @@ REPORT = "redundancy_report"
 
 @dataclass(frozen=True)
 class Dataset:
-    """A flat source: its standard input table, its layout, its normalized schema and its export job."""
+    """A flat source: its standard input table, its layout, its tables as exported and as loaded."""
 
     input_table: str
     layout: FlatFormat
     schema: Schema
+    loaded_schema: Schema
     export: Callable[..., DataFrame]
 
 
 DATASETS = {
-    "catalog": Dataset("raw_titles", CATALOG_FORMAT, CATALOG, export_catalog),
-    "sales": Dataset("raw_invoice_lines", SALES_FORMAT, SALES, export_sales),
-    "hospital": Dataset("raw_encounters", HOSPITAL_FORMAT, HOSPITAL, export_hospital),
+    "catalog": Dataset("raw_titles", CATALOG_FORMAT, CATALOG, LOADED_CATALOG, export_catalog),
+    "sales": Dataset("raw_invoice_lines", SALES_FORMAT, SALES, SALES, export_sales),
+    "hospital": Dataset("raw_encounters", HOSPITAL_FORMAT, HOSPITAL, HOSPITAL, export_hospital),
 }
 
 

@@ -100,7 +100,7 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     if not location.is_file():
         reader = reader.option("pathGlobFilter", "*.[cC][sS][vV]*")
     scan = reader.text(location.path)
-    if not scan.inputFiles():
+    if scan.where(r"value NOT IN ('', '\r')").isEmpty():
         raise InputError(f"no CSV content found at {location.path}")
     lines = number_in_file_order(scan.selectExpr("binary(value) AS content", "_metadata.file_path AS path"), "line_no")
     starts = lines.groupBy("path").agg(F.min("line_no").alias("first_line_no"))

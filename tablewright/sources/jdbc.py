@@ -54,7 +54,8 @@ def embedded_database(spark: SparkSession) -> Database:
 
 
 @contextmanager
-def _transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
+def transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
+    """A JDBC connection whose work is committed at the end, or rolled back on any error."""
     properties = spark._jvm.java.util.Properties()
     for name, value in database.properties.items():
         properties.setProperty(name, value)
@@ -87,7 +88,7 @@ def _exists(connection: JavaObject, table: str) -> bool:
 def _swap(spark: SparkSession, database: Database, names: Sequence[str]) -> None:
     derby = database.url.startswith("jdbc:derby:")
     rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
-    with _transaction(spark, database) as connection:
+    with transaction(spark, database) as connection:
         statement = connection.createStatement()
         for name in reversed(names):
             if _exists(connection, name):
@@ -120,7 +121,7 @@ def replace_tables(spark: SparkSession, database: Database, tables: Tables) -> N
     for name in tables:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"not a plain table name: {name}")
-    with _transaction(spark, database):
+    with transaction(spark, database):
         pass  # Fail before any Spark work if the database is out of reach.
     concurrently(spark, {name: partial(_load_incoming, database, name, rows) for name, rows in tables.items()})
     _swap(spark, database, list(tables))
