@@ -8,7 +8,7 @@ Nothing here depends on the session's time zone, locale or ANSI mode.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import collapse_sql, identifier, trim_sql
+from tablewright.functions.text import WHITE_SPACE_PATTERN, collapse_sql, identifier, trim_sql
 
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
@@ -17,8 +17,10 @@ MONTH_NAMES = (
 
 _INTEGER = r"^[+-]?\d+\z"
 _PLAIN_NUMBER = r"^-?\d{1,18}(?:\.\d*)?\z"
-# Groups: sign, digits before the point, digits after it, exponent.
-_NUMBER = r"^([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
+# Groups: sign, digits before the point, digits after it, exponent's sign, exponent's digits.
+_NUMBER = (
+    rf"^{WHITE_SPACE_PATTERN}*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?)(\d++))?{WHITE_SPACE_PATTERN}*+\z"
+)
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
@@ -27,9 +29,9 @@ _FULL_ISO_TIME = rf"^{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})"
 
 
-def _finite_number_sql(text: str) -> str:
-    value = f"try_cast({text} AS DOUBLE)"
-    return f"CASE WHEN {text} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
+def _finite_number_sql(raw: str) -> str:
+    value = f"try_cast({trim_sql(raw)} AS DOUBLE)"
+    return f"CASE WHEN {raw} RLIKE r'{_NUMBER}' AND abs({value}) < double('inf') THEN {value} END"
 
 
 def integer(column: str) -> Column:
@@ -41,9 +43,7 @@ def integer(column: str) -> Column:
 def number(column: str) -> Column:
     """A finite decimal number such as ``6``, ``.75``, ``6.`` or ``1e2``, as a ``double``."""
     raw = identifier(column)
-    return F.expr(
-        f"IF({raw} RLIKE r'{_PLAIN_NUMBER}', try_cast({raw} AS DOUBLE), {_finite_number_sql(trim_sql(raw))})"
-    )
+    return F.expr(f"IF({raw} RLIKE r'{_PLAIN_NUMBER}', try_cast({raw} AS DOUBLE), {_finite_number_sql(raw)})")
 
 
 def whole_number(column: str) -> Column:
@@ -52,16 +52,17 @@ def whole_number(column: str) -> Column:
     The digits are cut as text, so ids too long for a ``double`` stay exact.
     """
     raw = identifier(column)
-    text = trim_sql(raw)
-    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER}', {n})" for n in (1, 2, 3, 4))
-    size = f"abs(try_cast({text} AS DOUBLE))"
-    point = f"length({whole}) + coalesce(try_cast(nullif({exponent}, '') AS INT), 0)"
+
+    def rewritten(groups: str) -> str:
+        return f"regexp_replace({raw}, r'{_NUMBER}', r'{groups}')"
+
+    # Cut or pad the digits to where the exponent puts the point. Two leading zeros stand for anything below
+    # one, and padding stops where any other number has overflowed.
+    digits, before_point, exponent = map(rewritten, (r"$1\0\0$2$3", r"$1\0\0$2", r"$4\0$5"))
+    point = f"greatest(2, least(length({before_point}) + double({exponent}), length({raw}) + 22))"
     return F.expr(f"""
         CASE WHEN {raw} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast(substring_index({raw}, '.', 1) AS BIGINT)
-             WHEN NOT {text} RLIKE r'{_NUMBER}' THEN NULL
-             WHEN {size} < 0.5 THEN 0L
-             WHEN {size} < 1e19
-             THEN try_cast(concat({sign}, '0', rpad(concat({whole}, {fraction}), {point}, '0')) AS BIGINT)
+             WHEN {raw} RLIKE r'{_NUMBER}' THEN try_cast(rpad({digits}, int({point}), '0') AS BIGINT)
         END""")
 
 
@@ -69,7 +70,7 @@ def money(column: str) -> Column:
     """A number as ``decimal(10,2)``: the digits as written, halves going away from zero; null if too big."""
     raw = identifier(column)
     text = trim_sql(raw)
-    size = f"abs({_finite_number_sql(text)})"
+    size = f"abs({_finite_number_sql(raw)})"
     return F.expr(f"""
         CASE WHEN {raw} RLIKE r'{_PLAIN_NUMBER}' THEN try_cast({raw} AS DECIMAL(10, 2))
              WHEN {size} < 0.001 THEN CAST(0 AS DECIMAL(10, 2))

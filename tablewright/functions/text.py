@@ -16,8 +16,8 @@ WHITE_SPACE = (
     + "\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}\N{NARROW NO-BREAK SPACE}"
     + "\N{MEDIUM MATHEMATICAL SPACE}\N{IDEOGRAPHIC SPACE}"
 )
+WHITE_SPACE_PATTERN = r"[\p{IsWhite_Space}\x1c-\x1f]"
 _WHITE_SPACE_ESCAPED = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-_WHITE_SPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 _COMBINING_ACCENTS = r"[\x{0300}-\x{036f}]"
 
 
@@ -38,13 +38,13 @@ def trim_sql(text: str) -> str:
 
 def collapse_sql(text: str) -> str:
     """SQL for ``text`` trimmed, with one space for each inner run of white space."""
-    return f"trim(regexp_replace({text}, r'{_WHITE_SPACE_RUN}', ' '))"
+    return f"trim(regexp_replace({text}, r'{WHITE_SPACE_PATTERN}+', ' '))"
 
 
 def tokens_sql(*lists: str) -> str:
     """SQL for the tokens of one or more comma lists."""
     joined = f"concat_ws(',', {', '.join(lists)})"
-    return f"array_remove(split({collapse_sql(joined)}, ' ?, ?'), '')"
+    return f"array_remove(split(replace(replace({collapse_sql(joined)}, ', ', ','), ' ,', ','), ','), '')"
 
 
 def trimmed(column: str) -> Column:

@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.text import identifier
+from tablewright.functions.text import identifier, string_literal
 from tablewright.operators.cleaning import columns_of_type, drop_null_keys
 from tablewright.operators.frames import inline_table, union_all
 from tablewright.schema import Tables
@@ -65,6 +65,41 @@ def dependency_strengths(rows: DataFrame, dependencies: Sequence[tuple[str, str]
     return names.join(strengths, "dependency_no", "left").drop("dependency_no").fillna(0)
 
 
+def _holder_patterns(tables: Tables, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """The ``count`` of values for each combination of ``holders``, the columns that have a value, and
+    ``repeaters``, those that have it on several rows. Columns are (table, type, name) and go by index.
+    """
+    cells = []
+    for (table, kind), members in groupby(enumerate(columns), lambda member: member[1][:2]):
+        values = [f"{index}, string({identifier(name)})" for index, (*_, name) in members]
+        stacked = f"stack({len(values)}, {', '.join(values)}) AS (column_no, value)"
+        row = identifier(tables[table].columns[0])
+        cells.append(tables[table].selectExpr(f"{row} AS _row", f"'{kind}' AS type", stacked))
+
+    # Sets of columns are bit sets, 64 to a word, which keeps the per-value aggregation at a fixed width.
+    def bit_set(condition: str) -> str:
+        words = (
+            f"bit_or(IF({condition} AND column_no DIV 64 = {word}, shiftleft(1L, column_no % 64), 0))"
+            for word in range(len(columns) // 64 + 1)
+        )
+        return f"array({', '.join(words)})"
+
+    def members_of(bits: str) -> str:
+        return f"filter(sequence(0, {len(columns) - 1}), _n -> bit_get({bits}[_n DIV 64], _n % 64) = 1) AS {bits}"
+
+    return (
+        union_all(cells)
+        .where("value IS NOT NULL")
+        .groupBy("type", "value", "column_no")
+        .agg(F.expr("min(_row) <> max(_row) AS repeats"))
+        .groupBy("type", "value")
+        .agg(F.expr(f"{bit_set('true')} AS holders"), F.expr(f"{bit_set('repeats')} AS repeaters"))
+        .groupBy("holders", "repeaters")
+        .count()
+        .selectExpr(members_of("holders"), members_of("repeaters"), "count")
+    )
+
+
 def column_overlaps(tables: Tables, types: Sequence[str] = ("bigint", "string")) -> DataFrame:
     """How the distinct values of same-typed columns in different tables overlap, per ordered pair.
 
@@ -72,46 +107,30 @@ def column_overlaps(tables: Tables, types: Sequence[str] = ("bigint", "string"))
     value is grouped once to learn which columns hold it, and values with the same columns are then counted
     together, so pairs are only ever formed among column names.
     """
-    cells = union_all(
-        rows.select(F.col(rows.columns[0]).alias("_row"), *columns)
-        .unpivot("_row", columns, "column", "value")
-        .where("value IS NOT NULL")
-        .select("_row", F.lit(kind).alias("type"), F.expr("string(value) AS value"), F.lit(name).alias("table"), "column")
-        for name, rows in tables.items()
-        for kind in types
-        if (columns := columns_of_type(rows, kind))
-    )
-    holder = "struct(table, concat(table, '.', column) AS name, repeats)"
-    patterns = (
-        cells.groupBy("type", "value", "table", "column")
-        .agg(F.expr("min(_row) <> max(_row) AS repeats"))
-        .groupBy("type", "value")
-        .agg(F.expr(f"sort_array(collect_list({holder})) AS holders"))
-        .groupBy("holders")
-        .count()
-    )
-    # A column paired with itself gives its own number of values.
+    columns = [
+        (table, kind, name) for table, rows in tables.items() for kind in types for name in columns_of_type(rows, kind)
+    ]
+    owners = f"array({', '.join(string_literal(table) for table, _, _ in columns)})"
+    names = f"array({', '.join(string_literal(f'{table}.{name}') for table, _, name in columns)})"
     shared = (
-        patterns.selectExpr("count", "holders", "explode(holders) AS child")
-        .selectExpr("count", "child", "explode(holders) AS parent")
-        .groupBy(
-            F.col("child.name").alias("child_column"),
-            F.col("parent.name").alias("parent_column"),
-            F.expr("child.table <> parent.table AS across"),
-        )
-        .agg(F.sum("count").alias("shared_values"), F.expr("bool_or(parent.repeats) AS repeats"))
+        _holder_patterns(tables, columns)
+        .withColumn("child", F.explode("holders"))
+        .withColumn("parent", F.explode("holders"))
+        .groupBy("child", "parent")
+        .agg(F.sum("count").alias("shared_values"), F.expr("max(array_contains(repeaters, parent)) AS repeats"))
     )
+    # A column shares the most values with itself: all of them.
     return (
         shared.selectExpr(
             "*",
-            "max(shared_values) OVER (PARTITION BY child_column) AS child_values",
-            "max(shared_values) OVER (PARTITION BY parent_column) AS parent_values",
-            "NOT max(repeats) OVER (PARTITION BY parent_column) AS parent_unique",
+            "max(shared_values) OVER (PARTITION BY child) AS child_values",
+            "max(shared_values) OVER (PARTITION BY parent) AS parent_values",
+            "NOT max(repeats) OVER (PARTITION BY parent) AS parent_unique",
         )
-        .where("across")
+        .where(f"{owners}[child] <> {owners}[parent]")
         .selectExpr(
-            "child_column",
-            "parent_column",
+            f"{names}[child] AS child_column",
+            f"{names}[parent] AS parent_column",
             "child_values",
             "parent_values",
             "shared_values",

@@ -96,22 +96,31 @@ def _comparable(flat: DataFrame) -> DataFrame:
 
 
 def _plausible_dependencies(rows: DataFrame, tolerance: float) -> list[tuple[str, str]]:
-    """The column pairs that sketches cannot rule out. Measurements (floating-point columns) are no keys."""
+    """The column pairs that sketches cannot rule out. Measurements (floating-point columns) are no keys.
+
+    Every value pair beyond one per key takes a violating row. That rules out the column pairs with many
+    value pairs, which are the very ones that would be costly to count exactly.
+    """
     names = [identifier(name) for name in rows.columns]
-    sizes = rows.agg(F.count("*"), *map(F.count, names), *map(estimate_distinct, names)).first()
-    total = sizes[0]
-    filled = dict(zip(rows.columns, sizes[1:]))
-    distinct = dict(zip(rows.columns, sizes[1 + len(names) :]))
+    sizes = rows.agg(*map(F.count, names), *map(estimate_distinct, names)).first()
     measurements = columns_of_type(rows, "double", "float")
-    # A dependent has a value per key, per row without a key and per tolerated row, at the most.
-    return [
-        (key, column)
-        for key in rows.columns
-        if key not in measurements and _ESTIMATE_MARGIN * (distinct[key] - 1) <= (1 - MIN_REPEAT_SHARE) * filled[key]
-        for column in rows.columns
-        if column != key
-        and _ESTIMATE_MARGIN * distinct[column] <= distinct[key] + total - (1 - tolerance) * filled[key]
-    ]
+    allowed_pairs = {
+        key: (distinct + tolerance * (filled - distinct)) / _ESTIMATE_MARGIN
+        for key, filled, distinct in zip(rows.columns, sizes, sizes[len(names) :])
+        if key not in measurements and _ESTIMATE_MARGIN * (distinct - 1) <= (1 - MIN_REPEAT_SHARE) * filled
+    }
+    pairs = [(key, column) for key in allowed_pairs for column in rows.columns if column != key]
+    if not pairs:
+        return []
+    digests = ", ".join(f"IF({key} IS NULL, NULL, xxhash64({key}, {column}))" for key, column in (map(identifier, pair) for pair in pairs))
+    value_pairs = (
+        rows.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
+        .selectExpr(f"posexplode(array({digests})) AS (pair_no, digest)")
+        .where("digest IS NOT NULL")
+        .groupBy("pair_no")
+        .agg(estimate_distinct("digest"))
+    )
+    return [pairs[index] for index, found in sorted(value_pairs.collect()) if found <= allowed_pairs[pairs[index][0]]]
 
 
 def _holding_dependencies(rows: DataFrame, tolerance: float) -> list[Row]:

@@ -4,17 +4,20 @@ Only lines with a customer are normalized. Where the lines of one invoice or cus
 line wins; a product takes its most frequent description. ``audit_dependency`` shows what that discards.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions import parsing
-from tablewright.operators.cleaning import drop_null_keys, trim_strings
+from tablewright.operators.cleaning import drop_null_keys, drop_unreadable, trim_strings
 from tablewright.operators.dimensions import sorted_dimension
 from tablewright.operators.grouping import first_per_key, mode_per_key
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_order
 from tablewright.plans.sales.schema import COUNTRIES, CUSTOMERS, INVOICES, ITEMS, PRODUCTS
+from tablewright.schema import Table
 from tablewright.sources.tables import read_table
-from tablewright.workspace import concurrently
+from tablewright.workspace import concurrently, materialize
 
 _TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "country")
 
@@ -45,7 +48,7 @@ def typed_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
 
 def customer_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
     """The typed lines that have a customer."""
-    return drop_null_keys(typed_lines(raw, exact_prices), "customer_id")
+    return drop_unreadable(typed_lines(raw, exact_prices), "customer_id")
 
 
 def read_customer_lines(spark: SparkSession, data_dir: str, exact_prices: bool = False) -> DataFrame:
@@ -93,6 +96,23 @@ def normalize_sales(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def tables_for_joining(lines: DataFrame, *parents: Table, item_ids: bool = False) -> dict[str, DataFrame]:
+    """The sales tables that a report joins: items, customers, countries and the given ``parents`` of items.
+
+    All but the items are stored, so that each join is planned from their true sizes.
+    """
+
+    def customers() -> dict[str, DataFrame]:
+        countries = build_countries(lines)
+        return {COUNTRIES.name: countries, CUSTOMERS.name: materialize(build_customers(lines, countries))}
+
+    builders = {PRODUCTS: build_products, INVOICES: build_invoices}
+    steps = {table.name: partial(materialize, builders[table](lines)) for table in parents}
+    steps[ITEMS.name] = lambda: build_items(lines) if item_ids else lines.select(*ITEMS.columns[1:])
+    tables = concurrently(lines.sparkSession, {CUSTOMERS.name: customers, **steps})
+    return {**tables, **tables[CUSTOMERS.name]}
+
+
 def sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table: every invoice line, trimmed and typed."""
     return stage_lines(read_table(spark, data_dir, "raw_invoice_lines"))

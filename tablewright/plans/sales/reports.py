@@ -8,17 +8,21 @@ from tablewright.operators.grouping import top_per_key
 from tablewright.operators.integrity import broken_rules, exceeds
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_order
-from tablewright.plans.sales.normalize import normalize_sales, read_customer_lines
+from tablewright.plans.sales.normalize import read_customer_lines, tables_for_joining
 from tablewright.plans.sales.schema import COUNTRIES, CUSTOMERS, INVOICES, ITEMS, PRODUCTS
 from tablewright.schema import Tables
 
 _REBUILT_COLUMNS = ("description", "customer_id", "invoice_date", "country")
 
 
+def _customer_countries(tables: Tables) -> DataFrame:
+    return lookup(tables[CUSTOMERS.name], tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id)
+
+
 def _with_country(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add the ``country_name`` of each row's customer."""
-    customers = lookup(tables[CUSTOMERS.name], tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id)
-    return lookup(rows, customers, CUSTOMERS.id)
+    located = lookup(rows, tables[CUSTOMERS.name], CUSTOMERS.id)
+    return lookup(located, tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id)
 
 
 def _countable_items(tables: Tables, *columns: str) -> DataFrame:
@@ -42,7 +46,7 @@ def monthly_revenue(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("invoices"), F.sum("amount").alias("amount"))
     )
     return (
-        _with_country(per_customer, tables)
+        per_customer.join(_customer_countries(tables), "customer_id")
         .groupBy("country_name", "month_start")
         .agg(
             F.sum("invoices").alias("invoice_count"),
@@ -76,7 +80,8 @@ def flatten_sales(tables: Tables) -> DataFrame:
 
 def rebuilt_lines(lines: DataFrame) -> DataFrame:
     """Normalize customer lines and join them back, naming the ``changed_columns`` of every line."""
-    rebuilt = flatten_sales(normalize_sales(lines)).select("item_id", "invoice_no", "stock_code", *_REBUILT_COLUMNS)
+    tables = tables_for_joining(lines, INVOICES, PRODUCTS, item_ids=True)
+    rebuilt = flatten_sales(tables).select("item_id", "invoice_no", "stock_code", *_REBUILT_COLUMNS)
     own = number_in_order(lines, "row_no", ITEMS.id).select(ITEMS.id, F.struct(*_REBUILT_COLUMNS).alias("own"))
     changed = broken_rules({name: F.expr(f"NOT {name} <=> own.{name}") for name in _REBUILT_COLUMNS})
     return rebuilt.join(own, ITEMS.id).withColumn("changed_columns", F.array_join(changed, ",")).drop("own")
@@ -84,12 +89,13 @@ def rebuilt_lines(lines: DataFrame) -> DataFrame:
 
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per customer country."""
-    return monthly_revenue(normalize_sales(read_customer_lines(spark, data_dir, exact_prices=True)))
+    lines = read_customer_lines(spark, data_dir, exact_prices=True)
+    return monthly_revenue(tables_for_joining(lines, INVOICES))
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's five best-selling products."""
-    return best_sellers(normalize_sales(read_customer_lines(spark, data_dir)))
+    return best_sellers(tables_for_joining(read_customer_lines(spark, data_dir), INVOICES, PRODUCTS))
 
 
 def sales_lossless_check(spark: SparkSession, data_dir: str) -> DataFrame:

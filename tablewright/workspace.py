@@ -16,6 +16,7 @@ from tablewright.errors import ConfigurationError
 Result = TypeVar("Result")
 
 _RUN_FOLDER = f"tablewright-{uuid.uuid4().hex}"
+_TINY_BYTES = 100 << 10
 _SCAN_TASK_BYTES = 128 << 20
 _MAX_CONCURRENT_ACTIONS = 12
 _root_lock = threading.Lock()
@@ -80,9 +81,9 @@ def estimated_bytes(rows: DataFrame) -> int:
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a scan that is too small to occupy every core among all of them, ahead of heavy row work.
 
-    A large input already has enough splits and is returned as it is.
+    A large input already has enough splits, and a tiny one is not worth a shuffle; both stay as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _SCAN_TASK_BYTES or len(rows.inputFiles()) >= cores:
-        return rows
-    return rows.repartition(cores, key)
+    if _TINY_BYTES < estimated_bytes(rows) < cores * _SCAN_TASK_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(cores, key)
+    return rows
