@@ -25,6 +25,7 @@ from tablewright.sources.jdbc import Database
 from tablewright.sources.loading import load_csv_tables
 from tablewright.sources.store import open_store
 from tablewright.sources.tables import read_parquet
+from tablewright.workspace import temporary_scratch
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -88,7 +89,8 @@ def _sales_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFra
 
 def _sales_to_script(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the five sales tables as INSERT statements."""
-    return export_insert_script(spark, _sales_tables(spark, args), args.output, args.limit).groupBy("table_name").count()
+    statements = export_insert_script(spark, _sales_tables(spark, args), args.output, args.limit)
+    return statements.groupBy("table_name").count()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -106,7 +108,8 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Derive third-normal-form tables from any flat table and publish them."""
-    return normalize_automatically(open_store(spark, args.store), read_parquet(spark, args.table), args.name, args.row_key)
+    flat = read_parquet(spark, args.table)
+    return normalize_automatically(open_store(spark, args.store), flat, args.name, args.row_key)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,7 +140,8 @@ def build_parser() -> argparse.ArgumentParser:
     to_database = add("sales-to-database", _sales_to_database, "source", "url")
     to_database.add_argument("--user")
     to_database.add_argument("--connections", type=int, default=Database.connections, help="per table")
-    add("sales-to-script", _sales_to_script, "source", "output").add_argument("--limit", type=int, help="rows per table")
+    to_script = add("sales-to-script", _sales_to_script, "source", "output")
+    to_script.add_argument("--limit", type=int, help="rows per table")
 
     ingest = add("ingest", _ingest, "files", "store")
     ingest.add_argument("--layout", choices=list(DATASETS))
@@ -153,8 +157,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and print its summary. Returns the exit status."""
     args = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args).show(_SHOWN_ROWS, truncate=False)
+        with temporary_scratch(spark):
+            args.run(spark, args).show(_SHOWN_ROWS, truncate=False)
     except TablewrightError as error:
         print(f"tablewright: {error}", file=sys.stderr)
         return 1

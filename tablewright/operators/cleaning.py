@@ -25,17 +25,6 @@ def drop_null_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{identifier(name)} IS NOT NULL" for name in as_list(key)))
 
 
-def drop_unreadable(rows: DataFrame, column: str) -> DataFrame:
-    """Drop the rows where a parsed column is null, parsing each value only once.
-
-    Catalyst moves a filter below a projection by copying the projection's expressions into it, which repeats
-    the parsing for this condition and for every later one. It does not move filters past a column that
-    depends on the partition, so the column is made to, in form only. Unused columns are still pruned.
-    """
-    pinned = F.expr(f"IF(spark_partition_id() < 0, NULL, {identifier(column)})")
-    return drop_null_keys(rows.withColumn(column, pinned), column)
-
-
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Read NaN as a missing value in every floating-point column."""
     names = columns_of_type(rows, "double", "float")

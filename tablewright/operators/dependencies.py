@@ -1,8 +1,7 @@
-"""Checking and discovering functional dependencies, inclusion dependencies and keys. All counts are exact."""
+"""Checking and discovering functional and inclusion dependencies. All counts are exact."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from fractions import Fraction
-from itertools import combinations, groupby
+from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +11,6 @@ from tablewright.operators.cleaning import columns_of_type, drop_null_keys
 from tablewright.operators.frames import inline_table, union_all
 from tablewright.schema import Tables
 
-ColumnSet = frozenset[str]
-
-_MAX_KEY_SEARCH_COLUMNS = 14
-_SETS_PER_PASS = 64
-
 
 def dependency_violations(rows: DataFrame, determinant: str, dependents: Sequence[str]) -> DataFrame:
     """The non-null determinant values that have several ``variants`` of the dependents, null being a value.
@@ -41,7 +35,9 @@ def dependency_strengths(rows: DataFrame, dependencies: Sequence[tuple[str, str]
     """
     pairs = sorted({tuple(sorted(dependency)) for dependency in dependencies})
     numbers = {(a, b): 2 * pairs.index(tuple(sorted((a, b)))) + (a > b) for a, b in dependencies}
-    cells = ", ".join(f"{index}, string({identifier(a)}), string({identifier(b)})" for index, (a, b) in enumerate(pairs))
+    types = {dict(rows.dtypes)[name] for pair in pairs for name in pair}
+    cell = f"CAST({{}} AS {types.pop() if len(types) == 1 else 'string'})".format
+    cells = ", ".join(f"{n}, {cell(identifier(a))}, {cell(identifier(b))}" for n, (a, b) in enumerate(pairs))
     strengths = (
         rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, a, b)")
         .groupBy("pair_no", "a", "b")
@@ -138,60 +134,3 @@ def column_overlaps(tables: Tables, types: Sequence[str] = ("bigint", "string"))
             "parent_unique",
         )
     )
-
-
-def distinct_combinations(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
-    """The number of distinct value combinations of each column set, null being a value, from one scan."""
-    columns = sorted(frozenset.union(*column_sets))
-    by_grouping_id = {
-        sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in column_set): column_set
-        for column_set in column_sets
-    }
-    grouped = rows.groupingSets([sorted(column_set) for column_set in column_sets], *columns)
-    counts = grouped.agg(F.grouping_id().alias("_set")).groupBy("_set").count().collect()  # one row per set
-    return {by_grouping_id[grouping_id]: count for grouping_id, count in counts}
-
-
-def _settle(lattice: Iterable[ColumnSet], counts: Mapping[ColumnSet, int], needed: Fraction) -> dict[ColumnSet, bool]:
-    """Whether each column set qualifies, for those that the counts so far decide. Smaller sets come first.
-
-    A set qualifies if a subset does. It fails if a superset does, or if even the product of the counts of
-    two parts of it is too small.
-    """
-    failed = [column_set for column_set, count in counts.items() if count < needed]
-    at_most: dict[ColumnSet, int] = {}
-    verdicts: dict[ColumnSet, bool] = {}
-    for columns in lattice:
-        at_most[columns] = counts.get(columns) or min(
-            at_most[columns - {name}] * at_most[frozenset([name])] for name in columns
-        )
-        if at_most[columns] < needed or any(columns <= other for other in failed):
-            verdicts[columns] = False
-        elif columns in counts or any(verdicts.get(columns - {name}) for name in columns):
-            verdicts[columns] = True
-    return verdicts
-
-
-def near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction) -> dict[ColumnSet, int]:
-    """The minimal column sets whose distinct combinations are at least ``share`` of the rows, with counts.
-
-    The search closes in from both ends of the lattice of column sets. Each pass counts the smallest sets
-    that are still open, and the largest, whose failure settles all their subsets at once.
-    """
-    if len(columns) > _MAX_KEY_SEARCH_COLUMNS:
-        raise ValueError(f"a key search takes at most {_MAX_KEY_SEARCH_COLUMNS} columns")
-    needed = share * rows.count()
-    if not needed:
-        return {}
-    lattice = [frozenset(chosen) for size in range(1, len(columns) + 1) for chosen in combinations(columns, size)]
-    counts = distinct_combinations(rows, lattice[: len(columns)])
-    verdicts = _settle(lattice, counts, needed)
-    while still_open := [column_set for column_set in lattice if column_set not in verdicts]:
-        smallest = [column_set for column_set in still_open if len(column_set) == len(still_open[0])]
-        counts.update(distinct_combinations(rows, list({*smallest[:_SETS_PER_PASS], still_open[-1]})))
-        verdicts = _settle(lattice, counts, needed)
-    return {
-        column_set: counts[column_set]
-        for column_set in lattice
-        if verdicts[column_set] and not any(verdicts.get(column_set - {name}) for name in column_set)
-    }

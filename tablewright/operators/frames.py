@@ -1,4 +1,4 @@
-"""Building small tables and stacking large ones."""
+"""Small helpers for building, stacking and pinning DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.functions.text import identifier
+
 
 def as_list(columns: str | Sequence[str]) -> list[str]:
     """One column name or several, as a list."""
@@ -22,6 +24,16 @@ def inline_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | St
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """Pin a costly column, and the projection that it is part of, where they stand in the plan.
+
+    Spark otherwise copies their expressions into every later filter, and repeats them for each row of a later
+    ``explode``. It does neither with a column that depends on the partition, so this one is made to, in form
+    only. Unused columns are still pruned; apply filters that should reach the scan before this.
+    """
+    return rows.withColumn(column, F.expr(f"IF(spark_partition_id() < 0, NULL, {identifier(column)})"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with repeats kept."""
     return reduce(DataFrame.unionByName, frames)

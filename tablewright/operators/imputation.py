@@ -69,7 +69,8 @@ def fit_classification(train: DataFrame, stages: Callable[[], Sequence[Stage]])
         return PipelineModel([add_columns(f"string({classes[0] if classes else 'NULL'}) AS predicted")])
     names = f"array({', '.join(classes)})"
     named = add_columns(f"{names}[int(prediction)] AS predicted")
-    return Pipeline(stages=[*stages(), named]).fit(train.withColumn("label", F.expr(f"array_position({names}, known) - 1D")))
+    labelled = train.withColumn("label", F.expr(f"array_position({names}, known) - 1D"))
+    return Pipeline(stages=[*stages(), named]).fit(labelled)
 
 
 def _report(scored: DataFrame) -> dict[str, str | float | None]:
@@ -87,7 +88,12 @@ def _report(scored: DataFrame) -> dict[str, str | float | None]:
 
 
 def learn_fill(
-    rows: DataFrame, position: str, known: Column, inputs: Sequence[str], fit: Callable[[DataFrame], PipelineModel], output: str
+    rows: DataFrame,
+    position: str,
+    known: Column,
+    inputs: Sequence[str],
+    fit: Callable[[DataFrame], PipelineModel],
+    output: str,
 ) -> Fill:
     """Train on the ``inputs`` of the training rows, then predict for every row.
 
@@ -95,7 +101,8 @@ def learn_fill(
     its held-out score to ``<output>/report.json``.
     """
     spark = rows.sparkSession
-    split = f"CASE WHEN known IS NULL THEN 'missing' WHEN {position} % {HOLD_OUT_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    held_out = f"{position} % {HOLD_OUT_EVERY} = 0"
+    split = f"CASE WHEN known IS NULL THEN 'missing' WHEN {held_out} THEN 'test' ELSE 'train' END"
     examples = rows.select(position, known.alias("known"), *inputs).withColumn("split", F.expr(split))
     model = fit(examples.where("split = 'train'").select("known", *inputs))
 

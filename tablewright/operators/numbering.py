@@ -15,6 +15,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.operators.frames import as_list, inline_table
 from tablewright.workspace import estimated_bytes, materialize
 
@@ -42,7 +43,9 @@ def _with_block_offset(rows: DataFrame, position: str, weight: str = "1") -> Dat
     if estimated_bytes(rows) > _CHEAP_RESCAN_BYTES:
         sizes = materialize(sizes)
 
-    few = dict(sorted(sizes.orderBy("_position").take(_MAX_INLINE_BLOCKS + 1))) or {0: 0}
+    few = dict(sizes.orderBy("_position").take(_MAX_INLINE_BLOCKS + 1)) or {0: 0}
+    if None in few:
+        raise InputError(f"{position} gives the order of the rows and must not be null")
     if len(few) <= _MAX_INLINE_BLOCKS:
         entries = ", ".join(f"{block}L, {offset}L" for block, offset in zip(few, _offsets(few.values())))
         return blocked.withColumn("_offset", F.expr(f"map({entries})[_block]"))

@@ -111,7 +111,8 @@ def length_quantiles(tables: Tables, percents: Sequence[int]) -> DataFrame:
     Lengths take few distinct values, so their histogram is both smaller than a sketch and exact.
     """
     cells = _text_cells(tables)
-    histogram = cells.values.where("value IS NOT NULL").groupBy("column_no", F.length(trimmed("value")).alias("length")).count()
+    filled = cells.values.where("value IS NOT NULL")
+    histogram = filled.groupBy("column_no", F.length(trimmed("value")).alias("length")).count()
     column = Window.partitionBy("column_no")
     ranked = histogram.withColumns(
         {"rank": F.sum("count").over(column.orderBy("length")), "total": F.sum("count").over(column)}

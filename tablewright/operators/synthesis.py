@@ -21,6 +21,7 @@ from tablewright.operators.cleaning import columns_of_type, drop_null_keys, nan_
 from tablewright.operators.dependencies import dependency_strengths
 from tablewright.operators.grouping import most_voted
 from tablewright.operators.joins import lookup
+from tablewright.operators.key_search import estimate_combinations
 from tablewright.operators.lists import explode_list
 from tablewright.operators.profiling import estimate_distinct, find_list_columns
 from tablewright.schema import Field, Schema, Table, Tables, declare
@@ -32,7 +33,7 @@ MIN_REPEAT_SHARE = 0.2
 DEFAULT_TOLERANCE = 0.15
 
 _ANY_ROW = "_any_row"
-_ESTIMATE_MARGIN = 0.95
+_ESTIMATE_ERROR = 0.05
 
 
 @dataclass(frozen=True)
@@ -78,13 +79,19 @@ class Decomposition:
         """The derived tables with their primary and foreign keys."""
         row = Field(self.row_key, self.types[self.row_key], parent=self.name, cascade=True)
         tables = [
-            Table(self.table_for(key), f"One row per {key}.", (key,), (Field(key, self.types[key]), *self._fields(columns)))
+            Table(
+                self.table_for(key),
+                f"One row per {key}.",
+                (key,),
+                (Field(key, self.types[key]), *self._fields(columns)),
+            )
             for key, columns in reversed(self.entities.items())
         ]
         tables.append(Table(self.name, "One row per source row.", (self.row_key,), self._fields(self.fact_columns)))
         for column in self.lists:
             fields = (row, Field("token_no", "int"), Field(column, required=True))
-            tables.append(Table(self.table_for(column), f"The entries of {column}.", (self.row_key, "token_no"), fields))
+            comment = f"The entries of {column}."
+            tables.append(Table(self.table_for(column), comment, (self.row_key, "token_no"), fields))
         for key, columns in self.entities.items():
             comment = f"Source rows whose values are not those of their {key}."
             tables.append(Table(self.exceptions_for(key), comment, (self.row_key,), (row, *self._fields(columns))))
@@ -102,25 +109,24 @@ def _plausible_dependencies(rows: DataFrame, tolerance: float) -> list[tuple[str
     value pairs, which are the very ones that would be costly to count exactly.
     """
     names = [identifier(name) for name in rows.columns]
-    sizes = rows.agg(*map(F.count, names), *map(estimate_distinct, names)).first()
-    measurements = columns_of_type(rows, "double", "float")
-    allowed_pairs = {
-        key: (distinct + tolerance * (filled - distinct)) / _ESTIMATE_MARGIN
-        for key, filled, distinct in zip(rows.columns, sizes, sizes[len(names) :])
-        if key not in measurements and _ESTIMATE_MARGIN * (distinct - 1) <= (1 - MIN_REPEAT_SHARE) * filled
-    }
-    pairs = [(key, column) for key in allowed_pairs for column in rows.columns if column != key]
+    total, *sizes = rows.agg(F.count("*"), *map(F.count, names), *map(estimate_distinct, names)).first()
+    filled, distinct = dict(zip(rows.columns, sizes)), dict(zip(rows.columns, sizes[len(names) :]))
+    slack = _ESTIMATE_ERROR * total
+    keys = [
+        key
+        for key in rows.drop(*columns_of_type(rows, "double", "float")).columns
+        if distinct[key] - 1 <= (1 - MIN_REPEAT_SHARE + _ESTIMATE_ERROR) * filled[key]
+    ]
+
+    def allowed_pairs(key: str, column: str) -> float:
+        without_key = min(total - filled[key], distinct[column])
+        return distinct[key] + tolerance * (filled[key] - distinct[key]) + without_key + slack
+
+    pairs = [(key, column) for key in keys for column in rows.columns if column != key]
     if not pairs:
         return []
-    digests = ", ".join(f"IF({key} IS NULL, NULL, xxhash64({key}, {column}))" for key, column in (map(identifier, pair) for pair in pairs))
-    value_pairs = (
-        rows.selectExpr(*(f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
-        .selectExpr(f"posexplode(array({digests})) AS (pair_no, digest)")
-        .where("digest IS NOT NULL")
-        .groupBy("pair_no")
-        .agg(estimate_distinct("digest"))
-    )
-    return [pairs[index] for index, found in sorted(value_pairs.collect()) if found <= allowed_pairs[pairs[index][0]]]
+    found = estimate_combinations(rows, list(set(map(frozenset, pairs))), total)
+    return [pair for pair in pairs if found[frozenset(pair)] <= allowed_pairs(*pair)]
 
 
 def _holding_dependencies(rows: DataFrame, tolerance: float) -> list[Row]:
@@ -128,10 +134,14 @@ def _holding_dependencies(rows: DataFrame, tolerance: float) -> list[Row]:
     if not candidates:
         return []
     baselines = [(_ANY_ROW, column) for column in {column for _, column in candidates}]
-    measured = dependency_strengths(rows.withColumn(_ANY_ROW, F.lit("")), candidates + baselines).collect()
+    # Hashes are much cheaper to group than values, and a collision could only add to the exceptions.
+    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(identifier, rows.columns))
+    measured = dependency_strengths(rows.selectExpr(*hashes, f"0L AS {_ANY_ROW}"), candidates + baselines).collect()
     # Anything seems to determine a nearly constant column, so a key must beat guessing its usual value.
     guessing_error = {
-        pair.dependent: pair.violating_rows / max(pair.row_count, 1) for pair in measured if pair.determinant == _ANY_ROW
+        pair.dependent: pair.violating_rows / max(pair.row_count, 1)
+        for pair in measured
+        if pair.determinant == _ANY_ROW
     }
 
     def holds(pair: Row) -> bool:
@@ -161,7 +171,9 @@ def _minimal_cover(dependencies: Sequence[Row], columns: Sequence[str]) -> dict[
     return {key: [column for column in columns if owner.get(column) == key] for key in keys}
 
 
-def discover_decomposition(flat: DataFrame, name: str, row_key: str, tolerance: float = DEFAULT_TOLERANCE) -> Decomposition:
+def discover_decomposition(
+    flat: DataFrame, name: str, row_key: str, tolerance: float = DEFAULT_TOLERANCE
+) -> Decomposition:
     """Find the lists and dependencies of a flat table. Only one summary row per column pair is collected."""
     found = find_list_columns({name: flat.drop(row_key)}).where("is_list").collect()
     lists = [column for column in flat.columns if column in {row.column_name for row in found}]
@@ -172,14 +184,17 @@ def discover_decomposition(flat: DataFrame, name: str, row_key: str, tolerance:
 
 def _most_frequent_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     votes = drop_null_keys(rows, key).groupBy(key, *columns).agg(F.count("*").alias("_votes"))
-    winners = votes.withColumn("_values", F.struct(*columns)).groupBy(key).agg(most_voted("_values", "_votes").alias("_values"))
+    variants = votes.withColumn("_values", F.struct(*columns))
+    winners = variants.groupBy(key).agg(most_voted("_values", "_votes").alias("_values"))
     return winners.select(key, "_values.*")
 
 
 def decompose(flat: DataFrame, design: Decomposition) -> dict[str, DataFrame]:
     """The tables of ``design.schema``."""
     rows = _comparable(flat)
-    entities = {design.table_for(key): _most_frequent_rows(rows, key, columns) for key, columns in design.entities.items()}
+    entities = {
+        design.table_for(key): _most_frequent_rows(rows, key, columns) for key, columns in design.entities.items()
+    }
     tables = {**materialize_all(flat.sparkSession, entities), design.name: rows.select(*design.fact_columns)}
     for column in design.lists:
         tables[design.table_for(column)] = explode_list(flat, column, [design.row_key], column)
@@ -201,6 +216,7 @@ def recompose(tables: Tables, design: Decomposition) -> DataFrame:
         rows = materialize(rows.withColumns(values).drop("_own"))
     for column in design.lists:
         entries = f"sort_array(collect_list(struct(token_no, {identifier(column)} AS token))).token"
-        joined = tables[design.table_for(column)].groupBy(design.row_key).agg(F.array_join(F.expr(entries), ", ").alias(column))
+        per_row = tables[design.table_for(column)].groupBy(design.row_key)
+        joined = per_row.agg(F.array_join(F.expr(entries), ", ").alias(column))
         rows = rows.join(joined, design.row_key, "left")
     return rows.select(*design.types)

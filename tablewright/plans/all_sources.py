@@ -18,7 +18,7 @@ from tablewright.plans.hospital.schema import HOSPITAL, HOSPITAL_FORMAT
 from tablewright.plans.sales.publish import export_sales
 from tablewright.plans.sales.schema import SALES, SALES_FORMAT
 from tablewright.schema import Schema
-from tablewright.sources.csv_tables import write_csv
+from tablewright.sources.csv_tables import export_tables
 from tablewright.sources.filesystem import Location
 from tablewright.sources.flat import FlatFormat, Source
 from tablewright.sources.tables import read_table
@@ -83,7 +83,7 @@ def normalize_sources(
     ]
     report = inline_table(spark, sizes, "dataset string, table_count int, source_cells bigint, normalized_cells bigint")
     report = report.select("*", reduction_pct(F.col("source_cells"), F.col("normalized_cells")))
-    write_csv(report.coalesce(1), f"{output}/{REPORT}")  # one row per dataset
+    export_tables(spark, {REPORT: report}, f"{output}/report")
     return report
 
 

@@ -50,7 +50,8 @@ def store_by_type(records: DataFrame, folder: str) -> DataFrame:
         "release_year",
         decode_label("show_type", _TYPE_FOLDERS, _OTHER_FOLDER).alias("type_folder"),
     )
-    titles.sortWithinPartitions("type_folder", "rating", "release_year").write.partitionBy("type_folder").parquet(folder)
+    clustered = titles.sortWithinPartitions("type_folder", "rating", "release_year")
+    clustered.write.partitionBy("type_folder").parquet(folder)
     return records.sparkSession.read.schema(titles.schema).parquet(folder)
 
 
@@ -59,10 +60,11 @@ def trial_sizes(raw: DataFrame, limits: Sequence[int] = TRIAL_SIZES) -> DataFram
     columns = list_columns(PEOPLE)
     head = head_rows(raw.select("row_no", "show_id", *columns), "row_no", max(limits), "place")
     people = keyed_records(head).select("place", F.explode(tokens(*columns)).alias("name"))
+    first_mentions = people.groupBy("name").agg(F.min("place").alias("place"))
     events = union_all(
         [
             head.selectExpr("place", "row_no", "show_id IS NOT NULL AS is_title"),
-            people.groupBy("name").agg(F.min("place").alias("place")).selectExpr("place", "NULL AS row_no", "false AS is_title"),
+            first_mentions.selectExpr("place", "NULL AS row_no", "false AS is_title"),
         ]
     )
     trials = ", ".join(

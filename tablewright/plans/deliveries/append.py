@@ -50,17 +50,18 @@ def file_log(table: Table) -> RequestLog:
 def _typed_records(records: DataFrame, table: Table) -> DataFrame:
     """Each record in the table's types, with the first ``_problem`` that makes its file unfit, if any."""
     fields = [field for field in table.fields if field.name not in (table.id, "file_no")]
-    names = F.lit([field.name for field in fields])
+    known_names = F.array_intersect("_record.header", F.lit([field.name for field in fields]))
     problems = {
         "broken encoding": F.expr("_record.defect = 'encoding'"),
         "broken quoting": F.expr("_record.defect = 'quoting'"),
-        "unknown or repeated header name": F.size(F.array_intersect("_record.header", names)) < F.size("_record.header"),
+        "unknown or repeated header name": F.size(known_names) < F.size("_record.header"),
         "wrong number of fields": F.expr("size(_record.fields) <> size(_record.header)"),
     }
     values = []
     for field in fields:
         value = _STRICT_READERS[field.type](field.name)
-        problems[f"{field.name} is not a {field.type}"] = F.expr("record_no > 0") & F.isnotnull(field.name) & F.isnull(value)
+        unreadable = F.expr("record_no > 0") & F.isnotnull(field.name) & F.isnull(value)
+        problems[f"{field.name} is not a {field.type}"] = unreadable
         given = F.array_contains("_record.header", field.name)
         values.append(F.when(given, value).otherwise(F.expr(field.default or "NULL")).alias(field.name))
 

@@ -2,17 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.sources.csv_tables import read_csv, write_csv
+from tablewright.sources.csv_tables import export_tables
 from tablewright.sources.tables import read_table
 from tablewright.workspace import scratch_path
 
 
-def export_and_read_back(rows: DataFrame, folder: str) -> DataFrame:
-    """Write a table as CSV and return what the files hold: the same values, with empty text as null."""
-    write_csv(rows, folder)
-    return read_csv(rows.sparkSession, folder, rows.schema)
+def export_and_read_back(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the export in ``folder`` with one table, and return what its files hold.
+
+    Those are the same values, with empty text as null, and nothing of an earlier export.
+    """
+    return export_tables(rows.sparkSession, {name: rows}, folder)[name]
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the flat catalog, with its quotes, line feeds and backslashes, and read it back."""
-    return export_and_read_back(read_table(spark, data_dir, "raw_titles"), scratch_path(spark, "export"))
+    return export_and_read_back(read_table(spark, data_dir, "raw_titles"), scratch_path(spark, "export"), "titles")

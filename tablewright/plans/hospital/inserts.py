@@ -76,7 +76,8 @@ def insert_prescription_lines(store: Snapshot, orders: DataFrame, formulary: Dat
     An order is refused if its stay has no prescription, or if not exactly one medication has its brand.
     """
     prescriptions = last_ids(store.require(PRESCRIPTIONS.name)[PRESCRIPTIONS.name], "id_historial", PRESCRIPTIONS.id)
-    resolved = lookup(ORDER_LOG.unseen(store, orders.distinct()), prescriptions.toDF("stay_id", PRESCRIPTIONS.id), "stay_id")
+    unseen = ORDER_LOG.unseen(store, orders.distinct())
+    resolved = lookup(unseen, prescriptions.toDF("stay_id", PRESCRIPTIONS.id), "stay_id")
     judged = materialize(
         lookup(resolved, only_ids(formulary, "brand_name", "medication_id"), "brand_name").selectExpr(
             "order_no",

@@ -133,7 +133,8 @@ def number_entities(encounters: DataFrame, entities: Sequence[Table]) -> dict[st
     steps = {}
     for table in entities:
         columns = SOURCE_COLUMNS[table]
-        steps[table.name] = partial(extract_entities, encounters.select("row_no", *columns), columns[0], "row_no", table.id)
+        described = encounters.select("row_no", *columns)
+        steps[table.name] = partial(extract_entities, described, columns[0], "row_no", table.id)
     return concurrently(encounters.sparkSession, steps)
 
 
@@ -148,7 +149,9 @@ def _with_ids(rows: DataFrame, entities: Tables, parents: Sequence[Table]) -> Da
     return rows
 
 
-def encounter_records(encounters: DataFrame, entities: Tables, tables: Sequence[Table], run_time: datetime) -> DataFrame:
+def encounter_records(
+    encounters: DataFrame, entities: Tables, tables: Sequence[Table], run_time: datetime
+) -> DataFrame:
     """One row per encounter with the columns of some per-encounter tables side by side."""
     numbered = number_in_order(encounters, "row_no", "encounter_no")
     keys = numbered.select("encounter_no", "patient_id", "hospital_id", "icu_id", "apache_3j_bodysystem")
@@ -220,7 +223,8 @@ def hospital_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encounter's appointment and admission, side by side."""
     visits = _side_by_side(spark, data_dir, schema.APPOINTMENTS, schema.ADMISSIONS)
-    return visits.select(*dict.fromkeys(["id_cita", "id_ingreso", "id_paciente", "id_medico", "id_habitacion", *visits.columns]))
+    ids = ["id_cita", "id_ingreso", "id_paciente", "id_medico", "id_habitacion"]
+    return visits.select(*ids, *visits.drop(*ids).columns)
 
 
 def hospital_clinical_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def appointment_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def appointment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive appointments from the encounters' risk scores, followed by those of the ward stays."""
-    return schedule_appointments(read_table(spark, data_dir, "raw_encounters"), read_table(spark, data_dir, "ward_stays"))
+    raw, stays = read_table(spark, data_dir, "raw_encounters"), read_table(spark, data_dir, "ward_stays")
+    return schedule_appointments(raw, stays)
 
 
 def room_daily_census(spark: SparkSession, data_dir: str) -> DataFrame:

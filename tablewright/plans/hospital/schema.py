@@ -26,7 +26,9 @@ def _refers_to(parent: Table, required: bool = True) -> Field:
     return Field(parent.id, "bigint", required=required, parent=parent.name)
 
 
-SPECIALTIES = serial_table("cat_especialidades", "Medical specialties.", "id_especialidad", Field("nombre_especialidad"))
+SPECIALTIES = serial_table(
+    "cat_especialidades", "Medical specialties.", "id_especialidad", Field("nombre_especialidad")
+)
 INSURERS = serial_table(
     "cat_aseguradoras", "Insurers.", "id_aseguradora", Field("nombre_aseguradora"), Field("telefono_contacto")
 )

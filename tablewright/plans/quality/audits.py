@@ -99,7 +99,8 @@ def find_missing_values(inputs: Tables) -> Audit:
     """The source rows that would leave a required column of the normalized tables null."""
     records, lines = keyed_records(inputs["raw_titles"]), customer_lines(inputs["raw_invoice_lines"])
     types = records.selectExpr("show_type", "true AS type_known").distinct()
-    titles = lookup(records.select("row_no", "release_year", trimmed("show_type").alias("show_type")), types, "show_type")
+    probes = records.select("row_no", "release_year", trimmed("show_type").alias("show_type"))
+    titles = lookup(probes, types, "show_type")
     invoices = first_per_key(lines.select("invoice_no", "invoice_date", "row_no"), "invoice_no", "row_no")
     countries = lines.selectExpr("customer_id", "country IS NULL AS no_country", "row_no")
     return _audit_of_rows(
@@ -119,7 +120,10 @@ def find_orphans(inputs: Tables) -> Audit:
         parent_rows = keyed_records(inputs[parent]) if parent == "raw_titles" else inputs[parent]
         found.append(
             orphan_keys(inputs[child], column, parent_rows, parent_column).selectExpr(
-                f"'{child}' AS table_name", f"'{column}' AS column_name", f"string({column}) AS missing_key", "child_rows"
+                f"'{child}' AS table_name",
+                f"'{column}' AS column_name",
+                f"string({column}) AS missing_key",
+                "child_rows",
             )
         )
     return _audit_of_columns(union_all(found), [foreign_key[:2] for foreign_key in INPUT_FOREIGN_KEYS])

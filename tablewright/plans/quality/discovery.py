@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import columns_of_type, nan_to_null, trim_strings
 from tablewright.operators.counting import row_counts
-from tablewright.operators.dependencies import column_overlaps, dependency_strengths, near_keys
+from tablewright.operators.dependencies import column_overlaps, dependency_strengths
 from tablewright.operators.frames import inline_table, union_labelled
 from tablewright.operators.integrity import verify
+from tablewright.operators.key_search import near_keys
 from tablewright.operators.synthesis import DEFAULT_TOLERANCE, decompose, discover_decomposition
 from tablewright.plans.hospital.schema import CORE_COLUMNS
 from tablewright.plans.quality.profiles import flat_sources
@@ -67,7 +68,10 @@ def normalize_automatically(
         )
         for table in schema.values()
     ]
-    columns = "table_name string, content string, key_columns string, columns string, parent_tables string, row_count bigint"
+    columns = (
+        "table_name string, content string, key_columns string, columns string, parent_tables string, "
+        "row_count bigint"
+    )
     return inline_table(store.spark, summary, columns)
 
 

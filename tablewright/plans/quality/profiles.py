@@ -38,7 +38,9 @@ def forecast_table_sizes(inputs: Tables) -> DataFrame:
         estimate_distinct(F.isnull("invoice_no"), "invoice_no").alias(INVOICES.name),
     )
     hospital = inputs["raw_encounters"].agg(estimate_distinct("patient_id").alias(PATIENTS.name))
-    return union_all(sizes.unpivot([], sizes.columns, "table_name", "estimated_rows") for sizes in (catalog, sales, hospital))
+    return union_all(
+        sizes.unpivot([], sizes.columns, "table_name", "estimated_rows") for sizes in (catalog, sales, hospital)
+    )
 
 
 def flat_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

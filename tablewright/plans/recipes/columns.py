@@ -111,7 +111,9 @@ def coerce_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each medication order's time as ISO text, with and without the time of day."""
     return read_table(spark, data_dir, "medication_orders").select(
-        "order_no", formatting.time_text("ordered_at").alias("time_text"), F.expr("string(date(ordered_at)) AS date_text")
+        "order_no",
+        formatting.time_text("ordered_at").alias("time_text"),
+        F.expr("string(date(ordered_at)) AS date_text"),
     )
 
 

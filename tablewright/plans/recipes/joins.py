@@ -23,7 +23,8 @@ def inline_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stays_with_patients(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     patients = natural_keys(number_entities(read_table(spark, data_dir, "raw_encounters"), [PATIENTS]), PATIENTS)
-    return lookup(read_table(spark, data_dir, "ward_stays").select("stay_id", "patient_id"), patients, "patient_id", how)
+    stays = read_table(spark, data_dir, "ward_stays").select("stay_id", "patient_id")
+    return lookup(stays, patients, "patient_id", how)
 
 
 def resolve_fk_left(spark: SparkSession, data_dir: str) -> DataFrame:

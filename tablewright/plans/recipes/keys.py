@@ -49,7 +49,8 @@ def dimension_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product descriptions as written, numbered in sorted order."""
-    return dimensions.sorted_dimension(read_table(spark, data_dir, "raw_invoice_lines"), "description", "description_id")
+    lines = read_table(spark, data_dir, "raw_invoice_lines")
+    return dimensions.sorted_dimension(lines, "description", "description_id")
 
 
 def explode_list(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the invoices table as CSV and read it back with its types."""
-    return export_and_read_back(build_invoices(read_customer_lines(spark, data_dir)), scratch_path(spark, "invoices"))
+    invoices = build_invoices(read_customer_lines(spark, data_dir))
+    return export_and_read_back(invoices, scratch_path(spark, "export"), "invoices")
 
 
 def table_set_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +54,8 @@ def validated_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create typed, commented tables of doctors and specialties in a Spark database, and query them in SQL."""
     schema = declare(SPECIALTIES, DOCTORS)
-    tables = normalize_hospital(read_table(spark, data_dir, "raw_encounters"), STANDARD_RUN_TIME, [SPECIALTIES, DOCTORS])
+    raw = read_table(spark, data_dir, "raw_encounters")
+    tables = normalize_hospital(raw, STANDARD_RUN_TIME, [SPECIALTIES, DOCTORS])
     create_catalog_tables(scratch_store(spark, "staff").commit(replace=tables), schema, "hospital_staff")
     return spark.sql(
         """SELECT nombre_especialidad, count(id_medico) AS doctors

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.functions import parsing
-from tablewright.operators.cleaning import drop_null_keys, drop_unreadable, trim_strings
+from tablewright.operators.cleaning import drop_null_keys, trim_strings
 from tablewright.operators.dimensions import sorted_dimension
+from tablewright.operators.frames import computed_once
 from tablewright.operators.grouping import first_per_key, mode_per_key
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_order
@@ -48,7 +49,7 @@ def typed_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
 
 def customer_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
     """The typed lines that have a customer."""
-    return drop_unreadable(typed_lines(raw, exact_prices), "customer_id")
+    return drop_null_keys(computed_once(typed_lines(raw, exact_prices), "customer_id"), "customer_id")
 
 
 def read_customer_lines(spark: SparkSession, data_dir: str, exact_prices: bool = False) -> DataFrame:

@@ -20,6 +20,10 @@ ONLY_EMPTY = ("",)
 _RECORD_KEY = ("file_no", "record_no")
 
 
+def _field_sql(name: str) -> str:
+    return f"get(fields, int(array_position(header, {name})) - 1)"
+
+
 def _value_sql(field: str, missing: Sequence[str]) -> str:
     return f"IF({field} IN ({', '.join(map(string_literal, missing))}), NULL, {field})"
 
@@ -36,13 +40,16 @@ def overlong_records(records: DataFrame) -> DataFrame:
 
 def field_named(header: str, missing: Sequence[str] = MISSING_MARKERS) -> Column:
     """A record's field under a header name; null if the header or the record lacks it, or it is missing."""
-    field = f"get(fields, int(array_position(header, {string_literal(header)})) - 1)"
-    return F.expr(_value_sql(field, missing))
+    return F.expr(_value_sql(_field_sql(string_literal(header)), missing))
 
 
 def columns_by_header(records: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """Text columns picked by each file's own header. ``headers`` maps column names to header names."""
-    return records.select(*_RECORD_KEY, *(field_named(header).alias(name) for name, header in headers.items()))
+    names = ", ".join(map(string_literal, headers.values()))
+    picked = f"transform(array({names}), _name -> {_field_sql('_name')})"
+    marked = f"transform({picked}, _field -> {_value_sql('_field', MISSING_MARKERS)})"
+    values = records.withColumn("values", F.expr(marked))
+    return values.selectExpr(*_RECORD_KEY, *(f"values[{n}] AS {identifier(name)}" for n, name in enumerate(headers)))
 
 
 def columns_by_position(records: DataFrame, names: Sequence[str]) -> DataFrame:

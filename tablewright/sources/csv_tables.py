@@ -6,35 +6,25 @@ doubled, and nothing is trimmed or escaped with backslashes. Empty text therefor
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewright.errors import InputError, PublishError
 from tablewright.functions.formatting import TIME_FORMAT
 from tablewright.schema import Tables
+from tablewright.sources.exports import new_export
 from tablewright.sources.filesystem import Location
 from tablewright.workspace import concurrently
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": TIME_FORMAT}
 # A part with quoted line feeds is read back by one task, so parts are kept to a bounded size.
 _ROWS_PER_PART = 2_000_000
-_STATUS_FILE = "_finished.json"
 
 
-def overwritable(spark: SparkSession, folder: str) -> str:
-    """``folder``, if overwriting it can lose nothing but the part files of an earlier export."""
-    location = Location(spark, folder)
-    own_files = "{part-*,.part-*,_SUCCESS,._SUCCESS.crc,_temporary}"
-    if location.exists() and (location.is_file() or location.count("*") > location.count(own_files)):
-        raise PublishError(f"refusing to overwrite {location.path}: it holds more than an earlier export")
-    return location.path
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a table to a folder, replacing an earlier export there."""
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer set to this dialect; finish it with ``save(folder)``."""
     # With a single column, an unquoted null would be an empty line, which readers skip.
     lone_column = len(rows.columns) == 1
-    rows.write.options(
+    return rows.write.format("csv").options(
         **_DIALECT,
         lineSep="\n",
         quoteAll=lone_column,
@@ -42,7 +32,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=_ROWS_PER_PART,
-    ).csv(overwritable(rows.sparkSession, folder), mode="overwrite")
+    )
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None = None) -> DataFrame:
@@ -55,26 +45,11 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str | None =
 
 
 def export_tables(spark: SparkSession, tables: Tables, folder: str) -> dict[str, DataFrame]:
-    """Write each table to ``<folder>/<name>`` and return the tables as read from the written files.
-
-    The folder counts as unfinished until the last table is written, so a mix of two runs is never loaded.
-    """
-    status = Location(spark, f"{folder}/{_STATUS_FILE}")
-    status.write_text("false")
-
-    def export(name: str) -> DataFrame:
-        write_csv(tables[name], f"{folder}/{name}")
-        return read_csv(spark, f"{folder}/{name}", tables[name].schema)
-
-    written = concurrently(spark, {name: partial(export, name) for name in tables})
-    status.write_text("true")
-    return written
+    """Replace the export in ``folder`` with these tables, and return them as read from the written files."""
+    with new_export(spark, folder) as edition:
 
+        def export(name: str) -> DataFrame:
+            csv_writer(tables[name]).save(f"{edition}/{name}")
+            return read_csv(spark, f"{edition}/{name}", tables[name].schema)
 
-def require_finished_export(spark: SparkSession, folder: str) -> Location:
-    """The folder, unless it is missing or ``export_tables`` began it and did not finish."""
-    location = Location(spark, folder).require("folder of CSV tables")
-    status = location / _STATUS_FILE
-    if status.exists() and not (status.size() and status.read_json()):
-        raise InputError(f"the export at {location.path} was not finished")
-    return location
+        return concurrently(spark, {name: partial(export, name) for name in tables})

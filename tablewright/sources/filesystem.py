@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -37,7 +39,14 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """The number of entries in this folder whose names match a glob."""
-        return len(self._files.globStatus((self / pattern)._path) or ())
+        return len(self._matches(pattern))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries in this folder that match a glob."""
+        return [entry.getPath().getName() for entry in self._matches(pattern)]
+
+    def _matches(self, pattern: str) -> Sequence[Any]:
+        return self._files.globStatus((self / pattern)._path) or ()
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
@@ -66,3 +75,13 @@ class Location:
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(content))
         return not self.exists() and self._files.rename(draft._path, self._path)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator["Location"]:
+        """A new, uniquely named folder in this one, which is removed again when the block ends."""
+        folder = self / f"temporary-{uuid.uuid4().hex}"
+        self._files.mkdirs(folder._path)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._path, True)

@@ -15,7 +15,8 @@ from tablewright.operators.numbering import highest_id, number_in_file_order, nu
 from tablewright.schema import Schema, Table
 from tablewright.sources.csv_columns import ONLY_EMPTY, field_named
 from tablewright.sources.csv_records import records_in_files
-from tablewright.sources.csv_tables import read_csv, require_finished_export
+from tablewright.sources.csv_tables import read_csv
+from tablewright.sources.exports import current_export
 from tablewright.sources.filesystem import Location
 from tablewright.sources.store import Snapshot
 from tablewright.workspace import concurrently
@@ -106,7 +107,7 @@ def load_csv_tables(
         IntegrityError: if the loaded tables would break a constraint.
     """
     spark = store.spark
-    location = require_finished_export(spark, folder)
+    location = current_export(spark, folder)
 
     def read(table: Table) -> DataFrame:
         return _read_typed(spark, location, table, last_serial(store, table) if append and table.serial else 0)

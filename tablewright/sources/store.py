@@ -80,7 +80,8 @@ class Snapshot(Mapping[str, DataFrame]):
         replace, append = replace or {}, append or {}
         if both := replace.keys() & append.keys():
             raise ValueError(f"cannot both replace and append to {', '.join(sorted(both))}")
-        writes = {name: partial(self._write, name, rows, name in append) for name, rows in {**replace, **append}.items()}
+        changes = {**replace, **append}
+        writes = {name: partial(self._write, name, rows, name in append) for name, rows in changes.items()}
         manifest = {
             "tables": {**self._manifest["tables"], **concurrently(self.spark, writes)},
             "marks": {**self.marks, **(marks or {})},

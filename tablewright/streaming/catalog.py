@@ -22,7 +22,8 @@ MENTIONS = "person_mentions"
 def current_titles(store: Snapshot) -> dict[str, DataFrame]:
     """The tables that ``titles_writer`` keeps. A title's genre rows are those written with its latest row."""
     titles = latest_rows(store, TITLES.name, "show_id")
-    return {TITLES.name: titles, TITLE_GENRES.name: store[TITLE_GENRES.name].join(titles, ["show_id", BATCH], "left_semi")}
+    genres = store[TITLE_GENRES.name].join(titles, ["show_id", BATCH], "left_semi")
+    return {TITLES.name: titles, TITLE_GENRES.name: genres}
 
 
 def _stage_titles(store: Snapshot, titles: DataFrame) -> Snapshot:
@@ -71,7 +72,7 @@ def titles_with_genres(store: Snapshot) -> DataFrame:
     """Each streamed title with its sorted genres, from the two stored tables."""
     tables = current_titles(store)
     genres = tables[TITLE_GENRES.name].groupBy("show_id").agg(sorted_list("genre").alias("genres"))
-    titles = tables[TITLES.name].select("show_id", "update_no", "exported_at", "titulo", "duracion_valor", "duracion_unidad")
+    titles = tables[TITLES.name].drop("fecha_agregado", "anio_estreno", "descripcion", BATCH)
     return titles.join(genres, "show_id", "left")
 
 

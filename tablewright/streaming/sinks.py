@@ -4,8 +4,8 @@ The number of the last batch is published in the same step as its rows, so a bat
 a stop is recognized and skipped.
 
 An upsert does not rewrite its table. The changed rows are appended with their batch number, and readers
-take each key's latest row. Once the appended parts outweigh the table, it is rewritten in its current form,
-which keeps the cost per changed row constant on average.
+take each key's latest row. Only when the appended parts outweigh the table, or grow too many to list
+cheaply, is it rewritten in its current form.
 """
 
 from collections.abc import Callable, Sequence
@@ -19,7 +19,7 @@ from tablewright.operators.grouping import last_per_key
 from tablewright.schema import Tables
 from tablewright.sources.filesystem import Location
 from tablewright.sources.store import Snapshot, open_store
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize, temporary_scratch
 
 BATCH = "batch_no"
 
@@ -72,7 +72,12 @@ def store_writer(
             marks={BATCH: batch_no, "stream_id": stream_id},
         )
 
-    return changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    def apply_and_clean_up(batch: DataFrame, batch_no: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            apply(batch, batch_no)
+
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return writer.foreachBatch(apply_and_clean_up)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -12,6 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigurationError
+from tablewright.sources.filesystem import Location
 
 Result = TypeVar("Result")
 
@@ -20,6 +23,7 @@ _TINY_BYTES = 100 << 10
 _SCAN_TASK_BYTES = 128 << 20
 _MAX_CONCURRENT_ACTIONS = 12
 _root_lock = threading.Lock()
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -38,14 +42,27 @@ def _shared_root(spark: SparkSession) -> str:
         return spark.sparkContext.getCheckpointDir()
 
 
-def run_folder(spark: SparkSession) -> str:
-    """The folder under ``spark.checkpoint.dir`` that holds all scratch data of this process."""
-    return f"{_shared_root(spark)}/{_RUN_FOLDER}"
+def _scratch_folder(spark: SparkSession) -> str:
+    return _temporary_folder.get() or f"{_shared_root(spark)}/{_RUN_FOLDER}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the block a scratch folder of its own and remove it afterwards.
+
+    DataFrames made inside may read from that folder, so write or collect them before the block ends.
+    """
+    with Location(spark, _scratch_folder(spark)).temporary_folder() as folder:
+        outer = _temporary_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the run folder that nothing uses yet."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A path under ``spark.checkpoint.dir`` that nothing uses yet."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -63,7 +80,8 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], Result]
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
         return {name: future.result() for name, future in running.items()}
 

@@ -12,17 +12,17 @@ from tests import odd_rows, support
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "4g",
-            # The tests run many tiny jobs, which never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         },
     )
     session.sparkContext.setLogLevel("OFF")

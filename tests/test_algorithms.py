@@ -6,9 +6,9 @@ from itertools import combinations, groupby
 
 import pytest
 
-from tablewright.operators.dependencies import near_keys
 from tablewright.operators.frames import inline_table
 from tablewright.operators.graphs import connected_components, follow_chains
+from tablewright.operators.key_search import near_keys
 from tablewright.operators.sequences import asof_join, value_periods
 from tablewright.operators.similarity import similar_sets
 from tests.support import bag
@@ -84,7 +84,10 @@ def test_connected_components(spark, pick):
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_similar_sets_finds_every_pair(spark, pick, threshold):
     originals = [pick.sample(range(40), pick.randint(2, 20)) for _ in range(40)]
-    sets = [{*pick.choice(originals)[pick.randint(0, 2) :], *pick.sample(range(60), pick.randint(0, 2))} for _ in range(250)]
+    sets = [
+        {*pick.choice(originals)[pick.randint(0, 2) :], *pick.sample(range(60), pick.randint(0, 2))}
+        for _ in range(250)
+    ]
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b]))
         for a, b in combinations(range(len(sets)), 2)
@@ -105,7 +108,7 @@ def test_near_keys_are_exactly_the_minimal_qualifying_sets(spark, pick):
         for chosen in combinations(variety, size)
     }
     qualifying = {columns: count for columns, count in counts.items() if count >= 270}
-    minimal = {columns: count for columns, count in qualifying.items() if not any(other < columns for other in qualifying)}
+    minimal = {key: count for key, count in qualifying.items() if not any(other < key for other in qualifying)}
 
     frame = inline_table(spark, [list(row.values()) for row in rows], ", ".join(f"{name} int" for name in variety))
     assert len({len(columns) for columns in minimal}) > 1

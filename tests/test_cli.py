@@ -14,8 +14,10 @@ def run(*arguments):
     return main(list(map(str, arguments)))
 
 
-def exported(folder):
-    return sorted(record for part in folder.glob("part-*") for record in parse_csv(part.read_bytes())[1:])
+def exported(table):
+    """The records of ``<folder>/<name>`` in the folder's latest export."""
+    parts = (max(table.parent.glob("export-*")) / table.name).glob("part-*")
+    return sorted(record for part in parts for record in parse_csv(part.read_bytes())[1:])
 
 
 @pytest.fixture
@@ -56,7 +58,8 @@ def test_a_stopped_run_resumes_without_redoing_complete_datasets(sales_file, tmp
     assert exported(output / "sales" / "products") == [["K", "£ KITE"]]
     assert exported(output / "sales" / "invoices") == [["1", "7", "2024-03-10 02:30:00"]]
     assert exported(output / "hospital" / "recetas_medicas") == [["1", "1", "2030-01-01"]]
-    assert [row[:4] for row in exported(output / REPORT)] == [["hospital", "11", "9", "68"], ["sales", "5", "24", "19"]]
+    report = exported(output / "report" / REPORT)
+    assert [row[:4] for row in report] == [["hospital", "11", "9", "68"], ["sales", "5", "24", "19"]]
 
 
 def test_a_rerun_leaves_no_old_or_doubled_rows(spark, sales_file, tmp_path):

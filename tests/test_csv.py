@@ -9,8 +9,9 @@ from contextlib import suppress
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
-from tablewright.errors import InputError, PublishError
+from tablewright.errors import InputError
 from tablewright.operators.frames import inline_table
 from tablewright.plans.catalog.schema import CATALOG_FORMAT
 from tablewright.plans.deliveries import ingest
@@ -21,7 +22,8 @@ from tablewright.plans.recipes.storage import csv_scan_text
 from tablewright.plans.sales.schema import SALES_FORMAT
 from tablewright.sources.csv_columns import MISSING_MARKERS
 from tablewright.sources.csv_records import records_in_files, records_in_table
-from tablewright.sources.csv_tables import write_csv
+from tablewright.sources.csv_tables import read_csv
+from tablewright.sources.exports import current_export
 from tablewright.sources.store import open_store
 from tests import odd_rows
 from tests.support import bag, column_frame, input_frame, parse_csv, read_rows, write_csv_file
@@ -195,21 +197,25 @@ def test_exported_text_survives_for_us_and_for_other_tools(spark, tmp_path):
     generator = random.Random(5)
     values = ["NA", "null", "\r", "#", "\x00", "value", "x" * 100_000, None]
     values += [_random_text(generator) for _ in range(300)]
-    read_back = export_and_read_back(column_frame(spark, values), str(tmp_path))
+    read_back = export_and_read_back(column_frame(spark, values), str(tmp_path), "t")
 
     assert bag(read_back) == bag(enumerate(value or None for value in values))
-    parts = [parse_csv(part.read_bytes()) for part in tmp_path.glob("part-*.csv")]
+    parts = [parse_csv(part.read_bytes()) for part in tmp_path.rglob("part-*.csv")]
     assert {tuple(part[0]) for part in parts} == {("position", "value")}
     assert bag(record for part in parts for record in part[1:]) == bag((str(n), v or "") for n, v in enumerate(values))
 
 
-def test_an_export_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
-    write_csv(spark.range(100), str(tmp_path))
-    assert export_and_read_back(spark.range(1), str(tmp_path)).count() == 1
+def test_an_export_replaces_the_earlier_one_only_when_finished_and_touches_nothing_else(spark, tmp_path):
+    def current_rows():
+        return read_csv(spark, (current_export(spark, str(tmp_path)) / "t").path).count()
 
     (tmp_path / "thesis.txt").write_text("keep me")
-    with pytest.raises(PublishError, match="refusing to overwrite"):
-        write_csv(spark.range(1), str(tmp_path))
+    export_and_read_back(spark.range(100), str(tmp_path), "t")
+    with pytest.raises(PySparkException):
+        export_and_read_back(spark.range(1).selectExpr("int(raise_error('lost')) AS id"), str(tmp_path), "t")
+    assert current_rows() == 100
+
+    assert export_and_read_back(spark.range(1), str(tmp_path), "t").count() == current_rows() == 1
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
 
 
@@ -220,7 +226,8 @@ def test_a_flat_csv_source_equals_its_table(spark, sample_dir, tmp_path):
 
     read = HOSPITAL_FORMAT.read(spark, path, limit=300).orderBy("row_no").drop("row_no")
 
-    expected = [tuple(None if str(row[name]) in MISSING_MARKERS else row[name] for name in CORE_COLUMNS) for row in rows]
+    values = ([row[name] for name in CORE_COLUMNS] for row in rows)
+    expected = [tuple(None if str(value) in MISSING_MARKERS else value for value in row) for row in values]
     assert list(map(tuple, read.collect())) == expected[:300]
 
 

@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -45,18 +46,42 @@ ON_EMPTY_INPUT = {
 }
 
 
+def _run(spark, query, folder):
+    result = query(spark, folder)
+    return result.columns, bag(result), physical_plan(result)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, dirty_dir, empty_dir):
+    """The outcome of each selected test's query. A few run at a time, since each alone leaves cores idle."""
+    folders = {"test_on_sample_and_odd_rows": dirty_dir, "test_on_empty_tables": empty_dir}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test.nodeid: pool.submit(_run, spark, test.callspec.params["query"], folders[test.originalname])
+        for test in request.session.items
+        if test.module is request.module
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, outcomes):
+    return outcomes[request.node.nodeid]
+
+
 @pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_sample_and_odd_rows(spark, dirty_dir, query, sql):
-    columns, expected = run_sql(dirty_dir, sql)
-    result = query(spark, dirty_dir)
-
-    assert expected, "an empty result would prove little"
-    assert result.columns == columns
-    assert bag(result) == bag(expected)
-    plan = physical_plan(result)
+def test_on_sample_and_odd_rows(dirty_dir, outcome, query, sql):
+    expected_columns, expected_rows = run_sql(dirty_dir, sql)
+    columns, rows, plan = outcome.result()
+
+    assert expected_rows, "an empty result would prove little"
+    assert columns == expected_columns
+    assert rows == bag(expected_rows)
     assert not [step for step in ("EvalPython", "CartesianProduct", "NestedLoop") if step in plan]
 
 
 @pytest.mark.parametrize(("query", "sql"), [case for case in QUERIES if case.id in ON_EMPTY_INPUT])
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert bag(query(spark, empty_dir)) == bag(run_sql(empty_dir, sql)[1])
+def test_on_empty_tables(empty_dir, outcome, query, sql):
+    _, rows, _ = outcome.result()
+
+    assert rows == bag(run_sql(empty_dir, sql)[1])

@@ -1,7 +1,7 @@
 import random
 import struct
 import sys
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import numpy as np

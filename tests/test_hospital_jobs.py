@@ -14,7 +14,7 @@ def test_ids_come_back_from_files_that_lack_them_across_many_parts(spark, config
     export_without_ids(spark, tables, str(tmp_path / "csv"))
     loaded = load_hospital_files(open_store(spark, tmp_path / "store"), str(tmp_path / "csv"))
 
-    assert len(list(tmp_path.glob("csv/pacientes/part-*"))) > 1
+    assert len(list(tmp_path.glob("csv/*/pacientes/part-*"))) > 1
     assert contents(loaded) == {
         name: bag([None if value == "" else value for value in row] for row in rows.collect())
         for name, rows in tables.items()

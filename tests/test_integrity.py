@@ -20,7 +20,12 @@ SHOP = declare(
         Field("shop_id", "bigint", parent="shops", cascade=True),
         Field("width", "int", fits="smallint", check="width > 0"),
     ),
-    Table("stock", "Stock.", ("shelf_id", "item"), (Field("shelf_id", "bigint", parent="shelves", cascade=True), Field("item"))),
+    Table(
+        "stock",
+        "Stock.",
+        ("shelf_id", "item"),
+        (Field("shelf_id", "bigint", parent="shelves", cascade=True), Field("item")),
+    ),
 )
 
 SOUND = {

@@ -1,7 +1,5 @@
 """What the sales jobs leave in their stores, scripts and databases."""
 
-from pathlib import Path
-
 import duckdb
 import numpy as np
 import pytest
@@ -52,10 +50,11 @@ def test_insert_statements_have_the_exact_shape(spark, dirty_dir):
 def test_a_database_can_run_the_limited_script(spark, tables, tmp_path):
     publish.export_insert_script(spark, tables, str(tmp_path), limit=20)
 
-    assert sorted(folder.name for folder in tmp_path.iterdir()) == [f"0{n}_{name}" for n, name in enumerate(SALES, 1)]
+    folders = sorted(tmp_path.glob("export-*/0*"))
+    assert [folder.name for folder in folders] == [f"0{n}_{name}" for n, name in enumerate(SALES, start=1)]
     with duckdb.connect() as database:
         database.execute(f"CREATE TABLE invoice_items ({SALES['invoice_items'].ddl.replace('`', '')})")
-        for part in Path(tmp_path, "05_invoice_items").glob("part-*"):
+        for part in folders[-1].glob("part-*"):
             database.execute(part.read_text(encoding="utf-8"))
         loaded = database.execute("FROM invoice_items").fetchall()
     assert bag(loaded) == bag(tables["invoice_items"].where("item_id <= 20"))

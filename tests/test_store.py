@@ -1,12 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tablewright.errors import ConfigurationError, InputError, PublishError
 from tablewright.sources.store import open_store
-from tablewright.workspace import materialize, scratch_path
+from tablewright.workspace import materialize, materialize_all, scratch_path, temporary_scratch
 from tests.support import bag, contents
 
 
@@ -56,6 +57,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        files = materialize_all(spark, {"t": spark.range(3)})["t"].inputFiles()
+
+    assert files
+    assert not any(Path(urlparse(file).path).exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
