@@ -21,13 +21,14 @@ from tablewright.plans.sales.publish import export_insert_script, load_sales_dat
 from tablewright.plans.sales.schema import SALES_FORMAT
 from tablewright.schema import Tables
 from tablewright.session import build_session
-from tablewright.sources.jdbc import Database
+from tablewright.sources.jdbc import Database, replace_tables
 from tablewright.sources.loading import load_csv_tables
+from tablewright.sources.sql_scripts import create_table_script
 from tablewright.sources.store import open_store
 from tablewright.sources.tables import read_parquet
 from tablewright.workspace import temporary_scratch
 
-Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
+Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 PASSWORD_VARIABLE = "TABLEWRIGHT_JDBC_PASSWORD"
 
@@ -87,6 +88,20 @@ def _sales_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return load_sales_database(spark, args.source, _database(args))
 
 
+def _store_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Replace database tables with all tables of a store."""
+    store = open_store(spark, args.store)
+    if not store:
+        raise InputError(f"no tables are published at {args.store}")
+    replace_tables(spark, _database(args), store)
+    return table_sizes(spark, store)
+
+
+def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print a dataset's CREATE TABLE statements, with all constraints."""
+    print(create_table_script(DATASETS[args.dataset].loaded_schema))
+
+
 def _sales_to_script(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the five sales tables as INSERT statements."""
     statements = export_insert_script(spark, _sales_tables(spark, args), args.output, args.limit)
@@ -137,9 +152,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("publish-catalog", _publish_catalog, "source", "store").add_argument("--database", default=DEFAULT_DATABASE)
     add("publish-sales", _publish_sales, "source", "store")
 
-    to_database = add("sales-to-database", _sales_to_database, "source", "url")
-    to_database.add_argument("--user")
-    to_database.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    for command in (
+        add("sales-to-database", _sales_to_database, "source", "url"),
+        add("store-to-database", _store_to_database, "store", "url"),
+    ):
+        command.add_argument("--user")
+        command.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    add("schema", _schema, "dataset")
     to_script = add("sales-to-script", _sales_to_script, "source", "output")
     to_script.add_argument("--limit", type=int, help="rows per table")
 
@@ -160,7 +179,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         with temporary_scratch(spark):
-            args.run(spark, args).show(_SHOWN_ROWS, truncate=False)
+            summary = args.run(spark, args)
+            if summary is not None:
+                summary.show(_SHOWN_ROWS, truncate=False)
     except TablewrightError as error:
         print(f"tablewright: {error}", file=sys.stderr)
         return 1

@@ -24,9 +24,10 @@ _NUMBER = (
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"^{_YEAR}-\d\d?-\d\d?\z"
-_ISO_TIME = rf"^{_YEAR}-\d\d?-\d\d? \d\d?:\d\d(?::\d\d)?\z"
+_CLOCK = r"\d\d?:\d\d(?::\d\d)?"
+_ISO_TIME = rf"^{_YEAR}-\d\d?-\d\d? {_CLOCK}\z"
 _FULL_ISO_TIME = rf"^{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_MONTH_FIRST_DATE = r"^(\d\d?)/(\d\d?)/(\d{4})"
+_MONTH_FIRST_TIME = rf"^\d\d?/\d\d?/{_YEAR} {_CLOCK}\z"
 
 
 def _finite_number_sql(raw: str) -> str:
@@ -102,12 +103,15 @@ def date(column: str) -> Column:
 def timestamp(column: str) -> Column:
     """An existing time written ``2024-03-07 08:05`` or ``3/7/2024 8:05`` (month first), seconds optional."""
     raw = identifier(column)
-    reordered = f"regexp_replace({trim_sql(raw)}, r'{_MONTH_FIRST_DATE}', '$3-$1-$2')"
-    return F.expr(f"""
-        try_cast(
-            CASE WHEN {raw} RLIKE r'{_ISO_TIME}' THEN {raw}
-                 WHEN {reordered} RLIKE r'{_ISO_TIME}' THEN {reordered}
-            END AS TIMESTAMP_NTZ)""")
+
+    def spellings(text: str) -> str:
+        month_and_day = f"concat('-', replace(substring_index({text}, '/', 2), '/', '-'))"
+        year_first = f"overlay(substring_index({text}, '/', -1), {month_and_day}, 5, 0)"
+        return f"""
+            WHEN {text} RLIKE r'{_ISO_TIME}' THEN {text}
+            WHEN {text} RLIKE r'{_MONTH_FIRST_TIME}' THEN {year_first}"""
+
+    return F.expr(f"try_cast(CASE {spellings(raw)} {spellings(trim_sql(raw))} END AS TIMESTAMP_NTZ)")
 
 
 def strict_timestamp(column: str) -> Column:

@@ -74,4 +74,5 @@ def folded(column: str) -> Column:
     # Spark has no normalization function, but ships the ICU library for its collations.
     decomposed = f"reflect('com.ibm.icu.text.Normalizer', 'decompose', {text}, false)"
     bare = f"regexp_replace({decomposed}, r'{_COMBINING_ACCENTS}', '')"
-    return F.expr(f"IF({text} IS NULL, NULL, collate(lower(collate({bare}, 'UNICODE')), 'UTF8_BINARY'))")
+    unaccented = f"IF(length({text}) < octet_length({text}), {bare}, {text})"
+    return F.expr(f"collate(lower(collate({unaccented}, 'UNICODE')), 'UTF8_BINARY')")

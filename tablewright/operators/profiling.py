@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import parsing
-from tablewright.functions.text import WHITE_SPACE_PATTERN, identifier, tokens_sql, trimmed
+from tablewright.functions.text import identifier, tokens, trimmed
 from tablewright.operators.cleaning import columns_of_type, trim_strings
 from tablewright.operators.frames import inline_table, union_all, union_labelled
 from tablewright.operators.grouping import most_voted
@@ -77,17 +77,14 @@ def profile_text_columns(tables: Tables) -> DataFrame:
 def find_list_columns(tables: Tables) -> DataFrame:
     """Per text column: how much it looks like a comma list, and the verdict ``is_list``."""
     cells = _text_cells(tables)
-    # Most values are a single piece without a run of white space, which takes no splitting to measure.
-    simple = f"NOT contains(text, ',') AND NOT text RLIKE r'{WHITE_SPACE_PATTERN * 2}'"
-    joined = f"IF({simple}, text, array_join({tokens_sql('text')}, ','))"
-    cleaned = cells.values.withColumn("text", trimmed("value")).withColumn("joined", F.expr(joined))
-    measured = cleaned.withColumn("commas", F.expr("octet_length(joined) - octet_length(replace(joined, ','))"))
-    totals = measured.groupBy("column_no").agg(
-        F.expr("count_if(text <> '') AS filled_count"),
-        F.expr("count_if(contains(text, ',')) AS with_comma"),
-        F.expr("sum(commas + int(joined <> '')) AS token_count"),
-        F.expr("sum(length(joined) - commas) AS characters"),
-        F.expr("sum(IF(commas = 0, int(joined RLIKE '[0-9]'), regexp_count(joined, '[0-9][^,]*'))) AS with_digit"),
+    # A flat table repeats most of its values, and counting them costs less than splitting each copy.
+    counted = cells.values.groupBy("column_no", "value").agg(F.count("*").alias("copies"))
+    totals = counted.withColumn("tokens", tokens("value")).groupBy("column_no").agg(
+        F.expr("sum(IF(contains(value, ',') OR size(tokens) > 0, copies, 0)) AS filled_count"),
+        F.expr("sum(IF(contains(value, ','), copies, 0)) AS with_comma"),
+        F.expr("sum(copies * size(tokens)) AS token_count"),
+        F.expr("sum(copies * length(array_join(tokens, ''))) AS characters"),
+        F.expr("sum(copies * regexp_count(value, '[0-9][^,]*')) AS with_digit"),
     )
     shares = cells.named(totals).selectExpr(
         "table_name",

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import as_list
+from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import SLICE, sort_into_slices
+from tablewright.workspace import materialize
 
 
 def asof_join(
@@ -23,8 +25,10 @@ def asof_join(
     Ties in time go to the highest ``position``, a column of both tables that is unique within each. An
     event with a null key or time, or without an earlier row, gets a null match.
     """
-    key = as_list(key)
-    candidates = drop_null_keys(history, [*key, time]).select(
+    key, events = as_list(key), materialize(events)
+    # Only the history of keys that have an event needs sorting.
+    relevant = lookup(history, events.select(*key).distinct(), key, "left_semi")
+    candidates = materialize(drop_null_keys(relevant, time)).select(
         *key, time, position, F.lit(False).alias("_is_event"), F.struct("*").alias(match)
     )
     both = events.withColumn("_is_event", F.lit(True)).unionByName(candidates, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.text import identifier
 from tablewright.operators.cleaning import columns_of_type, drop_null_keys, nan_to_null, trim_strings
 from tablewright.operators.dependencies import dependency_strengths
@@ -175,6 +176,10 @@ def discover_decomposition(
     flat: DataFrame, name: str, row_key: str, tolerance: float = DEFAULT_TOLERANCE
 ) -> Decomposition:
     """Find the lists and dependencies of a flat table. Only one summary row per column pair is collected."""
+    if row_key not in flat.columns:
+        raise InputError(f"{name} lacks its row key {row_key}")
+    if dotted := [column for column in flat.columns if "." in column or "`" in column]:
+        raise InputError(f"rename the columns {', '.join(dotted)} first: dots and backticks are not supported")
     found = find_list_columns({name: flat.drop(row_key)}).where("is_list").collect()
     lists = [column for column in flat.columns if column in {row.column_name for row in found}]
     scalars = _comparable(flat.drop(row_key, *lists))

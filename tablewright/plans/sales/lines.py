@@ -27,9 +27,7 @@ def match_cancellations(lines: DataFrame) -> DataFrame:
     """Give each cancellation the customer's latest purchase of the product that is not after it."""
     key = ["customer_id", "stock_code"]
     lines = lines.select(*key, "invoice_date", "row_no", "invoice_no")
-    cancellations = materialize(lines.where(_IS_CANCELLATION).drop("invoice_no"))
-    # Few purchases are ever cancelled; the others need not be sorted.
-    purchases = lookup(lines.where(f"NOT {_IS_CANCELLATION}"), cancellations.select(*key).distinct(), key, "left_semi")
+    cancellations, purchases = lines.where(_IS_CANCELLATION), lines.where(f"NOT {_IS_CANCELLATION}")
     return asof_join(cancellations, purchases, key, "invoice_date", "row_no", "purchase").selectExpr(
         "row_no",
         *key,

@@ -39,17 +39,26 @@ def stage_lines(raw: DataFrame) -> DataFrame:
     return trim_strings(_typed(raw), ["customer_id"])
 
 
-def typed_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
-    """Every line trimmed and typed, with ``customer_id`` as a whole number or null.
+def _with_customer_number(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("customer_id", parsing.whole_number("customer_id"))
+
+
+def typed_lines(raw: DataFrame) -> DataFrame:
+    """Every line trimmed and typed, with ``customer_id`` as a whole number or null."""
+    return _with_customer_number(_typed(raw))
 
-    With ``exact_prices``, ``unit_price`` has its declared type ``decimal(10,2)`` instead of ``double``.
-    """
-    return _typed(raw, exact_prices).withColumn("customer_id", parsing.whole_number("customer_id"))
+
+def staged_customer_lines(staged: DataFrame) -> DataFrame:
+    """The staged lines whose ``customer_id`` is a whole number, with it as that number."""
+    return drop_null_keys(computed_once(_with_customer_number(staged), "customer_id"), "customer_id")
 
 
 def customer_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
-    """The typed lines that have a customer."""
-    return drop_null_keys(computed_once(typed_lines(raw, exact_prices), "customer_id"), "customer_id")
+    """The typed lines that have a customer.
+
+    With ``exact_prices``, ``unit_price`` has its declared type ``decimal(10,2)`` instead of ``double``.
+    """
+    return staged_customer_lines(_typed(raw, exact_prices))
 
 
 def read_customer_lines(spark: SparkSession, data_dir: str, exact_prices: bool = False) -> DataFrame:

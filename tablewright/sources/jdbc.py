@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigurationError, PublishError
 from tablewright.schema import Tables
-from tablewright.workspace import concurrently, is_local, materialize
+from tablewright.workspace import concurrently
 
 _INCOMING = "{}_incoming"
 _LOAD_ATTEMPTS = 3
@@ -46,8 +46,8 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database inside this process, for trials in local mode. It opens no port."""
-    if not is_local(spark):
-        raise ConfigurationError("an embedded database is not visible to a cluster; give a JDBC URL")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ConfigurationError("executors in other processes cannot see an embedded database; give a JDBC URL")
     folder = tempfile.mkdtemp(prefix="tablewright-derby-")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/database;create=true", connections=2)
@@ -104,8 +104,6 @@ def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame
 
 
 def _load_incoming(database: Database, name: str, rows: DataFrame) -> None:
-    # Storing the rows first lets the whole cluster compute them, however few connections write them.
-    rows = materialize(rows)
     expected, incoming = rows.count(), _INCOMING.format(name)
     writer = rows.write.options(numPartitions=database.connections, batchsize=_BATCH_ROWS)
     for _ in range(_LOAD_ATTEMPTS):
@@ -117,7 +115,10 @@ def _load_incoming(database: Database, name: str, rows: DataFrame) -> None:
 
 
 def replace_tables(spark: SparkSession, database: Database, tables: Tables) -> None:
-    """Replace database tables, given parents first. If anything fails, the earlier tables stay in place."""
+    """Replace database tables, given parents first. If anything fails, the earlier tables stay in place.
+
+    Pass stored tables: a lazy one would be computed twice, and by only as many tasks as there are connections.
+    """
     for name in tables:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
             raise ValueError(f"not a plain table name: {name}")
@@ -133,5 +134,5 @@ def count_rows_and_nulls(spark: SparkSession, database: Database, table: str, co
         f'COUNT(CASE WHEN "{column}" IS NULL THEN 1 END) AS nulls_{index}' for index, column in enumerate(columns)
     )
     counts = read_query(spark, database, f"SELECT COUNT(*) AS n, {nulls} FROM {table}")
-    null_cells = " + ".join(f"bigint(nulls_{index})" for index in range(len(columns)))
-    return counts.selectExpr("bigint(n) AS row_count", f"{null_cells} AS null_cells")
+    row_count, *null_counts = (f"bigint({name})" for name in counts.columns)
+    return counts.selectExpr(f"{row_count} AS row_count", f"{' + '.join(null_counts)} AS null_cells")

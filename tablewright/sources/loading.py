@@ -63,7 +63,12 @@ def _needs_ids(table: Table, header: list[str]) -> bool:
 
 def _read_parts(spark: SparkSession, folder: str, table: Table, after: int) -> DataFrame:
     text = read_csv(spark, folder)
-    return number_in_file_order(text, table.id, after) if _needs_ids(table, text.columns) else text
+    if not _needs_ids(table, text.columns):
+        return text
+    if len(text.inputFiles()) == 1:
+        # A part is never split, so a lone one is partition 0 and its rows count up from zero.
+        return text.withColumn(table.id, F.monotonically_increasing_id() + (after + 1))
+    return number_in_file_order(text, table.id, after)
 
 
 def _read_file(spark: SparkSession, path: str, table: Table, after: int) -> DataFrame:

@@ -26,17 +26,12 @@ _root_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def _shared_root(spark: SparkSession) -> str:
     with _root_lock:
         root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
         if root:
             return root.rstrip("/")
-        if not is_local(spark):
+        if not spark.sparkContext.master.startswith("local"):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
         return spark.sparkContext.getCheckpointDir()
