@@ -37,7 +37,7 @@ def new_members(
         values = first_per_key(filled.select(value, position), value, position)
     else:
         values = filled.select(value).distinct()
-    unseen = values.join(dimension.select(value), value, "left_anti")
+    unseen = lookup(values, dimension.select(value), value, "left_anti")
     numbered = number_sorted(unseen, position or value, id_column, highest_id(dimension, id_column))
     return numbered.select(id_column, value)
 

@@ -61,14 +61,24 @@ def _salt(
     )
 
 
+def _equi_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, null_safe: bool) -> DataFrame:
+    theirs = {name: f"_key_{index}" for index, name in enumerate(key)}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{identifier(name)} {equals} {other}" for name, other in theirs.items())
+    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop(*theirs.values())
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has one row, or a few, per key.
+    """Join ``rows``, whose keys may be heavily skewed, to a ``table`` that has one row, or a few, per key.
 
-    A table within the session's broadcast threshold is left to Spark to broadcast. Beyond it, a sample of
-    the rows finds the hot keys, null included, and only those are salted. The sample affects how the work
-    is divided, never the result.
+    The plan depends on which sides are within the session's broadcast threshold:
+
+    * The table: Spark broadcasts it.
+    * Only the rows, as with a batch of changes: their keys filter the table, which is thus never shuffled.
+    * Neither: a sample of the rows finds the hot keys, null included, and only those are salted. The sample
+      affects how the work is divided, never the result.
 
     Args:
         on: key columns, named alike on both sides.
@@ -76,14 +86,14 @@ def lookup(
         null_safe: whether a null key matches a null key.
     """
     key = as_list(on)
-    hot_keys = [] if _is_small(table) or _is_small(rows) else _hot_keys(rows, key)
-    if hot_keys:
-        rows, table = _salt(rows, table, key, hot_keys)
-        key = [*key, "_salt"]
-    theirs = {name: f"_key_{index}" for index, name in enumerate(key)}
-    equals = "<=>" if null_safe else "="
-    condition = " AND ".join(f"{identifier(name)} {equals} {other}" for name, other in theirs.items())
-    return rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how).drop("_salt", *theirs.values())
+    if _is_small(table):
+        return _equi_join(rows, table, key, how, null_safe)
+    if _is_small(rows):
+        needed = _equi_join(table, rows.select(*key).distinct(), key, "left_semi", null_safe)
+        return _equi_join(rows, needed, key, how, null_safe)
+    if hot_keys := _hot_keys(rows, key):
+        return _equi_join(*_salt(rows, table, key, hot_keys), [*key, "_salt"], how, null_safe).drop("_salt")
+    return _equi_join(rows, table, key, how, null_safe)
 
 
 def last_ids(table: DataFrame, key: str, id_column: str) -> DataFrame:

@@ -4,18 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.formatting import quantity_text
+from tablewright.functions.text import identifier
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import union_labelled
 from tablewright.operators.joins import lookup
-from tablewright.operators.lists import sorted_list
+from tablewright.operators.lists import sorted_list_sql
 from tablewright.plans.catalog.normalize import normalize_catalog, normalized_tables, number_records
-from tablewright.plans.catalog.schema import CATALOG_FORMAT, FLAT_VIEW, RATINGS, ROLES, TITLES, TYPES, Role
+from tablewright.plans.catalog.schema import CATALOG_FORMAT, FLAT_VIEW, RATINGS, ROLES, TITLES, TYPES, Role, natural_key
 from tablewright.schema import Tables
 from tablewright.sources.tables import read_table
 
 # The view's name for each source column.
 VIEW_COLUMNS = {**CATALOG_FORMAT.all_headers, "date_added": "fecha_agregado"}
 
+_LISTS = [
+    sorted_list_sql(f"IF(kind = '{role.kind}', member_name, NULL)") + f" AS `{VIEW_COLUMNS[role.column]}`"
+    for role in ROLES
+]
+
 
 def named_members(tables: Tables, role: Role) -> DataFrame:
     """A role's bridge as ``(id_titulo, member_name)``."""
@@ -31,12 +37,7 @@ def flatten_catalog(tables: Tables) -> DataFrame:
     before they meet the titles; joining them one after another would multiply their lengths.
     """
     entries = union_labelled({role.kind: named_members(tables, role) for role in ROLES}, "kind")
-    lists = entries.groupBy(TITLES.id).agg(
-        *(
-            sorted_list(F.expr(f"IF(kind = '{role.kind}', member_name, NULL)")).alias(VIEW_COLUMNS[role.column])
-            for role in ROLES
-        )
-    )
+    lists = entries.groupBy(TITLES.id).agg(*map(F.expr, _LISTS))
     titles = tables[TITLES.name].withColumn("duration", quantity_text("duracion_valor", "duracion_unidad"))
     titles = lookup(titles, tables[TYPES.name].selectExpr(TYPES.id, "nombre_tipo AS type"), TYPES.id, "inner")
     titles = lookup(titles, tables[RATINGS.name].selectExpr(RATINGS.id, "codigo AS rating"), RATINGS.id)
@@ -54,6 +55,27 @@ def register_flat_view(tables: Tables) -> DataFrame:
     return view
 
 
+def create_flat_view(spark: SparkSession, database: str) -> DataFrame:
+    """Define ``v_titulos_planos`` beside the catalog tables of a Spark database, for all sessions to use."""
+    prefix = identifier(database)
+    entries = " UNION ALL ".join(
+        f"""SELECT id_titulo, '{role.kind}' AS kind, {natural_key(role.members).name} AS member_name
+            FROM {prefix}.{role.bridge.name} JOIN {prefix}.{role.members.name} USING ({role.members.id})"""
+        for role in ROLES
+    )
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {prefix}.{FLAT_VIEW} COMMENT 'One flat row per title.' AS
+        WITH lists AS (SELECT id_titulo, {", ".join(_LISTS)} FROM ({entries}) GROUP BY id_titulo)
+        SELECT show_id, nombre_tipo AS type, titulo AS title, director, `cast`, country, fecha_agregado,
+               anio_estreno AS release_year, codigo AS rating, duracion_valor || ' ' || duracion_unidad AS duration,
+               listed_in, titulos.descripcion AS description
+        FROM {prefix}.titulos
+        JOIN {prefix}.cat_tipos_contenido USING (id_tipo)
+        LEFT JOIN {prefix}.cat_clasificaciones USING (id_clasificacion)
+        LEFT JOIN lists USING (id_titulo)""")
+    return spark.table(f"{prefix}.{FLAT_VIEW}")
+
+
 def round_trip_losses(raw: DataFrame) -> DataFrame:
     """Per source column, the rows that the flat view gives back the same, changed, as null, or not at all."""
     view = flatten_catalog(normalize_catalog(raw)).withColumn("fecha_agregado", F.expr("string(fecha_agregado)"))

@@ -67,7 +67,8 @@ def insert_prescriptions(store: Snapshot, stays: DataFrame) -> Snapshot:
     """Give each stay that has none a prescription, dated the day after admission. A stay is its history."""
     issued = stays.select(F.col("stay_id").alias("id_historial"), days_after("admitted_at", 1).alias("fecha_emision"))
     known = store.or_empty(PRESCRIPTIONS.name, PRESCRIPTIONS.ddl)
-    return insert_rows(store, PRESCRIPTIONS, issued.distinct().join(known, "id_historial", "left_anti"), "id_historial")
+    missing = lookup(issued.distinct(), known.select("id_historial"), "id_historial", "left_anti")
+    return insert_rows(store, PRESCRIPTIONS, missing, "id_historial")
 
 
 def insert_prescription_lines(store: Snapshot, orders: DataFrame, formulary: DataFrame) -> Snapshot:

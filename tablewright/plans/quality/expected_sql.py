@@ -222,6 +222,27 @@ SELECT array_to_string(
 FROM qualifying AS whole
 WHERE NOT EXISTS (FROM qualifying WHERE chosen & whole.chosen = chosen AND chosen <> whole.chosen)"""
 
+UPDATE_ANOMALIES = f"""
+WITH {CATALOG_TABLES}, {SALES_TABLES}
+""" + " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, count(*) AS members, count(*) FILTER (places > 1) AS repeated_members,
+               coalesce(sum(places), 0)::BIGINT AS total_places, coalesce(max(places), 0) AS most_places
+        FROM (SELECT count({column}) AS places FROM {source} GROUP BY {column}) WHERE places > 0"""
+    for table, source, column in (
+        ("personas", "entries WHERE entity = 'person'", "token"),
+        ("cat_paises", "entries WHERE entity = 'country'", "token"),
+        ("cat_generos", "entries WHERE entity = 'genre'", "token"),
+        ("customers", "lines", "customer_id"),
+        ("products", "lines", "stock_code"),
+        ("invoices", "lines", "invoice_no"),
+        ("cat_especialidades", "raw_encounters", "apache_3j_bodysystem"),
+        ("cat_aseguradoras", "raw_encounters", "icu_admit_source"),
+        ("cat_habitaciones", "raw_encounters", "icu_id"),
+        ("medicos", "raw_encounters", "hospital_id"),
+        ("pacientes", "raw_encounters", "patient_id"),
+    )
+)
+
 EXACT_CARDINALITIES = f"""
 SELECT table_name, column_name, count(given) AS filled_count, count(DISTINCT {trim('given')}) AS different
 FROM ({_cells(_TEXT_COLUMNS)} UNION ALL {_cells(_INTEGER_COLUMNS)}) GROUP BY ALL"""

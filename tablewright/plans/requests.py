@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tablewright.operators.joins import lookup
 from tablewright.schema import Tables
 from tablewright.sources.store import Snapshot
 
@@ -31,7 +32,9 @@ class RequestLog:
 
     def unseen(self, store: Snapshot, requests: DataFrame) -> DataFrame:
         """The requests that no earlier run has judged."""
-        return requests.join(store[self.name], self.key, "left_anti") if self.name in store else requests
+        if self.name not in store:
+            return requests
+        return lookup(requests, store[self.name].select(self.key), self.key, "left_anti")
 
     def commit(self, store: Snapshot, judged: DataFrame, inserts: Tables) -> Snapshot:
         """Publish the inserted rows together with the ``outcome`` of every judged request."""

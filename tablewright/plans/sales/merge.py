@@ -55,8 +55,7 @@ def merge_invoice_files(store: Snapshot, files: DataFrame) -> Snapshot:
     countries = store[COUNTRIES.name].unionByName(new_countries)
 
     def unseen(table: Table, rows: DataFrame) -> DataFrame:
-        known = store[table.name].select(F.col(table.id).alias("known"))
-        return rows.join(known, F.col(table.id).eqNullSafe(F.col("known")), "left_anti")
+        return lookup(rows, store[table.name].select(table.id), table.id, "left_anti", null_safe=True)
 
     votes = _votes(lines, merged=True)
     touched = votes.select("stock_code").distinct()

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
+from tablewright.operators.frames import computed_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_file_order, number_in_order, number_sorted
 from tablewright.sources.filesystem import Location
@@ -52,7 +53,7 @@ def _decode_sql(content: str, encoding: str, starts_file: str = "true") -> str:
 
 
 def _chomp_sql(text: str) -> str:
-    return rf"IF(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+    return rf"IF(endswith({text}, '\r'), string(substring(binary({text}), 1, octet_length({text}) - 1)), {text})"
 
 
 def _fields_sql(record: str) -> str:
@@ -69,13 +70,14 @@ def _split_fields(records: DataFrame) -> DataFrame:
         CASE WHEN NOT decodable THEN 'encoding'
              WHEN contains(text, '"') AND NOT text RLIKE r'{_WELL_QUOTED}' THEN 'quoting'
         END"""
-    return records.withColumn("text", F.expr(_chomp_sql("text"))).selectExpr(
+    split = records.withColumn("text", F.expr(_chomp_sql("text"))).selectExpr(
         "file_no",
         "bigint(record_no) AS record_no",
         "header",
         f"{_fields_sql('text')} AS fields",
         f"{defect} AS defect",
     )
+    return computed_once(split, "fields")
 
 
 def records_in_table(files: DataFrame, encoding: str = "utf-8") -> DataFrame:

@@ -37,17 +37,13 @@ def _shared_root(spark: SparkSession) -> str:
         return spark.sparkContext.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    return _temporary_folder.get() or f"{_shared_root(spark)}/{_RUN_FOLDER}"
-
-
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the block a scratch folder of its own and remove it afterwards.
 
     DataFrames made inside may read from that folder, so write or collect them before the block ends.
     """
-    with Location(spark, _scratch_folder(spark)).temporary_folder() as folder:
+    with Location(spark, _shared_root(spark)).temporary_folder() as folder:
         outer = _temporary_folder.set(folder.path)
         try:
             yield
@@ -57,7 +53,8 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path under ``spark.checkpoint.dir`` that nothing uses yet."""
-    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _temporary_folder.get() or f"{_shared_root(spark)}/{_RUN_FOLDER}"
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tablewright.operators.integrity import verify
 from tablewright.plans.catalog import edits
 from tablewright.plans.catalog.duplicates import person_name_variants
 from tablewright.plans.catalog.flat_file import catalog_filtered_read
-from tablewright.plans.catalog.flat_view import flatten_catalog
+from tablewright.plans.catalog.flat_view import flatten_catalog, register_flat_view
 from tablewright.plans.catalog.links import LINK_LOG, insert_links
 from tablewright.plans.catalog.load import QUARANTINE, load_catalog
 from tablewright.plans.catalog.schema import CATALOG, FLAT_VIEW
@@ -60,7 +60,10 @@ def test_a_load_explains_its_quarantine_and_stamps_one_load_time(spark, tmp_path
     assert reasons[None] == {"show_id not null"}
     (load_time,) = spark.sql("SELECT DISTINCT created_at FROM odd_catalog.titulos").collect()
     assert load_time.created_at is not None
-    assert bag(spark.table(FLAT_VIEW).select("show_id")) == bag([("x1",), ("x4",), ("x7",), ("x10",)])
+    view = spark.table(f"odd_catalog.{FLAT_VIEW}")
+    assert bag(view.select("show_id")) == bag([("x1",), ("x4",), ("x7",), ("x10",)])
+    register_flat_view(open_store(spark, tmp_path))
+    assert (view.dtypes, bag(view)) == (spark.table(FLAT_VIEW).dtypes, bag(spark.table(FLAT_VIEW)))
 
 
 def test_links_are_only_appended_and_a_retry_adds_nothing(spark, store, before):

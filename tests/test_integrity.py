@@ -4,8 +4,13 @@ import pytest
 from tablewright.errors import IntegrityError
 from tablewright.operators.cascades import change_ids, delete_rows
 from tablewright.operators.frames import inline_table
-from tablewright.operators.integrity import mark_rejected_rows, verify, violation_counts
+from tablewright.operators.integrity import mark_rejected_rows, row_rules, verify, violation_counts
+from tablewright.plans.catalog.normalize import normalized_tables
+from tablewright.plans.catalog.schema import CATALOG
 from tablewright.plans.hospital.schema import HOSPITAL
+from tablewright.plans.quality.normal_forms import constraint_report
+from tablewright.plans.sales.normalize import normalize_sales, read_customer_lines
+from tablewright.plans.sales.schema import SALES
 from tablewright.schema import Field, Table, declare, generations, serial_table
 from tablewright.sources.sql_scripts import create_table_script
 from tests.support import bag, contents
@@ -84,6 +89,26 @@ def test_every_kind_of_violation_is_counted(spark):
     }
 
 
+def test_the_constraint_report_equals_a_query_per_constraint(spark, dirty_dir):
+    tables = {**normalized_tables(spark, dirty_dir), **normalize_sales(read_customer_lines(spark, dirty_dir))}
+    expected = {}
+    with duckdb.connect() as database:
+        for name, table in {**CATALOG, **SALES}.items():
+            database.register(name, tables[name].toArrow())
+            offenders = {rule: broken.replace("`", "") for rule, broken in row_rules(table).items()}
+            for key in [table.key, *([field.name] for field in table.fields if field.unique)]:
+                repeats = f"row_number() OVER (PARTITION BY {', '.join(key)}) > 1"
+                offenders[f"{', '.join(key)} unique"] = f"{' || '.join(key)} IS NOT NULL QUALIFY {repeats}"
+            for field in table.foreign_keys:
+                parents = f"SELECT {field.name} FROM {field.parent} WHERE {field.name} IS NOT NULL"
+                offenders[f"{field.name} in {field.parent}"] = f"{field.name} NOT IN ({parents})"
+            for rule, condition in offenders.items():
+                expected[name, rule] = len(database.execute(f"FROM {name} WHERE {condition}").fetchall())
+
+    assert expected["titulos", "show_id unique"] > 0
+    assert {row[:2]: row.violations for row in constraint_report(spark, dirty_dir).collect()} == expected
+
+
 def test_rejection_reaches_all_descendants(spark):
     tables = shop_tables(spark, towns=[(3, "York")], shops=[(3, 3)], shelves=[(3, 3, 1), (4, 3, 0)], stock=[(3, "c")])
     judged = mark_rejected_rows(spark, tables, SHOP)

@@ -1,3 +1,4 @@
+import re
 from itertools import product
 
 import pytest
@@ -49,6 +50,14 @@ def test_lookup_leaves_a_small_table_to_be_broadcast(spark, configure, skewed):
     assert "_salt" not in plan
 
 
+def test_a_few_rows_filter_a_large_table_instead_of_shuffling_it(spark, configure, labels):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    result = lookup(inline_table(spark, [(7,), (7,), (-9,), (None,)], "key bigint"), labels, "key", null_safe=True)
+
+    assert re.search("BroadcastHashJoin .* LeftSemi", physical_plan(result))
+    assert bag(result) == bag([(7, "7"), (7, "7"), (-9, None), (None, "-1")])
+
+
 def test_scalar_lookup_fails_only_on_an_ambiguous_name_that_is_used(spark):
     table = inline_table(spark, [(1, "once"), (2, "twice"), (3, "twice")], "id bigint, value string")
 
