@@ -14,7 +14,6 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.errors import InputError
 from tablewright.functions.text import string_literal
 from tablewright.sources.filesystem import Location
 from tablewright.workspace import concurrently, materialize
@@ -55,21 +54,23 @@ def fit_regression(
     train = train.where(F.col("known").between(low, high))
     if train.isEmpty():
         return PipelineModel([add_columns(f"{fallback}D AS predicted")])
-    bounded = add_columns(f"least(greatest(nanvl(prediction, {fallback}D), {low}D), {high}D) AS predicted")
+    # The last digits of a coefficient depend on the order in which tasks finish; those are cut off.
+    bounded = add_columns(f"least(greatest(round(nanvl(prediction, {fallback}D), 4), {low}D), {high}D) AS predicted")
     return Pipeline(stages=[*stages(), bounded]).fit(train.withColumn("label", F.col("known")))
 
 
 def fit_classification(train: DataFrame, stages: Callable[[], Sequence[Stage]]) -> PipelineModel:
-    """Fit stages that turn a class number, ``label``, into ``prediction``. Without rows, predict null."""
-    found = train.select("known").distinct().orderBy("known").take(_MAX_CLASSES + 1)
-    if len(found) > _MAX_CLASSES:
-        raise InputError(f"the column has more than {_MAX_CLASSES} values, too many to predict as classes")
+    """Fit stages that turn a class number, ``label``, into ``prediction``. Without rows, predict null.
+
+    The classes are the thousand most frequent values. A dirty column's rarer ones are typos, not worth suggesting.
+    """
+    found = train.groupBy("known").count().orderBy(F.desc("count"), "known").take(_MAX_CLASSES)
     classes = [string_literal(row.known) for row in found]
     if len(classes) < 2:
         return PipelineModel([add_columns(f"string({classes[0] if classes else 'NULL'}) AS predicted")])
     names = f"array({', '.join(classes)})"
     named = add_columns(f"{names}[int(prediction)] AS predicted")
-    labelled = train.withColumn("label", F.expr(f"array_position({names}, known) - 1D"))
+    labelled = train.withColumn("label", F.expr(f"array_position({names}, known) - 1D")).where("label >= 0")
     return Pipeline(stages=[*stages(), named]).fit(labelled)
 
 

@@ -1,6 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from tablewright.operators.cleaning import columns_of_type, drop_null_keys
 from tablewright.operators.frames import as_list, inline_table
 from tablewright.workspace import estimated_bytes, materialize
 
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 _HOT_KEY_SAMPLE = 0.01
 _MIN_SAMPLED_ROWS = 20
 _MAX_HOT_KEYS = 10_000
@@ -24,8 +26,9 @@ def _shuffle_partitions(rows: DataFrame) -> int:
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
+    return estimated_bytes(rows) <= int(amount) * 1024 ** _BYTE_UNITS.index(unit)
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> list[tuple[int, int]]:

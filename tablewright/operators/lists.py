@@ -41,14 +41,10 @@ def build_bridge(rows: DataFrame, parent_id: str, column: str, position: str, di
     return entries.groupBy(parent_id, member_id).agg(first)
 
 
-def sorted_list_sql(value: str) -> str:
-    """SQL for ``sorted_list`` over any expression."""
-    return f"IF(count({value}) > 0, array_join(sort_array(collect_set({value})), ', '), NULL)"
-
-
 def sorted_list(column: str) -> Column:
     """Aggregate: the distinct values, sorted and joined by ``, ``; null if there are none.
 
     Its state is no larger than the one cell that it produces.
     """
-    return F.expr(sorted_list_sql(identifier(column)))
+    value = identifier(column)
+    return F.expr(f"IF(count({value}) > 0, array_join(sort_array(collect_set({value})), ', '), NULL)")

@@ -8,7 +8,6 @@ from tablewright.functions.text import identifier
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import union_labelled
 from tablewright.operators.joins import lookup
-from tablewright.operators.lists import sorted_list_sql
 from tablewright.plans.catalog.normalize import normalize_catalog, normalized_tables, number_records
 from tablewright.plans.catalog.schema import CATALOG_FORMAT, FLAT_VIEW, RATINGS, ROLES, TITLES, TYPES, Role, natural_key
 from tablewright.schema import Tables
@@ -17,8 +16,11 @@ from tablewright.sources.tables import read_table
 # The view's name for each source column.
 VIEW_COLUMNS = {**CATALOG_FORMAT.all_headers, "date_added": "fecha_agregado"}
 
+# Aggregates over a title's (kind, member_name) rows. All four share one buffer, which holds just their content.
+_ENTRIES = "sort_array(collect_list(struct(kind, member_name)))"
 _LISTS = [
-    sorted_list_sql(f"IF(kind = '{role.kind}', member_name, NULL)") + f" AS `{VIEW_COLUMNS[role.column]}`"
+    f"nullif(array_join(filter({_ENTRIES}, _entry -> _entry.kind = '{role.kind}').member_name, ', '), '') "
+    f"AS {identifier(VIEW_COLUMNS[role.column])}"
     for role in ROLES
 ]
 

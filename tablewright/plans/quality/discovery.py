@@ -1,5 +1,6 @@
 """Discovering the structure of the sources: dependencies, foreign keys, keys and whole normalized designs."""
 
+from dataclasses import asdict
 from fractions import Fraction
 from functools import partial
 from itertools import permutations
@@ -13,7 +14,13 @@ from tablewright.operators.dependencies import column_overlaps, dependency_stren
 from tablewright.operators.frames import inline_table, union_labelled
 from tablewright.operators.integrity import verify
 from tablewright.operators.key_search import near_keys
-from tablewright.operators.synthesis import DEFAULT_TOLERANCE, decompose, discover_decomposition
+from tablewright.operators.synthesis import (
+    DEFAULT_TOLERANCE,
+    Decomposition,
+    decompose,
+    discover_decomposition,
+    recompose,
+)
 from tablewright.plans.hospital.schema import CORE_COLUMNS
 from tablewright.plans.quality.profiles import flat_sources
 from tablewright.sources.filesystem import Location
@@ -51,7 +58,7 @@ def normalize_automatically(
     """
     design = discover_decomposition(flat, name, row_key, tolerance)
     schema = design.schema
-    draft = store.stage(replace=decompose(flat, design))
+    draft = store.stage(replace=decompose(flat, design), marks={"design": asdict(design)})
     verify(store.spark, draft, schema, keys_only=True)
     published = draft.publish()
     Location(store.spark, f"{store.root}/{SCHEMA_SCRIPT}").write_text(create_table_script(schema))
@@ -75,6 +82,11 @@ def normalize_automatically(
     return inline_table(store.spark, summary, columns)
 
 
+def rebuild_flat_table(store: Snapshot) -> DataFrame:
+    """The flat table that ``normalize_automatically`` split into this store, from the store alone."""
+    return recompose(store, Decomposition(**store.marks["design"]))
+
+
 def dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which invoice columns nearly determine which others, and so could move to a table of their own."""
     return text_dependencies(spread(read_table(spark, data_dir, "raw_invoice_lines"), "row_no"))

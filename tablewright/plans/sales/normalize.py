@@ -112,15 +112,15 @@ def tables_for_joining(lines: DataFrame, *parents: Table, item_ids: bool = False
     All but the items are stored, so that each join is planned from their true sizes.
     """
 
-    def customers() -> dict[str, DataFrame]:
+    def customers_and_countries() -> dict[str, DataFrame]:
         countries = build_countries(lines)
         return {COUNTRIES.name: countries, CUSTOMERS.name: materialize(build_customers(lines, countries))}
 
     builders = {PRODUCTS: build_products, INVOICES: build_invoices}
     steps = {table.name: partial(materialize, builders[table](lines)) for table in parents}
     steps[ITEMS.name] = lambda: build_items(lines) if item_ids else lines.select(*ITEMS.columns[1:])
-    tables = concurrently(lines.sparkSession, {CUSTOMERS.name: customers, **steps})
-    return {**tables, **tables[CUSTOMERS.name]}
+    tables = concurrently(lines.sparkSession, {"located": customers_and_countries, **steps})
+    return tables.pop("located") | tables
 
 
 def sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
+from tablewright.functions.text import string_literal
 from tablewright.operators.frames import computed_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_file_order, number_in_order, number_sorted
 from tablewright.sources.filesystem import Location
-from tablewright.workspace import materialize
-
-# Python's codec names, and Java's for the same single-byte encodings.
-_SINGLE_BYTE_CHARSETS = {"iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
+from tablewright.workspace import estimated_bytes, materialize
 
 _CONTENT = '(?:[^"]++|"")*+'
 _QUOTED = f'"{_CONTENT}"'
@@ -38,18 +36,32 @@ _WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
 _OPENS_FIELD = rf'^(?:{_FIELD},)*+"{_CONTENT}\z'
 _CLOSES_FIELD = rf'^{_CONTENT}"(?:,{_FIELD})*+\r?\z'
 _MAX_RECORD_LINES = 1_000_000
+_SMALL_TABLE_BYTES = 1 << 20
+_MAX_CELL_BYTES = 2 << 30
+
+
+def _upper_half(encoding: str) -> str:
+    """What the bytes 128 to 255 stand for in a single-byte encoding that extends ASCII."""
+    characters = [codecs.getincrementaldecoder(encoding)("replace").decode(bytes([code])) for code in range(256)]
+    if characters[:128] != list(map(chr, range(128))) or set(map(len, characters)) != {1}:
+        raise InputError(f"unsupported encoding {encoding}: use UTF-8 or a single-byte one, such as Latin-1")
+    return "".join(characters[128:])
 
 
 def _decode_sql(content: str, encoding: str, starts_file: str = "true") -> str:
     """SQL for bytes as text. Invalid UTF-8 stays in place, so that it can be found afterwards."""
+    try:
+        codec = codecs.lookup(encoding).name
+    except LookupError:
+        raise InputError(f"unknown encoding {encoding}") from None
     marked = f"{starts_file} AND substring({content}, 1, 3) = X'EFBBBF'"
     unmarked = f"IF({marked}, substring({content}, 4), {content})"
-    codec = codecs.lookup(encoding).name
     if codec in ("utf-8", "utf-8-sig"):
         return f"string({unmarked})"
-    if codec in _SINGLE_BYTE_CHARSETS:
-        return f"decode({unmarked}, '{_SINGLE_BYTE_CHARSETS[codec]}')"
-    raise InputError(f"unsupported encoding {encoding}: use UTF-8, Latin-1 or ASCII")
+    # Latin-1 is the only single-byte encoding that Spark decodes; the others are mapped from it.
+    text = f"decode({unmarked}, 'ISO-8859-1')"
+    latin_1, actual = (string_literal(_upper_half(name)) for name in ("latin-1", codec))
+    return text if actual == latin_1 else f"translate({text}, {latin_1}, {actual})"
 
 
 def _chomp_sql(text: str) -> str:
@@ -82,7 +94,7 @@ def _split_fields(records: DataFrame) -> DataFrame:
 
 def records_in_table(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """The records of a table that holds one whole file per row, in ``file_no`` and ``file_bytes``."""
-    return _split_fields(
+    records = (
         files.selectExpr("file_no", f"{_decode_sql('file_bytes', encoding)} AS text")
         .selectExpr(
             "file_no",
@@ -93,6 +105,11 @@ def records_in_table(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
         .selectExpr("file_no", "decodable", "header", "posexplode_outer(records) AS (record_no, text)")
         .where("record_no IS NOT NULL")
     )
+    # One task cuts a file into records. If a single file could outweigh a core's share, all cores split them.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if _SMALL_TABLE_BYTES < estimated_bytes(files) < cores * _MAX_CELL_BYTES:
+        records = records.repartition(cores, "file_no", "record_no")
+    return _split_fields(records)
 
 
 def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:

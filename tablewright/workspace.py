@@ -20,7 +20,8 @@ Result = TypeVar("Result")
 
 _RUN_FOLDER = f"tablewright-{uuid.uuid4().hex}"
 _TINY_BYTES = 100 << 10
-_SCAN_TASK_BYTES = 128 << 20
+# A quarter of a usual Parquet row group, the least that one task can read.
+_SCAN_TASK_BYTES = 32 << 20
 _MAX_CONCURRENT_ACTIONS = 12
 _root_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)

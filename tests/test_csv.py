@@ -84,6 +84,19 @@ def test_a_huge_quoted_field_is_read_whole(spark):
     assert records.where("record_no = 1").first().fields == [field]
 
 
+@pytest.mark.parametrize(("encoding", "text"), [("cp1252", "€ Œuf"), ("koi8-r", "Чай"), ("latin-1", "£\x85")])
+def test_single_byte_encodings(spark, encoding, text):
+    files = inline_table(spark, [(1, text.encode(encoding))], "file_no bigint, file_bytes binary")
+
+    assert records_in_table(files, encoding).first().fields == [text]
+
+
+@pytest.mark.parametrize("encoding", ["utf-16", "shift-jis", "no-such-encoding"])
+def test_other_encodings_are_refused(spark, encoding):
+    with pytest.raises(InputError, match="encoding"):
+        records_in_table(input_frame(spark, "csv_files", []), encoding)
+
+
 def test_title_files_go_by_header_name(spark, dirty_dir):
     expected = []
     for file_no, record_no, header, values in _feed(dirty_dir, "titles"):

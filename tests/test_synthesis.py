@@ -8,7 +8,12 @@ import pytest
 
 from tablewright.operators.frames import inline_table
 from tablewright.operators.synthesis import decompose, discover_decomposition, recompose
-from tablewright.plans.quality.discovery import SCHEMA_SCRIPT, normalize_automatically, third_normal_form_synthesis
+from tablewright.plans.quality.discovery import (
+    SCHEMA_SCRIPT,
+    normalize_automatically,
+    rebuild_flat_table,
+    third_normal_form_synthesis,
+)
 from tablewright.sources.store import open_store
 from tablewright.sources.tables import FLAT_SOURCES, read_table
 from tests.support import bag, read_rows
@@ -43,6 +48,7 @@ def test_the_tables_are_published_with_a_schema_that_a_database_accepts(spark, v
 
     sizes = {name: rows.count() for name, rows in open_store(spark, tmp_path).items()}
     assert dict(summary.select("table_name", "row_count").collect()) == sizes
+    assert bag(rebuild_flat_table(open_store(spark, tmp_path))) == bag(visits)
     with duckdb.connect() as database:
         # DuckDB has no cascading deletes.
         database.execute((tmp_path / SCHEMA_SCRIPT).read_text().replace(" ON DELETE CASCADE", ""))
