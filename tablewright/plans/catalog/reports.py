@@ -16,7 +16,7 @@ from tablewright.plans.catalog.schema import (
     TITLES,
 )
 from tablewright.schema import Tables
-from tablewright.workspace import materialize
+from tablewright.workspace import materialize, materialize_all
 
 
 def filmographies(tables: Tables) -> DataFrame:
@@ -24,8 +24,10 @@ def filmographies(tables: Tables) -> DataFrame:
     directed = tables[TITLE_DIRECTORS.name].withColumn("directs", F.lit(True))
     acted = tables[TITLE_CAST.name].withColumn("acts", F.lit(True))
     years = tables[TITLES.name].where(TITLES["anio_estreno"].check).select(TITLES.id, "anio_estreno")
+    sides = {"credits": directed.unionByName(acted, allowMissingColumns=True), "years": years}
+    credits, years = materialize_all(years.sparkSession, sides).values()
     work = (
-        lookup(directed.unionByName(acted, allowMissingColumns=True), years, TITLES.id)
+        lookup(credits, years, TITLES.id)
         .groupBy(PEOPLE.id, TITLES.id)
         .agg(*(F.max(name).alias(name) for name in ("directs", "acts", "orden_credito", "anio_estreno")))
     )
@@ -51,11 +53,11 @@ def genre_country_totals(tables: Tables) -> DataFrame:
         .groupBy(TITLES.id, F.expr("shiftright(id_genero, 6) AS word"))
         .agg(F.expr("bit_or(shiftleft(1L, int(id_genero & 63))) AS bits"))
     )
-    origins = materialize(tables[TITLE_COUNTRIES.name].select(*TITLE_COUNTRIES.key))
+    bridges = {table.name: tables[table.name].select(*table.key) for table in (TITLE_COUNTRIES, TITLE_CAST)}
+    origins, cast, genre_bits = materialize_all(genre_bits.sparkSession, {**bridges, "genres": genre_bits}).values()
     coproduced = origins.groupBy(TITLES.id).agg(F.expr("count(*) > 1 AS coproduced"))
-    titles = materialize(lookup(origins, genre_bits.join(coproduced, TITLES.id), TITLES.id, "inner"))
+    titles = materialize(origins.join(coproduced, TITLES.id).join(genre_bits, TITLES.id))
 
-    cast = tables[TITLE_CAST.name].select(*TITLE_CAST.key)
     actors = (
         lookup(cast, titles, TITLES.id, "inner")
         .groupBy(COUNTRIES.id, PEOPLE.id, "word")

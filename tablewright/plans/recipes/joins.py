@@ -8,9 +8,9 @@ from tablewright.plans.catalog.normalize import build_dimension, number_records,
 from tablewright.plans.catalog.schema import GENRES, PEOPLE, RATING_LABELS, TITLES
 from tablewright.plans.hospital.normalize import natural_keys, number_entities
 from tablewright.plans.hospital.schema import PATIENTS
-from tablewright.plans.sales.normalize import read_customer_lines, tables_for_joining
+from tablewright.plans.sales.normalize import build_items, read_customer_lines, tables_for_joining
 from tablewright.plans.sales.reports import flatten_sales
-from tablewright.plans.sales.schema import INVOICES, PRODUCTS
+from tablewright.plans.sales.schema import INVOICES, ITEMS, PRODUCTS
 from tablewright.sources.tables import read_table
 
 
@@ -65,7 +65,7 @@ def disjunctive_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def snowflake_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice item joined to its product, its invoice, that invoice's customer and their country."""
     lines = read_customer_lines(spark, data_dir)
-    return flatten_sales(tables_for_joining(lines, INVOICES, PRODUCTS, item_ids=True))
+    return flatten_sales({**tables_for_joining(lines, INVOICES, PRODUCTS), ITEMS.name: build_items(lines)})
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,10 +106,11 @@ def normalize_sales(lines: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def tables_for_joining(lines: DataFrame, *parents: Table, item_ids: bool = False) -> dict[str, DataFrame]:
+def tables_for_joining(lines: DataFrame, *parents: Table) -> dict[str, DataFrame]:
     """The sales tables that a report joins: items, customers, countries and the given ``parents`` of items.
 
-    All but the items are stored, so that each join is planned from their true sizes.
+    The items come without their ids, which no report needs. The others are stored, so that each join is
+    planned from their true sizes.
     """
 
     def customers_and_countries() -> dict[str, DataFrame]:
@@ -118,9 +119,8 @@ def tables_for_joining(lines: DataFrame, *parents: Table, item_ids: bool = False
 
     builders = {PRODUCTS: build_products, INVOICES: build_invoices}
     steps = {table.name: partial(materialize, builders[table](lines)) for table in parents}
-    steps[ITEMS.name] = lambda: build_items(lines) if item_ids else lines.select(*ITEMS.columns[1:])
     tables = concurrently(lines.sparkSession, {"located": customers_and_countries, **steps})
-    return tables.pop("located") | tables
+    return tables.pop("located") | tables | {ITEMS.name: lines.select(*ITEMS.columns[1:])}
 
 
 def sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from tablewright.operators.numbering import number_in_order
 from tablewright.plans.sales.normalize import read_customer_lines, tables_for_joining
 from tablewright.plans.sales.schema import COUNTRIES, CUSTOMERS, INVOICES, ITEMS, PRODUCTS
 from tablewright.schema import Tables
+from tablewright.workspace import materialize
 
 _REBUILT_COLUMNS = ("description", "customer_id", "invoice_date", "country")
 
@@ -19,10 +20,10 @@ def _customer_countries(tables: Tables) -> DataFrame:
     return lookup(tables[CUSTOMERS.name], tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id)
 
 
-def _with_country(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Add the ``country_name`` of each row's customer."""
-    located = lookup(rows, tables[CUSTOMERS.name], CUSTOMERS.id)
-    return lookup(located, tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id)
+def _invoices_with_country(tables: Tables) -> DataFrame:
+    """The invoices with their customer's ``country_name``, stored so that the items meet a known size."""
+    located = lookup(tables[INVOICES.name], tables[CUSTOMERS.name], CUSTOMERS.id)
+    return materialize(lookup(located, tables[COUNTRIES.name], COUNTRIES.id).drop(COUNTRIES.id))
 
 
 def _countable_items(tables: Tables, *columns: str) -> DataFrame:
@@ -58,8 +59,7 @@ def monthly_revenue(tables: Tables) -> DataFrame:
 
 def best_sellers(tables: Tables, per_country: int = 5) -> DataFrame:
     """Each country's products with the most units sold, net of cancellations; ties go to the smaller code."""
-    invoices = _with_country(tables[INVOICES.name].select("invoice_no", "customer_id"), tables)
-    countries = drop_null_keys(invoices, "country_name").drop("customer_id")
+    countries = drop_null_keys(_invoices_with_country(tables), "country_name").select("invoice_no", "country_name")
     items = _countable_items(tables, "invoice_no", "stock_code", "quantity")
     units = (
         lookup(items, countries, "invoice_no", "inner")
@@ -74,17 +74,18 @@ def best_sellers(tables: Tables, per_country: int = 5) -> DataFrame:
 
 def flatten_sales(tables: Tables) -> DataFrame:
     """The items with their product's description, their invoice's customer and time, and that country."""
-    invoices = _with_country(tables[INVOICES.name], tables).withColumnRenamed("country_name", "country")
+    invoices = _invoices_with_country(tables).withColumnRenamed("country_name", "country")
     return lookup(lookup(tables[ITEMS.name], tables[PRODUCTS.name], PRODUCTS.id), invoices, INVOICES.id)
 
 
 def rebuilt_lines(lines: DataFrame) -> DataFrame:
     """Normalize customer lines and join them back, naming the ``changed_columns`` of every line."""
-    tables = tables_for_joining(lines, INVOICES, PRODUCTS, item_ids=True)
-    rebuilt = flatten_sales(tables).select("item_id", "invoice_no", "stock_code", *_REBUILT_COLUMNS)
-    own = number_in_order(lines, "row_no", ITEMS.id).select(ITEMS.id, F.struct(*_REBUILT_COLUMNS).alias("own"))
+    # Each line's own values ride along with its item, which saves joining the largest table to itself.
+    own = F.struct(*_REBUILT_COLUMNS).alias("own")
+    items = number_in_order(lines, "row_no", ITEMS.id).select(ITEMS.id, "invoice_no", "stock_code", own)
+    rebuilt = flatten_sales({**tables_for_joining(lines, INVOICES, PRODUCTS), ITEMS.name: items})
     changed = broken_rules({name: F.expr(f"NOT {name} <=> own.{name}") for name in _REBUILT_COLUMNS})
-    return rebuilt.join(own, ITEMS.id).withColumn("changed_columns", F.array_join(changed, ",")).drop("own")
+    return rebuilt.withColumn("changed_columns", F.array_join(changed, ",")).drop("own")
 
 
 def revenue_by_country_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,10 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
+    """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs.
+
+    The recommended settings take precedence over those of ``spark-submit``, and ``settings`` over both.
+    """
     builder = SparkSession.builder.appName("tablewright")
     if master:
         builder = builder.master(master)

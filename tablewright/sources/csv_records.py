@@ -24,6 +24,7 @@ from tablewright.functions.text import string_literal
 from tablewright.operators.frames import computed_once
 from tablewright.operators.joins import lookup
 from tablewright.operators.numbering import number_in_file_order, number_in_order, number_sorted
+from tablewright.operators.sequences import asof_join
 from tablewright.sources.filesystem import Location
 from tablewright.workspace import estimated_bytes, materialize
 
@@ -129,33 +130,51 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
     )
 
 
-def _multi_line_spans(lines: DataFrame) -> DataFrame:
-    """The first and last line of each record that has a line feed in a quoted field.
-
-    Exactly those two lines hold an odd number of quotes, so such lines pair off in order. A line whose odd
-    quote can neither open nor close a field, as in ``9" PLATTER``, is an ordinary record.
-    """
-    edges = (
-        lines.where("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
-        .selectExpr(
-            "path", "line_no", f"text RLIKE r'{_OPENS_FIELD}' AS opens", f"text RLIKE r'{_CLOSES_FIELD}' AS closes"
-        )
-        .where("opens OR closes")
+def _pair_off(edges: DataFrame) -> DataFrame:
+    """Pair each odd-numbered edge with the next; the span is ``sound`` if they open and close one field."""
+    sound = (
+        "count(*) = 2 AND min(path) = max(path) AND min_by(opens, line_no) AND max_by(closes, line_no) "
+        f"AND max(line_no) - min(line_no) < {_MAX_RECORD_LINES}"
     )
-    spans = materialize(
-        number_sorted(edges, "line_no", "edge_no")
-        .groupBy(F.expr("(edge_no + 1) DIV 2 AS span_no"))
-        .agg(
+    return materialize(
+        edges.groupBy(F.expr("(edge_no + 1) DIV 2 AS span_no")).agg(
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
             F.min_by("path", "line_no").alias("path"),
-            F.expr(
-                "count(*) = 2 AND min(path) = max(path) AND min_by(opens, line_no) AND max_by(closes, line_no)"
-            ).alias("paired"),
+            F.expr(sound).alias("sound"),
         )
     )
-    unclosed = spans.where(f"NOT paired OR last_line_no - first_line_no > {_MAX_RECORD_LINES}")
-    if first := unclosed.orderBy("span_no").first():
+
+
+def _without_strays(edges: DataFrame) -> DataFrame:
+    """Drop the edges that only look as if they closed a field, like ``PLATTER 9"``, and renumber the rest.
+
+    An edge that can only open or only close settles whether a field is open. Every later one flips that.
+    """
+    edges = edges.withColumn("everywhere", F.lit(0))
+    settling = edges.where("opens <> closes").withColumn("edge_no", F.expr("edge_no + 1"))
+    settled = asof_join(edges, settling, "everywhere", "edge_no", "line_no", "prior")
+    inside = "(coalesce(int(prior.opens) - prior.edge_no, -1) + edge_no) % 2 = 1"
+    real = settled.where(f"opens OR {inside}").select("path", "line_no", "opens", "closes")
+    return number_sorted(real, "line_no", "edge_no")
+
+
+def _multi_line_spans(lines: DataFrame) -> DataFrame:
+    """The first and last line of each record that has a line feed in a quoted field.
+
+    Exactly those two lines, the record's edges, hold an odd number of quotes, so such lines pair off in order.
+    A line whose odd quote can neither open nor close a field, as in ``9" PLATTER``, is an ordinary record.
+    """
+    odd = lines.where("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
+    roles = odd.selectExpr(
+        "path", "line_no", f"text RLIKE r'{_OPENS_FIELD}' AS opens", f"text RLIKE r'{_CLOSES_FIELD}' AS closes"
+    )
+    edges = number_sorted(roles.where("opens OR closes"), "line_no", "edge_no")
+    spans = _pair_off(edges)
+    if spans.where("NOT sound").isEmpty():
+        return spans
+    spans = _pair_off(_without_strays(edges))
+    if first := spans.where("NOT sound").orderBy("span_no").first():
         raise InputError(f"unbalanced quotes in {first.path}")
     return spans
 

@@ -54,6 +54,15 @@ class Snapshot(Mapping[str, DataFrame]):
         """The folders that hold a table, oldest first."""
         return [f"{self.root}/{part}" for part in self._manifest["tables"][name]["parts"]]
 
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that this version does not read: older versions, and drafts never published.
+
+        The store's owner may delete them while no job is running on the store.
+        """
+        used = {folder for name in self for folder in self.folders(name)}
+        tables = [Location(self.spark, f"{self.root}/{name}") for name in self]
+        return sorted({f"{table.path}/{part}" for table in tables for part in table.names("*")} - used)
+
     def or_empty(self, name: str, schema: str | StructType) -> DataFrame:
         """A table, or an empty one if the store does not have it yet."""
         return self[name] if name in self else inline_table(self.spark, [], schema)

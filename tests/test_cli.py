@@ -1,12 +1,15 @@
 """The command line, from CSV files in to tables out."""
 
+import duckdb
 import pytest
 
 from tablewright.cli import main
 from tablewright.plans.all_sources import COMPLETION_RECORD, REPORT
 from tablewright.plans.catalog.schema import CATALOG_FORMAT
 from tablewright.plans.hospital.schema import CORE_COLUMNS
+from tablewright.sources import jdbc
 from tablewright.sources.store import open_store
+from tests.odd_rows import SKIPPED_TIME
 from tests.support import bag, parse_csv, write_csv_file
 
 
@@ -76,6 +79,29 @@ def test_publishing_sales_quarantines_an_unreadable_price(spark, sales_file, tmp
     assert bag(open_store(spark, tmp_path / "store")["quarantine"].drop("row")) == bag([("invoice_items", "2", "own")])
 
 
+def test_sales_and_any_store_can_go_to_a_database(spark, sales_file, tmp_path):
+    database = jdbc.embedded_database(spark)
+    open_store(spark, tmp_path / "store").commit(replace={"numbers": spark.range(2)})
+
+    assert run("sales-to-database", sales_file, database.url) == 0
+    assert run("store-to-database", tmp_path / "store", database.url) == 0
+    assert bag(jdbc.read_query(spark, database, "SELECT * FROM products")) == bag([("K", "£ KITE")])
+    assert bag(jdbc.read_query(spark, database, "SELECT * FROM invoices")) == bag([("1", 7, SKIPPED_TIME)])
+    assert bag(jdbc.read_query(spark, database, "SELECT * FROM numbers")) == bag([(0,), (1,)])
+
+
+def test_the_printed_schema_takes_the_exported_script(sales_file, tmp_path, capsys):
+    assert run("schema", "sales") == 0
+    schema = capsys.readouterr().out
+    assert run("sales-to-script", sales_file, tmp_path / "sql", "--limit", 1) == 0
+
+    with duckdb.connect() as database:
+        database.execute(schema)
+        for script in sorted(tmp_path.glob("sql/*/*/part-*")):
+            database.execute(script.read_text(encoding="utf-8"))
+        assert bag(database.execute("FROM invoices").fetchall()) == bag([("1", 7, SKIPPED_TIME)])
+
+
 def test_ingesting_infers_types(spark, sales_file, tmp_path):
     assert run("ingest", sales_file, tmp_path / "store", "--encoding", "latin-1") == 0
 

@@ -76,6 +76,16 @@ def test_records_match_pythons_reader(spark, configure, tmp_path, held_in):
     ]
 
 
+def test_quotes_inside_unquoted_fields_are_text_and_do_not_swallow_lines(spark, tmp_path):
+    lines = ['1,PLATTER 9"', '9" PLATTER,2', 'A 7",3', '4,"two\nlines"', '"\n",5', '6,"\nx\n"', '7,"a,b"']
+    content = "\n".join(["a,b", *lines, *random.Random(4).choices(lines, k=200)]).encode()
+    (tmp_path / "strays.csv").write_bytes(content)
+    table = inline_table(spark, [(1, content)], "file_no bigint, file_bytes binary")
+
+    for records in (records_in_table(table), records_in_files(spark, str(tmp_path))):
+        assert [record.fields for record in records.orderBy("record_no").collect()] == parse_csv(content)
+
+
 def test_a_huge_quoted_field_is_read_whole(spark):
     field = 'line, "quoted"\n' * 50_000
     content = ('a\n"' + field.replace('"', '""') + '"').encode()

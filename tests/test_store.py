@@ -18,6 +18,7 @@ def test_a_commit_replaces_appends_and_keeps_tables_while_old_snapshots_stay_rea
     latest = open_store(spark, tmp_path)
     assert contents(latest) == contents({"a": [(5,)], "b": [(0,), (5,)], "c": [(0,)]})
     assert latest.marks == {"batch": 3}
+    assert latest.unused_folders() == first.folders("a")
     assert contents(first) == contents(dict.fromkeys("abc", [(0,)]))
 
 
