@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import identifier, string_literal
 from tablewright.operators.cleaning import columns_of_type, drop_null_keys
-from tablewright.operators.frames import inline_table, union_all
+from tablewright.operators.frames import computed_once, inline_table, union_all
 from tablewright.schema import Tables
 
 
@@ -35,11 +35,15 @@ def dependency_strengths(rows: DataFrame, dependencies: Sequence[tuple[str, str]
     """
     pairs = sorted({tuple(sorted(dependency)) for dependency in dependencies})
     numbers = {(a, b): 2 * pairs.index(tuple(sorted((a, b)))) + (a > b) for a, b in dependencies}
-    types = {dict(rows.dtypes)[name] for pair in pairs for name in pair}
-    cell = f"CAST({{}} AS {types.pop() if len(types) == 1 else 'string'})".format
-    cells = ", ".join(f"{n}, {cell(identifier(a))}, {cell(identifier(b))}" for n, (a, b) in enumerate(pairs))
+    types = {name: kind for name, kind in rows.dtypes if any(name in pair for pair in pairs)}
+    mixed = len(set(types.values())) > 1
+    cells = ", ".join(f"string({name})" if mixed else name for name in map(identifier, types))
+    place = {name: index for index, name in enumerate(types)}
+    places = ", ".join(f"struct({index}, {place[a]}, {place[b]})" for index, (a, b) in enumerate(pairs))
     strengths = (
-        rows.selectExpr(f"stack({len(pairs)}, {cells}) AS (pair_no, a, b)")
+        computed_once(rows.selectExpr(f"array({cells}) AS cells"), "cells")
+        .selectExpr("cells", f"inline(array({places})) AS (pair_no, a, b)")
+        .selectExpr("pair_no", "cells[a] AS a", "cells[b] AS b")
         .groupBy("pair_no", "a", "b")
         .count()
         .selectExpr("stack(2, 2 * pair_no, a, 2 * pair_no + 1, b) AS (dependency_no, key)", "count")

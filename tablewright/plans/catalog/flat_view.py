@@ -16,13 +16,9 @@ from tablewright.sources.tables import read_table
 # The view's name for each source column.
 VIEW_COLUMNS = {**CATALOG_FORMAT.all_headers, "date_added": "fecha_agregado"}
 
-# Aggregates over a title's (kind, member_name) rows. All four share one buffer, which holds just their content.
-_ENTRIES = "sort_array(collect_list(struct(kind, member_name)))"
-_LISTS = [
-    f"nullif(array_join(filter({_ENTRIES}, _entry -> _entry.kind = '{role.kind}').member_name, ', '), '') "
-    f"AS {identifier(VIEW_COLUMNS[role.column])}"
-    for role in ROLES
-]
+# Aggregates: from a title's names of one kind to their list, and from its lists to the view's four columns.
+_NAMES = "array_join(sort_array(collect_list(member_name)), ', ') AS names"
+_LISTS = [f"max(IF(kind = '{role.kind}', names, NULL)) AS {identifier(VIEW_COLUMNS[role.column])}" for role in ROLES]
 
 
 def named_members(tables: Tables, role: Role) -> DataFrame:
@@ -35,11 +31,11 @@ def named_members(tables: Tables, role: Role) -> DataFrame:
 def flatten_catalog(tables: Tables) -> DataFrame:
     """``id_titulo`` and the twelve flat columns of every title that has a type.
 
-    Lists come back sorted and without repeats. The four bridges are stacked and aggregated in one shuffle
+    Lists come back sorted and without repeats. The four bridges are stacked and reduced to one row per title
     before they meet the titles; joining them one after another would multiply their lengths.
     """
     entries = union_labelled({role.kind: named_members(tables, role) for role in ROLES}, "kind")
-    lists = entries.groupBy(TITLES.id).agg(*map(F.expr, _LISTS))
+    lists = entries.groupBy(TITLES.id, "kind").agg(F.expr(_NAMES)).groupBy(TITLES.id).agg(*map(F.expr, _LISTS))
     titles = tables[TITLES.name].withColumn("duration", quantity_text("duracion_valor", "duracion_unidad"))
     titles = lookup(titles, tables[TYPES.name].selectExpr(TYPES.id, "nombre_tipo AS type"), TYPES.id, "inner")
     titles = lookup(titles, tables[RATINGS.name].selectExpr(RATINGS.id, "codigo AS rating"), RATINGS.id)
@@ -67,7 +63,8 @@ def create_flat_view(spark: SparkSession, database: str) -> DataFrame:
     )
     spark.sql(f"""
         CREATE OR REPLACE VIEW {prefix}.{FLAT_VIEW} COMMENT 'One flat row per title.' AS
-        WITH lists AS (SELECT id_titulo, {", ".join(_LISTS)} FROM ({entries}) GROUP BY id_titulo)
+        WITH per_kind AS (SELECT id_titulo, kind, {_NAMES} FROM ({entries}) GROUP BY id_titulo, kind),
+             lists AS (SELECT id_titulo, {", ".join(_LISTS)} FROM per_kind GROUP BY id_titulo)
         SELECT show_id, nombre_tipo AS type, titulo AS title, director, `cast`, country, fecha_agregado,
                anio_estreno AS release_year, codigo AS rating, duracion_valor || ' ' || duracion_unidad AS duration,
                listed_in, titulos.descripcion AS description

@@ -12,6 +12,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.errors import ConfigurationError
 from tablewright.sources.filesystem import Location
@@ -20,8 +21,7 @@ Result = TypeVar("Result")
 
 _RUN_FOLDER = f"tablewright-{uuid.uuid4().hex}"
 _TINY_BYTES = 100 << 10
-# A quarter of a usual Parquet row group, the least that one task can read.
-_SCAN_TASK_BYTES = 32 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _MAX_CONCURRENT_ACTIONS = 12
 _root_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -90,11 +90,12 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a scan that is too small to occupy every core among all of them, ahead of heavy row work.
+    """Share a Parquet scan that would leave most cores idle among all of them, ahead of heavy row work.
 
-    A large input already has enough splits, and a tiny one is not worth a shuffle; both stay as they are.
+    A large input has enough row groups, and a tiny one is not worth a shuffle; both stay as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _TINY_BYTES < estimated_bytes(rows) < cores * _SCAN_TASK_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(cores, key)
-    return rows
+    if not _TINY_BYTES < estimated_bytes(rows) < cores * _ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = rows.groupBy(F.spark_partition_id()).count().take(cores)  # reads only the footers
+    return rows.repartition(cores, key) if 2 * len(busy_tasks) < cores else rows
