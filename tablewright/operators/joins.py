@@ -24,7 +24,7 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
@@ -89,9 +89,9 @@ def lookup(
         null_safe: whether a null key matches a null key.
     """
     key = as_list(on)
-    if _is_small(table):
+    if fits_broadcast(table):
         return _equi_join(rows, table, key, how, null_safe)
-    if _is_small(rows):
+    if fits_broadcast(rows):
         needed = _equi_join(table, rows.select(*key).distinct(), key, "left_semi", null_safe)
         return _equi_join(rows, needed, key, how, null_safe)
     if hot_keys := _hot_keys(rows, key):

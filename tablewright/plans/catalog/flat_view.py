@@ -7,11 +7,22 @@ from tablewright.functions.formatting import quantity_text
 from tablewright.functions.text import identifier
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import union_labelled
-from tablewright.operators.joins import lookup
-from tablewright.plans.catalog.normalize import normalize_catalog, normalized_tables, number_records
-from tablewright.plans.catalog.schema import CATALOG_FORMAT, FLAT_VIEW, RATINGS, ROLES, TITLES, TYPES, Role, natural_key
+from tablewright.operators.joins import fits_broadcast, lookup
+from tablewright.plans.catalog.normalize import normalize_catalog, number_records
+from tablewright.plans.catalog.schema import (
+    CATALOG_FORMAT,
+    FLAT_VIEW,
+    PEOPLE,
+    RATINGS,
+    ROLES,
+    TITLES,
+    TYPES,
+    Role,
+    natural_key,
+)
 from tablewright.schema import Tables
 from tablewright.sources.tables import read_table
+from tablewright.workspace import materialize_all
 
 # The view's name for each source column.
 VIEW_COLUMNS = {**CATALOG_FORMAT.all_headers, "date_added": "fecha_agregado"}
@@ -75,9 +86,18 @@ def create_flat_view(spark: SparkSession, database: str) -> DataFrame:
     return spark.table(f"{prefix}.{FLAT_VIEW}")
 
 
+def _tables_to_flatten(raw: DataFrame) -> Tables:
+    """The ten tables. With too many people to broadcast, their bridges get sampled, so they are stored first."""
+    tables = normalize_catalog(raw)
+    if fits_broadcast(tables[PEOPLE.name]):
+        return tables
+    credits = {role.bridge.name: tables[role.bridge.name] for role in ROLES if role.members == PEOPLE}
+    return tables | materialize_all(raw.sparkSession, credits)
+
+
 def round_trip_losses(raw: DataFrame) -> DataFrame:
     """Per source column, the rows that the flat view gives back the same, changed, as null, or not at all."""
-    view = flatten_catalog(normalize_catalog(raw)).withColumn("fecha_agregado", F.expr("string(fecha_agregado)"))
+    view = flatten_catalog(_tables_to_flatten(raw)).withColumn("fecha_agregado", F.expr("string(fecha_agregado)"))
     pairs = number_records(drop_null_keys(raw, "show_id")).alias("source").join(view.alias("view"), TITLES.id)
     tallies = ", ".join(
         f"""struct(
@@ -101,7 +121,7 @@ def round_trip_losses(raw: DataFrame) -> DataFrame:
 
 def catalog_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize the catalog, then rebuild one flat row per title from the ten tables alone."""
-    return register_flat_view(normalized_tables(spark, data_dir))
+    return register_flat_view(_tables_to_flatten(read_table(spark, data_dir, "raw_titles")))
 
 
 def catalog_round_trip_losses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,23 +179,18 @@ def _multi_line_spans(lines: DataFrame) -> DataFrame:
     return spans
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """One row per record, under the ``line_no`` of its first line."""
-    spans = _multi_line_spans(lines)
-    lines = lines.drop("path")
-    if not spans.isEmpty():
-        members = spans.selectExpr("first_line_no", "explode(sequence(first_line_no, last_line_no)) AS line_no")
-        joined = (
-            lines.join(members, "line_no")
-            .groupBy("file_no", "first_line_no")
-            .agg(
-                F.bool_and("decodable").alias("decodable"),
-                F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"),
-            )
-            .withColumnRenamed("first_line_no", "line_no")
+def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
+    """Replace the lines of each span by one row, under the ``line_no`` of the first."""
+    members = spans.selectExpr("first_line_no", "explode(sequence(first_line_no, last_line_no)) AS line_no")
+    joined = (
+        lines.join(members, "line_no")
+        .groupBy("file_no", F.col("first_line_no").alias("line_no"))
+        .agg(
+            F.bool_and("decodable").alias("decodable"),
+            F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"),
         )
-        lines = lines.join(members, "line_no", "left_anti").unionByName(joined)
-    return lines.where(r"text NOT IN ('', '\r')")
+    )
+    return lines.join(members, "line_no", "left_anti").unionByName(joined)
 
 
 def records_in_files(spark: SparkSession, path: str, encoding: str = "utf-8", per_file: bool = True) -> DataFrame:
@@ -207,12 +202,18 @@ def records_in_files(spark: SparkSession, path: str, encoding: str = "utf-8", pe
     Raises:
         InputError: if there is no CSV file, or a quoted field is never closed.
     """
-    records = _join_lines(_read_lines(spark, path, encoding))
+    lines = _read_lines(spark, path, encoding)
+    spans = _multi_line_spans(lines)
+    any_spans = not spans.isEmpty()
+    records = _join_lines(lines.drop("path"), spans) if any_spans else lines.drop("path")
+    records = records.where(r"text NOT IN ('', '\r')")
     if per_file:
-        records = number_in_order(records, "line_no", "number")
+        records = number_in_order(records, "line_no", "number").drop("line_no")
     else:
-        records = records.withColumn("number", F.col("line_no"))
-    records = materialize(records.drop("line_no"))
+        records = records.withColumnRenamed("line_no", "number")
+    # What follows reads the records three times. Unless they were shuffled, the stored lines serve as well.
+    if any_spans or per_file:
+        records = materialize(records)
 
     first_numbers = records.groupBy("file_no").agg(F.min("number").alias("number"))
     headers = records.join(first_numbers, ["file_no", "number"]).selectExpr(

@@ -37,9 +37,10 @@ class Location:
             raise InputError(f"{what} not found: {self.path}")
         return self
 
-    def count(self, pattern: str) -> int:
-        """The number of entries in this folder whose names match a glob."""
-        return len(self._matches(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """The last name, in sorted order, among the entries in this folder that match a glob."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries in this folder that match a glob."""

@@ -62,7 +62,7 @@ class FlatFormat:
 
     def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
         location = Location(spark, path).require(f"{self.name} input")
-        if location.path.endswith(".parquet") or location.count("*.parquet"):
+        if location.path.endswith(".parquet") or location.last_name("*.parquet"):
             return read_parquet(spark, path)
         records = records_in_files(spark, path, self.encoding, per_file=False)
         self._check(records, path)

@@ -137,7 +137,8 @@ def _version_file(spark: SparkSession, root: str, version: int) -> Location:
 def open_store(spark: SparkSession, root: str) -> Snapshot:
     """The latest version of the store at ``root``; it has no tables if nothing was published there."""
     root = str(root).rstrip("/")
-    version = Location(spark, f"{root}/_versions").count("*.json")
+    latest = Location(spark, f"{root}/_versions").last_name("[0-9]*.json")
+    version = int(latest.removesuffix(".json")) if latest else 0
     manifest = _version_file(spark, root, version).read_json() if version else {"tables": {}, "marks": {}}
     return Snapshot(spark, root, version, manifest)
 

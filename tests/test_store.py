@@ -47,6 +47,15 @@ def test_the_second_of_two_concurrent_writers_fails(spark, tmp_path):
     assert open_store(spark, tmp_path)["a"].count() == 1
 
 
+def test_the_latest_version_is_found_after_old_ones_were_cleared_away(spark, tmp_path):
+    store = open_store(spark, tmp_path)
+    for number in range(1, 13):
+        store = store.commit(marks={"number": number})
+    (tmp_path / "_versions" / "00000001.json").unlink()
+
+    assert open_store(spark, tmp_path).marks == {"number": 12}
+
+
 def test_missing_tables_are_named(spark, tmp_path):
     with pytest.raises(InputError, match="lacks a, b"):
         open_store(spark, tmp_path).require("a", "b")
