@@ -144,7 +144,8 @@ def _scan(rows: DataFrame, indexes: Iterator[_ItemIndex], text_column: str, cut:
     inputs = text_bytes(text_column), F.col("longest_match"), F.col("hit_spans"), F.col("item_ids")
     rows, index, passes = with_fields(rows, nothing), next(indexes), 1
     for following in indexes:
-        rows, index, passes = materialize(annotate_each(rows, index.findings, _FINDINGS, *inputs)), following, passes + 1
+        rows = materialize(annotate_each(rows, index.findings, _FINDINGS, *inputs))
+        index, passes = following, passes + 1
     if cut:
         return annotate_each(rows, index.cleaned, f"{_FINDINGS}, remaining string", *inputs), passes
     return annotate_each(rows, index.findings, _FINDINGS, *inputs), passes

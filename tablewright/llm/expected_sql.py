@@ -8,14 +8,17 @@ BENCHMARK_LEAKS = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words, least(len(words), 10) AS size FROM benchmark),
 windows AS (
-    SELECT item_id, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT item_id,
+        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0),
 sized AS (SELECT *, unnest((SELECT list(DISTINCT size) FROM items WHERE size > 0)) AS size FROM docs),
 runs AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,
         unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM sized),
-hits AS (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS word FROM runs JOIN windows USING (run)),
+hits AS (
+    SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + size)) AS word
+    FROM runs JOIN windows USING (run)),
 found AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS listed
@@ -33,11 +36,14 @@ shingles AS (
         unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM docs WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-common AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+common AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS shared
+    FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
     SELECT a, b FROM common JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * shared >= 85 * (x.n_shingles + y.n_shingles - shared)),
-reachable(doc_id, other) AS (SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reachable JOIN links ON other = a)
+reachable(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM docs UNION SELECT doc_id, b FROM reachable JOIN links ON other = a)
 SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = min(other) AS kept
 FROM sizes JOIN reachable USING (doc_id) GROUP BY doc_id, n_shingles
 """

@@ -105,7 +105,8 @@ _BODY_SENTENCES = {
     "mit_notice": "the above copyright notice and this permission notice.{0,40} shall be included in all copies",
     "as_is": "the software is provided as is without warranty of any kind",
     "not_liable": "in no event (?:shall|will) .{1,120} be (?:held )?liable",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or "
+    "without fee",
     "isc_as_is": "the software is provided as is and .{1,60} disclaims? all warranties",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",

@@ -185,4 +185,5 @@ def drop_near_duplicates(
     _, repeats = _sets_and_repeats(documents, settings, id_column, text_column, cell)
     place = unused_name(documents, "_place")
     dropped = repeats.select(F.col("place").alias(place)).hint("shuffle_hash")
-    return documents.withColumn(place, document_key(id_column, text_column)).join(dropped, place, "left_anti").drop(place)
+    keyed = documents.withColumn(place, document_key(id_column, text_column))
+    return keyed.join(dropped, place, "left_anti").drop(place)

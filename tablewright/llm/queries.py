@@ -21,7 +21,13 @@ from tablewright.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
 from tablewright.sources.tables import read_table
 from tablewright.workspace import spread
 
-URL_RULES = (("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW))
+# Host, path and verdict.
+URL_RULES = (
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,8 @@ def _digest(parts: Column, separator: str) -> Column:
 def edited_token_counts(documents: DataFrame, edits: DataFrame) -> DataFrame:
     """Each document's tokens before and after its edits, and how few of its characters had to be encoded again."""
     tokenizer = load_tokenizer()
-    counted = count_tokens(documents.select("doc_id", "text"), tokenizer).withColumn("n_tokens_before", F.col("n_tokens"))
+    counted = count_tokens(documents.select("doc_id", "text"), tokenizer)
+    counted = counted.withColumn("n_tokens_before", F.col("n_tokens"))
     return apply_edits(counted, edits, tokenizer).select(
         "doc_id", "n_tokens_before", "n_tokens", F.length("text").cast("bigint").alias("n_chars"), "reencoded_chars"
     )

@@ -9,7 +9,7 @@ from tablewright.workspace import materialize
 
 
 def with_segments(rows: DataFrame, key: str, order: str, size: int) -> DataFrame:
-    """Add ``segment`` to a table of ``key`` and ``order``: 0 for a key's first ``size`` rows, 1 for the next, and so on.
+    """Add ``segment`` to a table of ``key`` and ``order``: 0 for a key's first ``size`` rows, then 1, and so on.
 
     Only the keys with more rows are sorted, across the whole cluster, so that a very large one never meets in a task.
     """

@@ -27,7 +27,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A short list of ``(host, path, verdict)`` as a table of rules."""
     rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
-    return spark.range(0, 1, 1, 1).select(F.inline(rows.cast("array<struct<host:string, path:string, verdict:string>>")))
+    typed = rows.cast("array<struct<host: string, path: string, verdict: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def _lower_ascii(text: Column) -> Column:
@@ -41,7 +42,7 @@ def _hashed(expressions: DataFrame, host: str, path: str, digest: str, prefix_by
 
 
 def _checked(rules: DataFrame) -> tuple[DataFrame, list[int], list[int], list[int]]:
-    """The distinct rules, the label counts of their hosts, and the lengths of their paths with and without end slash."""
+    """The distinct rules, their hosts' label counts, and their paths' lengths with and without a final slash."""
     named = rules.where(F.col("host") != "")
     tidy = named.select(_lower_ascii(F.col("host")).alias("host"), text_or_empty("path").alias("path"), "verdict")
     stored = materialize(tidy.distinct())
@@ -61,7 +62,9 @@ def _checked(rules: DataFrame) -> tuple[DataFrame, list[int], list[int], list[in
     return stored, *map(sorted, shapes)
 
 
-def _expressions(targets: DataFrame, labels: list[int], folder_lengths: list[int], other_lengths: list[int]) -> DataFrame:
+def _expressions(
+    targets: DataFrame, labels: list[int], folder_lengths: list[int], other_lengths: list[int]
+) -> DataFrame:
     def integers(values: list[int]) -> str:
         return f"CAST(array({', '.join(map(str, values))}) AS array<int>)"
 

@@ -42,7 +42,9 @@ def test_another_vocabulary():
 
 def test_odd_rows_round_trip_without_a_shuffle(spark, tokenizer, library_encode):
     texts = [*AWKWARD_TEXTS, "word", made_up_text(1, 450_000)]
-    rows = inline_table(spark, [(None, text, "old", "kept") for text in texts], "id int, text string, n_tokens string, _fields string")
+    rows = inline_table(
+        spark, [(None, text, "old", "kept") for text in texts], "id int, text string, n_tokens string, _fields string"
+    )
     result = byte_bpe.decode_ids(byte_bpe.encode_texts(rows, tokenizer), tokenizer)
     found = result.collect()
 

@@ -10,7 +10,9 @@ from tests.llm.texts import made_up_text
 from tests.support import physical_plan
 
 # All turns here are made up for the test.
-TRICKY = ["<|start|>", "<|message|>", "<|next|>", "<|end|>", "<", "|", "\\", "\n", "</s>", "[INST]", "$0", "🙂", "\ufeff", "a"]
+TRICKY = [
+    "<|start|>", "<|message|>", "<|next|>", "<|end|>", "<", "|", "\\", "\n", "</s>", "[INST]", "$0", "🙂", "\ufeff", "a"
+]
 
 
 def turns(spark, rows):
@@ -46,7 +48,9 @@ def test_any_conversation_reads_back_whole_from_bounded_segments(spark, as_if_la
     segments = read_back(formatted, template).sort("conv_id", "segment").collect()
 
     assert [(row.conv_id, row.segment, [tuple(turn) for turn in row.turns]) for row in segments] == [
-        (conv_id, start // 16, each[start : start + 16]) for conv_id, each in said.items() for start in range(0, len(each), 16)
+        (conv_id, start // 16, each[start : start + 16])
+        for conv_id, each in said.items()
+        for start in range(0, len(each), 16)
     ]
     for row in segments:
         assert row.loss_text == "".join(turn.text for turn in row.turns if turn.role == "assistant")
@@ -68,7 +72,7 @@ def test_odd_rows(spark):
 
     unnamed, first = read_back(format_conversations(clashing)).sort("conv_id").collect()
 
-    assert [tuple(turn) for turn in first.turns] == [("user", "a")] * 2 + [("user", "b"), ("", ""), ("assistant", ""), ("user", "last")]
+    assert first.turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("assistant", ""), ("user", "last")]
     assert (first.loss_text, unnamed.loss_text) == ("", long_text)
 
 

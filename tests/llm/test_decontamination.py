@@ -30,14 +30,21 @@ def test_the_automaton_reads_exactly_the_substrings(sequences):
 @pytest.mark.parametrize(("limits", "shard_bytes"), [(MatchLimits(6), 10_000), (MatchLimits(7, 0.6), 150)])
 def test_findings_match_a_search_for_every_window(spark, limits, shard_bytes):
     chance = random.Random(limits.words)
-    items, texts = (["".join(chance.choices("abc", k=chance.randint(low, high))) for _ in range(count)] for count, low, high in ((16, 4, 16), (200, 0, 30)))
+    items = ["".join(chance.choices("abc", k=chance.randint(4, 16))) for _ in range(16)]
+    texts = ["".join(chance.choices("abc", k=chance.randint(0, 30))) for _ in range(200)]
 
     def expected(text):
         runs = [(start, end) for end in range(len(text) + 1) for start in range(end)]
-        shared = [(start, end, number) for start, end in runs for number, item in enumerate(items) if text[start:end] in item]
-        leaks = [(start, end, number) for start, end, number in shared if end - start >= limits.window(len(items[number]))]
+        shared = [
+            (start, end, number) for start, end in runs for number, item in enumerate(items) if text[start:end] in item
+        ]
+        leaks = [
+            (start, end, number) for start, end, number in shared if end - start >= limits.window(len(items[number]))
+        ]
         hit = {word for start, end, _ in leaks for word in range(start, end)}
-        return len(hit), hit, sorted({str(leak[2]) for leak in leaks}), max((end - start for start, end, _ in shared), default=0)
+        return len(hit), hit, sorted({str(leak[2]) for leak in leaks}), max(
+            (end - start for start, end, _ in shared), default=0
+        )
 
     corpus, known = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map("-".join, items)))
     found = [

@@ -48,7 +48,9 @@ def odd_dir(tmp_path_factory, sample_dir):
     folder = tmp_path_factory.mktemp("odd_corpus")
     for name, rows in ODD_ROWS.items():
         sample = pq.read_table(f"{sample_dir}/{name}.parquet")
-        pq.write_table(pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet")
+        pq.write_table(
+            pa.concat_tables([sample, pa.Table.from_pylist(rows, sample.schema)]), folder / f"{name}.parquet"
+        )
     return str(folder)
 
 

@@ -74,7 +74,9 @@ def test_odd_rows(spark):
 def test_a_tie_goes_to_the_first_language_by_name(spark):
     model = LanguageModel({"b": [ENGLISH], "a": [ENGLISH]})
 
-    assert bag(identify_languages(documents(spark, [(1, "the")]), model).select("lang_pred", "score")) == bag([("a", 0.0)])
+    assert bag(
+        identify_languages(documents(spark, [(1, "the")]), model).select("lang_pred", "score")
+    ) == bag([("a", 0.0)])
 
 
 def test_the_model_does_not_depend_on_partitioning(spark, sample_dir):

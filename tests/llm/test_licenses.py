@@ -46,12 +46,12 @@ CASES = [
     (GNU_HEADER.format("Affero", "3"), ["AGPL-3.0"], "copyleft"),
     ("Released under the GPLv3, and distributed under the GPL.", ["GPL-3.0", "GPL"], "copyleft"),
     ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"], "permissive"),
-    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
     ("Heading\nRELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
     ("Licensed under CC BY 4.0. Text. Licensed under CC BY-NC-SA.", ["CC-BY-4.0", "CC-BY-NC-SA"], "restricted"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
-    ("Released under the MIT License. A photo. © 2021 B. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
+    ("Released under the MIT License. Photo. © 2021 All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     ("All rights reserved. Text. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They studied at MIT under a famous teacher, released under mitigating terms.", [], "none"),
@@ -100,7 +100,9 @@ def test_the_sample_documents_are_scanned_without_python(spark, larger_sample_di
         "All rights reserved.": "All-Rights-Reserved",
     }
     expected = {
-        row["doc_id"]: {name for notice, name in notices.items() if notice.lower() in " ".join(row["text"].lower().split())}
+        row["doc_id"]: {
+            name for notice, name in notices.items() if notice.lower() in " ".join(row["text"].lower().split())
+        }
         for row in read_rows(larger_sample_dir, "documents")
     }
     result = document_licenses(spark, larger_sample_dir)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tablewright.llm.edit_distance import edit_distance, within_edits
-from tablewright.llm.line_dedup import LineSettings, block_keys, drop_repeated_lines, repeated_lines, simhashes, word_bits
+from tablewright.llm.line_dedup import (
+    LineSettings,
+    block_keys,
+    drop_repeated_lines,
+    repeated_lines,
+    simhashes,
+    word_bits,
+)
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
 from tests.llm.texts import documents, lowest_reachable, made_up_text, with_words_changed
@@ -47,7 +54,9 @@ def test_each_bit_is_the_majority_vote_of_the_distinct_words():
     def voted(form):
         hashes = np.array([xxh3_64_intdigest(word) for word in set(form.split())], np.uint64)
         places = [(part, 8 * byte + shift) for part in range(4) for shift in range(8) for byte in range(8)]
-        return [2 * (word_bits(hashes, part) >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes) for part, bit in places]
+        return [
+            2 * (word_bits(hashes, part) >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes) for part, bit in places
+        ]
 
     assert simhashes(forms).tolist() == [voted(form) for form in forms]
 
@@ -67,7 +76,9 @@ def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     keys = dict(zip(lines, block_keys(simhashes([line.encode() for line in lines.values()]), 16)))
 
     def linked(a, b):
-        return (keys[a] == keys[b]).any() and 20 * edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        return (keys[a] == keys[b]).any() and 20 * edit_distance(lines[a], lines[b]) <= max(
+            len(lines[a]), len(lines[b])
+        )
 
     lowest = lowest_reachable(lines, linked)
     corpus = documents(spark, [(doc_id, "\n".join(lines[doc_id, n] for n in range(4))) for doc_id in range(60)])

@@ -23,7 +23,9 @@ def test_minima_and_maxima_both_estimate_similarity_without_bias():
     hasher, agreements = MinMaxHasher(NearDuplicateSettings()), []
     for seed in range(200):
         words = made_up_words(seed, 104)
-        first, second = (hasher.signature(hasher.shingles(" ".join(part).encode())) for part in (words[:-10], words[10:]))
+        first, second = (
+            hasher.signature(hasher.shingles(" ".join(part).encode())) for part in (words[:-10], words[10:])
+        )
         agreements.append(first == second)
 
     assert [half.mean() for half in np.hsplit(np.array(agreements), 2)] == pytest.approx([0.8, 0.8], abs=0.01)
@@ -60,7 +62,9 @@ def test_odd_rows(spark):
     groups = near_duplicate_groups(table).select("doc_id", "component_id", "kept")
 
     assert bag(groups) == bag((doc_id, dropped.get(doc_id, doc_id), doc_id not in dropped) for doc_id, _ in rows)
-    assert bag(drop_near_duplicates(table)) == bag((*row, "kept", "place", "_place") for row in rows if row[0] not in dropped)
+    assert bag(drop_near_duplicates(table)) == bag(
+        (*row, "kept", "place", "_place") for row in rows if row[0] not in dropped
+    )
 
 
 def test_empty_table(spark):

@@ -34,7 +34,9 @@ def test_counts_follow_two_batches_of_random_edits(spark, tokenizer, library_enc
                 edits.append((doc_id, edit_no, start, length, scraps(chance.choice([1, 3, 60]))))
                 texts[doc_id] = edited(texts[doc_id], *edits[-1][2:])
         batch = inline_table(spark, edits, EDITS)
-        counted = materialize(apply_edits(counted, batch, tokenizer, leaf_chars=leaf_chars, edits_per_pass=edits_per_pass))
+        counted = materialize(
+            apply_edits(counted, batch, tokenizer, leaf_chars=leaf_chars, edits_per_pass=edits_per_pass)
+        )
 
         found = {row.doc_id: (row.text, row.n_tokens) for row in counted.collect()}
         assert found == {doc_id: (text, len(library_encode(text))) for doc_id, text in texts.items()}
@@ -43,7 +45,9 @@ def test_counts_follow_two_batches_of_random_edits(spark, tokenizer, library_enc
 def test_a_small_edit_of_a_very_long_text_encodes_little(spark, tokenizer, library_encode):
     text = made_up_text(1, 200_000)
     counted = count_tokens(documents(spark, [(1, text), (2, "left alone")]), tokenizer)
-    changed, untouched = apply_edits(counted, inline_table(spark, [(1, 1, 500_000, 3, "x y")], EDITS), tokenizer).sort("doc_id").collect()
+    edits = inline_table(spark, [(1, 1, 500_000, 3, "x y")], EDITS)
+
+    changed, untouched = apply_edits(counted, edits, tokenizer).sort("doc_id").collect()
 
     assert changed.n_tokens == len(library_encode(edited(text, 500_000, 3, "x y")))
     assert 0 < changed.reencoded_chars < 300

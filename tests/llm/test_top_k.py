@@ -38,13 +38,16 @@ def test_results_match_scoring_every_row(spark, vocabulary, lowest_weight, k):
 
 def test_odd_rows(spark):
     very_long = [(term, 1) for term in range(50_000)]
-    rows = [(1, [(0, -2)]), (1, [(0, -2)]), (2, []), (3, None), (None, [(0, 9)]), (4, [(0, None)]), (5, [(0, 1), (0, 2)])]
+    rows = [
+        (1, [(0, -2)]), (1, [(0, -2)]), (2, []), (3, None), (None, [(0, 9)]), (4, [(0, None)]), (5, [(0, 1), (0, 2)])
+    ]
     table = vectors(spark, [*rows, (6, very_long)]).withColumns({"score": F.lit("old"), "shard": F.lit("old")})
 
     found = top_k_search(vectors(spark, [(1, [(0, 1)]), (1, [(0, 1)]), (2, []), (3, None)]), table, shard_rows=1)
 
     assert bag(found) == bag(
-        [(1, 1, 5, 3), (1, 2, 6, 1), (1, 3, 2, 0), (1, 4, 1, -2), (2, 1, 1, 0), (2, 2, 2, 0), (2, 3, 5, 0), (2, 4, 6, 0)]
+        [(1, 1, 5, 3), (1, 2, 6, 1), (1, 3, 2, 0), (1, 4, 1, -2)]
+        + [(2, 1, 1, 0), (2, 2, 2, 0), (2, 3, 5, 0), (2, 4, 6, 0)]
     )
 
 

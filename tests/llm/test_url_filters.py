@@ -38,11 +38,15 @@ def test_colliding_prefixes_and_a_hot_host_match_a_scan_of_all_rules(spark, as_i
 
 
 def test_odd_rows(spark):
-    rules = [("SITE.test", None, "block"), *[("site.test", "/ok", "allow")] * 2, (None, "/", "block"), ("", "", "block")]
+    rules = [
+        ("SITE.test", None, "block"), *[("site.test", "/ok", "allow")] * 2, (None, "/", "block"), ("", "", "block")
+    ]
     very_long = f"http://{'a.' * 100_000}site.test/ok{'/b' * 100_000}"
     cases = [(None, None, "allow"), ("", None, "allow"), *[("x://Site.Test", "site.test", "block")] * 2]
     cases.append((very_long, "site.test/ok", "allow"))
-    clashing = pages(spark, [url for url, *_ in cases]).withColumns({name: F.lit(0) for name in ("host", "Rule", "prefix")})
+    clashing = pages(spark, [url for url, *_ in cases]).withColumns(
+        {name: F.lit(0) for name in ("host", "Rule", "prefix")}
+    )
 
     judged = judge_urls(clashing, inline_table(spark, rules, RULES))
 
@@ -51,7 +55,9 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), rule_table(spark, [("a", "/", "block")])).collect() == []
-    assert bag(judge_urls(pages(spark, ["x://a/"]), rule_table(spark, []))) == bag([("x://a/", "a", "/", None, "allow")])
+    assert bag(
+        judge_urls(pages(spark, ["x://a/"]), rule_table(spark, []))
+    ) == bag([("x://a/", "a", "/", None, "allow")])
 
 
 @pytest.mark.parametrize("rule", [("a", "/", None), ("a", "no-slash", "block"), ("a/b", "/", "block")])
