@@ -14,6 +14,7 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.text import string_literal
 from tablewright.sources.filesystem import Location
 from tablewright.workspace import concurrently, materialize
@@ -21,7 +22,6 @@ from tablewright.workspace import concurrently, materialize
 log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
-_MAX_CLASSES = 1_000
 
 Stage = Estimator | Transformer
 
@@ -59,18 +59,25 @@ def fit_regression(
     return Pipeline(stages=[*stages(), bounded]).fit(train.withColumn("label", F.col("known")))
 
 
-def fit_classification(train: DataFrame, stages: Callable[[], Sequence[Stage]]) -> PipelineModel:
+def fit_classification(
+    train: DataFrame, stages: Callable[[], Sequence[Stage]], max_classes: int = 1_000
+) -> PipelineModel:
     """Fit stages that turn a class number, ``label``, into ``prediction``. Without rows, predict null.
 
-    The classes are the thousand most frequent values. A dirty column's rarer ones are typos, not worth suggesting.
+    Every known value is a class, and every row is trained on.
+
+    Raises:
+        InputError: if there are more than ``max_classes`` values, as the model's size grows with their number.
     """
-    found = train.groupBy("known").count().orderBy(F.desc("count"), "known").take(_MAX_CLASSES)
+    found = train.groupBy("known").count().orderBy(F.desc("count"), "known").take(max_classes + 1)
+    if len(found) > max_classes:
+        raise InputError(f"the column to fill has more than {max_classes} values; clean it or raise max_classes")
     classes = [string_literal(row.known) for row in found]
     if len(classes) < 2:
         return PipelineModel([add_columns(f"string({classes[0] if classes else 'NULL'}) AS predicted")])
     names = f"array({', '.join(classes)})"
     named = add_columns(f"{names}[int(prediction)] AS predicted")
-    labelled = train.withColumn("label", F.expr(f"array_position({names}, known) - 1D")).where("label >= 0")
+    labelled = train.withColumn("label", F.expr(f"array_position({names}, known) - 1D"))
     return Pipeline(stages=[*stages(), named]).fit(labelled)
 
 

@@ -7,7 +7,8 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.imputation import apply_saved_fill
+from tablewright.errors import InputError
+from tablewright.operators.imputation import apply_saved_fill, fit_classification
 from tablewright.plans.catalog.fills import learned_rating_fill
 from tablewright.plans.hospital.fills import learn_ages, learn_body_systems, learned_age_fill, learned_specialty_fill
 from tablewright.sources.tables import read_table
@@ -66,3 +67,8 @@ def test_too_little_to_learn_from(spark, tmp_path, row_no, age, system):
 
     assert {row.predicted for row in learn_ages(encounters, str(tmp_path / "a")).rows.collect()} == {age}
     assert {row.predicted for row in learn_body_systems(encounters, str(tmp_path / "b")).rows.collect()} == {system}
+
+
+def test_too_many_classes_fail_rather_than_being_dropped(spark):
+    with pytest.raises(InputError, match="more than 1000 values"):
+        fit_classification(spark.range(1_001).selectExpr("string(id) AS known"), list)
