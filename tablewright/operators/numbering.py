@@ -8,15 +8,14 @@ of all earlier pieces to a row's place in its own. They differ in where the piec
 * ``number_in_file_order``: the splits of a file scan. No shuffle; the result is stored.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
-from tablewright.operators.frames import as_list, inline_table
+from tablewright.operators.frames import as_list
 from tablewright.workspace import estimated_bytes, materialize
 
 SLICE = "_slice"
@@ -49,12 +48,14 @@ def _with_block_offset(rows: DataFrame, position: str, weight: str = "1") -> Dat
     if len(few) <= _MAX_INLINE_BLOCKS:
         entries = ", ".join(f"{block}L, {offset}L" for block, offset in zip(few, _offsets(few.values())))
         return blocked.withColumn("_offset", F.expr(f"map({entries})[_block]"))
+    return blocked.join(_sizes_before(sizes).selectExpr("_position AS _block", "_before AS _offset"), "_block")
 
+
+def _sizes_before(sizes: DataFrame) -> DataFrame:
+    """Store the rows with ``_before``, the summed ``_size`` of all rows of lower ``_position``."""
     running = "sum(_size) OVER (PARTITION BY _block ORDER BY _position)"
-    offsets = _with_block_offset(sizes, "_position", "_size").selectExpr(
-        "_position", f"_offset + {running} - _size AS _before"
-    )
-    return blocked.join(materialize(offsets).toDF("_block", "_offset"), "_block")
+    blocked = _with_block_offset(sizes, "_position", "_size")
+    return materialize(blocked.selectExpr(*sizes.columns, f"_offset + {running} - _size AS _before"))
 
 
 def _number_blocks(blocked: DataFrame, position: str, name: str, after: int) -> DataFrame:
@@ -101,10 +102,9 @@ def number_sorted(rows: DataFrame, order_by: str | Sequence[str], name: str, aft
     return sliced.withColumn(name, F.expr(f"{offset} + _place + {after + 1}")).drop(SLICE, "_place")
 
 
-def natural_order(path: str) -> tuple[list[str | int], str]:
-    """A sort key that puts ``part-9`` before ``part-10``."""
-    pieces = re.split(r"([0-9]+)", path)
-    return [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)], path
+def _natural_order(column: str) -> Column:
+    """A sort key that puts ``part-9`` before ``part-10``, by padding every number to twenty digits."""
+    return F.regexp_replace(F.regexp_replace(column, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")
 
 
 def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFrame:
@@ -117,14 +117,9 @@ def number_in_file_order(scan: DataFrame, name: str, after: int = 0) -> DataFram
             "monotonically_increasing_id() AS _place",
         )
     )
-    splits = stored.groupBy("_path", "_start").agg(F.min("_place"), F.count("*")).collect()  # one per split
-    splits.sort(key=lambda split: (natural_order(split[0]), split[1]))
-    offsets = _offsets(size for *_, size in splits)
-    shifts = inline_table(
-        scan.sparkSession,
-        [(path, start, after + 1 + offset - first) for (path, start, first, _), offset in zip(splits, offsets)],
-        "_path string, _start bigint, _shift bigint",
-    )
+    splits = stored.groupBy("_path", "_start").agg(F.min("_place").alias("_first"), F.count("*").alias("_size"))
+    splits = number_sorted(splits.withColumn("_key", _natural_order("_path")), ["_key", "_path", "_start"], "_position")
+    shifts = _sizes_before(splits).selectExpr("_path", "_start", f"{after + 1} + _before - _first AS _shift")
     numbered = stored.join(shifts, ["_path", "_start"]).withColumn(name, F.expr("_place + _shift"))
     return numbered.drop("_path", "_start", "_place", "_shift")
 

@@ -46,6 +46,10 @@ class Location:
         """The names of the entries in this folder that match a glob."""
         return [entry.getPath().getName() for entry in self._matches(pattern)]
 
+    def count(self, pattern: str) -> int:
+        """How many entries in this folder match a glob."""
+        return len(self._matches(pattern))
+
     def _matches(self, pattern: str) -> Sequence[Any]:
         return self._files.globStatus((self / pattern)._path) or ()
 
@@ -72,7 +76,11 @@ class Location:
             stream.close()
 
     def create_json(self, content: Any) -> bool:
-        """Make this file appear complete or not at all. Returns false, changing nothing, if it exists."""
+        """Make this file appear complete or not at all. Returns false, changing nothing, if it exists.
+
+        Of two simultaneous callers only one succeeds where a rename never replaces its target, as on HDFS. Local
+        disks and object stores give no such promise, so there the callers have to take turns.
+        """
         draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(content))
         return not self.exists() and self._files.rename(draft._path, self._path)

@@ -1,5 +1,6 @@
 """Scratch space shared by the cluster, and helpers for running several Spark actions."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -7,7 +8,8 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import cache, partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,15 +29,24 @@ _root_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@cache
+def _local_root() -> tempfile.TemporaryDirectory:
+    """A folder that lasts as long as this process."""
+    return tempfile.TemporaryDirectory(prefix="tablewright-", ignore_cleanup_errors=True)
+
+
 def _shared_root(spark: SparkSession) -> str:
+    if root := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return root.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
     with _root_lock:
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        if root:
-            return root.rstrip("/")
-        if not spark.sparkContext.master.startswith("local"):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors can reach")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewright-"))
-        return spark.sparkContext.getCheckpointDir()
+        return Path(_local_root().name).as_uri()
 
 
 @contextmanager
