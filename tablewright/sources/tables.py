@@ -95,11 +95,9 @@ class InputTables(Mapping[str, DataFrame]):
         return len(self._names)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """A standard table as a stream with its declared schema. Files added to its folder arrive as batches."""
     location = Location(spark, f"{data_dir}/{name}.parquet").require("input table")
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a glob, so a single file is named by a glob that only it matches.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if location.is_file() else location.path)

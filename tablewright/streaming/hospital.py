@@ -12,12 +12,12 @@ from tablewright.operators.joins import lookup
 from tablewright.sources.store import Snapshot, open_store
 from tablewright.sources.tables import read_table, stream_table
 from tablewright.streaming.sinks import run_to_end, store_writer
-from tablewright.workspace import materialize, scratch_path
+from tablewright.workspace import scratch_path
 
 DAILY_SUMMARY = "daily_violations"
 STAYS = "stays"
 CHECKED_ORDERS = "checked_orders"
-WAITING_ORDERS = "waiting_orders"
+RECEIVED_ORDERS = "received_orders"
 ORPHAN_ORDERS = "orphan_orders"
 
 # What is counted per day, and the orders that count toward it.
@@ -50,30 +50,41 @@ def violations_writer(orders: DataFrame, formulary: DataFrame, root: str) -> Dat
     return store_writer(first_deliveries, root, stage_counts, current_summary)
 
 
-def _stage_order_check(store: Snapshot, arrivals: DataFrame) -> Snapshot:
-    new_orders = arrivals.where("order_no IS NOT NULL").select(*_ORDER_COLUMNS)
-    draft = store.stage(append={STAYS: arrivals.where("order_no IS NULL").select(*_STAY_COLUMNS)})
-    orders = new_orders.unionByName(store.or_empty(WAITING_ORDERS, new_orders.schema))
-    outcome = """
-        CASE WHEN stay_id IS NULL THEN 'no_reference'
-             WHEN ordered_at < admitted_at OR ordered_at > discharged_at THEN 'outside_stay'
-             WHEN arrived THEN 'linked' END"""
-    matched = lookup(orders, draft[STAYS].withColumn("arrived", F.lit(True)), "stay_id")
-    judged = materialize(matched.select(*_ORDER_COLUMNS, "patient_id", F.expr(outcome).alias("outcome")))
-    return draft.stage(
-        append={CHECKED_ORDERS: judged.where("outcome IS NOT NULL").drop("ordered_at")},
-        replace={WAITING_ORDERS: judged.where("outcome IS NULL").select(*_ORDER_COLUMNS)},
+def _stage_order_check(store: Snapshot, events: DataFrame) -> Snapshot:
+    orders = events.where("order_no IS NOT NULL").select("order_no", "stay_id", "patient_id", "outcome")
+    return store.stage(
+        append={
+            STAYS: events.where("order_no IS NULL").select(*_STAY_COLUMNS),
+            RECEIVED_ORDERS: orders.where("outcome IS NULL").select("order_no", "stay_id"),
+            CHECKED_ORDERS: orders.where("outcome IS NOT NULL"),
+        }
     )
 
 
-def order_check_writer(orders: DataFrame, stays: DataFrame, root: str) -> DataStreamWriter:
-    """Publish each order to ``checked_orders`` once its stay is stored; until then it is in ``waiting_orders``.
+def order_check_writer(orders: DataFrame, stays: DataFrame, root: str, salts: int = 4) -> DataStreamWriter:
+    """Publish each order to ``checked_orders`` together with its stay or after it, never before.
 
-    A stream-stream join could not say which orders are still unmatched, and would keep all orders of a stay
-    in one state partition for ever. Here an order leaves the waiting table as soon as it is matched.
+    Both streams are held in the keyed state of a join, so a batch touches only the stays that it names and reads
+    no stored table.
+
+    Args:
+        salts: the state partitions over which the orders of one stay are spread; each also holds the stay. Keep it
+            the same for the life of a stream.
     """
-    arrivals = orders.select(*_ORDER_COLUMNS).unionByName(stays.select(*_STAY_COLUMNS), allowMissingColumns=True)
-    return store_writer(arrivals.dropDuplicates(["order_no", "stay_id"]), root, _stage_order_check)
+    orders, stays = orders.select(*_ORDER_COLUMNS), stays.select(*_STAY_COLUMNS)
+    salted_orders = orders.withColumn("salt", F.expr(f"pmod(hash(order_no), {salts})"))
+    salted_stays = stays.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
+    outcome = "IF(ordered_at < admitted_at OR ordered_at > discharged_at, 'outside_stay', 'linked')"
+    matched = salted_orders.join(salted_stays, ["stay_id", "salt"]).withColumn("outcome", F.expr(outcome))
+    received = orders.withColumn("outcome", F.expr("IF(stay_id IS NULL, 'no_reference', NULL)"))
+    events = matched.unionByName(received, allowMissingColumns=True).unionByName(stays, allowMissingColumns=True)
+    first_events = events.drop("salt", "ordered_at").dropDuplicates(["order_no", "stay_id", "outcome"])
+    return store_writer(first_events, root, _stage_order_check, output_mode="append")
+
+
+def waiting_orders(store: Snapshot) -> DataFrame:
+    """The orders whose stay has not arrived yet."""
+    return store.require(RECEIVED_ORDERS)[RECEIVED_ORDERS].join(store[CHECKED_ORDERS], "order_no", "left_anti")
 
 
 def report_orphans(store: Snapshot) -> DataFrame:
@@ -81,7 +92,7 @@ def report_orphans(store: Snapshot) -> DataFrame:
 
     They go on waiting, so a later run can still match them.
     """
-    waiting = store.require(WAITING_ORDERS)[WAITING_ORDERS]
+    waiting = waiting_orders(store)
     orphans = waiting.selectExpr("order_no", "stay_id", "bigint(NULL) AS patient_id", "'orphan' AS outcome")
     store = store.commit(replace={ORPHAN_ORDERS: orphans})
     return store[CHECKED_ORDERS].unionByName(store[ORPHAN_ORDERS])

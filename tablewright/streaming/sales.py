@@ -6,7 +6,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.grouping import most_voted
-from tablewright.operators.joins import lookup
 from tablewright.plans.sales.normalize import customer_lines, typed_lines
 from tablewright.plans.sales.schema import INVOICES, PRODUCTS
 from tablewright.sources.store import Snapshot, open_store
@@ -14,8 +13,6 @@ from tablewright.sources.tables import stream_table
 from tablewright.streaming.sinks import BATCH, latest_rows, run_to_end, store_writer
 from tablewright.workspace import scratch_path
 
-VOTES = "description_votes"
-
 _NEEDED_VALUES = ("invoice_no", "stock_code", "quantity", "unit_price", "invoice_date", "country")
 
 
@@ -48,31 +45,38 @@ def invoices_writer(raw: DataFrame, root: str) -> DataStreamWriter:
     return store_writer(headers, root, lambda store, rows: store.stage(append={INVOICES.name: rows}), current_invoices)
 
 
-def _summed_votes(votes: DataFrame) -> DataFrame:
-    return votes.groupBy(*PRODUCTS.columns).agg(F.sum("votes").alias("votes"), F.max(BATCH).alias(BATCH))
+def _leading_descriptions(standings: DataFrame) -> DataFrame:
+    """Per product, the description with the highest total reported, and the sum of the variants reported."""
+    return standings.groupBy("stock_code").agg(
+        most_voted("description", "votes").alias("description"),
+        F.max("votes").alias("votes"),
+        F.sum("variants").alias("variants"),
+        F.max(BATCH).alias(BATCH),
+    )
 
 
 def current_products(store: Snapshot) -> dict[str, DataFrame]:
-    """The tables that ``products_writer`` keeps: the products, and the votes behind their descriptions."""
-    return {PRODUCTS.name: latest_rows(store, PRODUCTS.name, PRODUCTS.id), VOTES: _summed_votes(store[VOTES])}
+    """The table that ``products_writer`` keeps."""
+    return {PRODUCTS.name: _leading_descriptions(store.require(PRODUCTS.name)[PRODUCTS.name])}
 
 
-def _stage_products(store: Snapshot, lines: DataFrame) -> Snapshot:
-    draft = store.stage(append={VOTES: _summed_votes(lines.withColumn("votes", F.lit(1)))})
-    touched = lookup(draft[VOTES], lines.select("stock_code").distinct(), "stock_code", "left_semi")
-    products = _summed_votes(touched).groupBy("stock_code").agg(
-        most_voted("description", "votes").alias("description"),
-        F.expr("max(IF(description IS NULL, 0, votes)) AS votes"),
-        F.count("description").alias("variants"),
-        F.max(BATCH).alias(BATCH),
+def products_writer(raw: DataFrame, root: str) -> DataStreamWriter:
+    """Upsert each product's most frequent description.
+
+    The votes are keyed state, so a batch touches only the descriptions that it names and reads no stored table.
+    Totals only grow, so the leader among the totals that all batches have reported is the leader overall. A
+    description counts as a variant in the batch that first names it.
+    """
+    lines = drop_null_keys(customer_lines(raw), "stock_code").withColumn("batch_time", F.current_timestamp())
+    standings = lines.groupBy(*PRODUCTS.columns).agg(
+        F.count("description").alias("votes"),
+        F.expr("bigint(count(description) > 0 AND min(batch_time) = max(batch_time)) AS variants"),
     )
-    return draft.stage(append={PRODUCTS.name: products})
 
+    def stage_leaders(store: Snapshot, batch: DataFrame) -> Snapshot:
+        return store.stage(append={PRODUCTS.name: _leading_descriptions(batch)})
 
-def products_writer(raw: DataFrame, root: str) -> DataStreamWriter:
-    """Upsert each product's most frequent description, recounting only the products that a batch names."""
-    lines = drop_null_keys(customer_lines(raw), "stock_code").select(*PRODUCTS.columns)
-    return store_writer(lines, root, _stage_products, current_products)
+    return store_writer(standings, root, stage_leaders, current_products)
 
 
 def stream_sales_staging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,14 @@ def store_writer(
     root: str,
     stage_batch: Callable[[Snapshot, DataFrame], Snapshot],
     current: Callable[[Snapshot], Tables] | None = None,
+    output_mode: str = "update",
 ) -> DataStreamWriter:
     """A writer, not yet started, that applies each batch of ``changes`` to the store at ``root``.
 
     Args:
         stage_batch: stages a batch, whose rows have a ``batch_no``, and returns the draft.
         current: gives the tables that hold superseded rows in their current form, for compaction.
+        output_mode: Spark's mode for ``changes``; a join of two streams needs ``append``.
     """
     checkpoint = f"{root}/_checkpoint"
 
@@ -76,7 +78,7 @@ def store_writer(
         with temporary_scratch(batch.sparkSession):
             apply(batch, batch_no)
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    writer = changes.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.foreachBatch(apply_and_clean_up)
 
 

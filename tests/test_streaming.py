@@ -83,9 +83,16 @@ def test_invoices_are_corrected_by_late_lines(deliveries):
     assert bag(sales.current_invoices(store)["invoices"].drop(BATCH)) == feed.expected(expected_sql.STREAM_INVOICES)
 
 
+def run_without_reading_the_store(feed, writer):
+    """Like ``run_with_a_stop``, but a batch that opens any stored table fails."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Snapshot, "__getitem__", None)
+        return run_with_a_stop(feed, writer)
+
+
 def test_products_count_no_line_twice(deliveries):
     feed = deliveries("raw_invoice_lines")
-    _, store = run_with_a_stop(feed, sales.products_writer)
+    _, store = run_without_reading_the_store(feed, sales.products_writer)
 
     assert bag(sales.current_products(store)["products"].drop(BATCH)) == feed.expected(expected_sql.STREAM_PRODUCTS)
 
@@ -127,9 +134,9 @@ def test_daily_counts_ignore_redeliveries_in_later_batches(spark, dirty_dir, del
 
 def test_orders_wait_for_their_stays_across_a_restart(deliveries):
     feed = deliveries("medication_orders", "ward_stays")
-    early, store = run_with_a_stop(feed, hospital.order_check_writer)
+    early, store = run_without_reading_the_store(feed, hospital.order_check_writer)
 
     published = early[hospital.CHECKED_ORDERS].where("stay_id IS NOT NULL")
     assert published.join(early[hospital.STAYS], "stay_id", "left_anti").isEmpty()
-    assert early[hospital.WAITING_ORDERS].count() > store[hospital.WAITING_ORDERS].count()
+    assert hospital.waiting_orders(early).count() > hospital.waiting_orders(store).count()
     assert bag(hospital.report_orphans(store)) == feed.expected(expected_sql.STREAM_ORDER_PARENT_CHECK)
