@@ -42,41 +42,47 @@ def filmographies(tables: Tables) -> DataFrame:
     return tables[PEOPLE.name].join(careers, PEOPLE.id).drop(PEOPLE.id)
 
 
+def _bit_sets(bridge: DataFrame, member_id: str, name: str) -> DataFrame:
+    """Each title's members as ``<name>_bits``, 64 to a ``<name>_word``."""
+    words = bridge.groupBy(TITLES.id, F.expr(f"shiftright({member_id}, 6) AS {name}_word"))
+    return words.agg(F.expr(f"bit_or(shiftleft(1L, int({member_id} & 63))) AS {name}_bits"))
+
+
+def _unpacked(rows: DataFrame, name: str, member_id: str) -> DataFrame:
+    bits = rows.withColumn("bit", F.expr("explode(sequence(0, 63))")).where(f"bit_get({name}_bits, bit) = 1")
+    return bits.withColumn(member_id, F.expr(f"{name}_word * 64 + bit")).drop("bit")
+
+
 def genre_country_totals(tables: Tables) -> DataFrame:
     """Per genre and production country: titles, coproductions among them, and distinct actors.
 
-    A title's genres travel as a bit set, 64 to a word. The cast bridge is thus multiplied only by a title's
-    few countries, and the genres are unpacked after each actor has been reduced to one row per country.
+    A title's genres and countries travel as bit sets, so the cast bridge is not multiplied by either. They are
+    unpacked only after each actor has been reduced to their distinct sets, and that expansion is never shuffled.
     """
-    genre_bits = (
-        tables[TITLE_GENRES.name]
-        .groupBy(TITLES.id, F.expr("shiftright(id_genero, 6) AS word"))
-        .agg(F.expr("bit_or(shiftleft(1L, int(id_genero & 63))) AS bits"))
-    )
-    bridges = {table.name: tables[table.name].select(*table.key) for table in (TITLE_COUNTRIES, TITLE_CAST)}
-    origins, cast, genre_bits = materialize_all(genre_bits.sparkSession, {**bridges, "genres": genre_bits}).values()
-    coproduced = origins.groupBy(TITLES.id).agg(F.expr("count(*) > 1 AS coproduced"))
-    titles = materialize(origins.join(coproduced, TITLES.id).join(genre_bits, TITLES.id))
-
-    actors = (
-        lookup(cast, titles, TITLES.id, "inner")
-        .groupBy(COUNTRIES.id, PEOPLE.id, "word")
-        .agg(F.bit_or("bits").alias("bits"))
-    )
-    # Titles and actors with the same genres are counted together before the bits are unpacked.
-    totals = (
-        titles.unionByName(actors, allowMissingColumns=True)
-        .groupBy(COUNTRIES.id, "word", "bits")
+    parts = {
+        "countries": _bit_sets(tables[TITLE_COUNTRIES.name], COUNTRIES.id, "country"),
+        "genres": _bit_sets(tables[TITLE_GENRES.name], GENRES.id, "genre"),
+        "cast": tables[TITLE_CAST.name].select(*TITLE_CAST.key),
+    }
+    countries, genres, cast = materialize_all(parts["cast"].sparkSession, parts).values()
+    coproduced = countries.groupBy(TITLES.id).agg(F.expr("sum(bit_count(country_bits)) > 1 AS coproduced"))
+    titles = materialize(countries.join(coproduced, TITLES.id).join(genres, TITLES.id))
+
+    roles = lookup(cast, titles, TITLES.id, "inner").drop(TITLES.id, "coproduced").distinct().repartition(PEOPLE.id)
+    actors = _unpacked(roles, "country", COUNTRIES.id).groupBy(PEOPLE.id, COUNTRIES.id, "genre_word")
+    # Titles and actors with the same genres are counted together before those are unpacked.
+    alike = (
+        _unpacked(titles, "country", COUNTRIES.id)
+        .unionByName(actors.agg(F.bit_or("genre_bits").alias("genre_bits")), allowMissingColumns=True)
+        .groupBy(COUNTRIES.id, "genre_word", "genre_bits")
         .agg(
             F.count(TITLES.id).alias("title_count"),
             F.count_if("coproduced").alias("coproduction_count"),
             F.count(PEOPLE.id).alias("actor_count"),
         )
-        .withColumn("bit", F.expr("explode(sequence(0, 63))"))
-        .where("bit_get(bits, bit) = 1")
-        .groupBy(COUNTRIES.id, F.expr("word * 64 + bit AS id_genero"))
-        .agg(*(F.sum(name).alias(name) for name in ("title_count", "coproduction_count", "actor_count")))
     )
+    totals = _unpacked(alike, "genre", GENRES.id).groupBy(COUNTRIES.id, GENRES.id)
+    totals = totals.agg(*(F.sum(name).alias(name) for name in ("title_count", "coproduction_count", "actor_count")))
     totals = lookup(totals, tables[GENRES.name].toDF(GENRES.id, "genre"), GENRES.id)
     totals = lookup(totals, tables[COUNTRIES.name].toDF(COUNTRIES.id, "country"), COUNTRIES.id)
     return totals.select("genre", "country", "title_count", "coproduction_count", "actor_count")

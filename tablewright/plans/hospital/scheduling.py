@@ -13,7 +13,7 @@ from tablewright.operators.grouping import first_per_key
 from tablewright.operators.joins import combinations, lookup, only_ids
 from tablewright.plans.hospital.normalize import GENERAL_MEDICINE, fill_gaps
 from tablewright.sources.tables import read_table
-from tablewright.workspace import materialize_all
+from tablewright.workspace import materialize, materialize_all
 
 VERY_OLD_AGE = 85
 
@@ -30,7 +30,8 @@ CENSUS_END = date(2024, 12, 31)
 def appointment_candidates(raw: DataFrame, min_age: int = VERY_OLD_AGE) -> DataFrame:
     """Every patient of at least ``min_age`` with every general-medicine doctor, and their past encounters.
 
-    Both are judged by their first encounter, and are filtered before they are combined.
+    Both are judged by their first encounter, and are filtered before they are combined. A patient brings the
+    counts for the doctors they have seen along, so the combinations need no further join.
     """
     encounters = fill_gaps(raw)
 
@@ -45,8 +46,11 @@ def appointment_candidates(raw: DataFrame, min_age: int = VERY_OLD_AGE) -> DataF
     patients, doctors = materialize_all(raw.sparkSession, sides).values()
     pair = ["patient_id", "hospital_id"]
     seen = lookup(raw.select(*pair), doctors, "hospital_id", "left_semi")
-    past = seen.groupBy(*pair).agg(F.count("*").alias("past_encounters"))
-    return combinations(patients, doctors).join(past, pair, "left").fillna(0, ["past_encounters"])
+    past = seen.groupBy(*pair).count().groupBy("patient_id")
+    past = past.agg(F.expr("sort_array(collect_list(struct(hospital_id, count))) AS past"))
+    candidates = combinations(materialize(patients.join(past, "patient_id", "left")), doctors)
+    count = "get(past, int(array_position(past.hospital_id, hospital_id)) - 1).count"
+    return candidates.selectExpr(*pair, f"coalesce({count}, 0) AS past_encounters")
 
 
 def schedule_appointments(raw: DataFrame, stays: DataFrame) -> DataFrame:
