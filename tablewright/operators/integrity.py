@@ -17,6 +17,8 @@ from tablewright.schema import Schema, Table, Tables, generations
 from tablewright.workspace import materialize_all
 
 _INTEGER_BITS = {"smallint": 16, "int": 32}
+# Not null, which would keep Spark from grouping in its fast hash table.
+_UNUSED_PART = {"bigint": "0", "string": "''"}
 
 
 def exceeds_sql(value: str, sql_type: str) -> str:
@@ -95,12 +97,6 @@ class _Check(NamedTuple):
     columns: Sequence[str]
     applies: str
 
-    @property
-    def value(self) -> str:
-        """SQL for a row's key value, in one type for keys of any shape."""
-        parts = ", ".join(f"string({identifier(name)})" for name in self.columns)
-        return f"CAST(array({parts}) AS ARRAY<STRING>)"
-
 
 def _checks(table: Table, schema: Schema, keys_only: bool) -> Iterator[_Check]:
     def filled(columns: Sequence[str]) -> str:
@@ -110,37 +106,44 @@ def _checks(table: Table, schema: Schema, keys_only: bool) -> Iterator[_Check]:
     natural_keys = [] if keys_only else [(field.name,) for field in table.fields if field.unique]
     for key in [table.key, *natural_keys]:
         yield _Check(name, f"{', '.join(key)} unique", (name, *key), True, key, filled(key))
-    for field in table.foreign_keys:
-        parent, own = schema[field.parent], [field.name]
-        rule = f"{field.name} in {parent.name}"
-        yield _Check(name, rule, (parent.name, *parent.key), False, own, filled(own))
+    references = [(field.parent, (field.name,)) for field in table.foreign_keys]
+    for parent, own in references + [(parent, schema[parent].key) for parent in table.joint_parents]:
+        yield _Check(name, f"{', '.join(own)} in {parent}", (parent, *schema[parent].key), False, own, filled(own))
     if not keys_only:
         for rule, broken in row_rules(table).items():
             yield _Check(name, rule, (name, rule), False, [], broken)
 
 
-def violation_counts(spark: SparkSession, tables: Tables, schema: Schema, keys_only: bool = False) -> DataFrame:
-    """``(table_name, rule_name, violations)`` for every constraint, or for primary and foreign keys only.
+def _key_parts(check: _Check, schema: Schema) -> dict[tuple[str, int], str]:
+    """A check's columns by the shared column that carries them: integers travel as they are, the rest as text."""
+    holder, *key = check.key
+    parts: dict[tuple[str, int], str] = {}
+    for column, key_column in zip(check.columns, key):
+        carrier = "bigint" if schema[holder][key_column].type in ("bigint", "int") else "string"
+        parts[carrier, sum(kind == carrier for kind, _ in parts)] = identifier(column)
+    return parts
 
-    All constraints share one scan of each table and one pre-aggregated shuffle, in which the holders of a
-    key value meet the rows that refer to it. A repeated key counts all its rows but one.
-    """
+
+def _count_violations(spark: SparkSession, tables: Tables, schema: Schema, checks: Sequence[_Check]) -> DataFrame:
     # Each key has numbered slots: 0 for its holder, then one for every check that needs it.
     slots: dict[tuple[str, ...], list[_Check | None]] = {}
-    for table in schema.values():
-        for check in _checks(table, schema, keys_only):
-            slots.setdefault(check.key, [] if check.holds else [None]).append(check)
+    for check in checks:
+        slots.setdefault(check.key, [] if check.holds else [None]).append(check)
     numbered = [
         (key_no, slot, check)
-        for key_no, checks in enumerate(slots.values())
-        for slot, check in enumerate(checks)
+        for key_no, of_key in enumerate(slots.values())
+        for slot, check in enumerate(of_key)
         if check
     ]
+    carriers = sorted({carrier for check in checks for carrier in _key_parts(check, schema)})
+
+    def value(check: _Check) -> str:
+        parts = _key_parts(check, schema)
+        return ", ".join(f"{kind}({parts.get((kind, n), _UNUSED_PART[kind])}) AS {kind}_{n}" for kind, n in carriers)
 
     def claims(name: str) -> DataFrame:
         made = ", ".join(
-            f"struct({key_no} AS key_no, {slot} AS slot, {check.applies} AS applies, "
-            f"{check.value} AS value)"
+            f"struct({key_no} AS key_no, {slot} AS slot, {check.applies} AS applies, {value(check)})"
             for key_no, slot, check in numbered
             if check.table == name
         )
@@ -148,8 +151,8 @@ def violation_counts(spark: SparkSession, tables: Tables, schema: Schema, keys_o
 
     width = max(map(len, slots.values()))
     per_value = (
-        union_all(map(claims, schema))
-        .groupBy("key_no", "value")
+        union_all(map(claims, dict.fromkeys(check.table for check in checks)))
+        .groupBy("key_no", *(f"{kind}_{n}" for kind, n in carriers))
         .agg(*(F.expr(f"count_if(slot = {slot}) AS rows_{slot}") for slot in range(width)))
     )
     totals = ["sum(greatest(rows_0 - 1, 0))", *(f"sum(IF(rows_0 = 0, rows_{n}, 0))" for n in range(1, width))]
@@ -168,11 +171,31 @@ def violation_counts(spark: SparkSession, tables: Tables, schema: Schema, keys_o
     )
 
 
+def violation_counts(spark: SparkSession, tables: Tables, schema: Schema, keys_only: bool = False) -> DataFrame:
+    """``(table_name, rule_name, violations)`` for every constraint, or for primary and foreign keys only.
+
+    All constraints share one scan of each table and one pre-aggregated shuffle, in which the holders of a
+    key value meet the rows that refer to it. A repeated key counts all its rows but one.
+    """
+    checks = [check for table in schema.values() for check in _checks(table, schema, keys_only)]
+    return _count_violations(spark, tables, schema, checks)
+
+
+def _require_none(counts: DataFrame) -> None:
+    if broken := counts.where("violations > 0").collect():
+        raise IntegrityError({(table, rule): violations for table, rule, violations in broken})
+
+
 def verify(spark: SparkSession, tables: Tables, schema: Schema, keys_only: bool = False) -> None:
     """Raise ``IntegrityError`` if the tables break any constraint, or any primary or foreign key."""
-    broken = violation_counts(spark, tables, schema, keys_only).where("violations > 0").collect()
-    if broken:
-        raise IntegrityError({(table, rule): violations for table, rule, violations in broken})
+    _require_none(violation_counts(spark, tables, schema, keys_only))
+
+
+def verify_references(spark: SparkSession, tables: Tables, schema: Schema, parents: Iterable[Table]) -> None:
+    """Like ``verify``, for only what an edit of ``parents`` can break: their keys, and the references to them."""
+    keys = {(parent.name, *parent.key) for parent in parents}
+    checks = [check for table in schema.values() for check in _checks(table, schema, True) if check.key in keys]
+    _require_none(_count_violations(spark, tables, schema, checks))
 
 
 def _judged(table: Table, rows: DataFrame, schema: Schema, judged: Tables) -> DataFrame:

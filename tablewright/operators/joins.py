@@ -72,7 +72,12 @@ def _equi_join(rows: DataFrame, table: DataFrame, key: list[str], how: str, null
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be heavily skewed, to a ``table`` that has one row, or a few, per key.
 
@@ -87,6 +92,7 @@ def lookup(
         on: key columns, named alike on both sides.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_safe: whether a null key matches a null key.
+        sample_from: stored rows with about the same keys, to be sampled in place of rows that are costly to compute.
     """
     key = as_list(on)
     if fits_broadcast(table):
@@ -94,7 +100,7 @@ def lookup(
     if fits_broadcast(rows):
         needed = _equi_join(table, rows.select(*key).distinct(), key, "left_semi", null_safe)
         return _equi_join(rows, needed, key, how, null_safe)
-    if hot_keys := _hot_keys(rows, key):
+    if hot_keys := _hot_keys(rows if sample_from is None else sample_from, key):
         return _equi_join(*_salt(rows, table, key, hot_keys), [*key, "_salt"], how, null_safe).drop("_salt")
     return _equi_join(rows, table, key, how, null_safe)
 

@@ -1,27 +1,35 @@
-"""First normal form: from comma lists to rows, dimensions and bridge tables, and back."""
+"""First normal form: from comma lists to rows, dimensions and bridge tables, and back.
+
+A list column is either comma-separated text or an array of its tokens, as ``tokens`` gives it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.functions.text import identifier, tokens
 from tablewright.operators.dimensions import sorted_dimension
 from tablewright.operators.joins import lookup
 
 
+def _tokens_of(rows: DataFrame, *columns: str) -> Column:
+    return F.concat(*columns) if isinstance(rows.schema[columns[0]].dataType, ArrayType) else tokens(*columns)
+
+
 def explode_list(rows: DataFrame, column: str, keep: Sequence[str], token: str = "token") -> DataFrame:
     """One row per token, with the ``keep`` columns and its ``token_no`` from 1.
 
     Positions are counted after empty pieces go and before repeats go: ``A,,B,A`` gives A 1, B 2, A 3.
     """
-    exploded = rows.select(*keep, F.posexplode(tokens(column)).alias("token_no", token))
+    exploded = rows.select(*keep, F.posexplode(_tokens_of(rows, column)).alias("token_no", token))
     return exploded.withColumn("token_no", F.expr("token_no + 1"))
 
 
 def all_tokens(rows: DataFrame, columns: Sequence[str], token: str) -> DataFrame:
     """One row per token of any of the list columns."""
-    return rows.select(F.explode(tokens(*columns)).alias(token))
+    return rows.select(F.explode(_tokens_of(rows, *columns)).alias(token))
 
 
 def list_dimension(rows: DataFrame, columns: Sequence[str], token: str, id_column: str) -> DataFrame:
@@ -29,16 +37,34 @@ def list_dimension(rows: DataFrame, columns: Sequence[str], token: str, id_colum
     return sorted_dimension(all_tokens(rows, columns, token), token, id_column)
 
 
-def build_bridge(rows: DataFrame, parent_id: str, column: str, position: str, dimension: DataFrame) -> DataFrame:
+def build_bridge(
+    rows: DataFrame, parent_id: str, column: str, position: str, dimension: DataFrame, shared: Column | None = None
+) -> DataFrame:
     """The distinct pairs of parent id and member id, each with the ``token_no`` of its first occurrence.
 
-    Several rows may have the same parent; ``position`` orders them. ``dimension`` has the columns
-    (id, token), and tokens that it lacks give no pair.
+    Args:
+        position: orders the rows that have the same parent.
+        dimension: the columns (id, token). Tokens that it lacks give no pair.
+        shared: if known, whether another row has the same parent. The entries of all other rows then need no
+            grouping, unless their own list repeats a token.
     """
     member_id, token = dimension.columns
-    entries = lookup(explode_list(rows, column, [parent_id, position], token), dimension, token, "inner")
-    first = F.expr(f"min(struct({identifier(position)}, token_no)).token_no AS token_no")
-    return entries.groupBy(parent_id, member_id).agg(first)
+
+    def entries(lists: DataFrame) -> DataFrame:
+        return explode_list(lists, column, [parent_id, position], token)
+
+    def first_entries(lists: DataFrame) -> DataFrame:
+        first = F.expr(f"min(struct({identifier(position)}, token_no)).token_no AS token_no")
+        return entries(lists).groupBy(parent_id, token).agg(first)
+
+    if shared is None:
+        distinct = first_entries(rows)
+    else:
+        listed = _tokens_of(rows, column)
+        may_repeat = shared | (F.size(F.array_distinct(listed)) < F.size(listed))
+        distinct = first_entries(rows.where(may_repeat)).unionByName(entries(rows.where(~may_repeat)).drop(position))
+    resolved = lookup(distinct, dimension, token, "inner", sample_from=entries(rows))
+    return resolved.select(parent_id, member_id, "token_no")
 
 
 def sorted_list(column: str) -> Column:

@@ -10,7 +10,7 @@ from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import union_labelled
 from tablewright.operators.graphs import follow_chains
 from tablewright.operators.grouping import last_per_key
-from tablewright.operators.integrity import verify
+from tablewright.operators.integrity import verify_references
 from tablewright.operators.joins import last_ids, lookup
 from tablewright.plans.catalog.flat_view import named_members
 from tablewright.plans.catalog.normalize import scratch_catalog
@@ -25,7 +25,7 @@ from tablewright.plans.catalog.schema import (
     TITLES,
     natural_key,
 )
-from tablewright.schema import Table, Tables
+from tablewright.schema import Table, Tables, children
 from tablewright.sources.store import Snapshot
 from tablewright.sources.tables import read_table
 from tablewright.workspace import materialize, materialize_all
@@ -53,7 +53,8 @@ def _by_table(rows: DataFrame, entities: Mapping[str, Table]) -> dict[str, DataF
 
 def _publish_checked(store: Snapshot, changed: Tables) -> Snapshot:
     draft = store.stage(replace=changed)
-    verify(store.spark, draft, CATALOG, keys_only=True)
+    edited = [CATALOG[name] for name in changed if children(CATALOG, name)]
+    verify_references(store.spark, draft, CATALOG, edited)
     return draft.publish()
 
 

@@ -7,7 +7,7 @@ The source is taken as it is; the audits and the load decide what is acceptable.
 * Records that repeat a ``show_id`` all become titles, and the last of them owns the list entries of all.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import parsing
 from tablewright.functions.labels import decode_label
-from tablewright.functions.text import trimmed
+from tablewright.functions.text import tokens, trimmed
 from tablewright.operators.cleaning import drop_null_keys, trim_strings
 from tablewright.operators.counting import table_sizes
 from tablewright.operators.dimensions import first_seen_dimension
 from tablewright.operators.frames import union_labelled
-from tablewright.operators.joins import last_ids, lookup
+from tablewright.operators.joins import lookup
 from tablewright.operators.lists import build_bridge, list_dimension
 from tablewright.operators.numbering import number_in_order
 from tablewright.plans.catalog import schema
@@ -83,40 +83,69 @@ def build_titles(records: DataFrame, dimensions: Tables) -> DataFrame:
     """The ``titulos`` rows of records that have an ``id_titulo``."""
     codes = list(CODE_COLUMNS.values())
     attributes = (value.alias(name) for name, value in title_attributes().items())
-    titles = trim_strings(records, codes).select(TITLES.id, "show_id", *codes, *attributes)
+    titles = coded = trim_strings(records, codes).select(TITLES.id, "show_id", *codes, *attributes)
     for table, column in CODE_COLUMNS.items():
-        titles = lookup(titles, dimensions[table.name].drop("descripcion").toDF(table.id, column), column)
+        ids = dimensions[table.name].drop("descripcion").toDF(table.id, column)
+        titles = lookup(titles, ids, column, sample_from=coded)
     return TITLES.conform(titles)
 
 
-def build_role_bridge(role: Role, records: DataFrame, position: str, dimensions: Tables) -> DataFrame:
-    """One role's bridge rows, from records that have the ``id_titulo`` of the title owning their lists."""
-    pairs = build_bridge(records, TITLES.id, role.column, position, dimensions[role.members.name])
+def build_role_bridge(role: Role, records: DataFrame, position: str, dimensions: Tables, shared: Column) -> DataFrame:
+    """One role's bridge rows, from records that have the ``id_titulo`` of the title owning their lists.
+
+    ``shared`` tells whether that title also owns the lists of another record.
+    """
+    pairs = build_bridge(records, TITLES.id, role.column, position, dimensions[role.members.name], shared)
     return pairs.selectExpr(*role.bridge.key, *role.details)
 
 
+def _source_columns(table: Table) -> list[str]:
+    if table == TITLES:
+        return ["title", "date_added", "release_year", "duration", "description"]
+    return [CODE_COLUMNS[table]] if table in CODE_COLUMNS else schema.list_columns(table)
+
+
+def _staged(records: DataFrame, tables: Iterable[Table]) -> DataFrame:
+    """Store what the tables need of the records, numbered and with their lists split into tokens."""
+    needed = sorted({column for table in tables for column in _source_columns(table)})
+    split = {role.column: tokens(role.column) for role in ROLES if role.column in needed}
+    return materialize(number_records(records.select("row_no", "show_id", *needed)).withColumns(split))
+
+
+def _owned_lists(staged: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """Store each record's lists under the id of the title that owns them, and whether that title is ``shared``."""
+    owners = staged.groupBy("show_id").agg(F.max(TITLES.id).alias("owner"), F.count("*").alias("records"))
+    owned = lookup(staged, materialize(owners.where("records > 1")), "show_id")
+    lists = (role.column for role in roles)
+    return materialize(
+        owned.selectExpr("coalesce(owner, id_titulo) AS id_titulo", "owner IS NOT NULL AS shared", "row_no", *lists)
+    )
+
+
 def normalize_catalog(raw: DataFrame, wanted: Sequence[Table] | None = None) -> dict[str, DataFrame]:
-    """The ten catalog tables in load order, or only the ``wanted`` ones, with ids that agree."""
+    """The ten catalog tables in load order, or only the ``wanted`` ones, with ids that agree.
+
+    If any bridge is wanted, the source is read once to count its rows and once to stage them; all tables then
+    derive from the staged rows.
+    """
     wanted = wanted or list(CATALOG.values())
     roles = [role for role in ROLES if role.bridge in wanted]
-    parents = {CATALOG[field.parent] for table in wanted for field in table.foreign_keys}
-    records = keyed_records(raw)
+    parents = {CATALOG[parent] for table in wanted for parent in table.parents}
+    dimensions = [table for table in parents.union(wanted) if not table.parents]
+    records = _staged(keyed_records(raw), [*dimensions, *wanted]) if roles else keyed_records(raw)
 
-    def number_and_find_owners() -> tuple[DataFrame, DataFrame | None]:
-        numbered = number_records(records)
-        return numbered, materialize(last_ids(numbered, "show_id", TITLES.id)) if roles else None
-
-    dimensions = [table for table in parents.union(wanted) if not table.foreign_keys]
     steps = {table.name: partial(build_dimension, records, table) for table in dimensions}
-    tables = concurrently(raw.sparkSession, {"numbering": number_and_find_owners, **steps})
-    numbered, owners = tables.pop("numbering")
+    if roles:
+        steps["lists"] = partial(_owned_lists, records, roles)
+    elif TITLES in wanted:
+        steps["numbered"] = partial(number_records, records)
+    built = concurrently(raw.sparkSession, steps)
 
     if TITLES in wanted:
-        tables[TITLES.name] = build_titles(numbered, tables)
-    if roles:
-        lists = lookup(records.select("show_id", "row_no", *(role.column for role in roles)), owners, "show_id")
-        tables.update({role.bridge.name: build_role_bridge(role, lists, "row_no", tables) for role in roles})
-    return {table.name: tables[table.name] for table in wanted}
+        built[TITLES.name] = build_titles(built.get("numbered", records), built)
+    for role in roles:
+        built[role.bridge.name] = build_role_bridge(role, built["lists"], "row_no", built, F.col("shared"))
+    return {table.name: built[table.name] for table in wanted}
 
 
 def export_catalog(spark: SparkSession, source: Source, output: str, limit: int | None = None) -> DataFrame:

@@ -67,8 +67,8 @@ TITLES = serial_table(
     "Films and series, with their single-valued attributes.",
     "id_titulo",
     _natural_key("show_id", 20, "The source's own key."),
-    Field("id_tipo", "bigint", required=True, parent=TYPES.name),
-    Field("id_clasificacion", "bigint", parent=RATINGS.name),
+    Field("id_tipo", "bigint", required=True, parent=TYPES.name, follows_key=True),
+    Field("id_clasificacion", "bigint", parent=RATINGS.name, follows_key=True),
     Field("titulo", fits="varchar(300)", required=True),
     Field("fecha_agregado", "date", comment="The day the title joined the catalog."),
     Field("anio_estreno", "int", fits="smallint", required=True, check="anio_estreno BETWEEN 1888 AND 2100"),
@@ -102,7 +102,7 @@ class Role:
 
 
 def _bridge(name: str, comment: str, members: Table, *details: Field) -> Table:
-    ends = [Field(table.id, "bigint", parent=table.name, cascade=True) for table in (TITLES, members)]
+    ends = [Field(table.id, "bigint", parent=table.name, cascade=True, follows_key=True) for table in (TITLES, members)]
     return Table(name, comment, (TITLES.id, members.id), (*ends, *details))
 
 
@@ -111,7 +111,7 @@ TITLE_CAST = _bridge(
     "titulo_actores",
     "Who acted in which title.",
     PEOPLE,
-    Field("orden_credito", "int", comment="The place in the credits, from 1."),
+    Field("orden_credito", "int", fits="smallint", comment="The place in the credits, from 1."),
 )
 TITLE_COUNTRIES = _bridge(
     "titulo_paises",

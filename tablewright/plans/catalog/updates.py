@@ -87,7 +87,7 @@ def merge_updates(store: Snapshot, updates: DataFrame) -> Snapshot:
         VERSIONS: swap_in(versions, winners.select(*versions.columns)),
     }
     for role in ROLES:
-        pairs = normalize.build_role_bridge(role, winners, "update_no", draft)
+        pairs = normalize.build_role_bridge(role, winners, "update_no", draft, shared=F.lit(False))
         changed[role.bridge.name] = swap_in(draft[role.bridge.name], pairs)
     return draft.commit(replace=changed)
 

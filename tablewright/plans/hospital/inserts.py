@@ -28,10 +28,11 @@ def create_admissions(store: Snapshot, raw: DataFrame, run_time: datetime) -> Sn
     """Store the encounters' admissions, with the keys by which later stays find their patient and room."""
     encounters = normalize.fill_gaps(raw)
     entities = normalize.number_entities(encounters, [PATIENTS, ROOMS])
+    keys = normalize.encounter_keys(encounters, entities, [ADMISSIONS])
     tables = {
         PATIENT_KEYS: normalize.natural_keys(entities, PATIENTS),
         ROOM_KEYS: normalize.natural_keys(entities, ROOMS),
-        ADMISSIONS.name: normalize.encounter_records(encounters, entities, [ADMISSIONS], run_time),
+        ADMISSIONS.name: normalize.encounter_records(keys, [ADMISSIONS], run_time),
     }
     return store.commit(replace=tables)
 

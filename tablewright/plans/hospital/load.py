@@ -4,12 +4,15 @@ In such files a row's id is its place in the file. The foreign keys only hold if
 in id order and the load numbers them in file order, across however many part files there are.
 """
 
+from contextlib import ExitStack
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.joins import lookup
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, normalize_hospital
-from tablewright.plans.hospital.schema import APPOINTMENTS, DOCTORS, HOSPITAL, PATIENTS, SPECIALTIES
+from tablewright.plans.hospital.schema import APPOINTMENTS, DOCTORS, ENCOUNTER_TABLES, HOSPITAL, PATIENTS, SPECIALTIES
 from tablewright.schema import Tables
 from tablewright.sources.csv_tables import export_tables
 from tablewright.sources.loading import load_csv_tables
@@ -18,10 +21,22 @@ from tablewright.sources.tables import read_table
 from tablewright.workspace import scratch_path
 
 
-def export_without_ids(spark: SparkSession, tables: Tables, folder: str) -> None:
-    """Write the eleven tables as CSV in id order, leaving out their own id columns."""
-    ordered = {name: tables[name].orderBy(table.id).drop(table.id) for name, table in HOSPITAL.items()}
-    export_tables(spark, ordered, folder)
+def export_without_ids(raw: DataFrame, run_time: datetime, folder: str) -> None:
+    """Normalize the encounters and write the eleven tables as CSV in id order, leaving out their own id columns."""
+    with ExitStack() as cleanup:
+
+        def sorted_once(keys: DataFrame) -> DataFrame:
+            # A cache keeps the order of its partitions, which a stored table would not, and is rebuilt if lost.
+            ordered = keys.orderBy("encounter_no").persist()
+            cleanup.callback(ordered.unpersist)
+            ordered.count()
+            return ordered
+
+        tables = normalize_hospital(raw, run_time, share=sorted_once)
+        for name, table in HOSPITAL.items():
+            ordered = tables[name] if table in ENCOUNTER_TABLES else tables[name].orderBy(table.id)
+            tables[name] = ordered.drop(table.id)
+        export_tables(raw.sparkSession, tables, folder)
 
 
 def load_hospital_files(store: Snapshot, folder: str) -> Snapshot:
@@ -50,6 +65,5 @@ def doctor_caseloads(tables: Tables) -> DataFrame:
 def hospital_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the hospital tables without ids, load them, and report each doctor's caseload from the load."""
     folder = scratch_path(spark, "hospital-csv")
-    tables = normalize_hospital(read_table(spark, data_dir, "raw_encounters"), STANDARD_RUN_TIME)
-    export_without_ids(spark, tables, folder)
+    export_without_ids(read_table(spark, data_dir, "raw_encounters"), STANDARD_RUN_TIME, folder)
     return doctor_caseloads(load_hospital_files(scratch_store(spark, "hospital"), folder))

@@ -4,9 +4,10 @@ Text is not trimmed. Every entity takes its values from its first encounter and
 patient or hospital is one entity of its own, whose templated labels are null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,10 @@ from tablewright.functions.dates import birth_date, time_literal
 from tablewright.functions.formatting import template
 from tablewright.functions.labels import restrict_domain
 from tablewright.operators.counting import table_sizes
-from tablewright.operators.dimensions import extract_entities
 from tablewright.operators.frames import inline_table, union_labelled
+from tablewright.operators.grouping import first_per_key
 from tablewright.operators.joins import lookup
-from tablewright.operators.numbering import number_in_order
+from tablewright.operators.numbering import number_in_order, number_sorted
 from tablewright.plans.hospital import schema
 from tablewright.plans.hospital.schema import (
     DOCTORS,
@@ -128,13 +129,31 @@ def _entities_behind(tables: Sequence[Table]) -> list[Table]:
     return [entity for entity in SOURCE_COLUMNS if entity.name in names]
 
 
+def first_encounters(encounters: DataFrame, entities: Sequence[Table]) -> dict[Table, DataFrame]:
+    """For each entity, the ``row_no`` and source columns of its members' first encounters.
+
+    All but the patients are few, so one aggregation over their columns together serves them all.
+    """
+    few = [table for table in entities if table != PATIENTS]
+    reduced = encounters
+    if len(few) > 2:
+        columns = dict.fromkeys(column for table in few for column in SOURCE_COLUMNS[table])
+        reduced = materialize(encounters.groupBy(*columns).agg(F.min("row_no").alias("row_no")))
+
+    def firsts(table: Table) -> DataFrame:
+        columns = SOURCE_COLUMNS[table]
+        described = (reduced if table in few else encounters).select("row_no", *columns)
+        return first_per_key(described, columns[0], "row_no")
+
+    return {table: firsts(table) for table in entities}
+
+
 def number_entities(encounters: DataFrame, entities: Sequence[Table]) -> dict[str, DataFrame]:
     """Each entity's id beside the source columns of its first encounter."""
-    steps = {}
-    for table in entities:
-        columns = SOURCE_COLUMNS[table]
-        described = encounters.select("row_no", *columns)
-        steps[table.name] = partial(extract_entities, described, columns[0], "row_no", table.id)
+    steps = {
+        table.name: partial(number_sorted, rows, "row_no", table.id)
+        for table, rows in first_encounters(encounters, entities).items()
+    }
     return concurrently(encounters.sparkSession, steps)
 
 
@@ -143,38 +162,63 @@ def natural_keys(entities: Tables, table: Table) -> DataFrame:
     return entities[table.name].select(SOURCE_COLUMNS[table][0], table.id)
 
 
-def _with_ids(rows: DataFrame, entities: Tables, parents: Sequence[Table]) -> DataFrame:
+def _with_ids(rows: DataFrame, entities: Tables, parents: Sequence[Table], sample_from: DataFrame) -> DataFrame:
     for parent in parents:
-        rows = lookup(rows, natural_keys(entities, parent), SOURCE_COLUMNS[parent][0], "inner", null_safe=True)
+        ids, key = natural_keys(entities, parent), SOURCE_COLUMNS[parent][0]
+        rows = lookup(rows, ids, key, "inner", null_safe=True, sample_from=sample_from)
     return rows
 
 
-def encounter_records(
-    encounters: DataFrame, entities: Tables, tables: Sequence[Table], run_time: datetime
-) -> DataFrame:
-    """One row per encounter with the columns of some per-encounter tables side by side."""
-    numbered = number_in_order(encounters, "row_no", "encounter_no")
-    keys = numbered.select("encounter_no", "patient_id", "hospital_id", "icu_id", "apache_3j_bodysystem")
-    records = _with_ids(keys, entities, _entities_behind(tables)).withColumns(_encounter_attributes(run_time))
+def entity_rows(table: Table, members: DataFrame, entities: Tables) -> DataFrame:
+    """An entity's table rows for some numbered ``members``, whose parents are looked up in ``entities``."""
+    resolved = _with_ids(members, entities, [HOSPITAL[parent] for parent in table.parents], members)
+    return table.conform(resolved.withColumns(_entity_attributes(table)))
+
+
+def encounter_keys(encounters: DataFrame, entities: Tables, tables: Sequence[Table]) -> DataFrame:
+    """All that varies in some per-encounter tables: ``encounter_no``, the body system and the entities' ids.
+
+    Encounters that do not bring an ``encounter_no`` are numbered from 1.
+    """
+    parents = _entities_behind(tables)
+    numbered = encounters
+    if "encounter_no" not in encounters.columns:
+        numbered = number_in_order(encounters, "row_no", "encounter_no")
+    resolved = _with_ids(numbered, entities, parents, encounters)
+    return resolved.select("encounter_no", "apache_3j_bodysystem", *(parent.id for parent in parents))
+
+
+def encounter_records(keys: DataFrame, tables: Sequence[Table], run_time: datetime) -> DataFrame:
+    """One row per row of ``encounter_keys``, with the columns of some per-encounter tables side by side."""
+    records = keys.withColumns(_encounter_attributes(run_time))
     return records.select(*dict.fromkeys(name for table in tables for name in table.columns))
 
 
 def normalize_hospital(
-    raw: DataFrame, run_time: datetime, wanted: Sequence[Table] | None = None
+    raw: DataFrame,
+    run_time: datetime,
+    wanted: Sequence[Table] | None = None,
+    share: Callable[[DataFrame], DataFrame] = materialize,
 ) -> dict[str, DataFrame]:
-    """The eleven hospital tables in load order, or only the ``wanted`` ones, with ids and times that agree."""
+    """The eleven hospital tables in load order, or only the ``wanted`` ones, with ids and times that agree.
+
+    For several per-encounter tables, the source is read once to count its rows and once to stage them. Those tables
+    are projections of one table of keys, which ``share`` computes once for all of them.
+    """
     wanted = wanted or list(HOSPITAL.values())
-    encounters = fill_gaps(raw)
+    per_encounter = [table for table in ENCOUNTER_TABLES if table in wanted]
+    encounters = fill_gaps(raw).select("row_no", *dict.fromkeys(chain(*SOURCE_COLUMNS.values())))
+    if len(per_encounter) > 1:
+        encounters = materialize(number_in_order(encounters, "row_no", "encounter_no"))
     entities = number_entities(encounters, _entities_behind(wanted))
 
-    sources = {MEDICATIONS: inline_table(raw.sparkSession, MEDICATION_ROWS, MEDICATIONS.ddl)}
-    for table in SOURCE_COLUMNS.keys() & wanted:
-        parents = [HOSPITAL[field.parent] for field in table.foreign_keys]
-        sources[table] = _with_ids(entities[table.name], entities, parents).withColumns(_entity_attributes(table))
-    if per_encounter := [table for table in ENCOUNTER_TABLES if table in wanted]:
-        records = encounter_records(encounters, entities, per_encounter, run_time)
-        sources.update(dict.fromkeys(per_encounter, materialize(records) if len(per_encounter) > 1 else records))
-    return {table.name: table.conform(sources[table]) for table in wanted}
+    tables = {table: entity_rows(table, entities[table.name], entities) for table in SOURCE_COLUMNS.keys() & wanted}
+    tables[MEDICATIONS] = inline_table(raw.sparkSession, MEDICATION_ROWS, MEDICATIONS.ddl)
+    if per_encounter:
+        keys = encounter_keys(encounters, entities, per_encounter)
+        records = encounter_records(share(keys) if len(per_encounter) > 1 else keys, per_encounter, run_time)
+        tables.update({table: table.conform(records) for table in per_encounter})
+    return {table.name: tables[table] for table in wanted}
 
 
 def export_hospital(
@@ -200,7 +244,7 @@ def _one_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def _side_by_side(spark: SparkSession, data_dir: str, *tables: Table) -> DataFrame:
     encounters = fill_gaps(read_table(spark, data_dir, "raw_encounters"))
     entities = number_entities(encounters, _entities_behind(tables))
-    return encounter_records(encounters, entities, tables, STANDARD_RUN_TIME)
+    return encounter_records(encounter_keys(encounters, entities, tables), tables, STANDARD_RUN_TIME)
 
 
 def hospital_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

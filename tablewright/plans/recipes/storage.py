@@ -11,13 +11,17 @@ from tablewright.plans.catalog.schema import FLAT_VIEW
 from tablewright.plans.deliveries.append import WARD_STAYS
 from tablewright.plans.deliveries.export import export_and_read_back
 from tablewright.plans.deliveries.feeds import read_feed
+from tablewright.plans.deliveries.ingest import RECORDS, ingest_text
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, normalize_hospital
-from tablewright.plans.hospital.schema import CORE_COLUMNS, DOCTORS, HOSPITAL, SPECIALTIES
-from tablewright.plans.sales.normalize import build_invoices, normalize_sales, read_customer_lines
+from tablewright.plans.hospital.schema import DOCTORS, HOSPITAL, SPECIALTIES
+from tablewright.plans.sales.normalize import (
+    build_invoices,
+    normalize_sales,
+    read_customer_lines,
+    stored_customer_lines,
+)
 from tablewright.plans.sales.schema import SALES
 from tablewright.schema import declare
-from tablewright.sources.csv_columns import accepted_records, columns_by_header
-from tablewright.sources.csv_records import records_in_table
 from tablewright.sources.loading import insert_rows, with_defaults
 from tablewright.sources.spark_catalog import create_catalog_tables
 from tablewright.sources.store import scratch_store
@@ -26,9 +30,8 @@ from tablewright.workspace import scratch_path
 
 
 def csv_scan_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The core columns of the delivered encounter files as text, with missing markers read as null."""
-    records = accepted_records(records_in_table(read_feed(spark, data_dir, "encounters")))
-    return columns_by_header(records, {name: name for name in CORE_COLUMNS})
+    """All columns of the delivered encounter files as text; unreadable records go to a quarantine."""
+    return ingest_text(scratch_store(spark, "encounter-text"), read_feed(spark, data_dir, "encounters"))[RECORDS]
 
 
 def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +41,10 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_set_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the five sales tables of a store in one step, and count what it then holds."""
-    store = scratch_store(spark, "sales").commit(replace=normalize_sales(read_customer_lines(spark, data_dir)))
+    """Store the sales tables without cancellations, replace all five by the full ones in one step, and count."""
+    lines = stored_customer_lines(read_table(spark, data_dir, "raw_invoice_lines"))
+    store = scratch_store(spark, "sales").commit(replace=normalize_sales(lines.where("invoice_no NOT LIKE 'C%'")))
+    store = store.commit(replace=normalize_sales(lines))
     return table_sizes(spark, {name: store[name] for name in SALES}).select("table_name", "row_count")
 
 

@@ -17,14 +17,15 @@ from tablewright.plans.deliveries.feeds import read_feed
 from tablewright.plans.sales import normalize
 from tablewright.plans.sales.schema import COUNTRIES, CUSTOMERS, INVOICES, ITEMS, PRODUCTS, SALES, SALES_FORMAT
 from tablewright.schema import Table
-from tablewright.sources.csv_columns import overlong_records
+from tablewright.sources.csv_columns import rejected_records
 from tablewright.sources.csv_records import records_in_table
 from tablewright.sources.store import Snapshot, scratch_store
+from tablewright.sources.tables import read_table
 from tablewright.workspace import materialize
 
 VOTES = "description_votes"
 MERGED_FILES = "merged_files"
-OVERLONG_RECORDS = "overlong_records"
+REJECTED_RECORDS = "rejected_records"
 
 
 def _votes(lines: DataFrame, merged: bool) -> DataFrame:
@@ -76,7 +77,7 @@ def merge_invoice_files(store: Snapshot, files: DataFrame) -> Snapshot:
             ITEMS.name: lines.withColumnRenamed("row_no", ITEMS.id),
             VOTES: votes,
             MERGED_FILES: files.select("file_no"),
-            OVERLONG_RECORDS: overlong_records(records),
+            REJECTED_RECORDS: rejected_records(records),
         },
     )
 
@@ -100,5 +101,6 @@ def product_changes(store: Snapshot) -> DataFrame:
 
 def sales_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered invoice files into the sales tables and return the resulting products."""
-    store = create_mergeable_sales(scratch_store(spark, "sales"), normalize.read_customer_lines(spark, data_dir))
+    lines = normalize.stored_customer_lines(read_table(spark, data_dir, "raw_invoice_lines"))
+    store = create_mergeable_sales(scratch_store(spark, "sales"), lines)
     return product_changes(merge_invoice_files(store, read_feed(spark, data_dir, "invoices")))

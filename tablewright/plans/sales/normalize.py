@@ -18,7 +18,7 @@ from tablewright.operators.numbering import number_in_order
 from tablewright.plans.sales.schema import COUNTRIES, CUSTOMERS, INVOICES, ITEMS, PRODUCTS
 from tablewright.schema import Table
 from tablewright.sources.tables import read_table
-from tablewright.workspace import concurrently, materialize
+from tablewright.workspace import concurrently, materialize, spread
 
 _TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "country")
 
@@ -50,7 +50,8 @@ def typed_lines(raw: DataFrame) -> DataFrame:
 
 def staged_customer_lines(staged: DataFrame) -> DataFrame:
     """The staged lines whose ``customer_id`` is a whole number, with it as that number."""
-    return drop_null_keys(computed_once(_with_customer_number(staged), "customer_id"), "customer_id")
+    named = drop_null_keys(staged, "customer_id")  # reaches the scan, which the test of the parsed number cannot
+    return drop_null_keys(computed_once(_with_customer_number(named), "customer_id"), "customer_id")
 
 
 def customer_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
@@ -61,6 +62,11 @@ def customer_lines(raw: DataFrame, exact_prices: bool = False) -> DataFrame:
     return staged_customer_lines(_typed(raw, exact_prices))
 
 
+def stored_customer_lines(raw: DataFrame) -> DataFrame:
+    """The customer lines, parsed once and stored, for jobs that derive several tables from them."""
+    return materialize(customer_lines(spread(raw, "row_no")))
+
+
 def read_customer_lines(spark: SparkSession, data_dir: str, exact_prices: bool = False) -> DataFrame:
     """The customer lines of a data folder."""
     return customer_lines(read_table(spark, data_dir, "raw_invoice_lines"), exact_prices)

@@ -8,11 +8,11 @@ SALES_FORMAT = FlatFormat("sales", data_columns("raw_invoice_lines"), encoding="
 
 STAGING = "ecommerce_raw"
 
-COUNTRIES = serial_table(
+COUNTRIES = Table(
     "countries",
     "The countries of the customers.",
-    "country_id",
-    Field("country_name", fits="varchar(100)", required=True, unique=True),
+    ("country_id",),
+    (Field("country_id", "bigint"), Field("country_name", fits="varchar(100)", required=True, unique=True)),
 )
 CUSTOMERS = Table(
     "customers",

@@ -4,7 +4,7 @@ Spark does not enforce constraints on files, so they are stated here once and dr
 quarantining and cascading.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ class Field:
         check: a SQL condition that no row may make false.
         parent: the table whose key this column refers to.
         cascade: whether deleting the parent deletes this row; otherwise this row blocks the delete.
+        follows_key: whether a database passes a change of the parent's key on to this row.
         default: a SQL expression for rows that are appended without this column.
     """
 
@@ -34,19 +35,26 @@ class Field:
     check: str | None = None
     parent: str | None = None
     cascade: bool = False
+    follows_key: bool = False
     default: str | None = None
     comment: str | None = None
 
 
 @dataclass(frozen=True)
 class Table:
-    """One table. With ``serial``, rows that are appended without the key get the next free numbers."""
+    """One table.
+
+    Attributes:
+        serial: whether rows that are appended without the key get the next free numbers.
+        joint_parents: the tables whose composite keys this one refers to, by columns of the same names.
+    """
 
     name: str
     comment: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     serial: bool = False
+    joint_parents: tuple[str, ...] = ()
 
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
@@ -65,6 +73,11 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def parents(self) -> list[str]:
+        """The tables that this one refers to."""
+        return [*(field.parent for field in self.foreign_keys), *self.joint_parents]
+
     @property
     def ddl(self) -> str:
         """The columns as a Spark schema string."""
@@ -86,13 +99,23 @@ def serial_table(name: str, comment: str, id_column: str, *fields: Field) -> Tab
     return Table(name, comment, (id_column,), (Field(id_column, "bigint"), *fields), serial=True)
 
 
+def derived_table(
+    name: str, comment: str, key: Sequence[str], types: Mapping[str, str], earlier: Iterable[Table]
+) -> Table:
+    """A table of the given columns that refers to each of the ``earlier`` tables whose whole key it holds."""
+    held = {table.key: table.name for table in earlier if set(table.key) <= types.keys()}
+    fields = tuple(Field(column, kind, parent=held.get((column,))) for column, kind in types.items())
+    joint = tuple(parent for columns, parent in held.items() if len(columns) > 1)
+    return Table(name, comment, tuple(key), fields, joint_parents=joint)
+
+
 def declare(*tables: Table) -> dict[str, Table]:
     """A schema by table name. Parents must come before their children, which makes this the load order."""
     schema: dict[str, Table] = {}
     for table in tables:
-        for field in table.foreign_keys:
-            if field.parent not in schema:
-                raise ValueError(f"{table.name} is declared before its parent {field.parent}")
+        for parent in table.parents:
+            if parent not in schema:
+                raise ValueError(f"{table.name} is declared before its parent {parent}")
         schema[table.name] = table
     return schema
 
@@ -101,7 +124,7 @@ def generations(schema: Schema) -> list[list[Table]]:
     """The tables in groups that refer only to earlier groups, so that each can be loaded in parallel."""
     depth: dict[str, int] = {}
     for table in schema.values():
-        depth[table.name] = max((depth[field.parent] + 1 for field in table.foreign_keys), default=0)
+        depth[table.name] = max((depth[parent] + 1 for parent in table.parents), default=0)
     return [
         [table for table in schema.values() if depth[table.name] == level]
         for level in sorted(set(depth.values()))

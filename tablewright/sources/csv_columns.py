@@ -18,6 +18,7 @@ MISSING_MARKERS = (
 ONLY_EMPTY = ("",)
 
 _RECORD_KEY = ("file_no", "record_no")
+_SOUND = "defect IS NULL AND size(fields) <= size(header)"
 
 
 def _field_sql(name: str) -> str:
@@ -29,13 +30,14 @@ def _value_sql(field: str, missing: Sequence[str]) -> str:
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
-    """The data records that have no more fields than their header."""
-    return records.where("record_no > 0 AND size(fields) <= size(header)")
+    """The undamaged data records that have no more fields than their header."""
+    return records.where(f"record_no > 0 AND {_SOUND}")
 
 
-def overlong_records(records: DataFrame) -> DataFrame:
-    """The records that have more fields than their header, with their file and record number."""
-    return records.where("size(fields) > size(header)").select(*_RECORD_KEY, "fields")
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The damaged and the over-long records, with their file, their number and the ``reason``."""
+    reason = "coalesce('broken ' || defect, 'more fields than the header') AS reason"
+    return records.where(f"NOT ({_SOUND})").selectExpr(*_RECORD_KEY, reason, "fields")
 
 
 def field_named(header: str, missing: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -84,7 +86,7 @@ def infer_types(records: DataFrame) -> DataFrame:
     """
     # Only the first of two equal header names counts, as in ``field_named``.
     cells = (
-        records.where("size(fields) <= size(header)")
+        records.where(f"record_no = 0 OR {_SOUND}")
         .selectExpr("record_no", "header", "posexplode(fields) AS (place, field)")
         .where("array_position(header, header[place]) = place + 1")
         .selectExpr(
@@ -114,6 +116,9 @@ def inferred_table(records: DataFrame, inferred: DataFrame, max_columns: int = 1
     """The accepted records in the types from ``infer_types``; columns that a file lacks are null.
 
     Header names that are empty, or that Spark would take for another column, get a numbered suffix.
+
+    Raises:
+        InputError: if there are more than ``max_columns`` names, as when the files have no headers.
     """
     columns = inferred.orderBy("first_place", "column_name").take(max_columns + 1)
     if len(columns) > max_columns:
@@ -126,3 +131,10 @@ def inferred_table(records: DataFrame, inferred: DataFrame, max_columns: int = 1
         taken.add(name.lower())
         headers[name], types[name] = header, data_type
     return with_types(columns_by_header(accepted_records(records), headers), types)
+
+
+def text_table(records: DataFrame) -> DataFrame:
+    """The accepted records with every column of any header as text, named as by ``inferred_table``."""
+    names = records.where("record_no = 0").selectExpr("posexplode(header) AS (place, column_name)")
+    typed = names.groupBy("column_name", F.lit("string")).agg(F.min("place").alias("first_place"))
+    return inferred_table(records, typed)

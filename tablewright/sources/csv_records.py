@@ -5,16 +5,18 @@ gives a whole file to one task as soon as quoted fields may hold line feeds. Del
 these, so they are cut here with regular expressions inside the JVM.
 
 The dialect: commas, LF or CRLF, double quotes around fields that need them, inner quotes doubled, and no
-backslash escapes. A byte-order mark and empty lines are ignored. Both readers return these columns:
+backslash escapes. A quote inside an unquoted field, as in ``9" PLATE``, is text. A byte-order mark and empty
+lines are ignored. Both readers return these columns:
 
 ``file_no``    the file.
 ``record_no``  0 for the header, then from 1.
 ``header``     the file's header names.
 ``fields``     the record's fields, unquoted and otherwise as written.
-``defect``     ``encoding`` or ``quoting`` if the record is damaged, else null.
+``defect``     ``encoding`` for invalid bytes, ``quoting`` for a quoted field that does not end properly, else null.
 """
 
 import codecs
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +30,23 @@ from tablewright.operators.sequences import asof_join
 from tablewright.sources.filesystem import Location
 from tablewright.workspace import estimated_bytes, materialize
 
+log = logging.getLogger(__name__)
+
+CSV_FILES = "*.[cC][sS][vV]{,.gz,.bz2,.zst,.lz4,.snappy,.deflate}"
+# A record is put together by one task, so one with more lines fails the read.
+MAX_RECORD_LINES = 1_000_000
+
 _CONTENT = '(?:[^"]++|"")*+'
 _QUOTED = f'"{_CONTENT}"'
 _FIELD = f'(?:{_QUOTED}|[^",]*+)'
+_READABLE_FIELD = f'(?:{_QUOTED}|(?!")[^,]*+)'
 _LOOSE_FIELD = rf"(?:{_QUOTED})?+[^,\n]*+"
 _RECORD = rf"(?!\r?(?:\n|\z)){_LOOSE_FIELD}(?:,{_LOOSE_FIELD})*+"
-_WELL_QUOTED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-_OPENS_FIELD = rf'^(?:{_FIELD},)*+"{_CONTENT}\z'
-_CLOSES_FIELD = rf'^{_CONTENT}"(?:,{_FIELD})*+\r?\z'
-_MAX_RECORD_LINES = 1_000_000
+_READABLE = rf"^{_READABLE_FIELD}(?:,{_READABLE_FIELD})*+\z"
+# A line without stray quotes, whose last field may go on in the next line.
+_REGULAR = rf'^(?:{_FIELD},)*+(?:{_FIELD}\r?|"{_CONTENT})\z'
+_ENDS_IN_QUOTES = rf'^(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"{_CONTENT}\z'
+_NOT_EMPTY = r"text NOT IN ('', '\r')"
 _SMALL_TABLE_BYTES = 1 << 20
 _MAX_CELL_BYTES = 2 << 30
 
@@ -80,8 +90,8 @@ def _fields_sql(record: str) -> str:
 
 def _split_fields(records: DataFrame) -> DataFrame:
     defect = f"""
-        CASE WHEN NOT decodable THEN 'encoding'
-             WHEN contains(text, '"') AND NOT text RLIKE r'{_WELL_QUOTED}' THEN 'quoting'
+        CASE WHEN NOT decodable AND contains(text, '\N{REPLACEMENT CHARACTER}') THEN 'encoding'
+             WHEN contains(text, '"') AND NOT text RLIKE r'{_READABLE}' THEN 'quoting'
         END"""
     split = records.withColumn("text", F.expr(_chomp_sql("text"))).selectExpr(
         "file_no",
@@ -113,12 +123,14 @@ def records_in_table(files: DataFrame, encoding: str = "utf-8") -> DataFrame:
     return _split_fields(records)
 
 
-def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+def _read_lines(spark: SparkSession, path: str, encoding: str, pattern: str) -> DataFrame:
     """Every line with its ``path`` and a ``line_no`` that runs on through all files."""
     location = Location(spark, path).require("CSV input")
     reader = spark.read.option("lineSep", "\n")
     if not location.is_file():
-        reader = reader.option("pathGlobFilter", "*.[cC][sS][vV]*")
+        reader = reader.option("pathGlobFilter", pattern)
+        if (skipped := location.count("[!._]*") - location.count(pattern)) > 0:
+            log.warning("skipping %d entries of %s that do not match %s", skipped, location.path, pattern)
     scan = reader.text(location.path)
     if scan.where(r"value NOT IN ('', '\r')").isEmpty():
         raise InputError(f"no CSV content found at {location.path}")
@@ -131,52 +143,54 @@ def _read_lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
 
 
 def _pair_off(edges: DataFrame) -> DataFrame:
-    """Pair each odd-numbered edge with the next; the span is ``sound`` if they open and close one field."""
-    sound = (
-        "count(*) = 2 AND min(path) = max(path) AND min_by(opens, line_no) AND max_by(closes, line_no) "
-        f"AND max(line_no) - min(line_no) < {_MAX_RECORD_LINES}"
-    )
+    """Pair each odd-numbered edge with the next; the span is ``sound`` if they open and close a field of one file."""
+    sound = "count(*) = 2 AND min(path) = max(path) AND min_by(opens, line_no) AND max_by(closes, line_no)"
     return materialize(
-        edges.groupBy(F.expr("(edge_no + 1) DIV 2 AS span_no")).agg(
+        number_sorted(edges, "line_no", "edge_no")
+        .groupBy(F.expr("(edge_no + 1) DIV 2 AS span_no"))
+        .agg(
             F.min("line_no").alias("first_line_no"),
             F.max("line_no").alias("last_line_no"),
             F.min_by("path", "line_no").alias("path"),
             F.expr(sound).alias("sound"),
+            F.bool_and("regular").alias("regular"),
         )
     )
 
 
-def _without_strays(edges: DataFrame) -> DataFrame:
-    """Drop the edges that only look as if they closed a field, like ``PLATTER 9"``, and renumber the rest.
+def _true_edges(possible: DataFrame) -> DataFrame:
+    """The lines that do open or close a field, among those that would if it were closed or open before them.
 
-    An edge that can only open or only close settles whether a field is open. Every later one flips that.
+    A line that can only open or only close settles whether a field is open. Every later one flips that.
     """
-    edges = edges.withColumn("everywhere", F.lit(0))
+    edges = number_sorted(possible, "line_no", "edge_no").withColumn("everywhere", F.lit(0))
     settling = edges.where("opens <> closes").withColumn("edge_no", F.expr("edge_no + 1"))
     settled = asof_join(edges, settling, "everywhere", "edge_no", "line_no", "prior")
     inside = "(coalesce(int(prior.opens) - prior.edge_no, -1) + edge_no) % 2 = 1"
-    real = settled.where(f"opens OR {inside}").select("path", "line_no", "opens", "closes")
-    return number_sorted(real, "line_no", "edge_no")
+    return settled.where(f"IF({inside}, closes, opens)").select(*possible.columns)
 
 
 def _multi_line_spans(lines: DataFrame) -> DataFrame:
     """The first and last line of each record that has a line feed in a quoted field.
 
-    Exactly those two lines, the record's edges, hold an odd number of quotes, so such lines pair off in order.
-    A line whose odd quote can neither open nor close a field, as in ``9" PLATTER``, is an ordinary record.
+    Without stray quotes, exactly those two lines, the record's edges, hold an odd number of quotes, so such lines
+    pair off in order. Otherwise every line with a quote has to be considered.
     """
-    odd = lines.where("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
-    roles = odd.selectExpr(
-        "path", "line_no", f"text RLIKE r'{_OPENS_FIELD}' AS opens", f"text RLIKE r'{_CLOSES_FIELD}' AS closes"
+    continued = """concat('"', text)"""
+    quoted = lines.where("""contains(text, '"')""").selectExpr(
+        "path",
+        "line_no",
+        """(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1 AS odd""",
+        f"text RLIKE r'{_REGULAR}' OR {continued} RLIKE r'{_REGULAR}' AS regular",
+        f"text RLIKE r'{_ENDS_IN_QUOTES}' AS opens",
+        f"NOT {continued} RLIKE r'{_ENDS_IN_QUOTES}' AS closes",
     )
-    edges = number_sorted(roles.where("opens OR closes"), "line_no", "edge_no")
-    spans = _pair_off(edges)
-    if spans.where("NOT sound").isEmpty():
+    spans = _pair_off(quoted.where("odd OR NOT regular"))
+    if spans.where("NOT (sound AND regular)").isEmpty():
         return spans
-    spans = _pair_off(_without_strays(edges))
-    if first := spans.where("NOT sound").orderBy("span_no").first():
-        raise InputError(f"unbalanced quotes in {first.path}")
-    return spans
+    if quoted.where("opens").isEmpty():
+        return spans.limit(0)
+    return _pair_off(_true_edges(quoted.where("opens OR closes")))
 
 
 def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
@@ -193,27 +207,59 @@ def _join_lines(lines: DataFrame, spans: DataFrame) -> DataFrame:
     return lines.join(members, "line_no", "left_anti").unionByName(joined)
 
 
-def records_in_files(spark: SparkSession, path: str, encoding: str = "utf-8", per_file: bool = True) -> DataFrame:
+def _whole_records(lines: DataFrame) -> tuple[DataFrame, InputError | None]:
+    """The records up to the first that cannot be put together, and what is wrong with that one."""
+    spans, problem = _multi_line_spans(lines), None
+    if spans.isEmpty():
+        return lines.drop("path").where(_NOT_EMPTY), None
+    unusable = spans.where(f"NOT sound OR last_line_no - first_line_no >= {MAX_RECORD_LINES}")
+    if first := unusable.orderBy("span_no").first():
+        fault = f"a record of more than {MAX_RECORD_LINES} lines" if first.sound else "unbalanced quotes"
+        problem = InputError(f"{fault} in {first.path}")
+        lines, spans = lines.where(f"line_no < {first.first_line_no}"), spans.where(f"span_no < {first.span_no}")
+    return materialize(_join_lines(lines.drop("path"), spans).where(_NOT_EMPTY)), problem
+
+
+def _leading_records(lines: DataFrame, at_least: int | None) -> DataFrame:
+    """All records, or enough of the first, found by parsing ever longer stretches of the lines."""
+    if at_least is None:
+        records, problem = _whole_records(lines)
+    else:
+        line_count, stretch = lines.count(), 0
+        while stretch < line_count:
+            stretch = max(4 * stretch, 2 * at_least + 2)
+            records, problem = _whole_records(lines.where(f"line_no <= {stretch}"))
+            if records.selectExpr("count(*) - count(DISTINCT file_no)").first()[0] >= max(at_least, 1):
+                return records
+    if problem:
+        raise problem
+    return records
+
+
+def records_in_files(
+    spark: SparkSession,
+    path: str,
+    encoding: str = "utf-8",
+    per_file: bool = True,
+    at_least: int | None = None,
+    pattern: str = CSV_FILES,
+) -> DataFrame:
     """The records of one CSV file or a folder of them. Files of any size are read in parallel splits.
 
-    Files are numbered from 1 by name. Without ``per_file``, ``record_no`` rises through all files and has
-    gaps, which still orders the records and saves a shuffle; headers keep number 0.
+    Args:
+        per_file: files are numbered from 1 by name. Without this, ``record_no`` rises through all files and has
+            gaps, which still orders the records and saves a shuffle; headers keep number 0.
+        at_least: stop parsing somewhere after this many data records, so that later ones cannot fail the read.
+        pattern: a glob for the files to read in a folder. A warning tells how many entries it skips.
 
     Raises:
-        InputError: if there is no CSV file, or a quoted field is never closed.
+        InputError: if there is no CSV file, a quoted field is never closed, or a record has too many lines.
     """
-    lines = _read_lines(spark, path, encoding)
-    spans = _multi_line_spans(lines)
-    any_spans = not spans.isEmpty()
-    records = _join_lines(lines.drop("path"), spans) if any_spans else lines.drop("path")
-    records = records.where(r"text NOT IN ('', '\r')")
+    records = _leading_records(_read_lines(spark, path, encoding, pattern), at_least)
     if per_file:
-        records = number_in_order(records, "line_no", "number").drop("line_no")
+        records = materialize(number_in_order(records, "line_no", "number").drop("line_no"))
     else:
         records = records.withColumnRenamed("line_no", "number")
-    # What follows reads the records three times. Unless they were shuffled, the stored lines serve as well.
-    if any_spans or per_file:
-        records = materialize(records)
 
     first_numbers = records.groupBy("file_no").agg(F.min("number").alias("number"))
     headers = records.join(first_numbers, ["file_no", "number"]).selectExpr(

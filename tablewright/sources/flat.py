@@ -53,20 +53,25 @@ class FlatFormat:
         get theirs from their place in the files.
 
         Raises:
-            InputError: if the source or one of its columns is missing, or a CSV record cannot be read.
+            InputError: if the source or one of its columns is missing, or a CSV record within the limit
+                cannot be read.
         """
-        rows = source if isinstance(source, DataFrame) else self._read_path(spark, str(source))
-        require_columns(rows.columns, ["row_no", *self.types], f"the {self.name} input")
-        rows = rows.select("row_no", *self.types)
-        return rows if limit is None else head_rows(rows, "row_no", limit)
+        if not isinstance(source, DataFrame):
+            location = Location(spark, source).require(f"{self.name} input")
+            if not (location.path.endswith(".parquet") or location.last_name("*.parquet")):
+                return self._read_csv(spark, location.path, limit)
+            source = read_parquet(spark, location.path)
+        require_columns(source.columns, ["row_no", *self.types], f"the {self.name} input")
+        rows = source.select("row_no", *self.types)
+        return rows if limit is None else materialize(head_rows(rows, "row_no", limit))
 
-    def _read_path(self, spark: SparkSession, path: str) -> DataFrame:
-        location = Location(spark, path).require(f"{self.name} input")
-        if location.path.endswith(".parquet") or location.last_name("*.parquet"):
-            return read_parquet(spark, path)
-        records = records_in_files(spark, path, self.encoding, per_file=False)
+    def _read_csv(self, spark: SparkSession, path: str, limit: int | None) -> DataFrame:
+        records = records_in_files(spark, path, self.encoding, per_file=False, at_least=limit)
+        if limit is not None:
+            head = head_rows(records.where("record_no > 0"), "record_no", limit)
+            records = materialize(records.where("record_no = 0").unionByName(head))
         self._check(records, path)
-        return materialize(self.from_records(records).withColumnRenamed("record_no", "row_no"))
+        return materialize(self.from_records(records).drop("file_no").withColumnRenamed("record_no", "row_no"))
 
     def _check(self, records: DataFrame, path: str) -> None:
         """Fail on the first header or record that does not fit, rather than lose its data silently."""
@@ -80,6 +85,7 @@ class FlatFormat:
         problem = (
             F.when(F.expr("record_no = 0"), header_problem)
             .when(F.expr("defect = 'encoding'"), f"is not valid {self.encoding}")
+            .when(F.expr("defect = 'quoting'"), "has a quoted field that does not end properly")
             .when(F.expr("size(fields) > size(header)"), "has a record with more fields than its header")
         )
         problems = records.select("record_no", problem.alias("problem")).where("problem IS NOT NULL")

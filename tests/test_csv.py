@@ -1,6 +1,7 @@
 """Reading and writing CSV, against Python's own CSV module. The damaged files are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 import re
@@ -17,6 +18,7 @@ from tablewright.plans.catalog.schema import CATALOG_FORMAT
 from tablewright.plans.deliveries import ingest
 from tablewright.plans.deliveries.append import WARD_STAYS, append_by_header, append_files, file_log
 from tablewright.plans.deliveries.export import export_and_read_back
+from tablewright.plans.deliveries.feeds import read_feed
 from tablewright.plans.hospital.schema import CORE_COLUMNS, HOSPITAL_FORMAT
 from tablewright.plans.recipes.storage import csv_scan_text
 from tablewright.plans.sales.schema import SALES_FORMAT
@@ -78,6 +80,7 @@ def test_records_match_pythons_reader(spark, configure, tmp_path, held_in):
 
 def test_quotes_inside_unquoted_fields_are_text_and_do_not_swallow_lines(spark, tmp_path):
     lines = ['1,PLATTER 9"', '9" PLATTER,2', 'A 7",3', '4,"two\nlines"', '"\n",5', '6,"\nx\n"', '7,"a,b"']
+    lines += ['9" PLATE,"two\nlines"', 'PLATE 9","two\n""\nlines"', '"two\nlines",9" PLATE', '"a\nb",8","c\nd"']
     content = "\n".join(["a,b", *lines, *random.Random(4).choices(lines, k=200)]).encode()
     (tmp_path / "strays.csv").write_bytes(content)
     table = inline_table(spark, [(1, content)], "file_no bigint, file_bytes binary")
@@ -124,13 +127,20 @@ def test_invoice_files_go_by_position(spark, dirty_dir):
     assert bag(ingest.sales_csv_ingest(spark, dirty_dir)) == bag(expected)
 
 
-def test_encounter_files_as_text(spark, dirty_dir):
+def test_encounter_files_as_text_account_for_every_column_and_record(spark, dirty_dir, tmp_path):
+    files = [
+        parse_csv(file["file_bytes"]) for file in read_rows(dirty_dir, "csv_files") if file["feed"] == "encounters"
+    ]
+    found = csv_scan_text(spark, dirty_dir)
     expected = [
-        (file, record, *map(dict(zip(header, values)).get, CORE_COLUMNS))
+        (file, record, *map(dict(zip(header, values)).get, found.columns[2:]))
         for file, record, header, values in _feed(dirty_dir, "encounters")
     ]
+    store = ingest.ingest_text(open_store(spark, tmp_path), read_feed(spark, dirty_dir, "encounters"))
 
-    assert bag(csv_scan_text(spark, dirty_dir)) == bag(expected)
+    assert set(found.columns[2:]) == {name for header, *_ in files for name in header}
+    assert bag(found) == bag(expected)
+    assert len(expected) + store[ingest.QUARANTINE].count() == sum(len(records) for _, *records in files)
 
 
 def _first_fitting_type(values):
@@ -168,13 +178,28 @@ def test_header_names_that_spark_would_confuse_get_a_suffix(spark, tmp_path):
     assert records.first().asDict() == {"file_no": 1, "record_no": 1, "a": 1, "A_2": 2, "_2": 3, "file_no_2": 4}
 
 
-def test_a_folder_is_ingested_with_overlong_records_quarantined(spark, tmp_path):
+def test_a_folder_is_ingested_without_other_files_and_with_bad_records_quarantined(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_bytes(b'1,2,3,4,5,6,7,8\r\n\r\n,,,,,,,,\r\n007,N/A,\xa3 9" PLATTER')
+    (tmp_path / "b.CSV.gz").write_bytes(gzip.compress(b'1,2,3,4,5,6,7,8\n"quoted"junk\n008'))
+    (tmp_path / "a.csv.bak").write_text("a\nstale")
     (tmp_path / "notes.txt").write_text("not a delivery")
     store = ingest.ingest_files(open_store(spark, tmp_path / "store"), str(tmp_path), SALES_FORMAT, "latin-1")
 
-    assert bag(store[ingest.RECORDS]) == bag([(1, 2, "007", None, '£ 9" PLATTER', *[None] * 5)])
-    assert bag(store[ingest.QUARANTINE].drop("fields")) == bag([(1, 1)])
+    assert bag(store[ingest.RECORDS]) == bag(
+        [(1, 2, "007", None, '£ 9" PLATTER', *[None] * 5), (2, 2, "008", *[None] * 7)]
+    )
+    assert bag(store[ingest.QUARANTINE].drop("fields")) == bag(
+        [(1, 1, "more fields than the header"), (2, 1, "broken quoting")]
+    )
+    assert "skipping 2 entries" in caplog.text
+
+
+def test_a_row_limit_is_not_failed_by_later_records(spark, tmp_path):
+    (tmp_path / "lines.csv").write_bytes(b'a,b,c,d,e,f,g,h\n"1' + b"\n" * 9 + b'"\n2\n,,,,,,,,,\n"never closed\n')
+
+    head = SALES_FORMAT.read(spark, str(tmp_path), limit=2)
+
+    assert bag(head.select("invoice_no")) == bag([("1" + "\n" * 9,), ("2",)])
 
 
 def _stays_in(content):
@@ -240,6 +265,7 @@ def test_an_export_replaces_the_earlier_one_only_when_finished_and_touches_nothi
 
     assert export_and_read_back(spark.range(1), str(tmp_path), "t").count() == current_rows() == 1
     assert (tmp_path / "thesis.txt").read_text() == "keep me"
+    assert read_csv(spark, str(tmp_path / (tmp_path / "_CURRENT").read_text() / "t")).count() == 1
 
 
 def test_a_flat_csv_source_equals_its_table(spark, sample_dir, tmp_path):
@@ -263,6 +289,7 @@ def test_a_flat_csv_source_equals_its_table(spark, sample_dir, tmp_path):
         (SALES_FORMAT, b"a,b\n1,2\n", "does not have 8 columns"),
         (SALES_FORMAT, b"a,b,c,d,e,f,g,h\n\n,,,,,,,,\n", "more fields than its header at line 3"),
         (SALES_FORMAT, b'a,b,c,d,e,f,g,h\n1,"never closed\n2,3\n', "unbalanced quotes"),
+        (SALES_FORMAT, b'a,b,c,d,e,f,g,h\n1,"closed"early\n', "does not end properly at line 2"),
         (HOSPITAL_FORMAT, ",".join(CORE_COLUMNS).encode() + b"\n\xff\n", "not valid utf-8"),
     ],
 )

@@ -33,6 +33,7 @@ def test_a_table_reads_only_the_columns_it_needs(spark, sample_dir):
     plan = physical_plan(sales_products(spark, sample_dir))
 
     assert "ReadSchema: struct<stock_code:string,description:string,customer_id:string>" in plan
+    assert "PushedFilters: [IsNotNull(customer_id)" in plan
 
 
 def test_insert_statements_have_the_exact_shape(spark, dirty_dir):
