@@ -64,16 +64,15 @@ def register_flat_view(tables: Tables) -> DataFrame:
     return view
 
 
-def create_flat_view(spark: SparkSession, database: str) -> DataFrame:
-    """Define ``v_titulos_planos`` beside the catalog tables of a Spark database, for all sessions to use."""
+def flat_view_query(database: str) -> str:
+    """``v_titulos_planos`` in Spark SQL, over the catalog tables of a Spark database."""
     prefix = identifier(database)
     entries = " UNION ALL ".join(
         f"""SELECT id_titulo, '{role.kind}' AS kind, {natural_key(role.members).name} AS member_name
             FROM {prefix}.{role.bridge.name} JOIN {prefix}.{role.members.name} USING ({role.members.id})"""
         for role in ROLES
     )
-    spark.sql(f"""
-        CREATE OR REPLACE VIEW {prefix}.{FLAT_VIEW} COMMENT 'One flat row per title.' AS
+    return f"""
         WITH per_kind AS (SELECT id_titulo, kind, {_NAMES} FROM ({entries}) GROUP BY id_titulo, kind),
              lists AS (SELECT id_titulo, {", ".join(_LISTS)} FROM per_kind GROUP BY id_titulo)
         SELECT show_id, nombre_tipo AS type, titulo AS title, director, `cast`, country, fecha_agregado,
@@ -82,8 +81,30 @@ def create_flat_view(spark: SparkSession, database: str) -> DataFrame:
         FROM {prefix}.titulos
         JOIN {prefix}.cat_tipos_contenido USING (id_tipo)
         LEFT JOIN {prefix}.cat_clasificaciones USING (id_clasificacion)
-        LEFT JOIN lists USING (id_titulo)""")
-    return spark.table(f"{prefix}.{FLAT_VIEW}")
+        LEFT JOIN lists USING (id_titulo)"""
+
+
+def flat_view_postgres_query() -> str:
+    """``v_titulos_planos`` for PostgreSQL, where each list is a subquery that follows the bridge's primary key."""
+
+    def listed(role: Role) -> str:
+        name = natural_key(role.members).name
+        return f"""(SELECT string_agg({name}, ', ' ORDER BY {name} COLLATE "C")
+        FROM {role.bridge.name} AS bridge JOIN {role.members.name} USING ({role.members.id})
+        WHERE bridge.id_titulo = titulos.id_titulo)"""
+
+    director, cast, country, genres = map(listed, ROLES)
+    return f"""SELECT show_id, nombre_tipo AS type, titulo AS title,
+    {director} AS director,
+    {cast} AS "cast",
+    {country} AS country,
+    fecha_agregado, anio_estreno AS release_year, codigo AS rating,
+    duracion_valor || ' ' || duracion_unidad AS duration,
+    {genres} AS listed_in,
+    titulos.descripcion AS description
+FROM titulos
+JOIN cat_tipos_contenido USING (id_tipo)
+LEFT JOIN cat_clasificaciones USING (id_clasificacion)"""
 
 
 def _tables_to_flatten(raw: DataFrame) -> Tables:

@@ -1,7 +1,6 @@
 """Loading rows and CSV tables into the declared tables of a store."""
 
 import logging
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -94,18 +93,15 @@ def _read_typed(spark: SparkSession, folder: Location, table: Table, after: int)
     return with_defaults(text.select(*(_strictly_typed(table, name).alias(name) for name in text.columns)), table)
 
 
-def load_csv_tables(
-    store: Snapshot, folder: str, schema: Schema, append: bool = False, also: Mapping[str, DataFrame] | None = None
-) -> Snapshot:
-    """Load a folder of CSV tables into a store, all or nothing, parents first.
+def stage_csv_tables(store: Snapshot, folder: str, schema: Schema, append: bool = False) -> Snapshot:
+    """A draft of the store with a folder of CSV tables loaded, parents first, that keeps every constraint.
 
     Each table is ``<name>.csv`` or a folder ``<name>`` of parts; a missing one is skipped with a warning.
     Columns go by header name, empty fields are null, omitted columns get their defaults, and an omitted
-    serial id is generated in file order. Every constraint is checked before anything is published.
+    serial id is generated in file order.
 
     Args:
         append: keep the rows that the tables already have, instead of recreating them.
-        also: further tables, such as a quarantine, to publish in the same step.
 
     Raises:
         InputError: if the folder is missing or a header does not fit its table.
@@ -120,4 +116,9 @@ def load_csv_tables(
     tables = concurrently(spark, {name: partial(read, table) for name, table in schema.items()})
     draft = store.stage_schema(tables, schema, append)
     verify(spark, draft, schema)
-    return draft.commit(replace=also)
+    return draft
+
+
+def load_csv_tables(store: Snapshot, folder: str, schema: Schema, append: bool = False) -> Snapshot:
+    """Publish what ``stage_csv_tables`` stages, all or nothing."""
+    return stage_csv_tables(store, folder, schema, append).publish()

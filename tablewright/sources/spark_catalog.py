@@ -1,39 +1,100 @@
-"""Making stored tables available to SQL users under their names."""
+"""Making stored tables available to SQL users under their names.
+
+Spark's catalog has no transactions. So all names are checked first, existing tables are re-pointed rather than
+dropped, and every step registers how to undo it. The tables are external, so no step removes any data.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tablewright.errors import PublishError
 from tablewright.functions.text import identifier, string_literal
-from tablewright.schema import Field, Schema, Tables
+from tablewright.schema import Field, Schema, Table, Tables
 from tablewright.sources.filesystem import Location
 from tablewright.sources.store import Snapshot
 
 
+def qualified_name(database: str, name: str) -> str:
+    """A table or view of a database, quoted for Spark SQL."""
+    return f"{identifier(database)}.{identifier(name)}"
+
+
 def _column_definition(field: Field) -> str:
     comment = f" COMMENT {string_literal(field.comment)}" if field.comment else ""
     return f"{identifier(field.name)} {field.type}{comment}"
 
 
-def create_catalog_tables(store: Snapshot, schema: Schema, database: str) -> Tables:
-    """Drop and create typed, commented tables in a Spark database, pointing at a published snapshot.
+def _has_columns(table: Table, columns: StructType) -> bool:
+    found = [(each.name, each.dataType.simpleString(), each.metadata.get("comment")) for each in columns]
+    return found == [(field.name, field.type, field.comment) for field in table.fields]
+
+
+def _point_table(spark: SparkSession, name: str, table: Table, folder: str, exists: bool, undo: ExitStack) -> None:
+    location = string_literal(Location(spark, folder).uri)
+    if exists:
+        details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+        same_kind = (details["Provider"], details.get("Comment")) == ("parquet", table.comment)
+        if same_kind and _has_columns(table, spark.table(name).schema):
+            undo.callback(spark.sql, f"ALTER TABLE {name} SET LOCATION {string_literal(details['Location'])}")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+        undo.callback(spark.sql, spark.sql(f"SHOW CREATE TABLE {name}").first()[0])
+    undo.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(
+        f"CREATE TABLE {name} ({', '.join(map(_column_definition, table.fields))}) USING parquet "
+        f"COMMENT {string_literal(table.comment)} LOCATION {location}"
+    )
+
 
-    The tables are external, so dropping them removes no data; a managed table of the same name is left
-    alone and fails the call. A table that the store holds in several folders is first rewritten into one.
+def _define_view(spark: SparkSession, name: str, query: str, exists: bool, undo: ExitStack) -> None:
+    if exists:
+        undo.callback(spark.sql, spark.sql(f"SHOW CREATE TABLE {name}").first()[0])
+    undo.callback(spark.sql, f"DROP VIEW IF EXISTS {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def _existing_names(spark: SparkSession, database: str, kinds: Mapping[str, str]) -> set[str]:
+    existing = {name for name in kinds if spark.catalog.tableExists(qualified_name(database, name))}
+    for name in sorted(existing):
+        if (found := spark.catalog.getTable(qualified_name(database, name)).tableType) != kinds[name]:
+            raise PublishError(f"refusing to drop {database}.{name}: its type is {found}, not {kinds[name]}")
+    return existing
+
+
+@contextmanager
+def registered(
+    store: Snapshot, schema: Schema, database: str, views: Mapping[str, str] | None = None
+) -> Iterator[Tables]:
+    """Point typed, commented tables of a Spark database at a snapshot or draft, and define ``views`` over them.
+
+    If that fails, or the block does, the database is put back as it was. Publishing a draft inside the block thus
+    changes both the store and the database, or neither. Each table must lie in a single folder.
+
+    Raises:
+        PublishError: if a name is taken by something else, such as a managed table, which is left alone.
     """
-    spark = store.spark
-    names = {name: f"{identifier(database)}.{identifier(name)}" for name in schema}
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
-    existing = [name for name in names.values() if spark.catalog.tableExists(name)]
-    for name in existing:
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise PublishError(f"refusing to drop {name}: it is not an external table")
-
-    if scattered := {name: store[name] for name in schema if len(store.folders(name)) > 1}:
-        store = store.commit(replace=scattered)
-    for name in reversed(existing):
-        spark.sql(f"DROP TABLE {name}")
-    for name, table in schema.items():
-        (folder,) = store.folders(name)
-        spark.sql(
-            f"CREATE TABLE {names[name]} ({', '.join(map(_column_definition, table.fields))}) USING parquet "
-            f"COMMENT {string_literal(table.comment)} LOCATION {string_literal(Location(spark, folder).uri)}"
-        )
-    return {name: spark.table(qualified) for name, qualified in names.items()}
+    spark, views = store.spark, views or {}
+    existing = _existing_names(spark, database, dict.fromkeys(schema, "EXTERNAL") | dict.fromkeys(views, "VIEW"))
+    with ExitStack() as undo:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+        for name, table in schema.items():
+            (folder,) = store.folders(name)
+            _point_table(spark, qualified_name(database, name), table, folder, name in existing, undo)
+        for name, query in views.items():
+            _define_view(spark, qualified_name(database, name), query, name in existing, undo)
+        yield {name: spark.table(qualified_name(database, name)) for name in [*schema, *views]}
+        undo.pop_all()
+
+
+def create_catalog_tables(store: Snapshot, schema: Schema, database: str) -> Tables:
+    """Register a published snapshot's tables. One that lies in several folders is first rewritten into one."""
+    scattered = {name: store[name] for name in schema if len(store.folders(name)) > 1}
+    draft = store.stage(replace=scattered)
+    with registered(draft, schema, database) as tables:
+        if scattered:
+            draft.publish()
+    return tables

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tablewright.errors import PublishError
 from tablewright.operators.integrity import verify
 from tablewright.plans.catalog import edits
 from tablewright.plans.catalog.duplicates import person_name_variants
@@ -66,6 +67,17 @@ def test_a_load_explains_its_quarantine_and_stamps_one_load_time(spark, tmp_path
     assert (view.dtypes, bag(view)) == (spark.table(FLAT_VIEW).dtypes, bag(spark.table(FLAT_VIEW)))
 
 
+def test_a_load_that_meets_a_foreign_table_changes_nothing(spark, tmp_path):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(1).write.saveAsTable("taken.personas")
+
+    with pytest.raises(PublishError, match="taken.personas"):
+        load_catalog(open_store(spark, tmp_path), odd(spark, "raw_titles"), "taken")
+
+    assert open_store(spark, tmp_path).version == 0
+    assert [table.name for table in spark.catalog.listTables("taken") if not table.isTemporary] == ["personas"]
+
+
 def test_links_are_only_appended_and_a_retry_adds_nothing(spark, store, before):
     links = odd(spark, "title_links")
     after = contents(insert_links(insert_links(store, links.where("link_no < 0")), links))

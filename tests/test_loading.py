@@ -1,5 +1,7 @@
 """Loading CSV tables into a store. The damaged files are made up for the tests."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -7,7 +9,7 @@ from tablewright.errors import InputError, IntegrityError, PublishError
 from tablewright.schema import Field, declare, serial_table
 from tablewright.sources.csv_tables import export_tables
 from tablewright.sources.loading import load_csv_tables
-from tablewright.sources.spark_catalog import create_catalog_tables
+from tablewright.sources.spark_catalog import create_catalog_tables, registered
 from tablewright.sources.store import open_store
 from tests.support import bag, contents
 
@@ -97,3 +99,22 @@ def test_a_managed_table_is_never_dropped(spark, store):
     with pytest.raises(PublishError, match="refusing to drop"):
         create_catalog_tables(store, ZOO, "aquarium")
     assert spark.table("aquarium.animals").count() == 1
+
+
+@pytest.mark.parametrize("failure", ["halfway", "when publishing"])
+def test_a_failed_registration_puts_tables_and_views_back(spark, store, failure):
+    database = f"zoo_{failure.split()[0]}"
+    with registered(store, ZOO, database, {"names": f"SELECT name FROM {database}.keepers"}) as tables:
+        before = contents(tables)
+    grown = ZOO | {"animals": replace(ZOO["animals"], comment="Redefined."), "pens": ZOO["keepers"]}
+    draft = store.stage(replace={name: store[table.name].limit(0) for name, table in grown.items()})
+    views = {"names": "SELECT 1 AS one", **({"broken": "SELECT nothing"} if failure == "halfway" else {})}
+    rival = store.publish()
+
+    with pytest.raises((PySparkException, PublishError)), registered(draft, grown, database, views):
+        draft.publish()
+
+    names = [table.name for table in spark.catalog.listTables(database) if not table.isTemporary]
+    assert contents({name: spark.table(f"{database}.{name}") for name in names}) == before
+    assert spark.catalog.getTable(f"{database}.animals").description == "Animals."
+    assert open_store(spark, store.root).version == rival.version
