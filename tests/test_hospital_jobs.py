@@ -1,20 +1,24 @@
 """What the hospital jobs leave in their stores and folders."""
 
-from tablewright.plans.hospital import inserts
+from tablewright.plans.deliveries.feeds import read_feed
+from tablewright.plans.hospital import inserts, merge
 from tablewright.plans.hospital.load import export_without_ids, load_hospital_files
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, normalize_hospital
+from tablewright.plans.hospital.schema import HOSPITAL, HOSPITAL_FORMAT
+from tablewright.sources.csv_records import records_in_table
 from tablewright.sources.store import open_store
 from tablewright.sources.tables import InputTables, read_table
-from tests.support import bag, contents
+from tests.support import bag, contents, input_frame, read_rows
 
 
 def test_ids_come_back_from_files_that_lack_them_across_many_parts(spark, configure, dirty_dir, tmp_path):
-    tables = normalize_hospital(read_table(spark, dirty_dir, "raw_encounters"), STANDARD_RUN_TIME)
+    raw = read_table(spark, dirty_dir, "raw_encounters")
+    tables = normalize_hospital(raw, STANDARD_RUN_TIME)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    export_without_ids(spark, tables, str(tmp_path / "csv"))
+    export_without_ids(raw, STANDARD_RUN_TIME, str(tmp_path / "csv"))
     loaded = load_hospital_files(open_store(spark, tmp_path / "store"), str(tmp_path / "csv"))
 
-    assert len(list(tmp_path.glob("csv/*/pacientes/part-*"))) > 1
+    assert all(len(list(tmp_path.glob(f"csv/*/{name}/part-*"))) > 1 for name in ("pacientes", "citas_medicas"))
     assert contents(loaded) == {
         name: bag([None if value == "" else value for value in row] for row in rows.collect())
         for name, rows in tables.items()
@@ -45,3 +49,21 @@ def test_retried_prescriptions_and_their_lines_are_inserted_once(spark, dirty_di
     inserted = once[inserts.ORDER_LOG.name].where("outcome = 'inserted'").orderBy("order_no").collect()
     assert bag(once["detalles_recetas"]) == bag((n, *row[2:]) for n, row in enumerate(inserted, start=1))
     assert contents(deliver(once)) == contents(once)
+
+
+def test_merging_files_in_steps_and_with_a_retry_equals_normalizing_everything(spark, dirty_dir, tmp_path):
+    old, files = read_rows(dirty_dir, "raw_encounters"), read_feed(spark, dirty_dir, "encounters")
+    delivered = HOSPITAL_FORMAT.from_records(records_in_table(files)).orderBy("file_no", "record_no").collect()
+    first = max(row["row_no"] for row in old) + 1
+    new = [{**row.asDict(), "row_no": row_no} for row_no, row in enumerate(delivered, first)]
+    before, expected = (
+        normalize_hospital(input_frame(spark, "raw_encounters", rows), STANDARD_RUN_TIME) for rows in (old, old + new)
+    )
+
+    store = open_store(spark, tmp_path).commit(replace=before)
+    for some in (files.where(f"file_no <= {delivered[0].file_no}"), files):
+        store = merge.merge_encounter_files(store, some, STANDARD_RUN_TIME)
+
+    assert delivered[0].file_no < delivered[-1].file_no
+    assert contents({name: store[name] for name in HOSPITAL}) == contents(expected)
+    assert bag(merge.hospital_incremental_merge(spark, dirty_dir)) == bag(merge.visits_after(expected, len(old)))
