@@ -56,3 +56,13 @@ def sql_value(column: str, data_type: str) -> Column:
         text = F.expr(f"string({identifier(column)})")
     quote = F.lit("'")
     return F.coalesce(F.concat(quote, F.replace(text, quote, F.lit("''")), quote), F.lit("NULL"))
+
+
+def one_line_sql_value(column: str, data_type: str) -> Column:
+    """Like ``sql_value``, but text with a line break or backslash becomes a PostgreSQL escape string, ``E'a\\nb'``."""
+    literal = escaped = sql_value(column, data_type)
+    if data_type != "string":
+        return literal
+    for character, escape in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    return F.when(F.col(identifier(column)).rlike(r"[\\\n\r]"), F.concat(F.lit("E"), escaped)).otherwise(literal)

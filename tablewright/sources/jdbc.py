@@ -1,13 +1,15 @@
-"""Replacing a set of tables in a relational database, all or nothing.
+"""Replacing or appending to a set of tables in a relational database, all or nothing.
 
 Spark commits a JDBC write partition by partition, and a retried task can insert its rows twice. So the rows
-go to ``<table>_incoming`` first, their counts are checked, and one transaction then swaps all tables. The
-swap is atomic where DDL is transactional, as in PostgreSQL, SQLite and Derby.
+go to ``<table>_incoming`` first, their counts are checked, and one transaction then swaps or fills all tables.
+Swapping and creating are atomic where DDL is transactional, as in PostgreSQL, SQLite and Derby.
 """
 
+import logging
 import re
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+import time
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -17,8 +19,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.errors import ConfigurationError, PublishError
-from tablewright.schema import Tables
-from tablewright.workspace import concurrently
+from tablewright.schema import Schema, Table, Tables
+from tablewright.sources import derby, sql_scripts
+from tablewright.sources.sql_scripts import column_list
+from tablewright.workspace import concurrently, materialize, materialize_all, runs_in_one_process
+
+log = logging.getLogger(__name__)
+
+URL_SETTING = "spark.tablewright.jdbc.url"
 
 _INCOMING = "{}_incoming"
 _LOAD_ATTEMPTS = 3
@@ -27,16 +35,25 @@ _BATCH_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database. Its JDBC jar must be on Spark's class path.
+    """How to reach a database. Its JDBC jar must be on Spark's class path or in ``spark.jars``.
 
     Attributes:
-        properties: connection properties such as ``user`` and ``password``.
+        properties: connection properties such as ``user`` and ``password``. ``driver`` names the JDBC class,
+            which is only needed if its jar does not announce it.
         connections: the most connections that write to one table at a time.
+        attempts: how often to try to connect, as the database may still be starting.
+        pause_seconds: the wait between those attempts.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    attempts: int = 15
+    pause_seconds: float = 3
+
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
 
     @property
     def address(self) -> str:
@@ -46,24 +63,63 @@ class Database:
 
 def embedded_database(spark: SparkSession) -> Database:
     """A new Derby database inside this process, for trials in local mode. It opens no port."""
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if not runs_in_one_process(spark):
         raise ConfigurationError("executors in other processes cannot see an embedded database; give a JDBC URL")
     folder = tempfile.mkdtemp(prefix="tablewright-derby-")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
     return Database(f"jdbc:derby:{folder}/database;create=true", connections=2)
 
 
+def session_database(spark: SparkSession) -> Database:
+    """The database at the session's ``spark.tablewright.jdbc.url``, or else a new embedded one."""
+    url = spark.conf.get(URL_SETTING, None)
+    return Database(url) if url else embedded_database(spark)
+
+
+def _unreachable(database: Database, reason: str) -> PublishError:
+    without_credentials = reason.replace(database.url, database.address)
+    return PublishError(f"cannot reach the database at {database.address}: {without_credentials}")
+
+
+def _jdbc_class(spark: SparkSession, database: Database) -> str:
+    """The class that handles the URL, looked for with Spark's class loader, the only one that sees ``spark.jars``."""
+    if "driver" in database.properties:
+        return database.properties["driver"]
+    java, loader = spark._jvm.java, spark._jvm.org.apache.spark.util.Utils.getContextOrSparkClassLoader()
+    for candidate in java.util.ServiceLoader.load(java.lang.Class.forName("java.sql.Driver"), loader).iterator():
+        if candidate.acceptsURL(database.url):
+            return candidate.getClass().getName()
+    raise _unreachable(database, "no JDBC jar accepts this URL; add one to spark.jars")
+
+
+def _spark_options(spark: SparkSession, database: Database) -> dict[str, str]:
+    return {**database.properties, "driver": _jdbc_class(spark, database), "preferTimestampNTZ": "true"}
+
+
+def _connect(spark: SparkSession, database: Database) -> JavaObject:
+    name, properties = _jdbc_class(spark, database), spark._jvm.java.util.Properties()
+    for key, value in database.properties.items():
+        if key != "driver":
+            properties.setProperty(key, value)
+    try:
+        spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(name)
+    except Py4JJavaError:
+        raise _unreachable(database, f"cannot load {name}; add its jar to spark.jars") from None
+    for attempts_left in reversed(range(max(database.attempts, 1))):
+        try:
+            return spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
+        except Py4JJavaError as error:
+            failure = _unreachable(database, str(error.java_exception.getMessage()))
+        if attempts_left:
+            log.warning("%s; trying %d more times", failure, attempts_left)
+            time.sleep(database.pause_seconds)
+    raise failure
+
+
 @contextmanager
 def transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject]:
     """A JDBC connection whose work is committed at the end, or rolled back on any error."""
-    properties = spark._jvm.java.util.Properties()
-    for name, value in database.properties.items():
-        properties.setProperty(name, value)
-    try:
-        connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    except Py4JJavaError as error:
-        reason = str(error.java_exception.getMessage()).replace(database.url, database.address)
-        raise PublishError(f"cannot reach the database at {database.address}: {reason}") from None
+    connection = _connect(spark, database)
     try:
         connection.setAutoCommit(False)
         yield connection
@@ -85,9 +141,14 @@ def _exists(connection: JavaObject, table: str) -> bool:
         matches.close()
 
 
+def existing_tables(spark: SparkSession, database: Database, names: Iterable[str]) -> list[str]:
+    """Those of the named tables that the database has."""
+    with transaction(spark, database) as connection:
+        return [name for name in names if _exists(connection, name)]
+
+
 def _swap(spark: SparkSession, database: Database, names: Sequence[str]) -> None:
-    derby = database.url.startswith("jdbc:derby:")
-    rename = "RENAME TABLE {} TO {}" if derby else "ALTER TABLE {} RENAME TO {}"
+    rename = "RENAME TABLE {} TO {}" if database.is_derby else "ALTER TABLE {} RENAME TO {}"
     with transaction(spark, database) as connection:
         statement = connection.createStatement()
         for name in reversed(names):
@@ -99,35 +160,78 @@ def _swap(spark: SparkSession, database: Database, names: Sequence[str]) -> None
 
 def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame:
     """The result of a query that the database runs itself."""
-    reader = spark.read.format("jdbc").options(**database.properties)
-    return reader.options(url=database.url, query=query, preferTimestampNTZ=True).load()
+    reader = spark.read.format("jdbc").options(**_spark_options(spark, database))
+    return reader.options(url=database.url, query=query).load()
+
+
+def copy_columns(spark: SparkSession, database: Database, table: Table, columns: Sequence[str]) -> DataFrame:
+    """A stored copy of some columns of a table with an integer key, read in ranges of it over all connections."""
+    if not existing_tables(spark, database, [table.name]):
+        raise PublishError(f"the database at {database.address} lacks the table {table.name}")
+    key = column_list(table.key)
+    low, high = read_query(spark, database, f"SELECT MIN({key}) AS low, MAX({key}) AS high FROM {table.name}").first()
+    ranges = table.id, low or 0, (high or 0) + database.connections, database.connections
+    options = {**_spark_options(spark, database), "fetchsize": str(_BATCH_ROWS)}
+    return materialize(spark.read.jdbc(database.url, table.name, *ranges, properties=options).select(*columns))
 
 
 def _load_incoming(database: Database, name: str, rows: DataFrame) -> None:
     expected, incoming = rows.count(), _INCOMING.format(name)
     writer = rows.write.options(numPartitions=database.connections, batchsize=_BATCH_ROWS)
     for _ in range(_LOAD_ATTEMPTS):
-        writer.jdbc(database.url, incoming, "overwrite", dict(database.properties))
+        writer.jdbc(database.url, incoming, "overwrite", _spark_options(rows.sparkSession, database))
         arrived = read_query(rows.sparkSession, database, f"SELECT COUNT(*) AS n FROM {incoming}").first()[0]
         if arrived == expected:
             return
     raise PublishError(f"{incoming} received {arrived} rows instead of {expected}")
 
 
+def _load_all_incoming(spark: SparkSession, database: Database, tables: Tables) -> None:
+    for name in tables:
+        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+            raise ValueError(f"not a plain table name: {name}")
+    _connect(spark, database).close()  # Wait for the database here, before any task tries it.
+    concurrently(spark, {name: partial(_load_incoming, database, name, rows) for name, rows in tables.items()})
+
+
 def replace_tables(spark: SparkSession, database: Database, tables: Tables) -> None:
     """Replace database tables, given parents first. If anything fails, the earlier tables stay in place.
 
     Pass stored tables: a lazy one would be computed twice, and by only as many tasks as there are connections.
     """
-    for name in tables:
-        if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
-            raise ValueError(f"not a plain table name: {name}")
-    with transaction(spark, database):
-        pass  # Fail before any Spark work if the database is out of reach.
-    concurrently(spark, {name: partial(_load_incoming, database, name, rows) for name, rows in tables.items()})
+    _load_all_incoming(spark, database, tables)
     _swap(spark, database, list(tables))
 
 
+def append_tables(
+    spark: SparkSession, database: Database, tables: Tables, schema: Schema, create: bool = False
+) -> None:
+    """Append rows to a schema's tables, parents first and by column name, in one transaction.
+
+    The tables keep their rows, definitions and constraints, and fill omitted columns with their defaults. With
+    ``create``, the same transaction first creates them.
+
+    Raises:
+        PublishError: if the database refuses any row, in which case no table has changed.
+    """
+    _load_all_incoming(spark, database, materialize_all(spark, {name: tables[name] for name in schema}))
+    dialect = derby if database.is_derby else sql_scripts
+    statements = [dialect.create_table_statement(table, schema) for table in schema.values() if create]
+    for name in schema:
+        columns, incoming = column_list(tables[name].columns), _INCOMING.format(name)
+        statements += [f"INSERT INTO {name} ({columns}) SELECT {columns} FROM {incoming}", f"DROP TABLE {incoming}"]
+    if database.url.startswith("jdbc:postgresql:"):
+        statements += [sql_scripts.continue_serial_statement(table) for table in schema.values() if table.serial]
+    try:
+        with transaction(spark, database) as connection:
+            runner = connection.createStatement()
+            for statement in statements:
+                runner.execute(statement)
+    except Py4JJavaError as error:
+        reason = error.java_exception.getMessage()
+        raise PublishError(f"the database at {database.address} refused the rows: {reason}") from None
+
+
 def count_rows_and_nulls(spark: SparkSession, database: Database, table: str, columns: Sequence[str]) -> DataFrame:
     """A table's ``row_count`` and ``null_cells``, counted in the database so that no rows travel."""
     nulls = ", ".join(

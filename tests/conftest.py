@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.default.parallelism": "3",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+            # A Cartesian product in any step of any job, stored or final, then fails its test.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any result that depends on the session's time zone.
             "spark.sql.session.timeZone": "America/New_York",

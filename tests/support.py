@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -72,6 +73,11 @@ def run_sql(folder, sql):
         return [column[0] for column in result.description], result.fetchall()
 
 
+def for_duckdb(script):
+    """A schema script without the generated ids and cascades that DuckDB lacks."""
+    return re.sub(" GENERATED BY DEFAULT AS IDENTITY| ON (UPDATE|DELETE) CASCADE", "", script)
+
+
 def parse_csv(content, encoding="utf-8-sig"):
     """The non-empty records of a file, according to Python's own CSV reader."""
     return [record for record in csv.reader(io.StringIO(content.decode(encoding), newline="")) if record]

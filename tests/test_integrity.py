@@ -13,7 +13,7 @@ from tablewright.plans.sales.normalize import normalize_sales, read_customer_lin
 from tablewright.plans.sales.schema import SALES
 from tablewright.schema import Field, Table, declare, generations, serial_table
 from tablewright.sources.sql_scripts import create_table_script
-from tests.support import bag, contents
+from tests.support import bag, contents, for_duckdb
 
 SHOP = declare(
     serial_table("towns", "Towns.", "town_id", Field("name", fits="varchar(3)", required=True, unique=True)),
@@ -146,6 +146,6 @@ def test_ids_change_all_at_once_so_they_can_swap(spark):
 
 def test_a_database_accepts_and_enforces_the_generated_schema():
     with duckdb.connect() as database:
-        database.execute(create_table_script(HOSPITAL))
+        database.execute(for_duckdb(create_table_script(HOSPITAL)))
         with pytest.raises(duckdb.ConstraintException):
             database.execute("INSERT INTO recetas_medicas VALUES (1, 1, NULL)")
