@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.errors import InputError
 from tablewright.functions.text import identifier, trimmed
 from tablewright.operators.frames import as_list
 
@@ -14,6 +15,12 @@ def columns_of_type(rows: DataFrame, *types: str) -> list[str]:
     return [name for name, data_type in rows.dtypes if data_type in types]
 
 
+def require_plain_names(columns: Sequence[str]) -> None:
+    """Raise an ``InputError`` for column names that cannot be part of derived table names and key lists."""
+    if odd := [column for column in columns if set(column) & set(".,`")]:
+        raise InputError(f"rename the columns {', '.join(odd)} first: dots, commas and backticks are not supported")
+
+
 def trim_strings(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Trim the given columns, or every text column. Inner white space stays."""
     names = columns_of_type(rows, "string") if columns is None else columns

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import identifier, string_literal
 from tablewright.operators.cleaning import columns_of_type, drop_null_keys
-from tablewright.operators.frames import computed_once, inline_table, union_all
+from tablewright.operators.frames import as_list, computed_once, inline_table, union_all
 from tablewright.schema import Tables
 
 
-def dependency_violations(rows: DataFrame, determinant: str, dependents: Sequence[str]) -> DataFrame:
+def dependency_violations(rows: DataFrame, determinant: str | Sequence[str], dependents: Sequence[str]) -> DataFrame:
     """The non-null determinant values that have several ``variants`` of the dependents, null being a value.
 
-    ``minority_rows`` is how many of the value's ``row_count`` rows differ from its most frequent variant.
+    The determinant is one column or several. ``minority_rows`` is how many of the value's ``row_count`` rows differ
+    from its most frequent variant.
     """
-    variants = drop_null_keys(rows, determinant).groupBy(determinant, *dependents).agg(F.count("*").alias("_rows"))
-    counted = variants.groupBy(determinant).agg(
+    key = as_list(determinant)
+    variants = drop_null_keys(rows, key).groupBy(*key, *dependents).agg(F.count("*").alias("_rows"))
+    counted = variants.groupBy(*key).agg(
         F.count("*").alias("variants"),
         F.sum("_rows").alias("row_count"),
         F.expr("sum(_rows) - max(_rows) AS minority_rows"),

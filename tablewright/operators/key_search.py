@@ -12,7 +12,9 @@ from tablewright.operators.frames import computed_once
 
 ColumnSet = frozenset[str]
 
-_MAX_COLUMNS = 14
+# Searches over all column sets refuse wider tables, as the sets double with every column.
+MAX_COLUMNS = 14
+
 _EXACT_SETS_PER_PASS = 32
 # About how many combinations an estimate keeps of a set that has one for every row.
 _SKETCH_SIZE = 8_192
@@ -90,9 +92,12 @@ def near_keys(rows: DataFrame, columns: Sequence[str], share: Fraction) -> dict[
 
     Exact counts along the border between failing and qualifying sets decide all others. Estimates only
     suggest where that border lies; where they are wrong, sets stay open and further passes count them.
+
+    Raises:
+        ValueError: for more than ``MAX_COLUMNS`` columns.
     """
-    if len(columns) > _MAX_COLUMNS:
-        raise ValueError(f"a key search takes at most {_MAX_COLUMNS} columns")
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"a key search takes at most {MAX_COLUMNS} columns")
     row_count = rows.count()
     if not row_count:
         return {}

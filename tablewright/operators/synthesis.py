@@ -1,31 +1,32 @@
 """Third-normal-form tables from a flat table, with no hand-written rules.
 
 1. Text columns that hold comma lists become a table of (row, position, token).
-2. Among the others, Spark measures how nearly each repeating column determines each other column.
-3. Every determined column moves to its closest determinant, the one with the fewest values. That is a
+2. Among the others, Spark counts how nearly each repeating column determines each other column. Columns that are
+   left without a determinant are then tried against repeating pairs of columns, then triples, and so on.
+3. Every determined column moves to its closest determinant, the one with the fewest columns and values. That is a
    minimal cover, so grouping by determinant gives tables in third normal form (Bernstein, 1976).
 
 Real data only nearly keeps its dependencies. An entity takes its most frequent values, and the rows that
-disagree go to an exceptions table, so that ``recompose`` gives back every row. Determinants are single
-columns. Text is compared trimmed, lists by their tokens, and NaN as null.
+disagree go to an exceptions table, so that ``recompose`` gives back every row. All decisions rest on exact
+counts. Text is compared trimmed, lists by their tokens, and NaN as null.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.errors import InputError
 from tablewright.functions.text import identifier
-from tablewright.operators.cleaning import columns_of_type, drop_null_keys, nan_to_null, trim_strings
-from tablewright.operators.dependencies import dependency_strengths
+from tablewright.operators import cleaning
+from tablewright.operators.dependency_search import Dependency, Strength, dependencies_within, measure_dependencies
 from tablewright.operators.grouping import most_voted
 from tablewright.operators.joins import lookup
-from tablewright.operators.key_search import estimate_combinations
+from tablewright.operators.key_search import ColumnSet
 from tablewright.operators.lists import explode_list
-from tablewright.operators.profiling import estimate_distinct, find_list_columns
-from tablewright.schema import Field, Schema, Table, Tables, declare
+from tablewright.operators.profiling import find_list_columns
+from tablewright.schema import Field, Schema, Table, Tables, declare, derived_table
 from tablewright.workspace import materialize, materialize_all
 
 # The share of a column's filled rows that must repeat an earlier value before it is worth a table.
@@ -33,8 +34,9 @@ MIN_REPEAT_SHARE = 0.2
 # The share of those repeating rows that may disagree with their key's most frequent dependent value.
 DEFAULT_TOLERANCE = 0.15
 
-_ANY_ROW = "_any_row"
-_ESTIMATE_ERROR = 0.05
+
+def _key_columns(determinant: str) -> list[str]:
+    return determinant.split(",")
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,8 @@ class Decomposition:
         row_key: the unique, non-null column that identifies a flat row.
         types: all flat columns, in order, with their types.
         lists: the columns that hold comma lists.
-        entities: each determinant with the columns that it determines. An entity comes after the one that
-            holds its key as a column.
+        entities: each determinant, its columns joined by commas, with the columns that it determines. An entity
+            comes after those that hold its key columns as attributes.
     """
 
     name: str
@@ -57,7 +59,7 @@ class Decomposition:
 
     def table_for(self, column: str) -> str:
         """The table of a list column or a determinant."""
-        return f"{self.name}_{column}"
+        return "_".join([self.name, *_key_columns(column)])
 
     def exceptions_for(self, determinant: str) -> str:
         """The table of the rows that disagree with a determinant's entity."""
@@ -69,129 +71,135 @@ class Decomposition:
         moved = {*self.lists, *(column for columns in self.entities.values() for column in columns)}
         return [column for column in self.types if column not in moved]
 
-    def _fields(self, columns: Sequence[str]) -> tuple[Field, ...]:
-        return tuple(
-            Field(name, self.types[name], parent=self.table_for(name) if name in self.entities else None)
-            for name in columns
-        )
+    def _typed(self, columns: Sequence[str]) -> dict[str, str]:
+        return {name: self.types[name] for name in columns}
 
     @property
     def schema(self) -> Schema:
         """The derived tables with their primary and foreign keys."""
+        entities: list[Table] = []
+        for determinant, columns in reversed(self.entities.items()):
+            key = _key_columns(determinant)
+            comment, types = f"One row per {' and '.join(key)}.", self._typed([*key, *columns])
+            entities.append(derived_table(self.table_for(determinant), comment, key, types, entities))
+        facts = self._typed(self.fact_columns)
+        tables = [*entities, derived_table(self.name, "One row per source row.", [self.row_key], facts, entities)]
+
         row = Field(self.row_key, self.types[self.row_key], parent=self.name, cascade=True)
-        tables = [
-            Table(
-                self.table_for(key),
-                f"One row per {key}.",
-                (key,),
-                (Field(key, self.types[key]), *self._fields(columns)),
-            )
-            for key, columns in reversed(self.entities.items())
-        ]
-        tables.append(Table(self.name, "One row per source row.", (self.row_key,), self._fields(self.fact_columns)))
         for column in self.lists:
             fields = (row, Field("token_no", "int"), Field(column, required=True))
             comment = f"The entries of {column}."
             tables.append(Table(self.table_for(column), comment, (self.row_key, "token_no"), fields))
         for key, columns in self.entities.items():
             comment = f"Source rows whose values are not those of their {key}."
-            tables.append(Table(self.exceptions_for(key), comment, (self.row_key,), (row, *self._fields(columns))))
+            table = derived_table(self.exceptions_for(key), comment, [self.row_key], self._typed(columns), entities)
+            tables.append(replace(table, fields=(row, *table.fields)))
         return declare(*tables)
 
 
 def _comparable(flat: DataFrame) -> DataFrame:
-    return nan_to_null(trim_strings(flat))
+    return cleaning.nan_to_null(cleaning.trim_strings(flat))
 
 
-def _plausible_dependencies(rows: DataFrame, tolerance: float) -> list[tuple[str, str]]:
-    """The column pairs that sketches cannot rule out. Measurements (floating-point columns) are no keys.
+def _synonyms(holding: Mapping[Dependency, Strength], columns: Sequence[str]) -> set[str]:
+    """Of single columns that determine each other, all but the leftmost, which serves as their key."""
+    pairs = {(*key, column) for key, column in holding if len(key) == 1}
+    return {a for a, b in pairs if (b, a) in pairs and columns.index(b) < columns.index(a)}
 
-    Every value pair beyond one per key takes a violating row. That rules out the column pairs with many
-    value pairs, which are the very ones that would be costly to count exactly.
-    """
-    names = [identifier(name) for name in rows.columns]
-    total, *sizes = rows.agg(F.count("*"), *map(F.count, names), *map(estimate_distinct, names)).first()
-    filled, distinct = dict(zip(rows.columns, sizes)), dict(zip(rows.columns, sizes[len(names) :]))
-    slack = _ESTIMATE_ERROR * total
-    keys = [
-        key
-        for key in rows.drop(*columns_of_type(rows, "double", "float")).columns
-        if distinct[key] - 1 <= (1 - MIN_REPEAT_SHARE + _ESTIMATE_ERROR) * filled[key]
-    ]
-
-    def allowed_pairs(key: str, column: str) -> float:
-        without_key = min(total - filled[key], distinct[column])
-        return distinct[key] + tolerance * (filled[key] - distinct[key]) + without_key + slack
-
-    pairs = [(key, column) for key in keys for column in rows.columns if column != key]
-    if not pairs:
-        return []
-    found = estimate_combinations(rows, list(set(map(frozenset, pairs))), total)
-    return [pair for pair in pairs if found[frozenset(pair)] <= allowed_pairs(*pair)]
-
-
-def _holding_dependencies(rows: DataFrame, tolerance: float) -> list[Row]:
-    candidates = _plausible_dependencies(rows, tolerance) if rows.columns else []
-    if not candidates:
-        return []
-    baselines = [(_ANY_ROW, column) for column in {column for _, column in candidates}]
-    # Hashes are much cheaper to group than values, and a collision could only add to the exceptions.
-    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in map(identifier, rows.columns))
-    measured = dependency_strengths(rows.selectExpr(*hashes, f"0L AS {_ANY_ROW}"), candidates + baselines).collect()
-    # Anything seems to determine a nearly constant column, so a key must beat guessing its usual value.
-    guessing_error = {
-        pair.dependent: pair.violating_rows / max(pair.row_count, 1)
-        for pair in measured
-        if pair.determinant == _ANY_ROW
-    }
 
-    def holds(pair: Row) -> bool:
-        repeats = pair.row_count - pair.key_count
-        if pair.determinant == _ANY_ROW or repeats == 0 or repeats < MIN_REPEAT_SHARE * pair.row_count:
-            return False
-        error = pair.violating_rows / repeats
-        return error <= tolerance and error < guessing_error[pair.dependent] / 2
+def _sources(key: ColumnSet, owners: Mapping[str, ColumnSet]) -> set[str]:
+    """The key's columns, and all those through which they are looked up."""
+    return set(key).union(*(_sources(owners[name], owners) for name in key if name in owners))
 
-    return list(filter(holds, measured))
 
+def _owners(holding: Mapping[Dependency, Strength], columns: Sequence[str]) -> dict[str, ColumnSet]:
+    """Give each dependent column its closest determinant, unless that would close a circle."""
 
-def _minimal_cover(dependencies: Sequence[Row], columns: Sequence[str]) -> dict[str, list[str]]:
-    """Give each dependent column one determinant, and order the determinants from the fact outward."""
-    holding = {(pair.determinant, pair.dependent): pair.key_count for pair in dependencies}
-    # Of columns that determine each other, the leftmost is the key and the others are its attributes.
-    synonyms = {a for a, b in holding if (b, a) in holding and columns.index(b) < columns.index(a)}
-    owner: dict[str, str] = {}
+    def closeness(dependency: Dependency) -> tuple:
+        key, column = dependency
+        return len(key), holding[dependency].key_count, sorted(map(columns.index, key)), columns.index(column)
 
-    def chain(column: str) -> list[str]:
-        return [column, *chain(owner[column])] if column in owner else [column]
+    synonyms, owners = _synonyms(holding, columns), {}
+    for key, column in sorted(holding, key=closeness):
+        if synonyms.isdisjoint(key) and column not in owners and column not in _sources(key, owners):
+            owners[column] = key
+    return owners
 
-    for key, column in sorted(holding, key=lambda pair: (holding[pair], *map(columns.index, pair))):
-        if key not in synonyms and column not in owner and column not in chain(key):
-            owner[column] = key
-    keys = sorted(set(owner.values()), key=lambda key: (len(chain(key)), columns.index(key)))
-    return {key: [column for column in columns if owner.get(column) == key] for key in keys}
+
+def _holding_dependencies(rows: DataFrame, tolerance: float, max_key_columns: int) -> dict[Dependency, Strength]:
+    """Search level by level. A wider key is tried if all its parts repeat and none of them determines another."""
+    columns = rows.columns
+    overall = measure_dependencies(rows, [Dependency(frozenset(), name) for name in columns], null_keys=False)
+    # Anything seems to determine a nearly constant column, so a key must beat guessing its usual value.
+    guessing_error = {name: found.violating_rows / max(found.row_count, 1) for (_, name), found in overall.items()}
+    # Measurements are no keys.
+    keys = {frozenset([name]) for name in rows.drop(*cleaning.columns_of_type(rows, "double", "float")).columns}
+    holding: dict[Dependency, Strength] = {}
+
+    for _ in range(max_key_columns):
+        sizes = measure_dependencies(rows, map(Dependency, keys), null_keys=False)
+        repeats = {
+            key: size.repeats
+            for (key, _), size in sizes.items()
+            if size.repeats >= max(MIN_REPEAT_SHARE * size.row_count, 1)
+        }
+        owners = _owners(holding, columns)
+        limits = {
+            Dependency(key, name): min(tolerance, guessing_error[name] / 2) * repeats[key]
+            for key in repeats
+            for name in columns
+            if guessing_error[name] and name not in owners and name not in _sources(key, owners)
+        }
+        holding |= dependencies_within(rows, limits, null_keys=False)
+
+        synonyms = _synonyms(holding, columns)
+        wider = {key | {name} for key in repeats for name in columns if name not in key}
+        keys = {
+            key
+            for key in wider
+            if synonyms.isdisjoint(key)
+            and all(key - {name} in repeats and Dependency(key - {name}, name) not in holding for name in key)
+        }
+    return holding
+
+
+def _entities(holding: Mapping[Dependency, Strength], columns: Sequence[str]) -> dict[str, list[str]]:
+    """The determinants that own a column, ordered from the fact outward."""
+    owners = _owners(holding, columns)
+
+    def depth(key: ColumnSet) -> int:
+        return max((depth(owners[name]) + 1 for name in key if name in owners), default=0)
+
+    keys = sorted(set(owners.values()), key=lambda key: (depth(key), -len(key), sorted(map(columns.index, key))))
+    return {
+        ",".join(sorted(key, key=columns.index)): [name for name in columns if owners.get(name) == key] for key in keys
+    }
 
 
 def discover_decomposition(
-    flat: DataFrame, name: str, row_key: str, tolerance: float = DEFAULT_TOLERANCE
+    flat: DataFrame, name: str, row_key: str, tolerance: float = DEFAULT_TOLERANCE, max_key_columns: int | None = None
 ) -> Decomposition:
-    """Find the lists and dependencies of a flat table. Only one summary row per column pair is collected."""
+    """Find the lists and dependencies of a flat table. Only one summary row per candidate is collected.
+
+    Determinants of any width are tried, unless ``max_key_columns`` ends the search earlier. That is worth setting for
+    a table with dozens of columns that have few values each, since most of their combinations repeat.
+    """
     if row_key not in flat.columns:
         raise InputError(f"{name} lacks its row key {row_key}")
-    if dotted := [column for column in flat.columns if "." in column or "`" in column]:
-        raise InputError(f"rename the columns {', '.join(dotted)} first: dots and backticks are not supported")
+    cleaning.require_plain_names(flat.columns)
     found = find_list_columns({name: flat.drop(row_key)}).where("is_list").collect()
     lists = [column for column in flat.columns if column in {row.column_name for row in found}]
     scalars = _comparable(flat.drop(row_key, *lists))
-    entities = _minimal_cover(_holding_dependencies(scalars, tolerance), scalars.columns)
-    return Decomposition(name, row_key, dict(flat.dtypes), lists, entities)
+    holding = _holding_dependencies(scalars, tolerance, max_key_columns or len(scalars.columns))
+    return Decomposition(name, row_key, dict(flat.dtypes), lists, _entities(holding, scalars.columns))
 
 
-def _most_frequent_rows(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    votes = drop_null_keys(rows, key).groupBy(key, *columns).agg(F.count("*").alias("_votes"))
+def _most_frequent_rows(rows: DataFrame, determinant: str, columns: Sequence[str]) -> DataFrame:
+    key = _key_columns(determinant)
+    votes = cleaning.drop_null_keys(rows, key).groupBy(*key, *columns).agg(F.count("*").alias("_votes"))
     variants = votes.withColumn("_values", F.struct(*columns))
-    winners = variants.groupBy(key).agg(most_voted("_values", "_votes").alias("_values"))
-    return winners.select(key, "_values.*")
+    winners = variants.groupBy(*key).agg(most_voted("_values", "_votes").alias("_values"))
+    return winners.select(*key, "_values.*")
 
 
 def decompose(flat: DataFrame, design: Decomposition) -> dict[str, DataFrame]:
@@ -203,11 +211,12 @@ def decompose(flat: DataFrame, design: Decomposition) -> dict[str, DataFrame]:
     tables = {**materialize_all(flat.sparkSession, entities), design.name: rows.select(*design.fact_columns)}
     for column in design.lists:
         tables[design.table_for(column)] = explode_list(flat, column, [design.row_key], column)
-    for key, columns in design.entities.items():
-        usual = tables[design.table_for(key)].select(key, F.struct(*columns).alias("_usual"))
+    for determinant, columns in design.entities.items():
+        key = _key_columns(determinant)
+        usual = tables[design.table_for(determinant)].select(*key, F.struct(*columns).alias("_usual"))
         agrees = " AND ".join(f"{name} <=> _usual.{name}" for name in map(identifier, columns))
-        compared = lookup(rows.select(design.row_key, key, *columns), usual, key)
-        tables[design.exceptions_for(key)] = compared.where(f"NOT ({agrees})").select(design.row_key, *columns)
+        compared = lookup(rows.select(design.row_key, *key, *columns), usual, key)
+        tables[design.exceptions_for(determinant)] = compared.where(f"NOT ({agrees})").select(design.row_key, *columns)
     return tables
 
 
@@ -216,7 +225,7 @@ def recompose(tables: Tables, design: Decomposition) -> DataFrame:
     rows = tables[design.name]
     for key, columns in design.entities.items():
         own = tables[design.exceptions_for(key)].select(design.row_key, F.struct(*columns).alias("_own"))
-        rows = lookup(rows, tables[design.table_for(key)], key).join(own, design.row_key, "left")
+        rows = lookup(rows, tables[design.table_for(key)], _key_columns(key)).join(own, design.row_key, "left")
         values = {name: F.expr(f"IF(_own IS NULL, {identifier(name)}, _own.{identifier(name)})") for name in columns}
         rows = materialize(rows.withColumns(values).drop("_own"))
     for column in design.lists:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.cleaning import columns_of_type, nan_to_null, trim_strings
 from tablewright.operators.counting import row_counts
 from tablewright.operators.dependencies import column_overlaps, dependency_strengths
+from tablewright.operators.dependency_search import minimal_dependencies
 from tablewright.operators.frames import inline_table, union_labelled
 from tablewright.operators.integrity import verify
 from tablewright.operators.key_search import near_keys
@@ -23,15 +24,16 @@ from tablewright.operators.synthesis import (
 )
 from tablewright.plans.hospital.schema import CORE_COLUMNS
 from tablewright.plans.quality.profiles import flat_sources
+from tablewright.plans.sales.normalize import stored_customer_lines
 from tablewright.sources.filesystem import Location
-from tablewright.sources.sql_scripts import create_table_script
+from tablewright.sources.sql_scripts import SCHEMA_SCRIPT, create_table_script
 from tablewright.sources.store import Snapshot, scratch_store
 from tablewright.sources.tables import InputTables, read_table
 from tablewright.workspace import concurrently, spread
 
 HOSPITAL_INPUTS = ("raw_encounters", "ward_stays", "medication_orders", "ward_rooms", "formulary")
 NEAR_KEY_SHARE = Fraction(95, 100)
-SCHEMA_SCRIPT = "schema.sql"
+VIOLATING_SHARE = Fraction(1, 20)
 
 
 def text_dependencies(rows: DataFrame) -> DataFrame:
@@ -40,6 +42,17 @@ def text_dependencies(rows: DataFrame) -> DataFrame:
     return strengths.withColumn("nearly_holds", F.expr("row_count > 0 AND 20 * violating_rows <= row_count"))
 
 
+def composite_dependencies(rows: DataFrame, share: Fraction = VIOLATING_SHARE) -> DataFrame:
+    """The columns that several others nearly determine together, though no part of those does. Null is a value."""
+    found = [
+        (",".join(name for name in rows.columns if name in key), dependent, counts.key_count, counts.violating_rows)
+        for (key, dependent), counts in minimal_dependencies(rows, share).items()
+        if len(key) > 1
+    ]
+    columns = "determinant string, dependent string, key_count bigint, violating_rows bigint"
+    return inline_table(rows.sparkSession, sorted(found), columns)
+
+
 def candidate_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFrame:
     """The smallest column sets that nearly identify a row. NaN is read as null."""
     keys = [
@@ -50,13 +63,18 @@ def candidate_keys(rows: DataFrame, share: Fraction = NEAR_KEY_SHARE) -> DataFra
 
 
 def normalize_automatically(
-    store: Snapshot, flat: DataFrame, name: str, row_key: str = "row_no", tolerance: float = DEFAULT_TOLERANCE
+    store: Snapshot,
+    flat: DataFrame,
+    name: str,
+    row_key: str = "row_no",
+    tolerance: float = DEFAULT_TOLERANCE,
+    max_key_columns: int | None = None,
 ) -> DataFrame:
     """Derive third-normal-form tables from any flat table, check their keys, and publish them.
 
     The store also gets ``schema.sql``. Returns one row per table, with its key, columns, parents and size.
     """
-    design = discover_decomposition(flat, name, row_key, tolerance)
+    design = discover_decomposition(flat, name, row_key, tolerance, max_key_columns)
     schema = design.schema
     draft = store.stage(replace=decompose(flat, design), marks={"design": asdict(design)})
     verify(store.spark, draft, schema, keys_only=True)
@@ -70,7 +88,7 @@ def normalize_automatically(
             table.comment,
             ",".join(table.key),
             ",".join(table.columns),
-            ",".join(field.parent for field in table.foreign_keys),
+            ",".join(table.parents),
             sizes[table.name],
         )
         for table in schema.values()
@@ -92,6 +110,12 @@ def dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_dependencies(spread(read_table(spark, data_dir, "raw_invoice_lines"), "row_no"))
 
 
+def composite_dependency_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoice columns only several others together determine, and so belong under a composite key."""
+    lines = stored_customer_lines(read_table(spark, data_dir, "raw_invoice_lines"))
+    return composite_dependencies(lines.drop("row_no"))
+
+
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely foreign keys among the hospital inputs, from how their values overlap."""
     return column_overlaps(InputTables(spark, data_dir, HOSPITAL_INPUTS))

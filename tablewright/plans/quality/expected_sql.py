@@ -258,3 +258,54 @@ SELECT column_name, cell, count(*) AS copies FROM cells
 WHERE table_name = 'raw_invoice_lines' AND cell IS NOT NULL
   AND column_name IN ('stock_code', 'description', 'customer_id', 'country')
 GROUP BY ALL"""
+
+
+def _split_summary(source: str, rows: str, key: str, others: str) -> str:
+    keyless = " OR ".join(f"{name} IS NULL" for name in key.split(","))
+    differs = " OR ".join(f"{name} IS DISTINCT FROM first({name}) OVER by_key" for name in others.split(","))
+    return f"""
+SELECT '{source}' AS source_table, '{key}' AS key_columns, '{others}' AS other_columns,
+       count(DISTINCT ({key})) FILTER (NOT keyless) AS row_count, count(*) FILTER (keyless) AS keyless_rows,
+       count(*) FILTER (differs AND NOT keyless) AS overruled_rows,
+       count(DISTINCT ({key})) FILTER (differs AND NOT keyless) AS conflicting_keys
+FROM (SELECT *, {keyless} AS keyless, {differs} AS differs FROM {rows}
+      WINDOW by_key AS (PARTITION BY {key} ORDER BY row_no))"""
+
+
+NORMALIZE_BY_DEPENDENCIES = f"""
+WITH {SALES_TABLES},
+visits AS (
+    SELECT * REPLACE (nullif(age, 'NaN') AS age, nullif(pre_icu_los_days, 'NaN') AS pre_icu_los_days)
+    FROM raw_encounters)""" + " UNION ALL".join(
+    [
+        _split_summary("raw_invoice_lines", "lines", "invoice_no,stock_code", "quantity,unit_price"),
+        _split_summary("raw_invoice_lines", "lines", "stock_code", "description"),
+        _split_summary("raw_invoice_lines", "lines", "invoice_no", "invoice_date,customer_id"),
+        _split_summary("raw_invoice_lines", "lines", "customer_id", "country"),
+        _split_summary("raw_encounters", "visits", "encounter_id", "patient_id,hospital_id,icu_id,pre_icu_los_days"),
+        _split_summary("raw_encounters", "visits", "patient_id", "age,gender,icu_admit_source"),
+        _split_summary("raw_encounters", "visits", "hospital_id", "apache_3j_bodysystem"),
+    ]
+)
+
+_LINE_COLUMNS = "invoice_no,stock_code,description,quantity,invoice_date,unit_price,customer_id,country"
+_WITHOUT_DEPENDENT = ", ".join(f"IF(dependent = '{name}', NULL, {name})" for name in _LINE_COLUMNS.split(","))
+
+# A set of columns is the number whose bits, from the highest, mark those that it leaves out.
+COMPOSITE_DEPENDENCY_DISCOVERY = f"""
+WITH {SALES_TABLES},
+names AS (SELECT unnest(string_split('{_LINE_COLUMNS}', ',')) AS dependent, 128 >> unnest(range(8)) AS bit),
+counted AS (SELECT grouping({_LINE_COLUMNS}) AS absent, {_LINE_COLUMNS}, count(*) AS n FROM lines
+            GROUP BY CUBE ({_LINE_COLUMNS})),
+per_key AS (
+    SELECT absent | bit AS left_out, dependent, sum(n) - max(n) AS violating
+    FROM counted JOIN names ON absent & bit = 0 GROUP BY left_out, dependent, {_WITHOUT_DEPENDENT}),
+holding AS MATERIALIZED (
+    SELECT left_out, dependent, count(*) AS key_count, sum(violating)::BIGINT AS violating_rows
+    FROM per_key WHERE left_out < 255 GROUP BY ALL HAVING 20 * violating_rows <= (SELECT count(*) FROM lines))
+SELECT (SELECT string_agg(dependent, ',' ORDER BY bit DESC) FROM names WHERE bit & left_out = 0) AS determinant,
+       dependent, key_count, violating_rows
+FROM holding AS wide
+WHERE bit_count(left_out) < 7 AND NOT EXISTS (
+    FROM holding WHERE dependent = wide.dependent AND left_out > wide.left_out
+                   AND left_out & wide.left_out = wide.left_out)"""

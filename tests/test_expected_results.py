@@ -7,12 +7,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import tablewright
+from tablewright import plans, streaming
 from tests.support import bag, physical_plan, run_sql
 
 
 def _queries_with_sql():
-    names = {module.name for module in pkgutil.walk_packages(tablewright.__path__, "tablewright.")}
+    packages = (pkgutil.walk_packages(package.__path__, f"{package.__name__}.") for package in (plans, streaming))
+    names = {module.name for modules in packages for module in modules}
     for name in sorted(names):
         sibling = f"{name.rpartition('.')[0]}.expected_sql"
         if sibling not in names:
@@ -32,6 +33,7 @@ ON_EMPTY_INPUT = {
     "catalog_load",
     "catalog_round_trip_losses",
     "column_profile",
+    "composite_dependency_discovery",
     "dependency_discovery",
     "detect_list_columns",
     "distinct_key_count",
@@ -39,6 +41,7 @@ ON_EMPTY_INPUT = {
     "hospital_load",
     "near_duplicate_titles",
     "normalize_all_sources",
+    "normalize_by_dependencies",
     "product_code_families",
     "rename_chain_resolution",
     "stream_order_parent_check",

@@ -55,6 +55,23 @@ def test_the_tables_are_published_with_a_schema_that_a_database_accepts(spark, v
         assert {name for (name,) in database.execute("SHOW TABLES").fetchall()} == sizes.keys()
 
 
+def test_a_dependency_on_two_columns_gets_a_table_of_its_own(spark, tmp_path):
+    pick = random.Random(3)
+    prices = {(shop, product): pick.randrange(1000) / 4 for shop in range(12) for product in range(30)}
+    sold = pick.choices(list(prices), k=9000)
+    rows = [(row_no, *pair, prices[pair], pick.randrange(9)) for row_no, pair in enumerate(sold)]
+    sales = inline_table(
+        spark, [*rows, (-1, 0, None, 1.0, 1)], "row_no bigint, shop int, product int, price double, n int"
+    )
+
+    summary = normalize_automatically(open_store(spark, tmp_path), sales, "sales")
+
+    found = {row.table_name: (row["columns"], row.parent_tables, row.row_count) for row in summary.collect()}
+    assert found["sales_shop_product"] == ("shop,product,price", "", 360)
+    assert found["sales"] == ("row_no,shop,product,n", "sales_shop_product", 9001)
+    assert bag(rebuild_flat_table(open_store(spark, tmp_path))) == bag(sales)
+
+
 @pytest.mark.parametrize("source", FLAT_SOURCES)
 def test_the_flat_rows_can_be_rebuilt(spark, dirty_dir, source):
     flat = read_table(spark, dirty_dir, source)
