@@ -13,14 +13,15 @@ from tablewright.errors import InputError, TablewrightError
 from tablewright.operators.counting import table_sizes
 from tablewright.operators.profiling import profile_text_columns
 from tablewright.plans.all_sources import DATASETS, normalize_sources
+from tablewright.plans.catalog.database import append_titles, control_totals, create_catalog_database
 from tablewright.plans.catalog.load import DEFAULT_DATABASE, load_catalog
 from tablewright.plans.deliveries.ingest import ingest_files, ingest_inferred
+from tablewright.plans.quality.declared import split_by_dependencies
 from tablewright.plans.quality.discovery import normalize_automatically
-from tablewright.plans.sales.normalize import customer_lines, normalize_sales
-from tablewright.plans.sales.publish import export_insert_script, load_sales_database, publish_valid_sales
-from tablewright.plans.sales.schema import SALES_FORMAT
-from tablewright.schema import Tables
+from tablewright.plans.sales.publish import export_insert_script, load_sales_database, publish_valid_sales, sales_tables
+from tablewright.plans.scripts import VIEWS, export_database_scripts
 from tablewright.session import build_session
+from tablewright.sources.csv_records import CSV_FILES
 from tablewright.sources.jdbc import Database, replace_tables
 from tablewright.sources.loading import load_csv_tables
 from tablewright.sources.sql_scripts import create_table_script
@@ -32,7 +33,7 @@ Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
 PASSWORD_VARIABLE = "TABLEWRIGHT_JDBC_PASSWORD"
 
-_SHOWN_ROWS = 200
+_ALL_ROWS = 2**31 - 1
 _POSITIONALS = {
     "dataset": {"choices": list(DATASETS)},
     "source": {"help": "a headed CSV file or folder, or a Parquet table with a row_no column"},
@@ -69,18 +70,15 @@ def _publish_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return load_catalog(open_store(spark, args.store), args.source, args.database)
 
 
-def _sales_tables(spark: SparkSession, args: argparse.Namespace) -> Tables:
-    return normalize_sales(customer_lines(SALES_FORMAT.read(spark, args.source)))
-
-
 def _publish_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Normalize and publish the sales, quarantining bad rows and the rows that depend on them."""
-    return table_sizes(spark, publish_valid_sales(open_store(spark, args.store), _sales_tables(spark, args)))
+    return table_sizes(spark, publish_valid_sales(open_store(spark, args.store), sales_tables(spark, args.source)))
 
 
 def _database(args: argparse.Namespace) -> Database:
-    properties = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    return Database(args.url, {name: value for name, value in properties.items() if value}, args.connections)
+    properties = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE), "driver": args.driver}
+    given = {name: value for name, value in properties.items() if value}
+    return Database(args.url, given, args.connections, args.attempts, args.pause)
 
 
 def _sales_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,14 +95,28 @@ def _store_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFra
     return table_sizes(spark, store)
 
 
+def _append_titles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Append delivered titles to the catalog tables of a relational database; refused ones go to the store."""
+    database = _database(args)
+    if args.start_from:
+        create_catalog_database(spark, database, args.start_from)
+    append_titles(open_store(spark, args.store), database, args.files)
+    return control_totals(spark, database)
+
+
+def _scripts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write schema.sql and data.sql, which create and fill a dataset's PostgreSQL database."""
+    return export_database_scripts(spark, args.dataset, args.source, args.output, args.run_time)
+
+
 def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print a dataset's CREATE TABLE statements, with all constraints."""
-    print(create_table_script(DATASETS[args.dataset].loaded_schema))
+    print(create_table_script(DATASETS[args.dataset].loaded_schema, VIEWS.get(args.dataset)))
 
 
 def _sales_to_script(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the five sales tables as INSERT statements."""
-    statements = export_insert_script(spark, _sales_tables(spark, args), args.output, args.limit)
+    statements = export_insert_script(spark, sales_tables(spark, args.source), args.output, args.limit)
     return statements.groupBy("table_name").count()
 
 
@@ -112,8 +124,10 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Read delivered CSV files into a typed table, inferring the types unless a layout is named."""
     store = open_store(spark, args.store)
     if args.layout:
-        return table_sizes(spark, ingest_files(store, args.files, DATASETS[args.layout].layout, args.encoding))
-    return table_sizes(spark, ingest_inferred(store, args.files, args.encoding or "utf-8"))
+        ingested = ingest_files(store, args.files, DATASETS[args.layout].layout, args.encoding, args.pattern)
+    else:
+        ingested = ingest_inferred(store, args.files, args.encoding or "utf-8", args.pattern)
+    return table_sizes(spark, ingested)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -123,8 +137,19 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Derive third-normal-form tables from any flat table and publish them."""
-    flat = read_parquet(spark, args.table)
-    return normalize_automatically(open_store(spark, args.store), flat, args.name, args.row_key)
+    store, flat = open_store(spark, args.store), read_parquet(spark, args.table)
+    return normalize_automatically(store, flat, args.name, args.row_key, max_key_columns=args.max_key_columns)
+
+
+def _dependency(text: str) -> tuple[list[str], list[str]]:
+    determinant, dependents = text.split(":")
+    return determinant.split(","), dependents.split(",")
+
+
+def _split(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Split any flat table by declared dependencies, and report the rows that this overrules."""
+    store, flat = open_store(spark, args.store), read_parquet(spark, args.table)
+    return split_by_dependencies(store, flat, args.dependencies, args.name, args.row_key)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -145,18 +170,24 @@ def build_parser() -> argparse.ArgumentParser:
     normalize_all = add("normalize-all", _normalize_all, "output")
     for name in DATASETS:
         normalize_all.add_argument(f"--{name}", metavar="SOURCE")
-    for command in (normalize, normalize_all):
+    for command in (normalize, normalize_all, add("scripts", _scripts, "dataset", "source", "output")):
         command.add_argument("--run-time", type=datetime.fromisoformat, help="dates the hospital records")
 
     add("load", _load, "dataset", "files", "store").add_argument("--append", action="store_true")
     add("publish-catalog", _publish_catalog, "source", "store").add_argument("--database", default=DEFAULT_DATABASE)
     add("publish-sales", _publish_sales, "source", "store")
 
+    append = add("append-titles", _append_titles, "files", "store", "url")
+    append.add_argument("--start-from", metavar="SOURCE", help="the catalog to load if the database has none")
     for command in (
+        append,
         add("sales-to-database", _sales_to_database, "source", "url"),
         add("store-to-database", _store_to_database, "store", "url"),
     ):
         command.add_argument("--user")
+        command.add_argument("--driver", help="the JDBC class, if its jar does not announce it")
+        command.add_argument("--attempts", type=int, default=Database.attempts, help="to connect")
+        command.add_argument("--pause", type=float, default=Database.pause_seconds, help="seconds between attempts")
         command.add_argument("--connections", type=int, default=Database.connections, help="per table")
     add("schema", _schema, "dataset")
     to_script = add("sales-to-script", _sales_to_script, "source", "output")
@@ -165,10 +196,15 @@ def build_parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, "files", "store")
     ingest.add_argument("--layout", choices=list(DATASETS))
     ingest.add_argument("--encoding")
+    ingest.add_argument("--pattern", default=CSV_FILES, help="a glob for the files to read")
     add("profile", _profile, "table")
     synthesize = add("synthesize", _synthesize, "table", "store")
-    synthesize.add_argument("--name", default="facts", help="the central table's name, and prefix of the others")
-    synthesize.add_argument("--row-key", default="row_no", help="a unique, non-null column")
+    synthesize.add_argument("--max-key-columns", type=int, help="the widest determinant to look for")
+    split = add("split", _split, "table", "store")
+    split.add_argument("dependencies", nargs="+", type=_dependency, help="such as shop,product:price")
+    for command in (synthesize, split):
+        command.add_argument("--name", default="facts", help="the prefix of the tables' names")
+        command.add_argument("--row-key", default="row_no", help="a unique, non-null column")
     return parser
 
 
@@ -181,7 +217,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         with temporary_scratch(spark):
             summary = args.run(spark, args)
             if summary is not None:
-                summary.show(_SHOWN_ROWS, truncate=False)
+                summary.show(_ALL_ROWS, truncate=False)
     except TablewrightError as error:
         print(f"tablewright: {error}", file=sys.stderr)
         return 1

@@ -10,7 +10,7 @@ from tablewright.plans.hospital.schema import CORE_COLUMNS
 from tablewright.sources import jdbc
 from tablewright.sources.store import open_store
 from tests.odd_rows import SKIPPED_TIME
-from tests.support import bag, parse_csv, write_csv_file
+from tests.support import bag, for_duckdb, parse_csv, write_csv_file
 
 
 def run(*arguments):
@@ -96,7 +96,7 @@ def test_the_printed_schema_takes_the_exported_script(sales_file, tmp_path, caps
     assert run("sales-to-script", sales_file, tmp_path / "sql", "--limit", 1) == 0
 
     with duckdb.connect() as database:
-        database.execute(schema)
+        database.execute(for_duckdb(schema))
         for script in sorted(tmp_path.glob("sql/*/*/part-*")):
             database.execute(script.read_text(encoding="utf-8"))
         assert bag(database.execute("FROM invoices").fetchall()) == bag([("1", 7, SKIPPED_TIME)])
@@ -113,3 +113,9 @@ def test_profiling_prints_a_row_per_text_column(spark, sample_dir, capsys):
     assert run("profile", f"{sample_dir}/formulary.parquet") == 0
 
     assert "presentation" in capsys.readouterr().out
+
+
+def test_any_table_is_split_by_declared_dependencies(spark, sample_dir, tmp_path):
+    assert run("split", f"{sample_dir}/raw_encounters.parquet", tmp_path, "hospital_id,icu_id:gender,age") == 0
+
+    assert open_store(spark, tmp_path)["facts_hospital_id_icu_id"].columns == ["hospital_id", "icu_id", "age", "gender"]
