@@ -51,7 +51,7 @@ CASES = [
     ("Licensed under CC BY 4.0. Text. Licensed under CC BY-NC-SA.", ["CC-BY-4.0", "CC-BY-NC-SA"], "restricted"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
     ("This is free and unencumbered software released into the public domain.", ["Unlicense"], "public_domain"),
-    ("Released under the MIT License. Photo. © 2021 All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
+    ("License: MIT. A photo. © 2021 B. All rights reserved.", ["MIT", "All-Rights-Reserved"], "proprietary"),
     ("All rights reserved. Text. All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("They studied at MIT under a famous teacher, released under mitigating terms.", [], "none"),
