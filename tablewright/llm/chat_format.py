@@ -122,8 +122,9 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, ``n_messages``, ``formatted`` and ``loss_spans``. The spans give the ``start``
     (from 0) and ``length``, in code points of ``formatted``, of each escaped text of the ``trained_roles``.
 
-    Turns are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty. Repeated rows
-    are all kept. The rows with a null ``conv_id`` form one conversation. An empty table gives no rows.
+    Turns are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, and no text is
+    cut. Repeated rows are all kept. The rows with a null ``conv_id`` form one conversation. An empty table gives no
+    rows.
 
     Args:
         segment_turns: a longer conversation continues in further rows, with ``segment`` counting from 0. Each is a

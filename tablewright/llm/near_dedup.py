@@ -159,7 +159,8 @@ def near_duplicate_groups(
     """One row per input row: the id, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the lowest id that links reach, the document's own included, and ``kept`` marks that
-    document. Every link is confirmed on the full sets; one is missed with at most ``settings.miss_probability``.
+    document. Texts of any length are read whole. Every link is confirmed on the full sets; one is missed with at most
+    ``settings.miss_probability``.
 
     A text that is null or has no word has no shingles, is linked with nothing, and is kept. Rows equal in id and text
     are one document and get the same result. Different texts under one id are different documents, ordered by a hash

@@ -133,8 +133,8 @@ def count_tokens(
 ) -> DataFrame:
     """Add each text's ``n_tokens`` and the ``token_tree`` that ``apply_edits`` keeps current. Nothing is shuffled.
 
-    Null and empty texts have no tokens. Repeated rows stay repeated, an empty table stays empty, and input columns
-    with the names of the new ones are replaced.
+    Null and empty texts have no tokens, and long ones are counted whole. Repeated rows stay repeated, an empty table
+    stays empty, and input columns with the names of the new ones are replaced.
 
     Args:
         leaf_chars: the size from which a leaf ends at the next white space. Smaller leaves mean less to encode

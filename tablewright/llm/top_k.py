@@ -138,7 +138,9 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` highest inner products, as ``query_id``, ``rank`` (from 1), ``id`` and ``score``.
 
-    Both tables have an ``id`` and ``terms``, a list of integer ``term`` and ``weight``; other columns are ignored.
+    Both tables have an ``id`` and ``terms``, a list of any length of integer ``term`` and ``weight``; other columns
+    are ignored.
+
     Ties go to the smaller id. A row that shares no term with the query, as an empty one does, scores 0. With fewer
     than ``k`` rows all are returned, and if either table is empty, none. A row whose id or list is null, or whose list
     holds a null, takes no part. A repeated row counts once. Different rows of one id are separate candidates, and
