@@ -18,7 +18,7 @@ from tablewright.plans.catalog.load import DEFAULT_DATABASE, load_catalog
 from tablewright.plans.deliveries.ingest import ingest_files, ingest_inferred
 from tablewright.plans.quality.declared import split_by_dependencies
 from tablewright.plans.quality.discovery import normalize_automatically
-from tablewright.plans.sales.publish import export_insert_script, load_sales_database, publish_valid_sales, sales_tables
+from tablewright.plans.sales.publish import export_insert_script, load_sales_database, publish_valid_sales, split_sales
 from tablewright.plans.scripts import VIEWS, export_database_scripts
 from tablewright.session import build_session
 from tablewright.sources.csv_records import CSV_FILES
@@ -72,7 +72,7 @@ def _publish_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _publish_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Normalize and publish the sales, quarantining bad rows and the rows that depend on them."""
-    return table_sizes(spark, publish_valid_sales(open_store(spark, args.store), sales_tables(spark, args.source)))
+    return table_sizes(spark, publish_valid_sales(open_store(spark, args.store), split_sales(spark, args.source)))
 
 
 def _database(args: argparse.Namespace) -> Database:
@@ -116,7 +116,7 @@ def _schema(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _sales_to_script(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the five sales tables as INSERT statements."""
-    statements = export_insert_script(spark, sales_tables(spark, args.source), args.output, args.limit)
+    statements = export_insert_script(spark, split_sales(spark, args.source), args.output, args.limit)
     return statements.groupBy("table_name").count()
 
 

@@ -12,7 +12,7 @@ from tablewright.plans.catalog.flat_view import flat_view_postgres_query
 from tablewright.plans.catalog.load import loadable_catalog, rejected_rows
 from tablewright.plans.catalog.schema import FLAT_VIEW
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, normalize_hospital
-from tablewright.plans.sales.publish import sales_tables
+from tablewright.plans.sales.publish import split_sales
 from tablewright.plans.sales.schema import SALES
 from tablewright.schema import Table, Tables
 from tablewright.sources.flat import Source
@@ -33,7 +33,7 @@ def _loadable_tables(dataset: str, raw: DataFrame, run_time: datetime) -> Tables
         return loadable_catalog(raw, rejected_rows(raw))
     if dataset == "hospital":
         return normalize_hospital(raw, run_time)
-    judged = mark_rejected_rows(raw.sparkSession, sales_tables(raw.sparkSession, raw), SALES)
+    judged = mark_rejected_rows(raw.sparkSession, split_sales(raw.sparkSession, raw), SALES)
     return {name: rows.where("reason IS NULL").drop("reason") for name, rows in judged.items()}
 
 

@@ -17,7 +17,7 @@ from tablewright.plans.hospital.load import hospital_load
 from tablewright.plans.hospital.normalize import export_hospital
 from tablewright.plans.hospital.scheduling import appointment_pairs
 from tablewright.plans.sales import expected_sql as sales_sql
-from tablewright.plans.sales.publish import export_insert_script, export_sales, sales_tables
+from tablewright.plans.sales.publish import export_insert_script, export_sales, split_sales
 from tablewright.sources.tables import read_table
 from tests.support import bag, physical_plan, run_sql
 
@@ -56,7 +56,7 @@ def test_a_normalization_reads_its_source_at_most_twice(spark, dirty_dir, tmp_pa
 def test_the_insert_script_reads_its_source_at_most_twice(spark, dirty_dir, tmp_path):
     raw, passes = metered(read_table(spark, dirty_dir, "raw_invoice_lines"))
 
-    assert export_insert_script(spark, sales_tables(spark, raw), str(tmp_path)).collect()
+    assert export_insert_script(spark, split_sales(spark, raw), str(tmp_path)).collect()
     assert 1 <= passes() <= 2
 
 
