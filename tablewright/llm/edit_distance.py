@@ -1,17 +1,23 @@
 """Levenshtein distance in code points, quick for long texts that differ in few places."""
 
 from collections import Counter
-from os.path import commonprefix
 
 import numpy as np
 
 _ANCHOR_CHARS = 16
-_SPLIT_FROM_CHARS = 256
+_ANCHOR_TRIES = 4
+
+
+def _common_prefix(first: str, second: str) -> int:
+    """How many characters the texts share at their start, read off the highest bit in which they differ."""
+    size = min(len(first), len(second))
+    mine, theirs = (int.from_bytes(text[:size].encode("utf-32-be"), "big") for text in (first, second))
+    return size - ((mine ^ theirs).bit_length() + 31) // 32
 
 
 def _differing_middles(first: str, second: str) -> tuple[str, str]:
-    start = len(commonprefix([first, second]))
-    end = len(commonprefix([first[start:][::-1], second[start:][::-1]]))
+    start = _common_prefix(first, second)
+    end = _common_prefix(first[start:][::-1], second[start:][::-1])
     return first[start : len(first) - end], second[start : len(second) - end]
 
 
@@ -44,13 +50,12 @@ def edit_distance(first: str, second: str) -> int:
 def _upper_bound(first: str, second: str) -> int:
     """The cost of one way to edit, found by splitting both texts at a passage that they share near their middles."""
     first, second = _differing_middles(first, second)
-    if min(len(first), len(second)) >= _SPLIT_FROM_CHARS:
-        for here in range(len(first) // 2, len(first) // 2 + 4 * _ANCHOR_CHARS, _ANCHOR_CHARS):
-            anchor, expected = first[here : here + _ANCHOR_CHARS], here * len(second) // len(first)
-            places = {second.find(anchor, expected), second.rfind(anchor, 0, expected + _ANCHOR_CHARS)} - {-1}
-            if places:
-                there = min((abs(place - expected), place) for place in places)[1]
-                return _upper_bound(first[:here], second[:there]) + _upper_bound(first[here:], second[there:])
+    for here in range(len(first) // 2, len(first) - _ANCHOR_CHARS, _ANCHOR_CHARS)[:_ANCHOR_TRIES]:
+        anchor, expected = first[here : here + _ANCHOR_CHARS], here * len(second) // len(first)
+        places = {second.find(anchor, expected), second.rfind(anchor, 0, expected + _ANCHOR_CHARS)} - {-1}
+        if places:
+            there = min((abs(place - expected), place) for place in places)[1]
+            return _upper_bound(first[:here], second[:there]) + _upper_bound(first[here:], second[there:])
     return max(len(first), len(second))
 
 

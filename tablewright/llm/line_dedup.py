@@ -1,20 +1,25 @@
 """Removing the lines that a corpus repeats, exactly or nearly, by SimHash (Charikar, 2002).
 
-A line ends at a line feed. Its normal form is its lower-case words joined by single spaces. Its SimHash has 256 bits,
-each the majority vote of its distinct words, in which all digits count as alike. The hash is cut into blocks, so by
-the pigeonhole principle two hashes that differ in fewer bits than there are blocks agree in a whole block; most that
-differ in a few more do too. Two lines are linked if they agree in a block and their normal forms are within the edit
-similarity. Of each connected group only the first occurrence stays; see ``tablewright.llm.linking``.
+A line ends at a line feed. Its normal form is its lower-case words joined by single spaces. Each bit of its 128-bit
+SimHash is the majority vote of its distinct words. The hash is cut into blocks, so by the pigeonhole principle two
+hashes that differ in fewer bits than there are blocks agree in a whole block.
+
+Blocks wide enough to keep billions of unrelated lines apart survive only slight edits, since every changed word sways
+every vote. So the hash is extended by blocks on which only a small panel of the line's word pairs votes, a different
+one for each. An edit leaves the blocks of all panels that it misses as they were.
+
+Two lines are linked if they agree in a block and their normal forms are within the edit similarity. Of each connected
+group only the first occurrence stays; see ``tablewright.llm.linking``.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -26,11 +31,15 @@ from tablewright.llm.words import normal_words
 from tablewright.operators.frames import computed_once
 from tablewright.workspace import materialize
 
-SIMHASH_BITS = 256
+SIMHASH_BITS = 128
 
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
+_FEW_DIGITS = 0.15
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+# A line's number within a step and a feature's hash share one integer, as do a block and its number.
+_LINES_PER_STEP, _FEATURE_BITS = 1 << 12, 51
+_BLOCK_NUMBER_BITS = 7
 # The constants of the SplitMix64 generator.
 _INCREMENT, _FIRST_FACTOR, _SECOND_FACTOR = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
@@ -41,52 +50,114 @@ class LineSettings:
 
     Attributes:
         min_similarity: one minus the edit distance of the normal forms over the longer one's length.
-        blocks: the blocks of the hash, from 5 to 64. More blocks find more distant lines, but are narrower, so more
-            unrelated lines meet by chance. Keep ``256 / blocks`` above the binary logarithm of the number of distinct
-            lines: 8 blocks suit up to four billion, and 6 a thousand times as many.
+        blocks: the blocks of the whole line's hash, from 3 to 64. Keep ``128 / blocks`` above the binary logarithm of
+            the number of distinct lines, or unrelated ones meet by chance; 4 blocks suit billions, and 3 trillions.
+        panels: the further blocks, up to 64. More find more of the similar lines, at a shuffled row each.
+        panel_size: the word pairs on a panel. Fewer find more, above all among short lines, but also more by chance.
     """
 
     min_similarity: float = 0.85
-    blocks: int = 8
+    blocks: int = 4
+    panels: int = 5
+    panel_size: int = 4
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_similarity <= 1 or not 5 <= self.blocks <= 64:
-            raise ValueError("min_similarity must be above 0 and at most 1, and blocks from 5 to 64")
+        if not (0 < self.min_similarity <= 1 and 3 <= self.blocks <= 64 and 0 <= self.panels <= 64):
+            raise ValueError("min_similarity must be above 0 and at most 1, blocks from 3 to 64, and panels at most 64")
+        if self.panel_size < 1:
+            raise ValueError("panel_size must be at least 1")
 
 
-def word_bits(hashes: np.ndarray, part: int) -> np.ndarray:
-    """The given 64 of the bits that each word votes with, drawn from the word's hash."""
-    mixed = hashes + np.uint64((part + 1) * _INCREMENT % 2**64)
+def ballots(features: np.ndarray, part: int) -> np.ndarray:
+    """The given 64 of the bits that each feature votes for, drawn from its hash."""
+    mixed = features.astype(np.uint64) + np.uint64((part + 1) * _INCREMENT % 2**64)
     for shift, factor in ((30, _FIRST_FACTOR), (27, _SECOND_FACTOR)):
         mixed ^= mixed >> np.uint64(shift)
         mixed *= np.uint64(factor)
     return mixed ^ mixed >> np.uint64(31)
 
 
-def simhashes(forms: Sequence[bytes]) -> np.ndarray:
-    """One row of bits for each non-empty normal form. A tied vote gives 0."""
-    features = [set(form.translate(_DIGITS_TO_ZERO).split()) for form in forms]
-    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(features)), np.uint64)
-    sizes = np.array([len(words) for words in features], np.int64)
-    starts = offsets_of(sizes)[:-1]
-    # Eight bits are counted at once in the bytes of an integer, over runs too short to overflow a byte.
-    runs = np.union1d(starts, np.arange(0, len(hashes), _VOTES_PER_BYTE))
-    counted = np.empty((len(runs), SIMHASH_BITS // 8), np.uint64)
-    for part in range(SIMHASH_BITS // 64):
-        bits = word_bits(hashes, part)
-        for shift in range(8):
-            counted[:, 8 * part + shift] = np.add.reduceat(bits >> np.uint64(shift) & _LOW_BIT_OF_EACH_BYTE, runs)
-    votes = np.add.reduceat(counted.view(np.uint8), np.searchsorted(runs, starts), axis=0, dtype=np.int32)
-    return votes > (sizes // 2)[:, None]
+def _voting_form(form: bytes) -> bytes:
+    """Make a line's digits alike if they are few, as in a date or counter. Rows of numbers must not all hash alike."""
+    digits = len(form) - len(form.translate(None, b"0123456789"))
+    return form.translate(_DIGITS_TO_ZERO) if 0 < digits <= _FEW_DIGITS * len(form) else form
 
 
-def block_keys(bits: np.ndarray, blocks: int) -> np.ndarray:
-    """Each block of each hash as an integer, with the block's number in its six lowest bits."""
-    parts = np.array_split(bits, blocks, axis=1)
-    return np.stack([part @ (64 << np.arange(part.shape[1])) + number for number, part in enumerate(parts)], axis=1)
+class LineFeatures:
+    """The distinct features of up to 4,096 lines, given the line and the hash of every occurrence.
 
+    Attributes:
+        hashes: each line's features in ascending order, line after line.
+        sizes: how many each line has.
+    """
 
-def _sketch_lines(blocks: int, texts: pa.Array) -> list[pa.Array]:
+    def __init__(self, lines: np.ndarray, hashes: np.ndarray):
+        keys = np.sort(lines << _FEATURE_BITS | (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64))
+        self._keys = keys[np.diff(keys, prepend=-1) != 0]
+        self._lines = np.arange(lines[-1] + 1) << _FEATURE_BITS
+        self._starts = np.searchsorted(self._keys, self._lines)
+        self.hashes = self._keys & ((1 << _FEATURE_BITS) - 1)
+        self.sizes = np.diff(self._starts, append=len(self._keys))
+
+    def simhashes(self) -> np.ndarray:
+        """One row of bits for each line. A tied vote gives 0."""
+        # Eight bits are counted at once in the bytes of an integer, over runs too short to overflow a byte.
+        runs = np.union1d(self._starts, np.arange(0, len(self.hashes), _VOTES_PER_BYTE))
+        counted = np.empty((len(runs), SIMHASH_BITS // 8), np.uint64)
+        for part in range(SIMHASH_BITS // 64):
+            bits = ballots(self.hashes, part)
+            for shift in range(8):
+                counted[:, 8 * part + shift] = np.add.reduceat(bits & _LOW_BIT_OF_EACH_BYTE, runs)
+                bits >>= np.uint64(1)
+        lines = np.searchsorted(self._starts, runs, "right") - 1
+        opens_line = runs == self._starts[lines]
+        votes = counted[opens_line].view(np.uint8).astype(np.int32)
+        for line, more in zip(lines[~opens_line], counted[~opens_line].view(np.uint8)):
+            votes[line] += more
+        return votes > (self.sizes // 2)[:, None]
+
+    def panel_votes(self, panel: int, settings: LineSettings) -> np.ndarray:
+        """Each line's majority of the features that follow the panel's own point on the circle of hashes."""
+        point = (panel << _FEATURE_BITS) // settings.panels
+        first = np.searchsorted(self._keys, self._lines | point) - self._starts
+        # Entry ``n`` has the bits for which more than ``n`` features have voted so far.
+        tally = np.zeros((settings.panel_size // 2 + 1, len(first)), np.uint64)
+        for seat in range(settings.panel_size):
+            bits = ballots(self.hashes[self._starts + (first + seat) % self.sizes], SIMHASH_BITS // 64 + panel)
+            tally[1:] |= tally[:-1] & bits
+            tally[0] |= bits
+        return tally[-1].view(np.int64)
+
+
+def words_and_pairs(forms: Sequence[bytes]) -> tuple[LineFeatures, LineFeatures]:
+    """The words of non-empty normal forms, and their pairs of adjacent words, in which a line's ends take part."""
+    split = pc.split_pattern(pa.array([_voting_form(form) for form in forms], pa.binary()), b" ")
+    coded = split.flatten().dictionary_encode()
+    vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    lines, words = split.value_parent_indices().to_numpy(), vocabulary[coded.indices.to_numpy()]
+    starts = split.offsets.to_numpy()[:-1]
+    marked = np.insert(words, starts, 0)
+    pairs = marked * np.uint64(_INCREMENT) + np.roll(marked, -1)
+    return LineFeatures(lines, words), LineFeatures(np.insert(lines, starts, lines[starts]), pairs)
+
+
+def pigeonhole_blocks(bits: np.ndarray, blocks: int) -> list[np.ndarray]:
+    """The blocks of rows of bits, as integers."""
+    return [part @ (1 << np.arange(part.shape[1])) for part in np.array_split(bits, blocks, axis=1)]
+
+
+def block_keys(forms: Sequence[bytes], settings: LineSettings) -> np.ndarray:
+    """One row for each non-empty normal form, of its blocks with their numbers in the lowest bits."""
+    keys = np.empty((len(forms), settings.blocks + settings.panels), np.int64)
+    for start in range(0, len(forms), _LINES_PER_STEP):
+        words, pairs = words_and_pairs(forms[start : start + _LINES_PER_STEP])
+        blocks = pigeonhole_blocks(words.simhashes(), settings.blocks)
+        blocks += [pairs.panel_votes(panel, settings) for panel in range(settings.panels)]
+        keys[start : start + _LINES_PER_STEP] = np.stack(blocks, axis=1)
+    return keys << _BLOCK_NUMBER_BITS | np.arange(keys.shape[1])
+
+
+def _sketch_lines(settings: LineSettings, texts: pa.Array) -> list[pa.Array]:
     numbers, forms, counts = [], [], []
     for text in texts.to_pylist():
         before = len(forms)
@@ -95,12 +166,12 @@ def _sketch_lines(blocks: int, texts: pa.Array) -> list[pa.Array]:
                 numbers.append(number)
                 forms.append(b" ".join(words))
         counts.append(len(forms) - before)
-    keys = block_keys(simhashes(forms), blocks).ravel()
+    keys = block_keys(forms, settings)
     lines = pa.StructArray.from_arrays(
         [
             pa.array(numbers, pa.int32()),
             pa.array([xxh3_128_digest(form) for form in forms], pa.binary()),
-            pa.ListArray.from_arrays(np.arange(len(forms) + 1) * blocks, keys),
+            pa.ListArray.from_arrays(np.arange(len(forms) + 1) * keys.shape[1], keys.ravel()),
         ],
         ["line_no", "fingerprint", "buckets"],
     )
@@ -108,10 +179,10 @@ def _sketch_lines(blocks: int, texts: pa.Array) -> list[pa.Array]:
 
 
 class _SimilarLines:
-    """The links among a cell's lines."""
+    """The links among a cell's lines, which may differ in the share ``slack`` of the longer one's characters."""
 
-    def __init__(self, settings: LineSettings, texts: Sequence[str], buckets: Sequence[Sequence[int]]):
-        self._slack = 1 - Fraction(str(settings.min_similarity))
+    def __init__(self, slack: Fraction, texts: Sequence[str], buckets: Sequence[Sequence[int]]):
+        self._slack = slack
         self._forms = [b" ".join(normal_words(text)).decode() for text in texts]
         self._blocks = np.array(buckets)
 
@@ -128,7 +199,7 @@ def _later_lines(
 ) -> DataFrame:
     texts = documents.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
     schema = "lines array<struct<line_no: int, fingerprint: binary, buckets: array<bigint>>>"
-    sketched = annotate(texts, partial(_sketch_lines, settings.blocks), schema, text_or_empty("text"))
+    sketched = annotate(texts, partial(_sketch_lines, settings), schema, text_or_empty("text"))
     lines = sketched.selectExpr("document", "inline(lines)")
     stored = materialize(lines.selectExpr("struct(document, line_no) AS place", "fingerprint", "buckets"))
 
@@ -140,7 +211,7 @@ def _later_lines(
             F.inline(F.transform("wanted", lambda line: line.withField("text", F.col("lines")[line.place.line_no])))
         )
 
-    return later_members(stored, with_text, partial(_SimilarLines, settings), cell)
+    return later_members(stored, with_text, partial(_SimilarLines, 1 - Fraction(str(settings.min_similarity))), cell)
 
 
 def repeated_lines(
@@ -172,9 +243,11 @@ def drop_repeated_lines(
     """Every row, with its text cut down to the lines that are the first of their groups, by id and then by place.
 
     Adds ``n_lines`` and ``n_removed``, replacing any columns of those names. A text that loses all its lines becomes
-    empty. Lines without a word, such as blank ones, always stay. Null and empty texts have no lines and stay as they
-    are. Rows equal in id and text are one document and get the same result. Different texts under one id are
-    different documents, ordered by a hash of the text. A null id sorts last. An empty table stays empty.
+    empty. Lines without a word, such as blank ones, always stay. Lines of any length are compared whole. Null and
+    empty texts have no lines and stay as they are.
+
+    Rows equal in id and text are one document and get the same result. Different texts under one id are different
+    documents, ordered by a hash of the text. A null id sorts last. An empty table stays empty.
     """
     document, removed, lines = (unused_name(documents, stem) for stem in ("_document", "_removed", "_lines"))
     later = _later_lines(documents, settings, id_column, text_column, cell)

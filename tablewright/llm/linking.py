@@ -13,7 +13,7 @@ This module finds the connected groups of all confirmed links between items that
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -30,7 +30,12 @@ from tablewright.operators.graphs import connected_components
 from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    # Drop a step's shuffle files as soon as its table is stored, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spare the large side of a join its sort when every partition of the other is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 _ROWS_PER_STEP = 64
 _LINKS_PER_BATCH = 10_000
 
@@ -63,14 +68,12 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop a step's shuffle files as soon as its table is stored, not at some later garbage collection."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    with ExitStack() as restore:
+        for name, value in _STEP_SETTINGS.items():
+            restore.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def _cell_links(members: Sequence[dict], new_matcher: MatcherFactory) -> list[dict]:
@@ -181,13 +184,13 @@ def later_members(
         with_text: adds the ``text`` of each ``place`` to a table.
         new_matcher: makes the matcher of a cell from the texts and buckets of its nodes.
     """
-    with _releasing_shuffles(items.sparkSession):
+    with _step_settings(items.sparkSession):
         distinct = items.groupBy("fingerprint").agg(
             F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
         )
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
         roots = _roots(with_text(materialize(_pooled(nodes))), new_matcher, cell)
-        repeated = nodes.join(roots, "place", "left").where("copies > 1 OR root IS NOT NULL")
-        firsts = materialize(repeated.select("fingerprint", F.coalesce("root", "place").alias("first")))
-        members = lookup(items.select("fingerprint", "place"), firsts, "fingerprint", "inner")
-        return materialize(members.where("place <> first").select("place", "first"))
+        copied = nodes.where("copies > 1").join(roots, "place", "left")
+        originals = materialize(copied.selectExpr("fingerprint", "place AS original", "coalesce(root, place) AS first"))
+        copies = lookup(items.select("fingerprint", "place"), originals, "fingerprint", "inner")
+        return materialize(copies.where("place <> original").select("place", "first").union(roots))

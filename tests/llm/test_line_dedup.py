@@ -1,19 +1,20 @@
 import re
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from tablewright.llm.edit_distance import edit_distance, within_edits
 from tablewright.llm.line_dedup import (
     LineSettings,
+    ballots,
     block_keys,
     drop_repeated_lines,
+    pigeonhole_blocks,
     repeated_lines,
-    simhashes,
-    word_bits,
+    words_and_pairs,
 )
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
@@ -48,32 +49,46 @@ def test_bounds_on_long_lines_do_not_change_the_answer():
         assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
 
 
-def test_each_bit_is_the_majority_vote_of_the_distinct_words():
-    forms = [made_up_text(size, size).encode() for size in (1, 2, 7, 254, 255, 256, 3_000)]
+def test_each_bit_is_the_majority_vote_of_the_features_or_of_a_panel():
+    forms = [made_up_text(size, size).encode() for size in (1, 2, 7, 253, 254, 255, 3_000)]
+    all_words, all_pairs = words_and_pairs(forms)
 
-    def voted(form):
-        hashes = np.array([xxh3_64_intdigest(word) for word in set(form.split())], np.uint64)
-        places = [(part, 8 * byte + shift) for part in range(4) for shift in range(8) for byte in range(8)]
-        return [
-            2 * (word_bits(hashes, part) >> np.uint64(bit) & np.uint64(1)).sum() > len(hashes) for part, bit in places
-        ]
+    def majority(features, part, bit):
+        return 2 * sum(ballot >> bit & 1 for ballot in ballots(features, part).tolist()) > len(features)
 
-    assert simhashes(forms).tolist() == [voted(form) for form in forms]
+    for form, bits, block in zip(forms, all_words.simhashes(), all_pairs.panel_votes(0, LineSettings()).tolist()):
+        words, pairs = (features.hashes for features in words_and_pairs([form]))
+        places = [(part, 8 * byte + shift) for part in range(2) for shift in range(8) for byte in range(8)]
+
+        assert (len(words), len(pairs)) == (len(set(form.split())), len(set(pairwise([None, *form.split(), None]))))
+        assert bits.tolist() == [majority(words, *place) for place in places]
+        assert block % 2**64 == sum(majority(np.resize(pairs, 4), 2, bit) << bit for bit in range(64))
 
 
 def test_hashes_that_differ_in_fewer_bits_than_blocks_share_a_block():
     chance = np.random.default_rng(1)
-    for blocks in (5, 8, 13):
-        bits = chance.random((500, 256)) < 0.5
-        flips = chance.random((500, 256)).argsort(axis=1) < blocks - 1
+    for blocks in (3, 8, 13):
+        bits = chance.random((500, 128)) < 0.5
+        flips = chance.random((500, 128)).argsort(axis=1) < blocks - 1
+
+        assert np.equal(pigeonhole_blocks(bits, blocks), pigeonhole_blocks(bits ^ flips, blocks)).any(axis=0).all()
+
+
+def test_lines_with_one_word_in_twenty_changed_meet_and_rows_of_numbers_do_not():
+    lines = [made_up_text(seed, 20 * (1 + seed % 4)) for seed in range(1_000)]
+    changed = [with_words_changed(line, 1 + seed % 4, seed) for seed, line in enumerate(lines)]
+    numbers = [" ".join(map(str, row)) for row in np.random.default_rng(1).integers(100, 999, (5_000, 6))]
+
+    keys = [block_keys([line.encode() for line in each], LineSettings()) for each in (lines, changed, numbers)]
 
-        assert (block_keys(bits, blocks) == block_keys(bits ^ flips, blocks)).any(axis=1).all()
+    assert (keys[0] == keys[1]).any(axis=1).mean() > 0.95
+    assert len(np.unique(keys[2])) == keys[2].size
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     originals = [made_up_text(seed, words) for seed, words in enumerate((25, 40, 90))]
     lines = {divmod(seed, 4): with_words_changed(originals[seed % 3], seed % 5, seed) for seed in range(240)}
-    keys = dict(zip(lines, block_keys(simhashes([line.encode() for line in lines.values()]), 16)))
+    keys = dict(zip(lines, block_keys([line.encode() for line in lines.values()], LineSettings())))
 
     def linked(a, b):
         return (keys[a] == keys[b]).any() and 20 * edit_distance(lines[a], lines[b]) <= max(
@@ -83,7 +98,7 @@ def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     lowest = lowest_reachable(lines, linked)
     corpus = documents(spark, [(doc_id, "\n".join(lines[doc_id, n] for n in range(4))) for doc_id in range(60)])
 
-    found = repeated_lines(corpus, LineSettings(0.95, blocks=16), cell=CellSize(nodes=6))
+    found = repeated_lines(corpus, LineSettings(0.95), cell=CellSize(nodes=6))
 
     assert 3 < len(set(lowest.values())) < len(set(lines.values())) - 50
     assert bag(found) == bag((*place, *first) for place, first in lowest.items() if place != first)
