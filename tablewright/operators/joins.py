@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import identifier, string_literal
-from tablewright.operators.cleaning import columns_of_type, drop_null_keys
+from tablewright.operators.cleaning import drop_null_keys
 from tablewright.operators.frames import as_list, inline_table
 from tablewright.workspace import estimated_bytes, materialize
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
-_HOT_KEY_SAMPLE = 0.01
+_MIN_SAMPLE_SHARE = 0.01
+_MIN_SAMPLE_BYTES = 1 << 20
 _MIN_SAMPLED_ROWS = 20
+_MIN_PIECE_ROWS = 100
 _MAX_HOT_KEYS = 10_000
 _PIECES_PER_PARTITION = 4
 _TILE_ROWS = 1_000
@@ -33,12 +35,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> list[tuple[int, int]]:
     """The hashes of the keys that would overload a partition, each with the pieces to cut it into."""
-    sample = rows.select(F.xxhash64(*key).alias("_hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.rollup("_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
+    share = min(max(_MIN_SAMPLE_BYTES / max(estimated_bytes(rows), 1), _MIN_SAMPLE_SHARE), 1.0)
+    sample = rows.select(F.xxhash64(*key).alias("_hash")).sample(share, seed=0)
+    frequent = sample.rollup("_hash").count().where(F.col("count") > _MIN_SAMPLED_ROWS)
+    counts = frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1)
     if not counts:
         return []
     sampled_rows = counts[0]["count"]
-    piece_rows = max(sampled_rows / (_shuffle_partitions(rows) * _PIECES_PER_PARTITION), _MIN_SAMPLED_ROWS)
+    even_piece = sampled_rows / (_shuffle_partitions(rows) * _PIECES_PER_PARTITION)
+    piece_rows = max(even_piece, _MIN_SAMPLED_ROWS, _MIN_PIECE_ROWS * share)
     return [
         (key_hash, math.ceil(count / piece_rows))
         for key_hash, count in counts
@@ -57,7 +62,8 @@ def _salt(
         return marked.withColumn("_salt", F.expr(salt)).drop("_hash", "_pieces")
 
     # Not rand(): a retried task has to send every row where its first attempt did.
-    entropy = ", ".join(["spark_partition_id()", *map(identifier, columns_of_type(rows, "bigint", "int"))])
+    ids = [name for name, kind in rows.dtypes if re.fullmatch(r"(big)?int|struct<(?!.*(map<|variant)).*", kind)]
+    entropy = ", ".join(["spark_partition_id()", *map(identifier, ids)])
     return (
         salted(rows, f"pmod(xxhash64({entropy}), coalesce(_pieces, 1))"),
         salted(table, "explode(sequence(0L, coalesce(_pieces, 1) - 1))"),
