@@ -101,10 +101,10 @@ def judge_urls(
     stored, *shapes = _checked(rules)
     precedence = "struct(length(concat(host, path)), length(host), verdict, concat(host, path) AS rule) AS decision"
     listed = _hashed(stored, "host", "path", "listed", prefix_bytes).selectExpr("prefix", "listed", precedence)
-    expressions = _expressions(materialize(located.select("host", "path").distinct()), *shapes)
+    expressions = _expressions(computed_once(located.select("host", "path"), "host"), *shapes)
     candidates = lookup(_hashed(expressions, "suffix", "start", "digest", prefix_bytes), listed, "prefix", "inner")
     # Written as an equality, this test would become part of the join key.
     confirmed = candidates.where(F.startswith("digest", "listed"))
     decisions = confirmed.groupBy("host", "path").agg(F.max("decision").alias("decision"))
-    decided = materialize(decisions.select("host", "path", "decision.rule", "decision.verdict"))
+    decided = decisions.select("host", "path", "decision.rule", "decision.verdict")
     return lookup(located, decided, ["host", "path"]).withColumn("verdict", F.coalesce("verdict", F.lit(default)))
