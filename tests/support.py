@@ -51,6 +51,8 @@ def write_inputs(folder, tables, on_top_of=None):
 
 
 def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
     return f"{value:.12g}" if isinstance(value, float) else value
 
 
