@@ -119,15 +119,15 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``segment``, ``n_messages``, ``formatted`` and ``loss_spans``. The spans give the ``start``
-    (from 0) and ``length``, in code points of ``formatted``, of each escaped text of the ``trained_roles``.
+    Returns ``conv_id``, ``segment``, ``is_split``, ``n_messages``, ``formatted`` and ``loss_spans``. The spans give the
+    ``start`` (from 0) and ``length``, in code points of ``formatted``, of each escaped text of the ``trained_roles``.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, and no text is
     cut. Repeated rows are all kept. The rows with a null ``conv_id`` form one conversation. An empty table gives no
     rows.
 
     Args:
-        segment_turns: a longer conversation continues in further rows, with ``segment`` counting from 0. Each is a
+        segment_turns: a longer conversation ``is_split`` into several rows, with ``segment`` counting from 0. Each is a
             complete formatted text, so no turn is lost and no task has to hold a whole conversation.
     """
     ordered = F.struct(
@@ -141,13 +141,14 @@ def format_conversations(
         F.sort_array(F.collect_list("entry")),
         lambda turn: F.struct(template.escape(turn.role).alias("role"), template.escape(turn.text).alias("text")),
     )
-    rows = computed_once(placed.groupBy("conv_id", "segment").agg(escaped.alias("turns")), "turns")
+    rows = computed_once(placed.groupBy("conv_id", "segment", "is_split").agg(escaped.alias("turns")), "turns")
     rows = computed_once(rows.withColumn("messages", _merged(F.col("turns"))), "messages")
     rows = computed_once(rows.withColumn("pieces", _pieces(F.col("messages"), template, trained_roles)), "pieces")
     rendered = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return rows.select(
         "conv_id",
         "segment",
+        "is_split",
         F.size("messages").cast("bigint").alias("n_messages"),
         F.array_join(rendered, "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),

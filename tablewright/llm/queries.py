@@ -107,29 +107,22 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, read them back, and digest each one's turns and the text under its loss mask.
 
-    A SHA-256 digest cannot be put together from parts, so here, unlike in the formatting, the segments of a
-    conversation meet in one row.
+    A conversation of one segment is digested where it is formatted. A SHA-256 digest cannot be put together from parts,
+    so here, unlike in the formatting, the segments of a longer one meet in one row.
     """
     listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    segments = read_back(format_conversations(turns)).select(
-        "conv_id",
-        F.struct("segment", F.array_join(listed, "").alias("turns"), "loss_text").alias("part"),
-        F.size("turns").alias("n_turns"),
-        F.length("formatted").alias("chars"),
-    )
-    whole = segments.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list("part")).alias("parts"),
-        F.sum("n_turns").alias("n_turns"),
-        F.sum(F.length("part.loss_text")).alias("loss_chars"),
-        F.sum("chars").alias("formatted_chars"),
-    )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        _digest(F.col("parts.turns"), "").alias("turns_sha256"),
-        "loss_chars",
-        _digest(F.col("parts.loss_text"), "").alias("loss_sha256"),
-        "formatted_chars",
+    segments = read_back(format_conversations(turns)).withColumn("listed", F.array_join(listed, ""))
+
+    def digest(text: str) -> Column:
+        parts = F.sort_array(F.collect_list(F.when(F.col("is_split"), F.struct("segment", text))))
+        return F.coalesce(F.max(F.when(~F.col("is_split"), F.sha2(text, 256))), _digest(parts[text], ""))
+
+    return segments.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("listed").alias("turns_sha256"),
+        F.sum(F.length("loss_text")).alias("loss_chars"),
+        digest("loss_text").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 

@@ -11,14 +11,16 @@ from tablewright.workspace import materialize
 def with_segments(rows: DataFrame, key: str, order: str, size: int) -> DataFrame:
     """Add ``segment`` to a table of ``key`` and ``order``: 0 for a key's first ``size`` rows, then 1, and so on.
 
-    Only the keys with more rows are sorted, across the whole cluster, so that a very large one never meets in a task.
+    Also adds ``is_split``, whether the key has more rows than that. Only those keys are sorted, across the whole
+    cluster, so that a very large one never meets in a task.
     """
-    unsplit = F.lit(0).cast("bigint")
+    unsplit = {"segment": F.lit(0).cast("bigint"), "is_split": F.lit(False)}
     large = materialize(rows.groupBy(key).count().where(F.col("count") > size).select(key))
     if large.isEmpty():
-        return rows.withColumn("segment", unsplit)
+        return rows.withColumns(unsplit)
     numbered = number_sorted(lookup(rows, large, key, "left_semi", null_safe=True), [key, order], "number")
     firsts = materialize(numbered.groupBy(key).agg(F.min("number").alias("first")))
-    split = lookup(numbered, firsts, key, null_safe=True).withColumn("segment", F.expr(f"(number - first) div {size}"))
-    small = lookup(rows, large, key, "left_anti", null_safe=True).withColumn("segment", unsplit)
-    return small.unionByName(split.drop("number", "first"))
+    split = lookup(numbered, firsts, key, null_safe=True).selectExpr(
+        key, order, f"(number - first) div {size} AS segment", "true AS is_split"
+    )
+    return lookup(rows, large, key, "left_anti", null_safe=True).withColumns(unsplit).unionByName(split)

@@ -1,13 +1,15 @@
 import random
 import re
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat_format import ChatTemplate, format_conversations, read_back
+from tablewright.llm.queries import conversation_digests
 from tablewright.operators.frames import inline_table
 from tests.llm.texts import made_up_text
-from tests.support import physical_plan
+from tests.support import bag, physical_plan
 
 # All turns here are made up for the test.
 TRICKY = [
@@ -76,6 +78,21 @@ def test_odd_rows(spark):
     assert (first.loss_text, unnamed.loss_text) == ("", long_text)
 
 
+def test_digests_cover_all_segments_of_a_conversation(spark):
+    said = {size: [("assistant" if n % 3 else "user", f"é{n}</s>") for n in range(size)] for size in (1, 2_500)}
+    rows = [(conv_id, number, *turn) for conv_id, each in said.items() for number, turn in enumerate(each)]
+
+    def expected(conv_id, each):
+        listed = "".join(f"{role}\n{text}\n" for role, text in each)
+        trained = "".join(text for role, text in each if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (listed, trained)]
+        return conv_id, len(each), digests[0], len(trained), digests[1]
+
+    found = conversation_digests(turns(spark, rows)).drop("formatted_chars")
+
+    assert bag(found) == bag(expected(*conversation) for conversation in said.items())
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(turns(spark, []))).collect() == []
 
