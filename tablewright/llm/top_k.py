@@ -8,6 +8,7 @@ The shards' results are then merged.
 """
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +18,8 @@ from pyspark.sql.types import LongType, StructType
 
 from tablewright.workspace import materialize
 
-_SEED_TERMS = 16
-_MAX_SCORE = 2.0**62
+_THRESHOLD_AFTER_TERMS = (1, 4, 32, 256)
+_MAX_SCORE = 2**62
 
 
 def quantize(rows: DataFrame, id_column: str, vector_column: str, scale: int = 1024) -> DataFrame:
@@ -50,51 +51,48 @@ class _Shard:
         self._size, self._k = len(vectors), k
         rows, terms, weights = _unpacked(vectors)
         order = np.argsort(terms, kind="stable")
-        self._terms, starts = np.unique(terms[order], return_index=True)
-        self._rows, self._weights = np.split(rows[order], starts[1:]), np.split(weights[order], starts[1:])
-        self._highest = np.maximum.reduceat(weights[order], starts)
-        self._lowest = np.minimum.reduceat(weights[order], starts)
-
-    def _probe(self, term: int, rows: np.ndarray) -> np.ndarray:
-        """The weight of one term in each of some rows."""
-        places = np.minimum(np.searchsorted(self._rows[term], rows), len(self._rows[term]) - 1)
-        return np.where(self._rows[term][places] == rows, self._weights[term][places], 0)
-
-    def _ordered(self, terms: np.ndarray, weights: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+        self._terms, starts, lists = np.unique(terms[order], return_index=True, return_inverse=True)
+        self._rows, self._weights = rows[order], weights[order]
+        self._postings = [slice(start, end) for start, end in pairwise([*starts, len(rows)])]
+        self._sorted_entries = lists * self._size + self._rows
+        self._extremes = np.stack([extreme.reduceat(self._weights, starts) for extreme in (np.maximum, np.minimum)])
+
+    def _probe(self, lists: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What some of a query's terms add to each of some rows, found by binary search in their postings."""
+        sought = lists[:, None] * self._size + rows
+        places = np.minimum(np.searchsorted(self._sorted_entries, sought), len(self._rows) - 1)
+        return weights @ np.where(self._sorted_entries[places] == sought, self._weights[places], 0)
+
+    def _ordered(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
         """A query's posting lists and weights, strongest first, and the most that each and all after it can add."""
         _, lists, present = np.intersect1d(self._terms, terms, assume_unique=True, return_indices=True)
-        weights, extremes = weights[present], np.stack([self._highest[lists], self._lowest[lists]])
+        weights, extremes = weights[present], self._extremes[:, lists]
         if np.abs(extremes.astype(float)).max(axis=0) @ np.abs(weights.astype(float)) >= _MAX_SCORE:
             raise OverflowError("scores could exceed 64 bits; scale the weights down")
         bounds = (extremes * weights).max(axis=0, initial=0)
         order = np.argsort(-bounds, kind="stable")
-        ahead = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)
-        return list(zip(lists[order].tolist(), weights[order].tolist())), ahead
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best ``k`` of the allowed rows, and their scores."""
-        query, ahead = self._ordered(terms, weights)
-        scores, seen = np.zeros(self._size, np.int64), np.zeros(self._size, bool)
-        rows, threshold, essential = np.flatnonzero(allowed), -math.inf, 0
-
-        while essential < len(query) and ahead[essential] >= threshold:
-            term, weight = query[essential]
-            scores[self._rows[term]] += weight * self._weights[term]
-            seen[self._rows[term]] = True
+        return lists[order], weights[order], [*np.cumsum(bounds[order][::-1])[::-1].tolist(), 0]
+
+    def search(self, terms: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best ``k`` of the given rows, and their scores."""
+        lists, weights, ahead = self._ordered(terms, weights)
+        scores, threshold, essential = np.zeros(self._size, np.int64), -_MAX_SCORE, 0
+
+        while essential < len(lists) and ahead[essential] >= threshold:
+            postings = self._postings[lists[essential]]
+            np.add.at(scores, self._rows[postings], weights[essential] * self._weights[postings])
             essential += 1
-            if essential in (1, _SEED_TERMS) and len(rows) > self._k:
+            if essential in _THRESHOLD_AFTER_TERMS and len(rows) > self._k:
                 # Any k full scores bound the k-th best from below; the leaders so far give a high bound.
                 leaders = rows[np.argpartition(scores[rows], -self._k)[-self._k :]]
-                rest = sum(weight * self._probe(term, leaders) for term, weight in query[essential:])
-                threshold = max(threshold, (scores[leaders] + rest).min())
+                rest = self._probe(lists[essential:], weights[essential:], leaders)
+                threshold = max(threshold, int((scores[leaders] + rest).min()))
 
-        if ahead[essential] < threshold:
-            rows = rows[seen[rows]]
         scores = scores[rows]
-        for place in range(essential, len(query)):
+        for place in range(essential, len(lists)):
             competitive = scores + ahead[place] >= threshold
             rows, scores = rows[competitive], scores[competitive]
-            scores += query[place][1] * self._probe(query[place][0], rows)
+            scores += self._probe(lists[[place]], weights[[place]], rows)
         rows, scores = rows[scores >= threshold], scores[scores >= threshold]
         best = np.argsort(-scores, kind="stable")[: self._k]
         return rows[best], scores[best]
@@ -108,7 +106,7 @@ def _search_shard(queries: pa.Table, vectors: pa.Table, k: int, skip_own: bool)
     asked, found, scores = ([np.empty(0, np.int64)] for _ in range(3))
     for number, query_id in enumerate(queries["id"].to_numpy()):
         entries = slice(cuts[number], cuts[number + 1])
-        allowed = ids != query_id if skip_own else np.ones(len(ids), bool)
+        allowed = np.flatnonzero(ids != query_id) if skip_own else np.arange(len(ids))
         rows, row_scores = shard.search(terms[entries], weights[entries], allowed)
         asked.append(np.full(len(rows), number))
         found.append(rows)

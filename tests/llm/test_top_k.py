@@ -1,9 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
+from tablewright.llm import top_k
 from tablewright.llm.top_k import top_k_search
 from tablewright.operators.frames import inline_table
 from tests.support import bag
@@ -36,6 +39,18 @@ def test_results_match_scoring_every_row(spark, vocabulary, lowest_weight, k):
     assert bag(found) == bag(row for query in asked.items() for row in expected(*query))
 
 
+def test_a_weak_common_term_is_only_probed_for_competitive_rows(monkeypatch):
+    terms = [[{"term": 0, "weight": 1 + row % 3}] for row in range(5_000)]
+    for row in range(0, 5_000, 100):
+        terms[row].append({"term": 1, "weight": 10 + row})
+    probed, probe = [], top_k._Shard._probe
+    monkeypatch.setattr(top_k._Shard, "_probe", lambda *given: probed.append(len(given[-1])) or probe(*given))
+
+    rows, _ = top_k._Shard(pa.table({"terms": terms}), 3).search(np.array([0, 1]), np.array([1, 1]), np.arange(5_000))
+
+    assert (rows.tolist(), probed) == ([4_900, 4_800, 4_700], [3, 3])
+
+
 def test_odd_rows(spark):
     very_long = [(term, 1) for term in range(50_000)]
     rows = [
