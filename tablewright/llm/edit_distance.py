@@ -1,11 +1,15 @@
 """Levenshtein distance in code points, quick for long texts that differ in few places."""
 
-from collections import Counter
+from collections.abc import Sequence
 
 import numpy as np
 
+from tablewright.llm.batches import offsets_of
+
 _ANCHOR_CHARS = 16
 _ANCHOR_TRIES = 4
+_LONG_TEXT_CHARS = 512
+_CHARACTER_CLASSES = 64
 
 
 def _common_prefix(first: str, second: str) -> int:
@@ -21,30 +25,46 @@ def _differing_middles(first: str, second: str) -> tuple[str, str]:
     return first[start : len(first) - end], second[start : len(second) - end]
 
 
-def _position_masks(text: str) -> dict[str, int]:
-    """For each character, an integer with a bit set wherever the text has it."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    return {
-        character: int.from_bytes(np.packbits(codes == ord(character), bitorder="little"), "little")
-        for character in set(text)
-    }
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+def _packed(bits: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(bits, bitorder="little"), "little")
+
+
+def character_counts(text: str) -> np.ndarray:
+    """A histogram of a text. One text's surplus over another is a lower bound of their distance."""
+    return np.bincount(_code_points(text) % _CHARACTER_CLASSES, minlength=_CHARACTER_CLASSES)
 
 
-def edit_distance(first: str, second: str) -> int:
-    """The fewest insertions, deletions and substitutions, by the bit-vector algorithm of Myers (1999)."""
-    shorter, longer = sorted(_differing_middles(first, second), key=len)
-    if not shorter:
-        return len(longer)
-    masks, everywhere = _position_masks(longer), (1 << len(longer)) - 1
+def edit_distances(text: str, others: Sequence[str]) -> np.ndarray:
+    """The fewest insertions, deletions and substitutions from ``text`` to each of the others.
+
+    This is the bit-vector algorithm of Myers (1999), with the others side by side in one integer. A spare bit after
+    each swallows its carries.
+    """
+    bounds = offsets_of([len(other) + 1 for other in others])
+    codes = _code_points(" ".join(others) + " ")
+    used = np.ones(len(codes), bool)
+    used[bounds[1:] - 1] = False
+    everywhere, firsts = _packed(used), _packed(np.roll(~used, 1))
+    masks = {character: _packed(codes == ord(character)) & everywhere for character in set(text)}
+
     # The places at which the current column of the distance table rises or falls by one.
     rises, falls = everywhere, 0
-    for character in shorter:
-        equal = masks.get(character, 0)
+    for character in text:
+        equal = masks[character]
         level = (((equal & rises) + rises) ^ rises) | equal | falls
-        grows = (falls | ~(level | rises)) << 1 | 1
+        grows = (falls | (level | rises) ^ everywhere) << 1 | firsts
         shrinks = (level & rises) << 1
-        rises, falls = (shrinks | ~(level | grows)) & everywhere, level & grows & everywhere
-    return len(shorter) + rises.bit_count() - falls.bit_count()
+        rises, falls = (shrinks | (level | grows) ^ everywhere) & everywhere, level & grows & everywhere
+
+    def per_text(bits: int) -> np.ndarray:
+        octets = np.frombuffer(bits.to_bytes(len(codes) // 8 + 1, "little"), np.uint8)
+        return np.add.reduceat(np.unpackbits(octets, bitorder="little"), bounds[:-1], dtype=np.int64)
+
+    return len(text) + per_text(rises) - per_text(falls)
 
 
 def _upper_bound(first: str, second: str) -> int:
@@ -59,10 +79,14 @@ def _upper_bound(first: str, second: str) -> int:
     return max(len(first), len(second))
 
 
-def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the distance is at most ``limit``. The bounds tried first only save time; the answer is exact."""
-    if abs(len(first) - len(second)) > limit:
-        return False
-    if _upper_bound(first, second) <= limit:
-        return True
-    return (Counter(first) - Counter(second)).total() <= limit and edit_distance(first, second) <= limit
+def within_edits(text: str, others: Sequence[str], limits: Sequence[int]) -> np.ndarray:
+    """Whether the distance to each of the others is at most its limit. The answers are exact.
+
+    Many short texts are cheapest measured together. Otherwise an upper bound is tried first.
+    """
+    if len(others) > 1 and len(text) < _LONG_TEXT_CHARS:
+        return edit_distances(text, others) <= limits
+    within = np.array([_upper_bound(text, other) for other in others]) <= limits
+    if (undecided := np.flatnonzero(~within)).size:
+        within[undecided] = edit_distances(text, [others[index] for index in undecided]) <= np.take(limits, undecided)
+    return within

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tablewright.llm.batches import annotate, offsets_of, text_or_empty, unused_name
-from tablewright.llm.edit_distance import within_edits
+from tablewright.llm.edit_distance import character_counts, within_edits
 from tablewright.llm.linking import CellSize, document_key, later_members
 from tablewright.llm.words import normal_words
 from tablewright.operators.frames import computed_once
@@ -182,16 +182,24 @@ class _SimilarLines:
     """The links among a cell's lines, which may differ in the share ``slack`` of the longer one's characters."""
 
     def __init__(self, slack: Fraction, texts: Sequence[str], buckets: Sequence[Sequence[int]]):
-        self._slack = slack
         self._forms = [b" ".join(normal_words(text)).decode() for text in texts]
+        self._limits = np.array([len(form) * slack.numerator // slack.denominator for form in self._forms])
+        self._counts = np.array([character_counts(form) for form in self._forms], np.int32)
         self._blocks = np.array(buckets)
 
-    def candidates(self, node: int, others: np.ndarray) -> np.ndarray:
-        return others[(self._blocks[others] == self._blocks[node]).any(axis=1)]
+    def _edits_allowed(self, node: int, others: np.ndarray) -> np.ndarray:
+        return np.maximum(self._limits[others], self._limits[node])
 
-    def confirm(self, node: int, other: int) -> bool:
-        first, second = self._forms[node], self._forms[other]
-        return within_edits(first, second, int(self._slack * max(len(first), len(second))))
+    def candidates(self, node: int, others: np.ndarray) -> np.ndarray:
+        others = others[(self._blocks[others] == self._blocks[node]).any(axis=1)]
+        surplus = self._counts[others] - self._counts[node]
+        at_least = (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
+        possible = at_least <= self._edits_allowed(node, others)
+        return others[possible][np.argsort(at_least[possible])]
+
+    def confirm(self, node: int, others: np.ndarray) -> np.ndarray:
+        forms = [self._forms[other] for other in others]
+        return others[within_edits(self._forms[node], forms, self._edits_allowed(node, others))]
 
 
 def _later_lines(

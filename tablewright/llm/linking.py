@@ -37,6 +37,7 @@ _STEP_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 _ROWS_PER_STEP = 64
+_BATCH_GROWTH = 16
 _LINKS_PER_BATCH = 10_000
 
 
@@ -52,10 +53,10 @@ class Matcher(Protocol):
     """Decides the links among the nodes of one cell, which are numbered from 0."""
 
     def candidates(self, node: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that pass a test which is cheap to make for many at once."""
+        """Those of ``others`` that pass a cheap test, the likeliest first."""
 
-    def confirm(self, node: int, other: int) -> bool:
-        """Whether a candidate is a link."""
+    def confirm(self, node: int, others: np.ndarray) -> np.ndarray:
+        """Those of some candidates that are links."""
 
 
 MatcherFactory = Callable[[Sequence[str], Sequence[Sequence[int]]], Matcher]
@@ -87,10 +88,12 @@ def _cell_links(members: Sequence[dict], new_matcher: MatcherFactory) -> list[di
     matcher = new_matcher([member["text"] for member in members], [member["buckets"] for member in members])
     for node in range(len(members) - 1):
         others = node + np.flatnonzero(labels[node:] != labels[node])
-        for other in matcher.candidates(node, others) if others.size else ():
-            if labels[other] != labels[node] and matcher.confirm(node, other):
-                low, high = sorted((labels[node], labels[other]))
-                labels[labels == high] = low
+        waiting, batch = matcher.candidates(node, others) if others.size else others, 1
+        # The first candidate often connects the node to the group of all the others, so the batches start small.
+        while waiting.size:
+            joined = labels[[node, *matcher.confirm(node, waiting[:batch])]]
+            labels[(labels == joined[:, None]).any(axis=0)] = joined.min()
+            waiting, batch = waiting[batch:][labels[waiting[batch:]] != labels[node]], batch * _BATCH_GROWTH
     return [{"a": groups[leader], "b": groups[labels[leader]]} for leader in leaders if labels[leader] < leader]
 
 

@@ -132,8 +132,8 @@ class _ShingleSets:
         either = self._sizes[node] + self._sizes[others] - both
         return others[both * self._threshold.denominator >= either * self._threshold.numerator]
 
-    def confirm(self, node: int, other: int) -> bool:
-        return True
+    def confirm(self, node: int, others: np.ndarray) -> np.ndarray:
+        return others
 
 
 def _sets_and_repeats(

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tablewright.llm.edit_distance import edit_distance, within_edits
+from tablewright.llm.edit_distance import edit_distances, within_edits
 from tablewright.llm.line_dedup import (
     LineSettings,
     ballots,
@@ -32,21 +32,20 @@ def table_distance(first, second):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text("ab🙂", max_size=80), st.text("abc", max_size=80))
-def test_edit_distance_matches_the_full_table(first, second):
-    distance = table_distance(first, second)
+@given(st.text("ab 🙂", max_size=80), st.lists(st.text("abc ", max_size=80), min_size=1, max_size=4))
+def test_edit_distances_match_the_full_table(text, others):
+    distances = np.array([table_distance(text, other) for other in others])
 
-    assert edit_distance(first, second) == distance
-    assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
+    assert (edit_distances(text, others) == distances).all()
+    assert within_edits(text, others, distances).all() and not within_edits(text, others, distances - 1).any()
 
 
 def test_bounds_on_long_lines_do_not_change_the_answer():
-    for seed in range(30):
-        first = made_up_text(seed, 300)
-        second = with_words_changed(first, 1 + 3 * seed, seed)
-        distance = edit_distance(first, second)
+    text = made_up_text(1, 300)
+    others = [with_words_changed(text, 1 + 3 * seed, seed) for seed in range(30)]
+    distances = edit_distances(text, others)
 
-        assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
+    assert within_edits(text, others, distances).all() and not within_edits(text, others, distances - 1).any()
 
 
 def test_each_bit_is_the_majority_vote_of_the_features_or_of_a_panel():
@@ -91,9 +90,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     keys = dict(zip(lines, block_keys([line.encode() for line in lines.values()], LineSettings())))
 
     def linked(a, b):
-        return (keys[a] == keys[b]).any() and 20 * edit_distance(lines[a], lines[b]) <= max(
-            len(lines[a]), len(lines[b])
-        )
+        longer = max(len(lines[a]), len(lines[b]))
+        return (keys[a] == keys[b]).any() and 20 * edit_distances(lines[a], [lines[b]])[0] <= longer
 
     lowest = lowest_reachable(lines, linked)
     corpus = documents(spark, [(doc_id, "\n".join(lines[doc_id, n] for n in range(4))) for doc_id in range(60)])
