@@ -1,21 +1,24 @@
 """Levenshtein distance in code points, quick for long texts that differ in few places."""
 
+from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
 
 from tablewright.llm.batches import offsets_of
 
-_ANCHOR_CHARS = 16
-_ANCHOR_TRIES = 4
-_LONG_TEXT_CHARS = 512
+_ANCHOR_CHARS = 8
+_ANCHOR_TRIES = 8
+_LONG_TEXT_CHARS = 256
+_MANY_TEXTS = 4
 _CHARACTER_CLASSES = 64
 
 
 def _common_prefix(first: str, second: str) -> int:
     """How many characters the texts share at their start, read off the highest bit in which they differ."""
     size = min(len(first), len(second))
-    mine, theirs = (int.from_bytes(text[:size].encode("utf-32-be"), "big") for text in (first, second))
+    mine = int.from_bytes(first[:size].encode("utf-32"), "big")
+    theirs = int.from_bytes(second[:size].encode("utf-32"), "big")
     return size - ((mine ^ theirs).bit_length() + 31) // 32
 
 
@@ -67,16 +70,30 @@ def edit_distances(text: str, others: Sequence[str]) -> np.ndarray:
     return len(text) + per_text(rises) - per_text(falls)
 
 
-def _upper_bound(first: str, second: str) -> int:
-    """The cost of one way to edit, found by splitting both texts at a passage that they share near their middles."""
-    first, second = _differing_middles(first, second)
+def _shared_passage(first: str, second: str) -> tuple[int, int] | None:
+    """Where both texts have the same few characters, near their middles."""
     for here in range(len(first) // 2, len(first) - _ANCHOR_CHARS, _ANCHOR_CHARS)[:_ANCHOR_TRIES]:
         anchor, expected = first[here : here + _ANCHOR_CHARS], here * len(second) // len(first)
         places = {second.find(anchor, expected), second.rfind(anchor, 0, expected + _ANCHOR_CHARS)} - {-1}
         if places:
-            there = min((abs(place - expected), place) for place in places)[1]
-            return _upper_bound(first[:here], second[:there]) + _upper_bound(first[here:], second[there:])
-    return max(len(first), len(second))
+            return here, min((abs(place - expected), place) for place in places)[1]
+    return None
+
+
+def _upper_bound(first: str, second: str, good_enough: int) -> int:
+    """The cost of rewriting all but some passages that the texts share, of which only enough are looked for."""
+    cost, gaps = max(len(first), len(second)), deque([(first, second)])
+    while gaps and cost > good_enough:
+        first, second = gaps.popleft()
+        if passage := _shared_passage(first, second):
+            here, there = passage
+            before = _common_prefix(first[:here][::-1], second[:there][::-1])
+            after = _common_prefix(first[here:], second[there:])
+            left = first[: here - before], second[: there - before]
+            right = first[here + after :], second[there + after :]
+            cost += max(map(len, left)) + max(map(len, right)) - max(len(first), len(second))
+            gaps += left, right
+    return cost
 
 
 def within_edits(text: str, others: Sequence[str], limits: Sequence[int]) -> np.ndarray:
@@ -84,9 +101,16 @@ def within_edits(text: str, others: Sequence[str], limits: Sequence[int]) -> np.
 
     Many short texts are cheapest measured together. Otherwise an upper bound is tried first.
     """
-    if len(others) > 1 and len(text) < _LONG_TEXT_CHARS:
+    if len(others) >= _MANY_TEXTS and len(text) < _LONG_TEXT_CHARS:
         return edit_distances(text, others) <= limits
-    within = np.array([_upper_bound(text, other) for other in others]) <= limits
-    if (undecided := np.flatnonzero(~within)).size:
+    if len(others) == 1:
+        text, *others = _differing_middles(text, others[0])
+    within, undecided = np.zeros(len(others), bool), []
+    for index, (other, limit) in enumerate(zip(others, limits)):
+        if abs(len(text) - len(other)) <= limit:
+            within[index] = _upper_bound(text, other, limit) <= limit
+            if not within[index]:
+                undecided.append(index)
+    if undecided:
         within[undecided] = edit_distances(text, [others[index] for index in undecided]) <= np.take(limits, undecided)
     return within

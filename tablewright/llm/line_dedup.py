@@ -15,11 +15,10 @@ group only the first occurrence stays; see ``tablewright.llm.linking``.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
@@ -27,7 +26,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tablewright.llm.batches import annotate, offsets_of, text_or_empty, unused_name
 from tablewright.llm.edit_distance import character_counts, within_edits
 from tablewright.llm.linking import CellSize, document_key, later_members
-from tablewright.llm.words import normal_words
+from tablewright.llm.words import normal_lines
 from tablewright.operators.frames import computed_once
 from tablewright.workspace import materialize
 
@@ -37,6 +36,7 @@ _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"0" * 9)
 _FEW_DIGITS = 0.15
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _VOTES_PER_BYTE = 255
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 # A line's number within a step and a feature's hash share one integer, as do a block and its number.
 _LINES_PER_STEP, _FEATURE_BITS = 1 << 12, 51
 _BLOCK_NUMBER_BITS = 7
@@ -129,13 +129,27 @@ class LineFeatures:
         return tally[-1].view(np.int64)
 
 
+def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each of a text's words, which single spaces separate."""
+    padded = text + b" " + bytes(16)
+    ends = np.flatnonzero(np.frombuffer(padded, np.uint8) == ord(" "))
+    starts = np.append(0, ends[:-1] + 1)
+    sizes = ends - starts
+    # Most words fit two integers, which are read straight from the text.
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    words = eight_bytes[starts] & _BYTE_MASKS.take(sizes, mode="clip")
+    longer = np.flatnonzero(sizes > 8)
+    words[longer] += ballots(eight_bytes[starts[longer] + 8] & _BYTE_MASKS.take(sizes[longer] - 8, mode="clip"), 0)
+    longest = np.flatnonzero(sizes > 16)
+    words[longest] = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts[longest], ends[longest])]
+    return starts, ballots(words, 0)
+
+
 def words_and_pairs(forms: Sequence[bytes]) -> tuple[LineFeatures, LineFeatures]:
     """The words of non-empty normal forms, and their pairs of adjacent words, in which a line's ends take part."""
-    split = pc.split_pattern(pa.array([_voting_form(form) for form in forms], pa.binary()), b" ")
-    coded = split.flatten().dictionary_encode()
-    vocabulary = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    lines, words = split.value_parent_indices().to_numpy(), vocabulary[coded.indices.to_numpy()]
-    starts = split.offsets.to_numpy()[:-1]
+    places, words = _word_hashes(b" ".join(map(_voting_form, forms)))
+    starts = np.searchsorted(places, offsets_of([len(form) + 1 for form in forms])[:-1])
+    lines = np.repeat(np.arange(len(forms)), np.diff(starts, append=len(words)))
     marked = np.insert(words, starts, 0)
     pairs = marked * np.uint64(_INCREMENT) + np.roll(marked, -1)
     return LineFeatures(lines, words), LineFeatures(np.insert(lines, starts, lines[starts]), pairs)
@@ -158,14 +172,10 @@ def block_keys(forms: Sequence[bytes], settings: LineSettings) -> np.ndarray:
 
 
 def _sketch_lines(settings: LineSettings, texts: pa.Array) -> list[pa.Array]:
-    numbers, forms, counts = [], [], []
-    for text in texts.to_pylist():
-        before = len(forms)
-        for number, line in enumerate(text.split("\n")):
-            if words := normal_words(line):
-                numbers.append(number)
-                forms.append(b" ".join(words))
-        counts.append(len(forms) - before)
+    split = [normal_lines(text) for text in texts.to_pylist()]
+    numbers = [number for lines in split for number, form in enumerate(lines) if form]
+    forms = [form for lines in split for form in lines if form]
+    counts = [len(lines) - lines.count(b"") for lines in split]
     keys = block_keys(forms, settings)
     lines = pa.StructArray.from_arrays(
         [
@@ -182,16 +192,21 @@ class _SimilarLines:
     """The links among a cell's lines, which may differ in the share ``slack`` of the longer one's characters."""
 
     def __init__(self, slack: Fraction, texts: Sequence[str], buckets: Sequence[Sequence[int]]):
-        self._forms = [b" ".join(normal_words(text)).decode() for text in texts]
+        self._forms = [form.decode() for form in normal_lines("\n".join(texts))]
         self._limits = np.array([len(form) * slack.numerator // slack.denominator for form in self._forms])
-        self._counts = np.array([character_counts(form) for form in self._forms], np.int32)
         self._blocks = np.array(buckets)
 
+    @cached_property
+    def _counts(self) -> np.ndarray:
+        return np.array([character_counts(form) for form in self._forms], np.int32)
+
     def _edits_allowed(self, node: int, others: np.ndarray) -> np.ndarray:
         return np.maximum(self._limits[others], self._limits[node])
 
     def candidates(self, node: int, others: np.ndarray) -> np.ndarray:
         others = others[(self._blocks[others] == self._blocks[node]).any(axis=1)]
+        if len(others) < 2:
+            return others
         surplus = self._counts[others] - self._counts[node]
         at_least = (np.abs(surplus).sum(axis=1) + np.abs(surplus.sum(axis=1))) // 2
         possible = at_least <= self._edits_allowed(node, others)

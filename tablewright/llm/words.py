@@ -5,9 +5,12 @@ A word is a run of ASCII letters, ASCII digits and characters outside ASCII.
 
 import re
 
+import numpy as np
+
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 
 _FOLD = bytes(byte if WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
+_FOLD_WITHIN_LINES = _FOLD[:10] + b"\n" + _FOLD[11:]
 
 
 def words_of(text: bytes) -> list[bytes]:
@@ -15,6 +18,9 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_FOLD).split()
 
 
-def normal_words(text: str) -> list[bytes]:
-    """The words of a text as UTF-8, with the letters of all scripts in lower case."""
-    return words_of(text.lower().encode())
+def normal_lines(text: str) -> list[bytes]:
+    """Each line's words as UTF-8, joined by single spaces, with the letters of all scripts in lower case."""
+    folded = np.frombuffer(text.lower().encode().translate(_FOLD_WITHIN_LINES), np.uint8)
+    needed = folded != ord(" ")
+    needed[1:] |= needed[:-1]
+    return [line.strip() for line in folded[needed].tobytes().split(b"\n")]

@@ -18,6 +18,7 @@ from tablewright.llm.line_dedup import (
 )
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
+from tablewright.llm.words import WORD, normal_lines
 from tests.llm.texts import documents, lowest_reachable, made_up_text, with_words_changed
 from tests.support import bag, read_rows
 
@@ -48,6 +49,18 @@ def test_bounds_on_long_lines_do_not_change_the_answer():
     assert within_edits(text, others, distances).all() and not within_edits(text, others, distances - 1).any()
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.text("aÉ1 ,-\r\n"))
+def test_normal_forms_are_the_lower_case_words_of_each_line(text):
+    assert normal_lines(text) == [" ".join(WORD.findall(line.lower())).encode() for line in text.split("\n")]
+
+
+def test_words_of_any_length_that_differ_in_one_place_are_different_features():
+    words = [b"a" * place + b"b" + b"a" * (size - place) for size in range(40) for place in range(size + 1)]
+
+    assert words_and_pairs([b" ".join(words * 2)])[0].sizes.tolist() == [len(words)]
+
+
 def test_each_bit_is_the_majority_vote_of_the_features_or_of_a_panel():
     forms = [made_up_text(size, size).encode() for size in (1, 2, 7, 253, 254, 255, 3_000)]
     all_words, all_pairs = words_and_pairs(forms)
