@@ -14,20 +14,24 @@ from tablewright.operators.joins import lookup
 from tablewright.plans.hospital.normalize import STANDARD_RUN_TIME, normalize_hospital
 from tablewright.plans.hospital.schema import APPOINTMENTS, DOCTORS, ENCOUNTER_TABLES, HOSPITAL, PATIENTS, SPECIALTIES
 from tablewright.schema import Tables
-from tablewright.sources.csv_tables import export_tables
+from tablewright.sources.csv_tables import ROWS_PER_PART, export_tables
 from tablewright.sources.loading import load_csv_tables
 from tablewright.sources.store import Snapshot, scratch_store
 from tablewright.sources.tables import read_table
 from tablewright.workspace import scratch_path
 
 
-def export_without_ids(raw: DataFrame, run_time: datetime, folder: str) -> None:
-    """Normalize the encounters and write the eleven tables as CSV in id order, leaving out their own id columns."""
+def export_without_ids(raw: DataFrame, run_time: datetime, folder: str, part_rows: int = ROWS_PER_PART) -> None:
+    """Normalize the encounters and write the eleven tables as CSV in id order, leaving out their own id columns.
+
+    The five per-encounter tables share one sort, into parts of about ``part_rows`` rows.
+    """
+    parts = raw.count() // part_rows + 1
     with ExitStack() as cleanup:
 
         def sorted_once(keys: DataFrame) -> DataFrame:
             # A cache keeps the order of its partitions, which a stored table would not, and is rebuilt if lost.
-            ordered = keys.orderBy("encounter_no").persist()
+            ordered = keys.repartitionByRange(parts, "encounter_no").sortWithinPartitions("encounter_no").persist()
             cleanup.callback(ordered.unpersist)
             ordered.count()
             return ordered

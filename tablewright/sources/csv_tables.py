@@ -17,7 +17,7 @@ from tablewright.workspace import concurrently
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "timestampNTZFormat": TIME_FORMAT}
 # A part with quoted line feeds is read back by one task, so parts are kept to a bounded size.
-_ROWS_PER_PART = 2_000_000
+ROWS_PER_PART = 2_000_000
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -31,7 +31,7 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
         emptyValue='""' if lone_column else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
-        maxRecordsPerFile=_ROWS_PER_PART,
+        maxRecordsPerFile=ROWS_PER_PART,
     )
 
 

@@ -15,7 +15,7 @@ def test_ids_come_back_from_files_that_lack_them_across_many_parts(spark, config
     raw = read_table(spark, dirty_dir, "raw_encounters")
     tables = normalize_hospital(raw, STANDARD_RUN_TIME)
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    export_without_ids(raw, STANDARD_RUN_TIME, str(tmp_path / "csv"))
+    export_without_ids(raw, STANDARD_RUN_TIME, str(tmp_path / "csv"), part_rows=150)
     loaded = load_hospital_files(open_store(spark, tmp_path / "store"), str(tmp_path / "csv"))
 
     assert all(len(list(tmp_path.glob(f"csv/*/{name}/part-*"))) > 1 for name in ("pacientes", "citas_medicas"))
