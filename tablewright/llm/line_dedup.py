@@ -8,8 +8,11 @@ Blocks wide enough to keep billions of unrelated lines apart survive only slight
 every vote. So the hash is extended by blocks on which only a small panel of the line's word pairs votes, a different
 one for each. An edit leaves the blocks of all panels that it misses as they were.
 
-Two lines are linked if they agree in a block and their normal forms are within the edit similarity. Of each connected
-group only the first occurrence stays; see ``tablewright.llm.linking``.
+In a short line an edit misses hardly any panel. Such a line also has a key for all its words, and one for each way of
+leaving out a word that is at most a third of it. Two short lines that differ in one such word always share a key.
+
+Two lines are linked if they agree in a block or key and their normal forms are within the edit similarity. Of each
+connected group only the first occurrence stays; see ``tablewright.llm.linking``.
 """
 
 from collections.abc import Sequence
@@ -54,18 +57,20 @@ class LineSettings:
             the number of distinct lines, or unrelated ones meet by chance; 4 blocks suit billions, and 3 trillions.
         panels: the further blocks, up to 64. More find more of the similar lines, at a shuffled row each.
         panel_size: the word pairs on a panel. Fewer find more, above all among short lines, but also more by chance.
+        short_words: the most words of a line that counts as short, at a shuffled row for each word.
     """
 
     min_similarity: float = 0.85
     blocks: int = 4
     panels: int = 5
     panel_size: int = 4
+    short_words: int = 12
 
     def __post_init__(self) -> None:
         if not (0 < self.min_similarity <= 1 and 3 <= self.blocks <= 64 and 0 <= self.panels <= 64):
             raise ValueError("min_similarity must be above 0 and at most 1, blocks from 3 to 64, and panels at most 64")
-        if self.panel_size < 1:
-            raise ValueError("panel_size must be at least 1")
+        if self.panel_size < 1 or self.short_words < 0:
+            raise ValueError("panel_size must be at least 1, and short_words at least 0")
 
 
 def ballots(features: np.ndarray, part: int) -> np.ndarray:
@@ -145,11 +150,18 @@ def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return starts, ballots(words, 0)
 
 
-def words_and_pairs(forms: Sequence[bytes]) -> tuple[LineFeatures, LineFeatures]:
-    """The words of non-empty normal forms, and their pairs of adjacent words, in which a line's ends take part."""
+def _line_words(forms: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, size and line of every word of non-empty normal forms, and the number of each line's first word."""
     places, words = _word_hashes(b" ".join(map(_voting_form, forms)))
-    starts = np.searchsorted(places, offsets_of([len(form) + 1 for form in forms])[:-1])
+    bounds = offsets_of([len(form) + 1 for form in forms])
+    starts = np.searchsorted(places, bounds[:-1])
     lines = np.repeat(np.arange(len(forms)), np.diff(starts, append=len(words)))
+    return words, np.diff(places, append=bounds[-1]) - 1, lines, starts
+
+
+def words_and_pairs(forms: Sequence[bytes]) -> tuple[LineFeatures, LineFeatures]:
+    """The words of non-empty normal forms, and their pairs of adjacent words, in which a line's ends take part."""
+    words, _, lines, starts = _line_words(forms)
     marked = np.insert(words, starts, 0)
     pairs = marked * np.uint64(_INCREMENT) + np.roll(marked, -1)
     return LineFeatures(lines, words), LineFeatures(np.insert(lines, starts, lines[starts]), pairs)
@@ -171,17 +183,37 @@ def block_keys(forms: Sequence[bytes], settings: LineSettings) -> np.ndarray:
     return keys << _BLOCK_NUMBER_BITS | np.arange(keys.shape[1])
 
 
+def _short_line_keys(forms: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Line numbers, with the sums of those lines' word hashes: whole, and without each word of at most a third."""
+    words, sizes, lines, starts = _line_words(forms)
+    sums = np.add.reduceat(words, starts)
+    # Lines that differ in a larger word are rarely similar, and may be countless, as addresses ending in an id are.
+    minor = 3 * sizes <= np.array([len(form) for form in forms])[lines]
+    return np.append(lines[starts], lines[minor]), np.append(sums, (sums[lines] - words)[minor]).view(np.int64)
+
+
+def line_buckets(forms: Sequence[bytes], settings: LineSettings) -> pa.ListArray:
+    """For each non-empty normal form, its blocks and, if it is short, its further keys."""
+    blocks = block_keys(forms, settings)
+    keys, counts = blocks.ravel(), np.full(len(forms), blocks.shape[1])
+    short = np.flatnonzero([form.count(b" ") < settings.short_words for form in forms])
+    if short.size:
+        lines, more = _short_line_keys([forms[line] for line in short])
+        keys = np.insert(keys, (short[lines] + 1) * blocks.shape[1], more)
+        counts[short] += np.bincount(lines)
+    return pa.ListArray.from_arrays(offsets_of(counts), keys)
+
+
 def _sketch_lines(settings: LineSettings, texts: pa.Array) -> list[pa.Array]:
     split = [normal_lines(text) for text in texts.to_pylist()]
     numbers = [number for lines in split for number, form in enumerate(lines) if form]
     forms = [form for lines in split for form in lines if form]
     counts = [len(lines) - lines.count(b"") for lines in split]
-    keys = block_keys(forms, settings)
     lines = pa.StructArray.from_arrays(
         [
             pa.array(numbers, pa.int32()),
             pa.array([xxh3_128_digest(form) for form in forms], pa.binary()),
-            pa.ListArray.from_arrays(np.arange(len(forms) + 1) * keys.shape[1], keys.ravel()),
+            line_buckets(forms, settings),
         ],
         ["line_no", "fingerprint", "buckets"],
     )
@@ -194,7 +226,7 @@ class _SimilarLines:
     def __init__(self, slack: Fraction, texts: Sequence[str], buckets: Sequence[Sequence[int]]):
         self._forms = [form.decode() for form in normal_lines("\n".join(texts))]
         self._limits = np.array([len(form) * slack.numerator // slack.denominator for form in self._forms])
-        self._blocks = np.array(buckets)
+        self._buckets = np.array([set(keys) for keys in buckets])
 
     @cached_property
     def _counts(self) -> np.ndarray:
@@ -204,7 +236,7 @@ class _SimilarLines:
         return np.maximum(self._limits[others], self._limits[node])
 
     def candidates(self, node: int, others: np.ndarray) -> np.ndarray:
-        others = others[(self._blocks[others] == self._blocks[node]).any(axis=1)]
+        others = others[~np.fromiter(map(self._buckets[node].isdisjoint, self._buckets[others]), bool)]
         if len(others) < 2:
             return others
         surplus = self._counts[others] - self._counts[node]

@@ -12,6 +12,7 @@ from tablewright.llm.line_dedup import (
     ballots,
     block_keys,
     drop_repeated_lines,
+    line_buckets,
     pigeonhole_blocks,
     repeated_lines,
     words_and_pairs,
@@ -97,6 +98,40 @@ def test_lines_with_one_word_in_twenty_changed_meet_and_rows_of_numbers_do_not()
     assert len(np.unique(keys[2])) == keys[2].size
 
 
+def bucket_sets(lines, line_settings=LineSettings()):
+    return [set(keys) for keys in line_buckets([line.encode() for line in lines], line_settings).to_pylist()]
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("abc", min_size=3, max_size=6), min_size=5, max_size=13), st.integers(0, 11))
+def test_short_lines_that_differ_in_one_word_always_meet(words, place):
+    one, other, *rest = words
+    lines = [" ".join([*rest[:place], *added, *rest[place:]]) for added in ([one], [other], [])]
+
+    first, unrelated, replaced, shortened = bucket_sets([lines[0], made_up_text(1, 40), *lines[1:]])
+
+    assert first & replaced and first & shortened and not first & unrelated
+
+
+def test_short_lines_that_are_mostly_an_id_do_not_meet():
+    lines = [f"https example org {made_up_text(seed, 5).replace(' ', '')}" for seed in range(2_000)]
+    without = bucket_sets(lines, LineSettings(short_words=0))
+
+    added = [key for keys, blocks in zip(bucket_sets(lines), without) for key in keys - blocks]
+
+    assert len(set(added)) == len(added) == 4 * len(lines)  # the whole, and without each word but the id
+
+
+def test_short_lines_with_a_typing_error_go_and_different_ones_stay(spark):
+    # These lines are made up for the test.
+    first = "Subscribe to our weekly newsletter\nShare this page\nThe shop opens on Monday"
+    second = "Subscribe to our weekly newsleter\nShare tihs page\nThe shop closes on Monday\nThe shop opens Monday"
+
+    result = drop_repeated_lines(documents(spark, [(1, first), (2, second)]))
+
+    assert bag(result.select("doc_id", "text")) == bag([(1, first), (2, "The shop closes on Monday")])
+
+
 def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     originals = [made_up_text(seed, words) for seed, words in enumerate((25, 40, 90))]
     lines = {divmod(seed, 4): with_words_changed(originals[seed % 3], seed % 5, seed) for seed in range(240)}
