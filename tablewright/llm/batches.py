@@ -45,6 +45,18 @@ def offsets_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def python_values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but with structs as tuples, and several times faster for going through NumPy."""
+    if column.null_count:
+        return column.to_pylist()
+    if pa.types.is_struct(column.type):
+        return list(zip(*map(python_values, column.flatten())))
+    if pa.types.is_list(column.type):
+        values, bounds = python_values(column.flatten()), offsets_of(column.value_lengths().to_numpy())
+        return [values[start:end] for start, end in pairwise(bounds.tolist())]
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _slices(batch: pa.StructArray) -> Iterator[pa.StructArray]:
     """Cut a batch by the size of its first field, so that working memory does not depend on Spark's batching."""
     values = batch.field(0)

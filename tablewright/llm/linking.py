@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import Protocol
+from operator import attrgetter
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.llm.batches import python_values
 from tablewright.operators.graphs import connected_components
 from tablewright.operators.joins import lookup
 from tablewright.workspace import materialize
@@ -62,6 +63,16 @@ class Matcher(Protocol):
 MatcherFactory = Callable[[Sequence[str], Sequence[Sequence[int]]], Matcher]
 
 
+class _Member(NamedTuple):
+    """A node in a cell, with the place that names the group it is already known to be in."""
+
+    hub: int
+    cell: int
+    group: Any
+    buckets: list[int]
+    text: str
+
+
 def document_key(id_column: str, text_column: str) -> Column:
     """Identifies a document even where ids are null or repeat, and orders documents by id, with null last."""
     doc_id = F.col(id_column)
@@ -77,15 +88,17 @@ def _step_settings(spark: SparkSession) -> Iterator[None]:
         yield
 
 
-def _cell_links(members: Sequence[dict], new_matcher: MatcherFactory) -> list[dict]:
+def _cell_links(members: Sequence[_Member], new_matcher: MatcherFactory) -> list[dict]:
     """Links from each newly connected group to the first group that it joins. Members come sorted by group."""
-    groups = [member["group"] for member in members]
+    groups = [member.group for member in members]
+    if groups[0] == groups[-1]:
+        return []
+    matcher = new_matcher([member.text for member in members], [member.buckets for member in members])
+    if len(members) == 2:  # as most cells are
+        return [{"a": groups[1], "b": groups[0]} for _ in matcher.confirm(0, matcher.candidates(0, np.array([1])))]
     starts_group = [before != group for before, group in pairwise([None, *groups])]
     leaders = np.flatnonzero(starts_group)
-    if len(leaders) == 1:
-        return []
     labels = leaders[np.cumsum(starts_group) - 1]
-    matcher = new_matcher([member["text"] for member in members], [member["buckets"] for member in members])
     for node in range(len(members) - 1):
         others = node + np.flatnonzero(labels[node:] != labels[node])
         waiting, batch = matcher.candidates(node, others) if others.size else others, 1
@@ -97,10 +110,10 @@ def _cell_links(members: Sequence[dict], new_matcher: MatcherFactory) -> list[di
     return [{"a": groups[leader], "b": groups[labels[leader]]} for leader in leaders if labels[leader] < leader]
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[_Member]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_STEP):
-            yield from batch.slice(start, _ROWS_PER_STEP).to_pylist()
+            yield from map(_Member, *map(python_values, batch.slice(start, _ROWS_PER_STEP).columns))
 
 
 def _compare(members: DataFrame, cells: str, new_matcher: MatcherFactory) -> DataFrame:
@@ -111,7 +124,7 @@ def _compare(members: DataFrame, cells: str, new_matcher: MatcherFactory) -> Dat
 
     def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[dict] = []
-        for _, cell in groupby(_rows(batches), itemgetter("hub", "cell")):
+        for _, cell in groupby(_members(batches), attrgetter("hub", "cell")):
             found += _cell_links(list(cell), new_matcher)
             if len(found) >= _LINKS_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(found, arrow_schema)
