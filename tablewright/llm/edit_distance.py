@@ -96,10 +96,16 @@ def _upper_bound(first: str, second: str, good_enough: int) -> int:
     return cost
 
 
+def _lower_bound(first: str, second: str) -> float:
+    """An edit breaks at most four runs of four characters, and each run that the second text lacks must be broken."""
+    mine, theirs = (zip(text, text[1:], text[2:], text[3:]) for text in (first, second))
+    return (len(first) - 3 - sum(map(set(theirs).__contains__, mine))) / 4
+
+
 def within_edits(text: str, others: Sequence[str], limits: Sequence[int]) -> np.ndarray:
     """Whether the distance to each of the others is at most its limit. The answers are exact.
 
-    Many short texts are cheapest measured together. Otherwise an upper bound is tried first.
+    Many short texts are cheapest measured together. Otherwise bounds are tried first.
     """
     if len(others) >= _MANY_TEXTS and len(text) < _LONG_TEXT_CHARS:
         return edit_distances(text, others) <= limits
@@ -109,7 +115,7 @@ def within_edits(text: str, others: Sequence[str], limits: Sequence[int]) -> np.
     for index, (other, limit) in enumerate(zip(others, limits)):
         if abs(len(text) - len(other)) <= limit:
             within[index] = _upper_bound(text, other, limit) <= limit
-            if not within[index]:
+            if not within[index] and _lower_bound(text, other) <= limit:
                 undecided.append(index)
     if undecided:
         within[undecided] = edit_distances(text, [others[index] for index in undecided]) <= np.take(limits, undecided)

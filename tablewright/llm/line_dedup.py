@@ -11,6 +11,9 @@ one for each. An edit leaves the blocks of all panels that it misses as they wer
 In a short line an edit misses hardly any panel. Such a line also has a key for all its words, and one for each way of
 leaving out a word that is at most a third of it. Two short lines that differ in one such word always share a key.
 
+Keys of words miss lines in which many words differ a little. So every line also has keys of its characters, as many as
+the edit similarity calls for; see ``tablewright.llm.character_keys``.
+
 Two lines are linked if they agree in a block or key and their normal forms are within the edit similarity. Of each
 connected group only the first occurrence stays; see ``tablewright.llm.linking``.
 """
@@ -27,8 +30,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tablewright.llm.batches import annotate, offsets_of, text_or_empty, unused_name
+from tablewright.llm.character_keys import sketches_needed
 from tablewright.llm.edit_distance import character_counts, within_edits
 from tablewright.llm.linking import CellSize, document_key, later_members
+from tablewright.llm.shared_keys import NAME_BYTES, shared_buckets
 from tablewright.llm.words import normal_lines
 from tablewright.operators.frames import computed_once
 from tablewright.workspace import materialize
@@ -58,6 +63,8 @@ class LineSettings:
         panels: the further blocks, up to 64. More find more of the similar lines, at a shuffled row each.
         panel_size: the word pairs on a panel. Fewer find more, above all among short lines, but also more by chance.
         short_words: the most words of a line that counts as short, at a shuffled row for each word.
+        miss_probability: about how often two lines of just ``min_similarity``, with single edits at random places,
+            share no character key. Lowering either takes more readings of the texts; 1 leaves these keys out.
     """
 
     min_similarity: float = 0.85
@@ -65,12 +72,15 @@ class LineSettings:
     panels: int = 5
     panel_size: int = 4
     short_words: int = 12
+    miss_probability: float = 0.01
 
     def __post_init__(self) -> None:
         if not (0 < self.min_similarity <= 1 and 3 <= self.blocks <= 64 and 0 <= self.panels <= 64):
             raise ValueError("min_similarity must be above 0 and at most 1, blocks from 3 to 64, and panels at most 64")
         if self.panel_size < 1 or self.short_words < 0:
             raise ValueError("panel_size must be at least 1, and short_words at least 0")
+        if not 0 < self.miss_probability <= 1:
+            raise ValueError("miss_probability must be above 0 and at most 1")
 
 
 def ballots(features: np.ndarray, part: int) -> np.ndarray:
@@ -249,10 +259,18 @@ class _SimilarLines:
         return others[within_edits(self._forms[node], forms, self._edits_allowed(node, others))]
 
 
+def _with_shared_buckets(shared: DataFrame, lines: DataFrame) -> DataFrame:
+    more = shared.groupBy("name").agg(F.collect_set("bucket").alias("more"))
+    joined = lines.withColumn("name", F.substring("fingerprint", 1, NAME_BYTES)).join(more, "name", "left")
+    return joined.withColumn("buckets", F.expr("concat(buckets, coalesce(more, array()))")).drop("name", "more")
+
+
 def _later_lines(
     documents: DataFrame, settings: LineSettings, id_column: str, text_column: str, cell: CellSize
 ) -> DataFrame:
     texts = documents.select(document_key(id_column, text_column).alias("document"), F.col(text_column).alias("text"))
+    sketches = sketches_needed(settings.min_similarity, settings.miss_probability)
+    with_more_buckets = partial(_with_shared_buckets, shared_buckets(texts, sketches)) if sketches else None
     schema = "lines array<struct<line_no: int, fingerprint: binary, buckets: array<bigint>>>"
     sketched = annotate(texts, partial(_sketch_lines, settings), schema, text_or_empty("text"))
     lines = sketched.selectExpr("document", "inline(lines)")
@@ -266,7 +284,8 @@ def _later_lines(
             F.inline(F.transform("wanted", lambda line: line.withField("text", F.col("lines")[line.place.line_no])))
         )
 
-    return later_members(stored, with_text, partial(_SimilarLines, 1 - Fraction(str(settings.min_similarity))), cell)
+    new_matcher = partial(_SimilarLines, 1 - Fraction(str(settings.min_similarity)))
+    return later_members(stored, with_text, new_matcher, cell, with_more_buckets)
 
 
 def repeated_lines(

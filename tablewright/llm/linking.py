@@ -80,7 +80,8 @@ def document_key(id_column: str, text_column: str) -> Column:
 
 
 @contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession) -> Iterator[None]:
+    """Set the session up for steps that each store their table, and restore it afterwards."""
     with ExitStack() as restore:
         for name, value in _STEP_SETTINGS.items():
             restore.callback(spark.conf.set, name, spark.conf.get(name))
@@ -135,14 +136,17 @@ def _compare(members: DataFrame, cells: str, new_matcher: MatcherFactory) -> Dat
     return placed.repartition("hub", "cell").sortWithinPartitions("hub", "cell", "group").mapInArrow(links, schema)
 
 
-def _pooled(nodes: DataFrame) -> DataFrame:
+def _pooled(nodes: DataFrame, by_pool: bool) -> DataFrame:
     """The nodes that share a bucket, with the ``hubs`` of their pools and the number of buckets ``shared``."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     ends = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
     hubs = materialize(ends.where("size > 1").drop("size"))
     pooled = lookup(entries, hubs, "bucket", "inner").groupBy("node")
-    pooled = pooled.agg(F.collect_set("hub").alias("hubs"), F.count("*").alias("shared"))
-    return nodes.join(pooled, "node").select("place", "buckets", "hubs", "shared")
+    totals = [F.collect_set("hub").alias("hubs"), F.count("*").alias("shared")]
+    if by_pool:
+        nodes = nodes.drop("buckets")
+        totals.append(F.collect_list(F.struct("hub", "bucket")).alias("buckets"))
+    return nodes.join(pooled.agg(*totals), "node").select("place", "buckets", "hubs", "shared")
 
 
 def _remaining_links(members: DataFrame, roots: DataFrame, new_matcher: MatcherFactory) -> DataFrame | None:
@@ -163,10 +167,12 @@ def _remaining_links(members: DataFrame, roots: DataFrame, new_matcher: MatcherF
     return _compare(lookup(grouped, split_pools, "hub", "inner").withColumn("strip", F.expr(strip)), grid, new_matcher)
 
 
-def _roots(pooled: DataFrame, new_matcher: MatcherFactory, cell: CellSize) -> DataFrame:
+def _roots(pooled: DataFrame, new_matcher: MatcherFactory, cell: CellSize, by_pool: bool) -> DataFrame:
     """``(place, root)`` for each node that is linked, directly or not, to one of lower place."""
     load = f"CAST(least(greatest(octet_length(text) / {cell.text_bytes}, 1 / {cell.nodes}), 1) AS decimal(8, 7))"
     members = materialize(pooled.withColumn("load", F.expr(load))).withColumn("hub", F.explode("hubs")).drop("hubs")
+    if by_pool:
+        members = members.withColumn("buckets", F.expr("filter(buckets, entry -> entry.hub = hub).bucket"))
     pools = members.groupBy("hub").agg(F.sum("load").alias("load"), F.expr("max(struct(shared, place)) AS centre"))
     large = pools.where("load > 1").selectExpr("hub", "int(ceil(2 * load)) AS cells", "centre.place AS centre")
     large = materialize(large)
@@ -191,6 +197,7 @@ def later_members(
     with_text: Callable[[DataFrame], DataFrame],
     new_matcher: MatcherFactory,
     cell: CellSize = CellSize(),
+    with_more_buckets: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """A stored table of ``(place, first)`` for every item whose connected group has a lower place, ``first``.
 
@@ -199,13 +206,18 @@ def later_members(
             ``buckets``, a list of integers that depends on the fingerprint alone.
         with_text: adds the ``text`` of each ``place`` to a table.
         new_matcher: makes the matcher of a cell from the texts and buckets of its nodes.
+        with_more_buckets: extends the ``buckets`` in a table of distinct fingerprints. Since the lists may then be
+            long, a matcher gets only the buckets of its own pool.
     """
-    with _step_settings(items.sparkSession):
+    by_pool = with_more_buckets is not None
+    with step_settings(items.sparkSession):
         distinct = items.groupBy("fingerprint").agg(
             F.min("place").alias("place"), F.count("*").alias("copies"), F.any_value("buckets").alias("buckets")
         )
+        if by_pool:
+            distinct = with_more_buckets(distinct)
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        roots = _roots(with_text(materialize(_pooled(nodes))), new_matcher, cell)
+        roots = _roots(with_text(materialize(_pooled(nodes, by_pool))), new_matcher, cell, by_pool)
         copied = nodes.where("copies > 1").join(roots, "place", "left")
         originals = materialize(copied.selectExpr("fingerprint", "place AS original", "coalesce(root, place) AS first"))
         copies = lookup(items.select("fingerprint", "place"), originals, "fingerprint", "inner")

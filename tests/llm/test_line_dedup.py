@@ -1,11 +1,17 @@
+import random
 import re
-from itertools import pairwise
+from collections import defaultdict
+from itertools import combinations, pairwise
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
+from tablewright.llm import shared_keys
+from tablewright.llm.character_keys import character_keys, sketches_needed
 from tablewright.llm.edit_distance import edit_distances, within_edits
 from tablewright.llm.line_dedup import (
     LineSettings,
@@ -20,7 +26,7 @@ from tablewright.llm.line_dedup import (
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
 from tablewright.llm.words import WORD, normal_lines
-from tests.llm.texts import documents, lowest_reachable, made_up_text, with_words_changed
+from tests.llm.texts import documents, lowest_reachable, made_up_text, with_typing_errors, with_words_changed
 from tests.support import bag, read_rows
 
 
@@ -135,11 +141,10 @@ def test_short_lines_with_a_typing_error_go_and_different_ones_stay(spark):
 def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     originals = [made_up_text(seed, words) for seed, words in enumerate((25, 40, 90))]
     lines = {divmod(seed, 4): with_words_changed(originals[seed % 3], seed % 5, seed) for seed in range(240)}
-    keys = dict(zip(lines, block_keys([line.encode() for line in lines.values()], LineSettings())))
 
     def linked(a, b):
         longer = max(len(lines[a]), len(lines[b]))
-        return (keys[a] == keys[b]).any() and 20 * edit_distances(lines[a], [lines[b]])[0] <= longer
+        return 20 * edit_distances(lines[a], [lines[b]])[0] <= longer
 
     lowest = lowest_reachable(lines, linked)
     corpus = documents(spark, [(doc_id, "\n".join(lines[doc_id, n] for n in range(4))) for doc_id in range(60)])
@@ -150,6 +155,73 @@ def test_groups_match_a_comparison_of_all_pairs(spark, as_if_large):
     assert bag(found) == bag((*place, *first) for place, first in lowest.items() if place != first)
 
 
+def assert_groups_are_those_of_all_pairs(spark, lines, **options):
+    forms = [form.decode() for form in normal_lines("\n".join(lines))]
+    distances = [edit_distances(form, forms) for form in forms]
+
+    def linked(a, b):
+        return 100 * distances[a][b] <= 15 * max(len(forms[a]), len(forms[b]))
+
+    expected = [(line, first) for line, first in lowest_reachable(range(len(lines)), linked).items() if line != first]
+    found = repeated_lines(documents(spark, enumerate(lines)), **options)
+
+    assert len(expected) > len(lines) // 3
+    assert bag(found.select("doc_id", "first_id")) == bag(expected)
+
+
+def test_lines_with_scattered_edits_are_grouped_as_by_all_pairs(spark):
+    # The lines and their errors are made up for the test.
+    lines = []
+    for seed, (words, changes) in enumerate([(13, 1), (30, 3), (40, 6), (40, 12)] * 10):
+        lines += [line := made_up_text(seed, words), with_words_changed(line, changes, seed)]
+    for seed, share in enumerate([0.04, 0.08, 0.12, 0.2] * 10, 100):
+        lines += [line := made_up_text(seed, 30), with_typing_errors(line, int(share * len(line)), seed)]
+
+    assert_groups_are_those_of_all_pairs(spark, lines)
+
+
+@pytest.mark.parametrize("similarity", [0.75, 0.85, 0.95])
+def test_character_keys_are_sized_for_the_similarity(similarity):
+    lines = [made_up_text(seed, 2 + seed % 60) for seed in range(1_000)]
+    changed = [with_typing_errors(line, int((1 - similarity) * len(line)), seed) for seed, line in enumerate(lines)]
+    sketches = sketches_needed(similarity, LineSettings().miss_probability)
+
+    keys, changed_keys = (np.hstack([character_keys(each, sketch) for sketch in sketches]) for each in (lines, changed))
+
+    assert (keys == changed_keys).any(axis=1).mean() > 0.98
+    assert not (keys[1:] == changed_keys[:-1]).any()
+
+
+@pytest.mark.parametrize("words", [300, 3_000])
+def test_long_lines_of_a_small_vocabulary_share_a_key_despite_typing_errors(words):
+    vocabulary = made_up_text(1, 60).split()
+    lines = [" ".join(random.Random(seed).choices(vocabulary, k=words)) for seed in range(40)]
+    changed = [with_typing_errors(line, len(line) // 20, seed) for seed, line in enumerate(lines)]
+
+    same = [character_keys(lines, sketch) == character_keys(changed, sketch) for sketch in sketches_needed(0.85, 0.01)]
+
+    assert np.hstack(same).any(axis=1).all()
+
+
+def test_lines_share_a_bucket_just_if_they_share_a_key_across_shards_and_crowds(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "_ENTRIES_PER_SHARD", 1_000)
+    monkeypatch.setattr(shared_keys, "_SMALL_SHUFFLE", 1)
+    lines = sorted({with_typing_errors(made_up_text(max(seed // 2, 75), 20), 3, seed) for seed in range(200)})
+    names = [xxh3_128_digest(line.encode())[: shared_keys.NAME_BYTES] for line in lines]
+    sketches = sketches_needed(0.85, 0.01)[:2]
+    keys = np.hstack([character_keys(lines, sketch) for sketch in sketches]).tolist()
+
+    def pairs(entries):
+        buckets = defaultdict(set)
+        for name, bucket in entries:
+            buckets[bucket].add(bytes(name))
+        return {pair for members in buckets.values() for pair in combinations(sorted(members), 2)}
+
+    found = shared_keys.shared_buckets(documents(spark, enumerate(lines + lines[:30])).repartition(4), sketches)
+
+    assert pairs(found.collect()) == pairs((name, key) for name, row in zip(names, keys) for key in row)
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(1, 100_000)
     # Each text, made up for the test, with what is left of it, its lines, and how many of them go.

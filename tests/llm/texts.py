@@ -38,6 +38,15 @@ def with_words_changed(text, changes, seed):
     return " ".join(words)
 
 
+def with_typing_errors(text, errors, seed):
+    """The text with that many characters dropped, replaced or followed by another."""
+    chance, characters = random.Random(f"errors {seed}"), list(text)
+    for place in chance.sample(range(len(text)), errors):
+        letter = chance.choice(string.ascii_lowercase)
+        characters[place] = chance.choice(["", letter, text[place] + letter])
+    return " ".join("".join(characters).split())
+
+
 def lowest_reachable(nodes, linked):
     """For each node, the lowest that links lead to, by trying every pair."""
     lowest = {}
