@@ -180,6 +180,21 @@ def test_lines_with_scattered_edits_are_grouped_as_by_all_pairs(spark):
     assert_groups_are_those_of_all_pairs(spark, lines)
 
 
+def test_lines_of_digits_or_long_words_are_grouped_as_by_all_pairs(spark):
+    # These times, addresses and ideographs are made up for the test.
+    chance = random.Random(1)
+    lines = ["Last updated 2024-03-07 12:45", "Last updated 2024-03-08 12:46"]
+    lines += [f"Job started 2023-11-{day:02} 08:{2 * day:02}:00" for day in range(1, 29)]
+    for seed in range(10):
+        numbers = " ".join(str(chance.randrange(1_000, 10_000)) for _ in range(8))
+        address = f"https://example.org/{made_up_text(seed, 8).replace(' ', '')}"
+        unspaced = "".join(chr(chance.randrange(0x4E00, 0x9FA5)) for _ in range(30))
+        for line in (numbers, address, unspaced):
+            lines += line, f"{line[:-12]}0{line[-11:-1]}0"
+
+    assert_groups_are_those_of_all_pairs(spark, lines, cell=CellSize(nodes=8))
+
+
 @pytest.mark.parametrize("similarity", [0.75, 0.85, 0.95])
 def test_character_keys_are_sized_for_the_similarity(similarity):
     lines = [made_up_text(seed, 2 + seed % 60) for seed in range(1_000)]
