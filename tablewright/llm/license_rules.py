@@ -41,7 +41,7 @@ class LicenseCatalog:
 
 _KEYWORDS = (
     "licen", "copyright", "\N{COPYRIGHT SIGN}", "rights", "permi", "distribut", "warrant", "liable", "domain",
-    "under", "governed", "misrepresent", "acknowledg",
+    "under", "governed", "subject", "misrepresent", "acknowledg",
 )
 
 # How a one-sentence notice introduces the name of its licence.

@@ -1,9 +1,10 @@
 import re
+from re import _parser
 
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm.license_rules import LicenseCatalog, LicenseRule
+from tablewright.llm.license_rules import STANDARD_LICENSES, LicenseCatalog, LicenseRule
 from tablewright.llm.licenses import scan_licenses
 from tablewright.llm.queries import document_licenses
 from tests.llm.texts import AWKWARD_TEXTS, documents, made_up_text
@@ -47,6 +48,9 @@ CASES = [
     ("Released under the GPLv3, and distributed under the GPL.", ["GPL-3.0", "GPL"], "copyleft"),
     ("// SPDX-License-Identifier: Apache-2.0", ["Apache-2.0"], "permissive"),
     ("This file is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "weak_copyleft"),
+    ("This file is subject to the GPLv3.", ["GPL-3.0"], "copyleft"),
+    ("Use is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+    ("Prices are subject to change. This is not subject to the GPL.", [], "none"),
     ("Heading\nRELEASED UNDER THE MIT LICENCE", ["MIT"], "permissive"),
     ("Licensed under CC BY 4.0. Text. Licensed under CC BY-NC-SA.", ["CC-BY-4.0", "CC-BY-NC-SA"], "restricted"),
     ("Text is available under the Creative Commons Attribution-ShareAlike 3.0 License.", ["CC-BY-SA-3.0"], "copyleft"),
@@ -70,6 +74,35 @@ def test_texts_of_every_kind(spark):
     assert {row["_matched"] for row in found} == {"mine"}
 
 
+def wordings(pattern):
+    """Every way through a parsed pattern's alternatives, without its optional parts and with ``?`` for any class."""
+    found = [""]
+    for operation, value in pattern:
+        match operation.name:
+            case "LITERAL":
+                endings = [chr(value)]
+            case "BRANCH":
+                endings = [wording for branch in value[1] for wording in wordings(branch)]
+            case "SUBPATTERN" | "ASSERT":
+                endings = wordings(value[-1])
+            case "ATOMIC_GROUP":
+                endings = wordings(value)
+            case "MAX_REPEAT":
+                endings = {wording * value[0] for wording in wordings(value[2])}
+            case "ASSERT_NOT" | "AT":
+                endings = [""]
+            case _:
+                endings = ["?"]
+        found = [start + ending for start in found for ending in endings]
+    return found
+
+
+def test_every_wording_of_every_known_sentence_has_a_keyword():
+    for pattern in STANDARD_LICENSES.sentences.values():
+        for wording in wordings(_parser.parse(pattern)):
+            assert any(keyword in wording for keyword in STANDARD_LICENSES.keywords), wording
+
+
 def test_earlier_rules_take_their_sentences_first(spark):
     rules = LicenseRule("Both", "copyleft", "share alike"), LicenseRule("Share", "permissive", "share")
     catalog = LicenseCatalog(("you",), {"share": "you may share", "alike": "you must pass it on"}, rules)
