@@ -81,18 +81,35 @@ def _merged(turns: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.size(turns)), F.array().cast("array<int>"), note_change, messages)
 
 
-def _pieces(messages: Column, template: ChatTemplate, trained_roles: tuple[str, ...]) -> Column:
-    """Each text, with what the template puts before and after it."""
+def _neighbouring_roles(placed: DataFrame) -> DataFrame:
+    """Rows that tell the segments of split conversations the ``role_before`` and the ``role_after`` them."""
+    turn = F.col("entry").dropFields("text")
+    ends = placed.where("is_split").groupBy("conv_id", "segment", "is_split")
+    ends = ends.agg(F.max(turn).role.alias("role_before"), F.min(turn).role.alias("role_after"))
+    for_next = ends.withColumn("segment", F.col("segment") + 1).drop("role_after")
+    for_previous = ends.withColumn("segment", F.col("segment") - 1).drop("role_before")
+    return for_next.unionByName(for_previous, allowMissingColumns=True)
+
+
+def _pieces(
+    messages: Column, resumed: Column, unfinished: Column, template: ChatTemplate, trained_roles: tuple[str, ...]
+) -> Column:
+    """Each text, with what the template puts before and after it.
+
+    The first message is not opened if it is ``resumed``, and the last is not closed if it is ``unfinished``.
+    """
     trained = F.array(*(template.escape(F.lit(role)) for role in trained_roles)).cast("array<string>")
 
-    def of_message(message: Column) -> Column:
-        opening = F.concat(F.lit(template.start), message.role, F.lit(template.message))
+    def of_message(message: Column, place: Column) -> Column:
+        heading = F.concat(F.lit(template.start), message.role, F.lit(template.message))
+        opening = F.when((place == 0) & resumed, template.next).otherwise(heading)
+        closing = F.when((place == F.size(messages) - 1) & unfinished, "").otherwise(template.end)
         return F.transform(
             message.texts,
             lambda text, number: F.struct(
                 F.when(number == 0, opening).otherwise(template.next).alias("before"),
                 text.alias("text"),
-                F.when(number == F.size(message.texts) - 1, template.end).otherwise("").alias("after"),
+                F.when(number == F.size(message.texts) - 1, closing).otherwise("").alias("after"),
                 F.array_contains(trained, message.role).alias("trained"),
             ),
         )
@@ -119,16 +136,19 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    Returns ``conv_id``, ``segment``, ``is_split``, ``n_messages``, ``formatted`` and ``loss_spans``. The spans give the
-    ``start`` (from 0) and ``length``, in code points of ``formatted``, of each escaped text of the ``trained_roles``.
+    Returns ``conv_id``, ``segment``, ``is_split``, ``n_messages``, ``formatted``, ``loss_spans`` and ``resumed_role``.
+    The spans give the ``start`` (from 0) and ``length``, in code points of ``formatted``, of each escaped text of the
+    ``trained_roles``.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. A null role or text is empty, and no text is
     cut. Repeated rows are all kept. The rows with a null ``conv_id`` form one conversation. An empty table gives no
     rows.
 
     Args:
-        segment_turns: a longer conversation ``is_split`` into several rows, with ``segment`` counting from 0. Each is a
-            complete formatted text, so no turn is lost and no task has to hold a whole conversation.
+        segment_turns: a longer conversation ``is_split`` into several rows, with ``segment`` counting from 0, so that
+            no task has to hold it whole. Joined in that order, their texts are that of the unsplit conversation. A
+            message counts in the segment where it opens; a segment that continues it has its ``resumed_role``, which
+            is otherwise null.
     """
     ordered = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
@@ -141,17 +161,24 @@ def format_conversations(
         F.sort_array(F.collect_list("entry")),
         lambda turn: F.struct(template.escape(turn.role).alias("role"), template.escape(turn.text).alias("text")),
     )
-    rows = computed_once(placed.groupBy("conv_id", "segment", "is_split").agg(escaped.alias("turns")), "turns")
+    neighbours = (F.max(role).alias(role) for role in ("role_before", "role_after"))
+    told = placed.unionByName(_neighbouring_roles(placed), allowMissingColumns=True)
+    rows = told.groupBy("conv_id", "segment", "is_split").agg(escaped.alias("turns"), *neighbours)
+    rows = computed_once(rows, "turns").where(F.size("turns") > 0)
     rows = computed_once(rows.withColumn("messages", _merged(F.col("turns"))), "messages")
-    rows = computed_once(rows.withColumn("pieces", _pieces(F.col("messages"), template, trained_roles)), "pieces")
+    resumed = template.escape(F.col("role_before")).eqNullSafe(F.try_element_at("messages", F.lit(1)).role)
+    unfinished = template.escape(F.col("role_after")).eqNullSafe(F.try_element_at("messages", F.lit(-1)).role)
+    pieces = _pieces(F.col("messages"), resumed, unfinished, template, trained_roles)
+    rows = computed_once(rows.withColumn("pieces", pieces), "pieces")
     rendered = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
     return rows.select(
         "conv_id",
         "segment",
         "is_split",
-        F.size("messages").cast("bigint").alias("n_messages"),
+        (F.size("messages") - resumed.cast("int")).cast("bigint").alias("n_messages"),
         F.array_join(rendered, "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
+        F.when(resumed, F.col("role_before")).alias("resumed_role"),
     )
 
 
@@ -160,7 +187,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     ``turns`` lists the original ``role`` and ``text`` of each turn, with merged turns apart again. ``loss_text`` is
     all the text under the mask, unescaped. Both replace any columns of those names, and are null where their
-    sources are.
+    sources are. A segment that begins within a message also needs its ``resumed_role``.
     """
 
     def split(text: Column, marker: str) -> Column:
@@ -173,7 +200,11 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
         )
 
-    messages = F.filter(split(F.col("formatted"), template.end), lambda message: message != "")
+    opened = F.col("formatted")
+    if "resumed_role" in formatted.columns:
+        heading = F.concat(F.lit(template.start), template.escape(F.col("resumed_role")), F.lit(template.message))
+        opened = F.coalesce(F.concat(heading, F.substr(opened, F.lit(len(template.next) + 1))), opened)
+    messages = F.filter(split(opened, template.end), lambda message: message != "")
     turns = F.flatten(F.transform(F.transform(messages, lambda message: split(message, template.message)), turns_of))
 
     # With four bytes to every code point, a span is cut out without scanning the text before it.

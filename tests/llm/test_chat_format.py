@@ -1,6 +1,7 @@
 import random
 import re
 from hashlib import sha256
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,24 @@ def test_any_conversation_reads_back_whole_from_bounded_segments(spark, as_if_la
         assert not any(control in text for control in template.controls for text in masked)
 
 
+def test_joined_segments_are_the_unsplit_text(spark, as_if_large):
+    roles = {1: ["assistant"] * 7, 2: ["user", "assistant"] * 3, None: ["user", "<|\\", "<|\\", None, None], 3: ["user"]}
+    rows = [(conv_id, n, role, "é" * n) for conv_id, each in roles.items() for n, role in enumerate(each)]
+
+    whole, split = (
+        read_back(format_conversations(turns(spark, rows), segment_turns=size)).sort("segment").collect()
+        for size in (100, 2)
+    )
+
+    assert len(whole) == len(roles) and len(split) == 11
+    for expected in whole:
+        segments = [row for row in split if row.conv_id == expected.conv_id]
+        assert "".join(row.formatted for row in segments) == expected.formatted
+        assert "".join(row.loss_text for row in segments) == expected.loss_text
+        assert sum(row.n_messages for row in segments) == expected.n_messages
+        assert [turn for row in segments for turn in row.turns] == expected.turns
+
+
 def test_odd_rows(spark):
     long_text = made_up_text(1, 300_000)
     rows = [
@@ -86,9 +105,11 @@ def test_digests_cover_all_segments_of_a_conversation(spark):
         listed = "".join(f"{role}\n{text}\n" for role, text in each)
         trained = "".join(text for role, text in each if role == "assistant")
         digests = [sha256(text.encode()).hexdigest() for text in (listed, trained)]
-        return conv_id, len(each), digests[0], len(trained), digests[1]
+        runs = [(role, "<|next|>".join(text for _, text in run)) for role, run in groupby(each, lambda turn: turn[0])]
+        formatted = "".join(f"<|start|>{role}<|message|>{text}<|end|>\n" for role, text in runs).replace("</", "<\\/")
+        return conv_id, len(each), digests[0], len(trained), digests[1], len(formatted)
 
-    found = conversation_digests(turns(spark, rows)).drop("formatted_chars")
+    found = conversation_digests(turns(spark, rows))
 
     assert bag(found) == bag(expected(*conversation) for conversation in said.items())
 
