@@ -237,6 +237,19 @@ def test_lines_share_a_bucket_just_if_they_share_a_key_across_shards_and_crowds(
     assert pairs(found.collect()) == pairs((name, key) for name, row in zip(names, keys) for key in row)
 
 
+def test_all_sketches_share_one_reading_of_the_texts_and_list_a_bucket_once(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "_SMALL_SHUFFLE", 1)
+    lines = [with_typing_errors(made_up_text(seed // 2, 30), 1, seed) for seed in range(20)]
+    texts_read = spark.sparkContext.accumulator(0)
+    count_text = F.udf(lambda _: texts_read.add(1) or True, "boolean").asNondeterministic()
+    texts = documents(spark, enumerate(lines)).where(count_text("doc_id"))
+
+    found = shared_keys.shared_buckets(texts, sketches_needed(0.85, 0.01)[:3]).collect()
+
+    assert texts_read.value == len(lines)
+    assert (len(found), len({row.bucket for row in found})) == (20, 10)
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(1, 100_000)
     # Each text, made up for the test, with what is left of it, its lines, and how many of them go.
