@@ -67,6 +67,17 @@ def test_awkward_text_survives_and_a_rerun_replaces_the_scripts(spark, tmp_path)
     assert bag(run_scripts(tmp_path).execute("FROM notes").fetchall()) == bag(notes)
 
 
+def test_statements_repeat_no_column_names_and_still_fill_the_right_columns(spark, tmp_path):
+    schema = declare(serial_table("notes", "Notes.", "id", Field("state", default="'new'"), Field("note")))
+    notes = inline_table(spark, [("12", -7)], "note string, id bigint")
+
+    write_database_scripts(spark, {"notes": notes}, schema, tmp_path)
+
+    statements = "".join(part.read_text() for part in tmp_path.rglob("part-*"))
+    assert statements == "INSERT INTO notes VALUES(-7,DEFAULT,'12');\n"
+    assert run_scripts(tmp_path).execute("SELECT id, state, note FROM notes").fetchall() == [(-7, "new", "12")]
+
+
 def test_the_declarations_of_all_three_databases(spark, empty_dir):
     found = {row.object_name: row[2:] for row in database_script_export(spark, empty_dir).collect()}
 
