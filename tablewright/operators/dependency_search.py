@@ -2,9 +2,14 @@
 
 Values are grouped by fingerprint, 128 bits for a determinant and 64 for its dependent, so that one narrow, fixed-width
 aggregation can measure candidates of any shape together.
+
+A large table is not shuffled once for each candidate, but once for each of a few anchor columns, and the candidates
+that include an anchor are counted within its partitions; see ``tablewright.operators.anchors``. The rows of an anchor's
+hot values, and candidates with few values, are instead counted where they are read, and those counts are shuffled.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from fractions import Fraction
 from itertools import combinations
 from typing import NamedTuple
@@ -13,11 +18,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import identifier
-from tablewright.operators.frames import computed_once
+from tablewright.operators.anchors import ValueSpread, choose_anchors, value_spread
+from tablewright.operators.frames import computed_once, union_all
 from tablewright.operators.key_search import MAX_COLUMNS, ColumnSet
 
 _CANDIDATES_PER_PASS = 256
 _KEY_SLICES = 4
+# Rows times candidates that one task counts in memory.
+_ENTRIES_PER_TASK = 1 << 20
+# Every task may send counts for this many values without their adding up to much.
+_FEW_VALUES = 10_000
+_TRIAL_ROWS = 30_000
 
 
 class Dependency(NamedTuple):
@@ -40,106 +51,208 @@ class Strength(NamedTuple):
         return self.row_count - self.key_count
 
 
-def _measure(rows: DataFrame, candidates: Sequence[Dependency], null_keys: bool, keys: str) -> list[Strength]:
+def _entries(rows: DataFrame, candidates: Mapping[int, Dependency], null_keys: bool, kept: str) -> DataFrame:
+    """For each row and numbered ``candidate``, the fingerprints of its key, ``high`` and ``low``, and of its ``value``.
+
+    The column ``kept`` is passed on.
+    """
+    columns = sorted({name for key, dependent in candidates.values() for name in (*key, dependent)} - {None})
     # Place 0 holds a constant, which pads the shorter determinants and stands in for a missing dependent.
-    place = {None: 0} | {name: number for number, name in enumerate(rows.columns, 1)}
-    width = max(1, *(len(determinant) for determinant, _ in candidates))
+    place = {None: 0} | {name: number for number, name in enumerate(columns, 1)}
+    width = max(1, *(len(determinant) for determinant, _ in candidates.values()))
 
     def hashes(seed: int, keep_nulls: bool) -> str:
         hashed = (
-            f"IF({keep_nulls} OR {name} IS NOT NULL, xxhash64({seed}, {number}, {name}), NULL)"
-            for number, name in enumerate(map(identifier, rows.columns))
+            f"IF({keep_nulls} OR {name} IS NOT NULL, xxhash64({seed}, '{name}', {name}), NULL)" for name in columns
         )
-        return f"array(0L, {', '.join(hashed)})"
+        return f"array({', '.join(['0L', *hashed])})"
 
-    def places(candidate: Dependency) -> str:
-        names = [candidate.dependent, *candidate.determinant, *[None] * (width - len(candidate.determinant))]
-        return f"array({', '.join(str(place[name]) for name in names)})"
+    def places(number: int) -> str:
+        determinant, dependent = candidates[number]
+        names = [dependent, *determinant, *[None] * (width - len(determinant))]
+        return f"struct({number}, array({', '.join(str(place[name]) for name in names)}))"
 
     def key(half: str) -> str:
         return " ^ ".join(f"{half}[places[{number}]]" for number in range(1, width + 1)) + f" AS {half}"
 
-    hashed = rows.selectExpr(f"{hashes(1, null_keys)} AS high", f"{hashes(2, True)} AS low")
-    totals = (
+    hashed = rows.selectExpr(kept, f"{hashes(1, null_keys)} AS high", f"{hashes(2, True)} AS low")
+    return (
         computed_once(hashed, "high")
-        .selectExpr("*", f"posexplode(array({', '.join(map(places, candidates))})) AS (candidate, places)")
-        .selectExpr("candidate", key("high"), key("low"), "low[places[0]] AS value")
-        .where(f"high IS NOT NULL AND {keys}")
-        .groupBy("candidate", "high", "low", "value")
-        .count()
+        .selectExpr("*", f"inline(array({', '.join(map(places, candidates))})) AS (candidate, places)")
+        .selectExpr(kept, "candidate", key("high"), key("low"), "low[places[0]] AS value")
+        .where("high IS NOT NULL")
+    )
+
+
+def _possible_anchors(candidate: Dependency, spread: ValueSpread) -> ColumnSet:
+    """The determinant's columns, and the dependent too if there are few keys to add up across its partitions."""
+    columns = candidate.determinant | ({candidate.dependent} - {None})
+    if spread.is_small or len(columns) < 2 or spread.combinations(columns) <= _FEW_VALUES:
+        return frozenset()
+    return columns if spread.combinations(candidate.determinant) <= _FEW_VALUES else candidate.determinant
+
+
+def _measure(
+    rows: DataFrame, candidates: Sequence[Dependency], null_keys: bool, spread: ValueSpread, slices: int
+) -> list[Strength]:
+    # Columns go by number, so that none can be mistaken for a working column.
+    alias = {name: f"c{number}" for number, name in enumerate(rows.columns)}
+    renamed = [Dependency(frozenset(map(alias.get, key)), alias.get(dependent)) for key, dependent in candidates]
+    served = choose_anchors({number: _possible_anchors(each, spread) for number, each in enumerate(candidates)}, spread)
+
+    def within_partitions(anchor: str, numbers: list[int]) -> DataFrame:
+        keys = {name for number in numbers for name in candidates[number].determinant}
+        dependents = {candidates[number].dependent for number in numbers} - keys
+        cells = [
+            f"{'xxhash64' if name in dependents and kind == 'string' else ''}({identifier(name)}) AS {alias[name]}"
+            for name, kind in rows.dtypes
+            if name in keys | dependents
+        ]
+        parts = math.ceil(spread.row_count * len(numbers) / slices / _ENTRIES_PER_TASK)
+        placed = (
+            rows.where(f"NOT {spread.is_hot(anchor)} AND pmod(xxhash64(3, {identifier(anchor)}), {slices}) = 0")
+            .selectExpr(f"int(pmod(xxhash64(4, {identifier(anchor)}), {parts})) AS part", *cells)
+            .repartitionById(parts, "part")
+        )
+        whole = F.col("candidate").isin([number for number in numbers if anchor in candidates[number].determinant])
+        return (
+            _entries(placed, {number: renamed[number] for number in numbers}, null_keys, "part")
+            .groupBy("part", "candidate", "high", "low", "value")
+            .count()
+            .groupBy("part", "candidate", "high", "low")
+            .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
+            .withColumns({half: F.when(~whole, F.col(half)) for half in ("high", "low")})
+            .drop("part")
+        )
+
+    def across_partitions(conditions: Mapping[int, str]) -> DataFrame:
+        tests = sorted(set(conditions.values()))
+        test_of = (tests.index(conditions.get(number, tests[0])) for number in range(len(candidates)))
+        cells = (f"{identifier(name)} AS {short}" for name, short in alias.items())
+        tested = rows.where(" OR ".join(tests)).selectExpr(f"array({', '.join(tests)}) AS passed", *cells)
+        return (
+            _entries(tested, {number: renamed[number] for number in conditions}, null_keys, "passed")
+            .where(f"passed[array({', '.join(map(str, test_of))})[candidate]] AND pmod(high, {slices}) = 0")
+            .groupBy("candidate", "high", "low", "value")
+            .count()
+            .selectExpr("candidate", "high", "low", "count AS rows", "count AS agreeing")
+        )
+
+    counts = [within_partitions(anchor, numbers) for anchor, numbers in served.items()]
+    uncounted = dict.fromkeys(range(len(candidates)), "true")
+    uncounted |= {number: spread.is_hot(anchor) for anchor, numbers in served.items() for number in numbers}
+    if uncounted := {number: condition for number, condition in uncounted.items() if condition != "false"}:
+        counts.append(across_partitions(uncounted))
+    # A key that one task has counted whole comes without its fingerprint, so only the sums of such keys are shuffled.
+    totals = (
+        union_all(counts)
         .groupBy("candidate", "high", "low")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.expr("IF(high IS NULL, count(*), 1) AS keys"),
+            F.expr("IF(high IS NULL, sum(agreeing), max(agreeing)) AS agreeing"),
+        )
         .groupBy("candidate")
-        .agg(F.sum("rows"), F.count("*"), F.expr("sum(rows - agreeing)"))
+        .agg(F.sum("rows"), F.sum("keys"), F.expr("sum(rows - agreeing)"))
     )
     found = {number: Strength(*counts) for number, *counts in totals.collect()}  # one row per candidate
     return [found.get(number, Strength()) for number in range(len(candidates))]
 
 
 def measure_dependencies(
-    rows: DataFrame, candidates: Iterable[Dependency], null_keys: bool, keys: str = "true"
+    rows: DataFrame,
+    candidates: Iterable[Dependency],
+    null_keys: bool,
+    spread: ValueSpread | None = None,
+    slices: int = 1,
 ) -> dict[Dependency, Strength]:
     """The strength of each candidate. A null dependent is a value like any other.
 
     Args:
         null_keys: whether null is also a value in a determinant. If not, such rows are left out.
-        keys: a condition on ``high``, a hash of the determinant's value, that selects the values to count.
+        spread: the ``value_spread`` of the rows, if it is known already.
+        slices: count only one of this many slices of the rows. Rows equal in a candidate's columns share a slice.
     """
-    candidates, measured = list(candidates), []
+    candidates, measured, spread = list(candidates), [], spread or value_spread(rows)
     for start in range(0, len(candidates), _CANDIDATES_PER_PASS):
-        measured += _measure(rows, candidates[start : start + _CANDIDATES_PER_PASS], null_keys, keys)
+        measured += _measure(rows, candidates[start : start + _CANDIDATES_PER_PASS], null_keys, spread, slices)
     return dict(zip(candidates, measured))
 
 
 def dependencies_within(
-    rows: DataFrame, limits: Mapping[Dependency, float | Fraction], null_keys: bool
+    rows: DataFrame, limits: Mapping[Dependency, float | Fraction], null_keys: bool, spread: ValueSpread | None = None
 ) -> dict[Dependency, Strength]:
     """The candidates that at most their limit of rows violate, with their strengths.
 
-    Violations add up over the determinant's values. So a quarter of those is counted first, and only the candidates
-    that are then still within their limit, which most are not, go on to the rest.
+    Some of the rows never have more violations than all. So a quarter of a large table is counted first, and only the
+    candidates that are then still within their limit, which most are not, are counted over the whole.
     """
-    first = measure_dependencies(rows, limits, null_keys, f"pmod(high, {_KEY_SLICES}) = 0")
-    alive = [candidate for candidate, limit in limits.items() if first[candidate].violating_rows <= limit]
-    rest = measure_dependencies(rows, alive, null_keys, f"pmod(high, {_KEY_SLICES}) > 0")
-    totals = {candidate: Strength(*map(sum, zip(first[candidate], rest[candidate]))) for candidate in alive}
-    return {candidate: total for candidate, total in totals.items() if total.violating_rows <= limits[candidate]}
-
+    alive, spread = list(limits), spread or value_spread(rows)
+    for slices in [1] if spread.is_small else [_KEY_SLICES, 1]:
+        found = measure_dependencies(rows, alive, null_keys, spread, slices)
+        alive = [candidate for candidate in alive if found[candidate].violating_rows <= limits[candidate]]
+    return {candidate: found[candidate] for candidate in alive}
 
-def minimal_dependencies(rows: DataFrame, share: Fraction) -> dict[Dependency, Strength]:
-    """The dependencies that at most ``share`` of the rows violate, and that hold for no smaller determinant.
-
-    Null is a value. A wider determinant never has more violations, so each round counts only the smallest and the
-    largest undecided ones: one that holds decides all its supersets, and one that fails all its subsets.
 
-    Raises:
-        ValueError: for more than ``MAX_COLUMNS`` columns, as the candidates double with each.
-    """
-    columns = rows.columns
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"a dependency search takes at most {MAX_COLUMNS} columns")
-    row_count = rows.count()
+def _search(
+    columns: Sequence[str], holding_of: Callable[[set[Dependency]], set[Dependency]], first: set[Dependency]
+) -> tuple[set[Dependency], set[Dependency]]:
+    """The smallest determinants that hold and the largest that fail, trying the candidates in ``first`` first."""
     sets = (frozenset(chosen) for size in range(1, len(columns)) for chosen in combinations(columns, size))
     undecided = {Dependency(chosen, name) for chosen in sets for name in columns if name not in chosen}
-    holding: dict[Dependency, Strength] = {}
+    holding: set[Dependency] = set()
+    failing: set[Dependency] = set()
 
-    def neighbours(candidate: Dependency, wider: bool) -> set[Dependency]:
+    def neighbours(candidate: Dependency, wider: bool, among: Collection[Dependency]) -> set[Dependency]:
         names = (name for name in columns if (name in candidate.determinant) != wider)
-        return undecided & {candidate._replace(determinant=candidate.determinant ^ {name}) for name in names}
+        others = (candidate._replace(determinant=candidate.determinant ^ {name}) for name in names)
+        return {other for other in others if other in among}
+
+    def outermost(candidates: set[Dependency], wider: bool) -> set[Dependency]:
+        return {candidate for candidate in candidates if not neighbours(candidate, wider, candidates)}
 
     def decide(candidates: set[Dependency], wider: bool) -> None:
         while candidates:
+            (holding if wider else failing).update(candidates)
             undecided.difference_update(candidates)
-            candidates = {other for candidate in candidates for other in neighbours(candidate, wider)}
+            candidates = {other for candidate in candidates for other in neighbours(candidate, wider, undecided)}
+
+    while undecided:
+        border = first & undecided or outermost(undecided, wider=True) | outermost(undecided, wider=False)
+        found = holding_of(border)
+        decide(found, wider=True)
+        decide(border - found, wider=False)
+    return outermost(holding, wider=False), outermost(failing, wider=True)
 
-    while row_count and undecided:
-        border = {each for each in undecided if not neighbours(each, True) or not neighbours(each, False)}
-        found = dependencies_within(rows, dict.fromkeys(border, share * row_count), null_keys=True)
-        holding |= found
-        decide(set(found), wider=True)
-        decide(border - found.keys(), wider=False)
 
-    def is_minimal(candidate: Dependency) -> bool:
-        return not any(name == candidate.dependent and smaller < candidate.determinant for smaller, name in holding)
+def minimal_dependencies(rows: DataFrame, share: Fraction) -> dict[Dependency, Strength]:
+    """The dependencies that at most ``share`` of the rows violate, and that hold for no smaller determinant.
 
-    return {candidate: strength for candidate, strength in holding.items() if is_minimal(candidate)}
+    Null is a value. A wider determinant never has more violations, so each pass counts only the smallest and the
+    largest undecided ones: one that holds decides all its supersets, and one that fails all its subsets.
+
+    On a large table, a trial search over a slice suggests the candidates to count first. If it is right, they decide
+    all others; if not, the search goes on. Only exact counts decide.
+
+    Raises:
+        ValueError: for more than ``MAX_COLUMNS`` columns, as the candidates double with each.
+    """
+    columns = rows.columns
+    if len(columns) > MAX_COLUMNS:
+        raise ValueError(f"a dependency search takes at most {MAX_COLUMNS} columns")
+    spread = value_spread(rows)
+    if not spread.row_count:
+        return {}
+    strengths: dict[Dependency, Strength] = {}
+
+    def seeming(candidates: set[Dependency]) -> set[Dependency]:
+        tried = measure_dependencies(rows, candidates, True, spread, math.ceil(spread.row_count / _TRIAL_ROWS))
+        return {each for each, (count, _, violating) in tried.items() if count and violating <= share * count}
+
+    def holding(candidates: set[Dependency]) -> set[Dependency]:
+        strengths.update(measure_dependencies(rows, candidates, True, spread))
+        return {each for each in candidates if strengths[each].violating_rows <= share * spread.row_count}
+
+    suggested = set() if spread.is_small else set.union(*_search(columns, seeming, set()))
+    minimal, _ = _search(columns, holding, suggested)
+    return {candidate: strengths[candidate] for candidate in minimal}

@@ -1,5 +1,7 @@
+import io
 import os
-from contextlib import ExitStack
+import re
+from contextlib import ExitStack, redirect_stdout
 from pathlib import Path
 
 import pytest
@@ -79,3 +81,19 @@ def as_if_large(configure):
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture
+def shuffled_rows(spark, monkeypatch):
+    """A function that tells how many rows were shuffled for the results that the test has collected so far."""
+    frame_type, plans = type(spark.range(0)), io.StringIO()
+    collect = frame_type.collect
+
+    def collect_and_explain(frame):
+        rows = collect(frame)
+        with redirect_stdout(plans):
+            frame.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(frame_type, "collect", collect_and_explain)
+    return lambda: sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plans.getvalue())))

@@ -82,3 +82,29 @@ def test_the_search_finds_what_counting_every_candidate_does(spark):
 
     assert {len(key) for key, _ in found} >= {2, 3}
     assert found == {candidate: holding[candidate] for candidate in holding.keys() - wider}
+
+
+def test_a_search_of_a_large_table_is_exact_without_a_shuffle_for_each_candidate(spark, shuffled_rows):
+    table = spark.range(60_000).selectExpr(
+        "IF(id % 20 = 0, NULL, string(pmod(hash(id, 1), 150))) AS a",
+        "IF(id % 19 = 0, 0, pmod(hash(id, 2), 150)) AS b",
+        "string(pmod(hash(a, b, id % 25 = 0), 3000)) AS part",
+        "pmod(hash(id, 3), 400) / 4 AS high",
+        "pmod(hash(id, 4), 3) AS value",
+    )
+    database, strengths = duckdb.connect(), {}
+    database.register("t", table.toArrow())
+    for key in (frozenset(key) for size in range(1, 5) for key in combinations(table.columns, size)):
+        for name in set(table.columns) - key:
+            variants = f"SELECT {', '.join(key)}, {name}, count(*) AS n FROM t GROUP BY ALL"
+            keys = f"SELECT sum(n) AS total, max(n) AS most FROM ({variants}) GROUP BY {', '.join(key)}"
+            totals = f"SELECT sum(total), count(*), sum(total - most) FROM ({keys})"
+            strengths[key, name] = database.execute(totals).fetchall()[0]
+    holding = {candidate: found for candidate, found in strengths.items() if found[2] <= 3_000}
+    wider = {(key, name) for key, name in holding for smaller, other in holding if name == other and smaller < key}
+
+    found = minimal_dependencies(table, Fraction(1, 20))
+
+    assert (frozenset("ab"), "part") in found
+    assert found == {candidate: holding[candidate] for candidate in holding.keys() - wider}
+    assert 0 < shuffled_rows() < 20 * 60_000
