@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.text import identifier, string_literal
 from tablewright.operators.cleaning import columns_of_type, drop_null_keys
-from tablewright.operators.frames import as_list, computed_once, inline_table, union_all
+from tablewright.operators.dependency_search import Dependency, measure_dependencies
+from tablewright.operators.frames import as_list, inline_table, union_all
 from tablewright.schema import Tables
+from tablewright.workspace import materialize
 
 
 def dependency_violations(rows: DataFrame, determinant: str | Sequence[str], dependents: Sequence[str]) -> DataFrame:
@@ -32,39 +34,17 @@ def dependency_strengths(rows: DataFrame, dependencies: Sequence[tuple[str, str]
     """How nearly each (determinant, dependent) pair of columns is a functional dependency.
 
     Over the ``row_count`` rows whose determinant is not null, ``key_count`` is its number of values and
-    ``violating_rows`` the fewest rows whose removal makes the dependency exact. The value pairs of two
-    columns are counted once and serve both directions.
+    ``violating_rows`` the fewest rows whose removal makes the dependency exact. Values are compared by fingerprint,
+    and pairs with a column in common share a shuffle; see ``tablewright.operators.dependency_search``.
     """
-    pairs = sorted({tuple(sorted(dependency)) for dependency in dependencies})
-    numbers = {(a, b): 2 * pairs.index(tuple(sorted((a, b)))) + (a > b) for a, b in dependencies}
-    types = {name: kind for name, kind in rows.dtypes if any(name in pair for pair in pairs)}
-    mixed = len(set(types.values())) > 1
-    cells = ", ".join(f"string({name})" if mixed else name for name in map(identifier, types))
-    place = {name: index for index, name in enumerate(types)}
-    places = ", ".join(f"struct({index}, {place[a]}, {place[b]})" for index, (a, b) in enumerate(pairs))
-    strengths = (
-        computed_once(rows.selectExpr(f"array({cells}) AS cells"), "cells")
-        .selectExpr("cells", f"inline(array({places})) AS (pair_no, a, b)")
-        .selectExpr("pair_no", "cells[a] AS a", "cells[b] AS b")
-        .groupBy("pair_no", "a", "b")
-        .count()
-        .selectExpr("stack(2, 2 * pair_no, a, 2 * pair_no + 1, b) AS (dependency_no, key)", "count")
-        .where(f"key IS NOT NULL AND dependency_no IN ({', '.join(map(str, numbers.values()))})")
-        .groupBy("dependency_no", "key")
-        .agg(F.sum("count").alias("rows"), F.max("count").alias("agreeing"))
-        .groupBy("dependency_no")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            F.count("*").alias("key_count"),
-            F.expr("sum(rows - agreeing) AS violating_rows"),
-        )
-    )
-    names = inline_table(
+    candidates = {(key, dependent): Dependency(frozenset([key]), dependent) for key, dependent in dependencies}
+    used = rows.select(*(identifier(name) for name in rows.columns if any(name in pair for pair in candidates)))
+    strengths = measure_dependencies(materialize(used), candidates.values(), null_keys=False)
+    return inline_table(
         rows.sparkSession,
-        [(number, *dependency) for dependency, number in numbers.items()],
-        "dependency_no int, determinant string, dependent string",
+        [(*pair, *strengths[candidate]) for pair, candidate in candidates.items()],
+        "determinant string, dependent string, row_count bigint, key_count bigint, violating_rows bigint",
     )
-    return names.join(strengths, "dependency_no", "left").drop("dependency_no").fillna(0)
 
 
 def _holder_patterns(tables: Tables, columns: Sequence[tuple[str, str, str]]) -> DataFrame:
