@@ -13,6 +13,7 @@ counts. Text is compared trimmed, lists by their tokens, and NaN as null.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.errors import InputError
 from tablewright.functions.text import identifier
 from tablewright.operators import cleaning
+from tablewright.operators.anchors import value_spread
 from tablewright.operators.dependency_search import Dependency, Strength, dependencies_within, measure_dependencies
 from tablewright.operators.grouping import most_voted
 from tablewright.operators.joins import lookup
@@ -128,8 +130,9 @@ def _owners(holding: Mapping[Dependency, Strength], columns: Sequence[str]) -> d
 
 def _holding_dependencies(rows: DataFrame, tolerance: float, max_key_columns: int) -> dict[Dependency, Strength]:
     """Search level by level. A wider key is tried if all its parts repeat and none of them determines another."""
-    columns = rows.columns
-    overall = measure_dependencies(rows, [Dependency(frozenset(), name) for name in columns], null_keys=False)
+    columns, spread = rows.columns, value_spread(rows)
+    measure = partial(measure_dependencies, rows, null_keys=False, spread=spread)
+    overall = measure(Dependency(frozenset(), name) for name in columns)
     # Anything seems to determine a nearly constant column, so a key must beat guessing its usual value.
     guessing_error = {name: found.violating_rows / max(found.row_count, 1) for (_, name), found in overall.items()}
     # Measurements are no keys.
@@ -137,7 +140,7 @@ def _holding_dependencies(rows: DataFrame, tolerance: float, max_key_columns: in
     holding: dict[Dependency, Strength] = {}
 
     for _ in range(max_key_columns):
-        sizes = measure_dependencies(rows, map(Dependency, keys), null_keys=False)
+        sizes = measure(map(Dependency, keys))
         repeats = {
             key: size.repeats
             for (key, _), size in sizes.items()
@@ -150,7 +153,7 @@ def _holding_dependencies(rows: DataFrame, tolerance: float, max_key_columns: in
             for name in columns
             if guessing_error[name] and name not in owners and name not in _sources(key, owners)
         }
-        holding |= dependencies_within(rows, limits, null_keys=False)
+        holding |= dependencies_within(rows, limits, null_keys=False, spread=spread)
 
         synonyms = _synonyms(holding, columns)
         wider = {key | {name} for key in repeats for name in columns if name not in key}
@@ -189,7 +192,7 @@ def discover_decomposition(
     cleaning.require_plain_names(flat.columns)
     found = find_list_columns({name: flat.drop(row_key)}).where("is_list").collect()
     lists = [column for column in flat.columns if column in {row.column_name for row in found}]
-    scalars = _comparable(flat.drop(row_key, *lists))
+    scalars = materialize(_comparable(flat.drop(*lists))).drop(row_key)
     holding = _holding_dependencies(scalars, tolerance, max_key_columns or len(scalars.columns))
     return Decomposition(name, row_key, dict(flat.dtypes), lists, _entities(holding, scalars.columns))
 

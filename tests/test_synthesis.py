@@ -103,3 +103,15 @@ def test_empty_sources_stay_single_tables(spark, empty_dir):
     tables = third_normal_form_synthesis(spark, empty_dir).select("table_name", "row_count")
 
     assert bag(tables) == bag([("titles", 0), ("invoice_lines", 0), ("encounters", 0)])
+
+
+def test_the_dependents_of_a_key_share_its_shuffle(spark, shuffled_rows):
+    flat = spark.range(60_000).selectExpr(
+        "id AS row_no",
+        *(f"pmod(hash(id, {number}), 5000) AS key{number}" for number in range(4)),
+        *(f"double(pmod(hash({number}, id), 100)) AS reading{number}" for number in range(12)),
+        "string(key0 % 50) AS kind",
+    )
+
+    assert discover_decomposition(flat, "t", "row_no").entities == {"key0": ["kind"]}
+    assert 0 < shuffled_rows() < 12 * 60_000
