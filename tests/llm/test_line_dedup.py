@@ -4,13 +4,14 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewright.llm import shared_keys
+from tablewright.llm import linking, screening, shared_keys
 from tablewright.llm.character_keys import character_keys, sketches_needed
 from tablewright.llm.edit_distance import edit_distances, within_edits
 from tablewright.llm.line_dedup import (
@@ -26,6 +27,7 @@ from tablewright.llm.line_dedup import (
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
 from tablewright.llm.words import WORD, normal_lines
+from tablewright.operators.frames import inline_table
 from tests.llm.texts import documents, lowest_reachable, made_up_text, with_typing_errors, with_words_changed
 from tests.support import bag, read_rows
 
@@ -250,6 +252,75 @@ def test_all_sketches_share_one_reading_of_the_texts_and_list_a_bucket_once(spar
     assert (len(found), len({row.bucket for row in found})) == (20, 10)
 
 
+@settings(max_examples=100, deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(1, 200), st.integers(1, 200)), min_size=2, max_size=6), st.floats(0, 0.6))
+def test_heads_rule_out_just_the_pairs_that_are_too_far_apart_with_equal_ends_cut_off(sizes, slack):
+    lines = ["".join(random.Random(seed).choices("ab é", k=length)) for seed, (length, _) in enumerate(sizes)]
+    heads = [line[:seen] for line, (_, seen) in zip(lines, sizes)]
+    pairs = list(combinations(range(len(lines)), 2))
+
+    found = screening.Heads(heads, np.array(sizes)[:, 0]).may_be_similar(*np.array(pairs).T, slack)
+
+    for pair, possible in zip(pairs, found):
+        limit = np.ceil(slack * max(len(lines[line]) for line in pair))
+        cut = max(len(lines[line]) - len(heads[line]) for line in pair)
+        first, second = (lines[line] for line in pair)
+        mine, theirs = (line[: max(len(line) - cut, 0)] for line in (first, second))
+        assert possible == (max(edit_distances(mine, [theirs])[0], abs(len(first) - len(second))) <= limit)
+        assert possible or edit_distances(first, [second])[0] > limit
+
+
+def test_screening_keeps_just_the_lines_with_a_partner_across_passes_and_batches(spark, monkeypatch, configure):
+    monkeypatch.setattr(screening, "_SMALL_PASS", 200)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    forms = [with_typing_errors(made_up_text(line // 2, 20 + line // 2), 9, line) for line in range(60)]
+    buckets = [sorted(random.Random(seed).sample(range(60), 2 + seed % 14)) for seed in range(80)]
+    pools = defaultdict(list)
+    for bucket, members in enumerate(buckets):
+        for line in members:
+            pools[line, members[0]].append(bucket)
+    lines = [(line, bytes([line]), form) for line, form in enumerate(forms)]
+
+    found = screening.screened_buckets(
+        inline_table(spark, [(*key, own) for key, own in pools.items()], "line long, hub long, buckets array<long>"),
+        inline_table(spark, lines, "line long, name binary, form string"),
+        0.15,
+    )
+
+    expected = [(line, bucket) for bucket, members in enumerate(buckets) for line in members if line ^ 1 in members]
+    assert sorted((name[0], bucket) for name, bucket in found.collect()) == sorted(expected)
+
+
+def test_no_pool_is_parted_between_two_steps_of_screening(monkeypatch):
+    monkeypatch.setattr(screening, "_BYTES_PER_STEP", 80)
+    hubs = np.repeat(np.arange(6), [30, 2, 9, 1, 14, 3])
+
+    steps = [step["hub"].to_pylist() for step in screening._whole_pools(pa.table({"hub": hubs}).to_batches(4))]
+
+    assert sum(steps, []) == hubs.tolist() and sum(map(bool, steps)) > 2
+    assert sum(len(set(step)) for step in steps) == 6
+
+
+def test_texts_of_lines_that_only_share_an_ending_are_not_shuffled_for_comparison(spark, monkeypatch):
+    # The lines are made up for the test. Each pair ends alike, but only the last is similar.
+    lines = [f"{made_up_text(seed, 30)} {made_up_text(100 + seed // 2, 40).replace(' ', '')}" for seed in range(20)]
+    lines += [line := made_up_text(200, 40), with_typing_errors(line, 20, 1)]
+    keys = np.hstack([character_keys(lines, sketch) for sketch in sketches_needed(0.85, 0.01)])
+    compared, roots = [], linking._roots
+
+    def watched_roots(pooled, *options):
+        compared.extend(row.text for row in pooled.collect())
+        return roots(pooled, *options)
+
+    monkeypatch.setattr(linking, "_roots", watched_roots)
+
+    found = repeated_lines(documents(spark, enumerate(lines)))
+
+    assert (keys[::2] == keys[1::2]).any(axis=1).sum() > 5
+    assert bag(found.select("doc_id", "first_id")) == bag([(21, 20)])
+    assert sorted(compared) == sorted(lines[-2:])
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(1, 100_000)
     # Each text, made up for the test, with what is left of it, its lines, and how many of them go.
