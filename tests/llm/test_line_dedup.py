@@ -321,6 +321,22 @@ def test_texts_of_lines_that_only_share_an_ending_are_not_shuffled_for_compariso
     assert sorted(compared) == sorted(lines[-2:])
 
 
+def test_a_key_travels_with_its_line_in_eight_bytes_and_is_met_across_blocks():
+    keys = np.random.default_rng(1).integers(2**64, size=(2, 500, 30), dtype=np.uint64)
+    keys[1, 499, 7] = keys[0, 0, 7]
+    blocks, numbers = (3, 1 << 20), np.arange(65_036, 65_536)
+
+    parcels = [
+        {"block": block, "entries": entries}
+        for block, own in zip(blocks, keys)
+        for _, entries in shared_keys._parcels(own, (block << 16) + numbers, 5)
+    ]
+    (found,) = shared_keys._unpack([pa.RecordBatch.from_pylist(parcels)])
+
+    assert sum(len(parcel["entries"]) for parcel in parcels) == 8 * keys.size
+    assert found.to_pylist() == [{"lines": [(3 << 16) + 65_036, (1 << 36) + 65_535], "crowd": None}]
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(1, 100_000)
     # Each text, made up for the test, with what is left of it, its lines, and how many of them go.
