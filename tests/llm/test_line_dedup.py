@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tablewright.llm import linking, screening, shared_keys
-from tablewright.llm.character_keys import character_keys, sketches_needed
+from tablewright.llm.character_keys import character_keys, fit_sketches, sketches_needed
 from tablewright.llm.edit_distance import edit_distances, within_edits
 from tablewright.llm.line_dedup import (
     LineSettings,
@@ -220,6 +220,50 @@ def test_long_lines_of_a_small_vocabulary_share_a_key_despite_typing_errors(word
     assert np.hstack(same).any(axis=1).all()
 
 
+def lines_with_common_words(count):
+    """Unrelated lines, made up for the test, in which a few words are frequent and most are rare."""
+    vocabulary, weights = made_up_text(1, 2_000).split(), np.cumsum(np.arange(3, 2_003) ** -1.4).tolist()
+    return [" ".join(random.Random(seed).choices(vocabulary, cum_weights=weights, k=16)) for seed in range(count)]
+
+
+def test_chance_meetings_grow_no_faster_than_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "SMALL_CORPUS", 20_000, raising=False)
+    lines, met = lines_with_common_words(100_000), []
+
+    def counted_buckets(members, *options):
+        met.append(members.count())
+        return screening.screened_buckets(members, *options)
+
+    monkeypatch.setattr(shared_keys, "screened_buckets", counted_buckets)
+
+    for count in (20_000, 100_000):
+        texts = ["\n".join(lines[start : start + 1_000]) for start in range(0, count, 1_000)]
+        shared_keys.shared_buckets(documents(spark, enumerate(texts)), sketches_needed(0.85, 0.01)[:3], 0.15)
+
+    assert met[0] > 100 and met[1] <= 5 * met[0]
+
+
+@pytest.mark.parametrize("times", [4, 100])
+def test_similar_lines_still_meet_in_the_sketches_of_a_large_corpus(times):
+    corpus = lines_with_common_words(2_000)
+    sample, lines = corpus[:1_000], corpus[1_000:]
+    changed = [with_typing_errors(line, int(0.15 * len(line)), seed) for seed, line in enumerate(lines)]
+    plain = sketches_needed(0.85, 0.01)
+
+    fitted = fit_sketches(plain, 0.85, sample, times)
+
+    same = [character_keys(lines, sketch) == character_keys(changed, sketch) for sketch in fitted]
+    assert len(fitted) > len(plain) and np.hstack(same).any(axis=1).mean() > 0.98
+
+
+def test_lines_of_a_large_corpus_are_grouped_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shared_keys, "SMALL_CORPUS", 10)
+    lines = lines_with_common_words(60)
+    lines += [with_typing_errors(line, len(line) // 10, seed) for seed, line in enumerate(lines)]
+
+    assert_groups_are_those_of_all_pairs(spark, lines)
+
+
 def test_lines_share_a_bucket_just_if_they_share_a_key_across_shards_and_crowds(spark, monkeypatch):
     monkeypatch.setattr(shared_keys, "_ENTRIES_PER_SHARD", 1_000)
     monkeypatch.setattr(shared_keys, "_SMALL_SHUFFLE", 1)
