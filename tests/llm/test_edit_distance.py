@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 import pytest
 
@@ -34,3 +36,19 @@ def test_edits_at_either_end_are_judged_exactly(edits):
         found = within_edits(text, [made_up_text(2, 100), "", *others], np.append([edits, edits], distances + spare))
 
         assert found.tolist() == [False, False] + [spare == 0] * len(others)
+
+
+@pytest.mark.parametrize("alphabet", ["ab", "a\xe1\u4061\U00010061"])
+@pytest.mark.parametrize("length", [1, 63, 64, 65, 200, 1_100])
+def test_pairs_measured_side_by_side_are_judged_exactly(alphabet, length):
+    # The letters of the second alphabet agree in their last seven bits.
+    chance, texts = random.Random(length), []
+    for _ in range(300):
+        text, (start, end) = "".join(chance.choices(alphabet, k=length)), chance.choices(range(length // 8 + 2), k=2)
+        shifted = [*text[start:], *chance.choices(alphabet, k=end)]
+        texts += text, "".join(chance.choice(alphabet) if chance.random() < 0.1 else old for old in shifted)
+    pairs = np.arange(len(texts)).reshape(-1, 2).T
+    distances = np.array([edit_distances(texts[first], [texts[second]])[0] for first, second in pairs.T])
+
+    assert edit_distance.pairs_within_edits(texts, pairs, distances).all()
+    assert not edit_distance.pairs_within_edits(texts, pairs, distances - 1).any()

@@ -1,6 +1,7 @@
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tablewright.llm import linking, screening, shared_keys
+from tablewright.llm import edit_distance, linking, screening, shared_keys
 from tablewright.llm.character_keys import character_keys, fit_sketches, sketches_needed
 from tablewright.llm.edit_distance import edit_distances, within_edits
 from tablewright.llm.line_dedup import (
@@ -24,6 +25,7 @@ from tablewright.llm.line_dedup import (
     repeated_lines,
     words_and_pairs,
 )
+from tablewright.llm.line_links import similar_line_links
 from tablewright.llm.linking import CellSize
 from tablewright.llm.queries import deduplicated_lines
 from tablewright.llm.words import WORD, normal_lines
@@ -381,6 +383,51 @@ def test_a_key_travels_with_its_line_in_eight_bytes_and_is_met_across_blocks():
     assert found.to_pylist() == [{"lines": [(3 << 16) + 65_036, (1 << 36) + 65_535], "crowd": None}]
 
 
+def test_word_keys_that_no_other_line_shares_never_become_rows(spark, monkeypatch):
+    lines = [made_up_text(seed, 10) for seed in range(200)]
+    lines.append(lines[0] + "s")
+    entries, pooled = [], linking._pooled
+
+    def watched_pools(nodes, *options):
+        entries.extend(nodes.select("place.document.id", F.explode("buckets")).collect())
+        return pooled(nodes, *options)
+
+    monkeypatch.setattr(linking, "_pooled", watched_pools)
+
+    found = repeated_lines(documents(spark, enumerate(lines)), LineSettings(miss_probability=1))
+
+    assert bag(found.select("doc_id", "first_id")) == bag([(200, 0)])
+    assert sorted(entry.id for entry in entries) == [0, 200]
+
+
+def test_buckets_that_add_no_pair_of_lines_are_left_out(spark):
+    # The lines and their errors are made up for the test.
+    lines = [with_typing_errors(made_up_text(seed // 10, 40), 2, seed) for seed in range(50)]
+
+    found = shared_keys.shared_buckets(documents(spark, enumerate(lines)), sketches_needed(0.85, 0.01))
+
+    buckets = [sorted(names) for _, names in found.groupBy("bucket").agg(F.collect_list(F.hex("name"))).collect()]
+    assert len({pair for names in buckets for pair in combinations(names, 2)}) == 5 * 45
+    assert len(buckets) < 2 * len(lines)
+
+
+def test_many_lines_that_share_a_passage_are_not_measured_line_by_line(monkeypatch):
+    # The lines and their errors are made up for the test. Only the last is similar to another.
+    passage, measured = made_up_text("passage", 30), []
+    lines = [f"{made_up_text(seed, 8)} {passage} {made_up_text(100 + seed, 8)}" for seed in range(99)]
+    lines.append(with_typing_errors(lines[40], 30, 1))
+    cell = [linking.Member(0, 0, number, [7], line) for number, line in enumerate(lines)]
+
+    def counted_distances(text, others):
+        measured.extend(others)
+        return edit_distances(text, others)
+
+    monkeypatch.setattr(edit_distance, "edit_distances", counted_distances)
+
+    assert sum(similar_line_links(Fraction(15, 100), [cell]), []) == [{"a": 99, "b": 40}]
+    assert len(measured) < 3 * len(lines)
+
+
 def test_odd_rows(spark):
     long_line = made_up_text(1, 100_000)
     # Each text, made up for the test, with what is left of it, its lines, and how many of them go.
